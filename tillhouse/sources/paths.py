@@ -1,0 +1,50 @@
+"""Small-file access on whichever file system Spark itself uses for a path."""
+
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder on local disk, HDFS or an object store, reached with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def stems(self, suffix: str) -> list[str]:
+        """The names in this folder that end in `suffix`, without it; none if the folder is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = [entry.getPath().getName() for entry in entries]
+        return sorted(name.removesuffix(suffix) for name in names if name.endswith(suffix))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, text: str) -> None:
+        """Make the file appear whole or not at all; raise `FileExistsError` if it is there already."""
+        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        draft.move_to(self)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename without ever replacing; raise `FileExistsError` if the target is taken."""
+        if not target.exists() and self._files.rename(self._path, target._path):
+            return
+        raise FileExistsError(str(target)) if target.exists() else OSError(f"cannot move {self} to {target}")
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
