@@ -1,11 +1,12 @@
-"""One Spark session for all tests, and the folder of the sample tables."""
+"""One Spark session for all tests, and the shops that they run on."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from tillhouse import build_session
+from tests.shops import MessyShop, write_shop
+from tillhouse import Store, build_session
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -27,6 +30,23 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy() -> dict[str, list[dict]]:
+    """The rows of a small shop full of odd data."""
+    return MessyShop(seed=1).tables
+
+
+@pytest.fixture(scope="session")
+def messy_folder(messy, tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("messy"), **messy)
+
+
+@pytest.fixture
+def store(spark, messy_folder, tmp_path) -> Store:
+    """A writable branch of the messy shop."""
+    return Store.open(spark, messy_folder).branch(tmp_path / "store")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
