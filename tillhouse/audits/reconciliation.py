@@ -52,7 +52,7 @@ def purchase_differences(tables: Tables) -> DataFrame:
 
 def order_findings(tables: Tables) -> DataFrame:
     """One row per order and each of `ORDER_FINDINGS` that applies to it."""
-    billed = tables["invoice_line"].selectExpr("invoice_id", "product_id", "true AS billed")
+    billed = tables["invoice_line"].selectExpr("invoice_id", "product_id", "true AS billed").distinct()
     coverage = (
         skew_join(order_lines(tables), billed, ["invoice_id", "product_id"], "left")
         .groupBy(F.expr("sales_id AS id"))

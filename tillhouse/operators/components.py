@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        leaders = pin(_leaders(edges, seed=len(passes)))
+        leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = skew_join(edges, leaders.toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)

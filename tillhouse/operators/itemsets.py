@@ -36,11 +36,10 @@ def frequent_sets(items: DataFrame, min_baskets: int, wide: int = WIDE_BASKET) -
     occurrences = _pair_occurrences(ranked, min_baskets, wide).selectExpr("basket", "array(a.id) AS stem", "b AS item")
     levels = []
     while True:
-        level = pin(_frequent(occurrences, ["stem", "item"], min_baskets))
-        levels.append(level)
-        if level.isEmpty():
-            return union_all(levels).selectExpr("sort_array(array_append(stem, item.id)) AS items", "baskets")
-        kept = pin(skew_join(occurrences, level, ["stem", "item"], "left_semi"))
+        kept = pin(skew_join(occurrences, _frequent(occurrences, ["stem", "item"], min_baskets), ["stem", "item"]))
+        levels.append(kept.selectExpr("sort_array(array_append(stem, item.id)) AS items", "baskets"))
+        if kept.isEmpty():
+            return union_all(levels).distinct()
         occurrences = (
             kept.withColumnRenamed("item", "earlier")
             .join(kept, ["basket", "stem"])

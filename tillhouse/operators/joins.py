@@ -15,8 +15,10 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     and sends the hot key to one task. Joining on the hash of the keys too gives the join a partitioning of its
     own, so it can always be split. A side that is small is still broadcast.
     """
-    tag = F.hash(*keys).alias("_key_hash")
-    return rows.select("*", tag).join(other.select("*", tag), [*keys, "_key_hash"], how).drop("_key_hash")
+    if any(rows.schema[key].dataType.typeName() != other.schema[key].dataType.typeName() for key in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or equal keys would hash apart")
+    tagged = ["*", f"hash({', '.join(keys)}) AS _key_hash"]
+    return rows.selectExpr(*tagged).join(other.selectExpr(*tagged), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

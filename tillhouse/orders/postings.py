@@ -14,7 +14,6 @@ from tillhouse.plans.keys import last_id
 from tillhouse.plans.lines import with_product
 from tillhouse.schemas import Tables
 from tillhouse.sources.store import Append, Changes, Merge, Store
-from tillhouse.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ def _effects(tables: Tables, verdicts: DataFrame, call_types: Collection[str]) -
     accepted = accepted.withColumn("invoice_id", F.when(F.expr("call_type = 'invoice'"), invoice_id).cast("bigint"))
     changes: Changes = {}
     if any(step.call_type in call_types for step in STEPS):
-        changes["sales_order"] = Merge(pin(_moved_orders(tables, accepted)))
+        changes["sales_order"] = _merge_patches(tables["sales_order"], _order_patches(accepted))
     elif "create" in call_types:
         changes["sales_order"] = Append(_order_patches(accepted))
     if "add_line" in call_types:
@@ -79,15 +78,16 @@ def _order_patches(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _moved_orders(tables: Tables, accepted: DataFrame) -> DataFrame:
-    """The final row of each created or moved order: its at most four patches laid over its stored row."""
-    patches = _order_patches(accepted)
-    stored = tables["sales_order"].join(patches.select("id"), "id", "left_semi")
+def _merge_patches(orders: DataFrame, patches: DataFrame) -> Merge:
+    """The final row of each created or moved order: its at most four patches laid over its stored row, if any."""
+    changed = patches.select("id").distinct()
+    layers = union_all([orders.join(changed, "id", "left_semi"), patches])
     latest = (
-        F.expr(f"max_by({column}, IF({column} IS NULL, NULL, {POSITION})) AS {column}")
-        for column in stored.drop("id").columns
+        F.expr(f"coalesce(max_by({column}, IF({column} IS NULL, NULL, {POSITION})), max({column})) AS {column}")
+        for column in orders.columns
+        if column != "id"
     )
-    return union_all([stored.withColumn(POSITION, F.lit(0)), patches]).groupBy("id").agg(*latest)
+    return Merge(layers.groupBy("id").agg(*latest), changed=changed)
 
 
 def _line_effects(tables: Tables, accepted: DataFrame) -> Changes:
@@ -118,14 +118,16 @@ def _invoice_effects(tables: Tables, accepted: DataFrame) -> Changes:
         "bank_account AS to_bank_account",
     )
     added_in_time = accepted.where(f"call_type = 'add_line' AND {POSITION} < invoice_at")
-    lines = (
-        tables["sales_line"]
-        .select("sales_id", "product_id", "quantity")
-        .unionByName(added_in_time.selectExpr("order_id AS sales_id", "product_id", "quantity"))
+    lines = union_all(
+        [
+            tables["sales_line"].selectExpr("sales_id", "product_id", "quantity", "id AS line_id"),
+            added_in_time.selectExpr("order_id AS sales_id", "product_id", "quantity"),
+        ]
     )
     priced = with_product(skew_join(lines, invoices, ["sales_id"]), tables)
     billed = number_rows(
-        priced.selectExpr(*invoices.columns, "product_id", "price * quantity AS amount"), ["call_id", "product_id"]
+        priced.selectExpr(*invoices.columns, "product_id", "line_id", "price * quantity AS amount"),
+        ["call_id", "product_id", "line_id"],
     )
     payments = billed.selectExpr("*", "'RECEIPT' AS type", "NULL AS purch_num")
     return _appended(tables, invoice_line=billed, finance_transaction=payments)

@@ -42,17 +42,33 @@ def judge_calls(tables: Tables, calls: DataFrame, call_types: Collection[str] =
     A refused call has a `reason` and the `outcome` 'error', or 'notice' if it merely found nothing to confirm or
     deliver. `order_id` and `status_after` describe the call's order and are null while there is none.
     """
-    distinct = calls.where(one_of("call_type", call_types)).drop("search_term").distinct()
-    catalogue = tables["product"].selectExpr("id AS product_id", "true AS in_catalogue")
-    resolved = skew_join(with_customer_id(distinct, tables), catalogue, ["product_id"], "left")
-    traced = trace_calls(tables, number_rows(resolved, ["call_id"]), call_types)
-
-    fresh_id = last_id(tables, "sales_order") + F.col("create_at") if "create" in call_types else F.lit(None)
-    order_id = F.when(F.expr("status_after IS NOT NULL"), F.coalesce("stored_id", fresh_id))
-    verdicts = pin(traced.withColumns({"order_id": order_id, "reason": F.expr(_REASON)}))
+    traced = trace_calls(tables, _prepared(tables, calls, call_types), call_types)
+    verdicts = traced.selectExpr("*", f"{_REASON} AS reason", "stored_id AS order_id")
+    if "create" in call_types:
+        fresh_id = F.when(F.expr(f"create_at <= {POSITION}"), last_id(tables, "sales_order") + F.col("create_at"))
+        verdicts = verdicts.withColumn("order_id", F.coalesce("stored_id", fresh_id))
+    verdicts = pin(verdicts)
     if "add_line" in call_types:
         verdicts = pin(_refuse_repeated_lines(tables, verdicts))
-    return verdicts.withColumn("outcome", F.expr(_OUTCOME))
+    return verdicts.selectExpr("*", f"{_OUTCOME} AS outcome")
+
+
+def _prepared(tables: Tables, calls: DataFrame, call_types: Collection[str]) -> DataFrame:
+    """The distinct calls with `position`, `customer_id` and `in_catalogue`, skipping work that their types do not need."""
+    calls = calls.where(one_of("call_type", call_types)).drop("search_term").distinct()
+    if "create" in call_types:
+        calls = with_customer_id(calls, tables)
+    else:
+        calls = calls.selectExpr("*", "bigint(NULL) AS customer_id")
+    if "add_line" in call_types:
+        catalogue = tables["product"].selectExpr("id AS product_id", "true AS in_catalogue")
+        calls = skew_join(calls, catalogue, ["product_id"], "left")
+    else:
+        calls = calls.selectExpr("*", "boolean(NULL) AS in_catalogue")
+    # Fresh ids are derived from positions, so calls that insert rows need positions that start at 1.
+    if set(call_types) <= {"confirm", "deliver"}:
+        return calls.selectExpr("*", f"call_id AS {POSITION}")
+    return number_rows(calls, ["call_id"])
 
 
 def _refuse_repeated_lines(tables: Tables, verdicts: DataFrame) -> DataFrame:

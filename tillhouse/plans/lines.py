@@ -18,9 +18,13 @@ def order_lines(tables: Tables) -> DataFrame:
 
 
 def with_amount(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add the `amount` that the order's invoice charges for the line's product, null if there is none."""
-    amounts = tables["invoice_line"].select("invoice_id", "product_id", "amount")
-    return skew_join(lines, amounts, ["invoice_id", "product_id"], "left")
+    """Add the `amount` that the order's invoice charges for the line's product, null if there is none.
+
+    Should an invoice list a product more than once, the latest amount counts, so that lines never multiply.
+    """
+    keys = ["invoice_id", "product_id"]
+    charges = tables["invoice_line"].where("amount IS NOT NULL")
+    return skew_join(lines, charges.groupBy(*keys).agg(F.expr("max_by(amount, id) AS amount")), keys, "left")
 
 
 def with_product(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:

@@ -18,15 +18,15 @@ from tillhouse.schemas import Tables
 MEAN_UNIT_PRICE = "sum(double(unit_price) * pairs) / sum(pairs)"
 
 
-def posting_pairs(tables: Tables, document: str, money_columns: Sequence[str] = ()) -> DataFrame:
+def posting_pairs(stock: DataFrame, money: DataFrame, document: str, money_columns: Sequence[str] = ()) -> DataFrame:
     """Money and stock postings that share `document` and product, without those of quantity zero.
 
     Equal postings are counted before the join, and `pairs` says how many pairs a row stands for. A posting that was
     repeated a million times in both ledgers thus gives one row, not a million squared.
     """
     keys = [document, "product_id"]
-    stock = tables["inventory_transaction"].where(f"{document} IS NOT NULL AND quantity != 0")
-    money = tables["finance_transaction"].where(f"{document} IS NOT NULL")
+    stock = stock.where(f"{document} IS NOT NULL AND quantity != 0")
+    money = money.where(f"{document} IS NOT NULL")
     quantities = stock.groupBy(*keys, "quantity").agg(F.count("*").alias("stock_rows"))
     amounts = money.groupBy(*keys, "amount", *money_columns).agg(F.count("*").alias("money_rows"))
     return skew_join(amounts, quantities, keys).selectExpr(
@@ -36,7 +36,8 @@ def posting_pairs(tables: Tables, document: str, money_columns: Sequence[str] =
 
 def purchase_pairs(tables: Tables, money_columns: Sequence[str] = ()) -> DataFrame:
     """Paired purchase postings with their `unit_price`."""
-    return posting_pairs(tables, "purch_num", money_columns).selectExpr("*", "amount div quantity AS unit_price")
+    pairs = posting_pairs(tables["inventory_transaction"], tables["finance_transaction"], "purch_num", money_columns)
+    return pairs.selectExpr("*", "amount div quantity AS unit_price")
 
 
 def avg_purchase_price(tables: Tables) -> DataFrame:
@@ -47,8 +48,9 @@ def avg_purchase_price(tables: Tables) -> DataFrame:
 def avg_sales_price(tables: Tables) -> DataFrame:
     """Mean unit price per product over the orders that are invoiced or delivered now."""
     billed_orders = tables["sales_order"].where(BILLABLE).selectExpr("order_num AS sales_num")
-    pairs = posting_pairs(tables, "sales_num").selectExpr("*", "amount div -quantity AS unit_price")
-    return _mean_price(skew_join(pairs, billed_orders, ["sales_num"], "left_semi"))
+    takings = skew_join(tables["finance_transaction"], billed_orders, ["sales_num"], "left_semi")
+    pairs = posting_pairs(tables["inventory_transaction"], takings, "sales_num")
+    return _mean_price(pairs.selectExpr("*", "amount div -quantity AS unit_price"))
 
 
 def invoiced_amounts(tables: Tables) -> DataFrame:

@@ -48,3 +48,6 @@ class SharedPath:
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -12,6 +12,7 @@ A plain folder of `<table>.parquet` files is a store at version 0.
 import json
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -39,17 +40,21 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added; nothing stored is read or rewritten."""
+    """The rows are added to the stored ones."""
 
     rows: DataFrame
 
 
 @dataclass(frozen=True)
 class Merge:
-    """The rows take the place of stored rows with equal `keys`. They are read more than once, so pin them first."""
+    """The rows take the place of stored rows with equal `keys`, and are added where there are none.
+
+    The rows are computed once more for their keys, so either pin them or give those keys in `changed`.
+    """
 
     rows: DataFrame
     keys: Sequence[str] = ("id",)
+    changed: DataFrame | None = None
 
 
 Change = Replace | Append | Merge
@@ -57,7 +62,7 @@ Changes = dict[str, Change]
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another job committed first. Nothing was published; open the store again and rerun."""
+    """Another job changed a table that this one read or wrote. Nothing was published; reopen the store and rerun."""
 
 
 class Store(Mapping[str, DataFrame]):
@@ -87,10 +92,12 @@ class Store(Mapping[str, DataFrame]):
         return cls(spark, location, 0, plain, {})
 
     def branch(self, location: str | None = None) -> "Store":
-        """Start a store that shares this one's files and takes commits in its place, by default in the shared folder."""
+        """Start another store on this one's files, without copying them; by default in the shared folder."""
         location = str(location or new_folder(self.spark, "store"))
-        paths = {name: self.paths(name) for name in self}
-        return Store(self.spark, location, 0, paths, {}).commit({})
+        target = Store.open(self.spark, location, create=True)
+        if target.version or len(target):
+            raise FileExistsError(f"{location} already holds tables")
+        return target.publish({name: self.paths(name) for name in self})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
@@ -117,16 +124,26 @@ class Store(Mapping[str, DataFrame]):
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None) -> "Store":
         """Write all `changes`, then publish them and the streams' `progress` in one step, as the next version."""
+        return self.publish(self.stage(changes), progress)
+
+    def stage(self, changes: Mapping[str, Change]) -> dict[str, list[str]]:
+        """The first half of a commit: write the files, unseen by readers, and return each table's new paths."""
         writes = {table: partial(self._write, table, change) for table, change in changes.items()}
-        manifest = {
-            "paths": self._paths | side_by_side(self.spark, writes),
-            "progress": {**self.progress, **(progress or {})},
-        }
-        try:
-            _manifest(self.spark, self.location, self.version + 1).create_text(json.dumps(manifest, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentCommitError(f"{self.location} has moved on from version {self.version}") from taken
-        return Store(self.spark, self.location, self.version + 1, **manifest)
+        return side_by_side(self.spark, writes)
+
+    def publish(self, staged: dict[str, list[str]], progress: Mapping[str, int] | None = None) -> "Store":
+        """The second half of a commit: add the manifest, on top of any commits of others to unrelated tables."""
+        base, progress = self, dict(progress or {})
+        while True:
+            manifest = {"paths": base._paths | staged, "progress": base.progress | progress}
+            with suppress(FileExistsError):
+                _manifest(self.spark, self.location, base.version + 1).create_text(json.dumps(manifest, indent=1))
+                return Store(self.spark, self.location, base.version + 1, **manifest)
+            base = Store.open(self.spark, self.location)
+            clashes = [table for table in {*self._frames, *staged} if base.paths(table) != self.paths(table)]
+            clashes += [job for job in progress if base.progress.get(job) != self.progress.get(job)]
+            if clashes:
+                raise ConcurrentCommitError(f"{', '.join(sorted(clashes))} changed since version {self.version}")
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         schema = SCHEMAS[table]
@@ -136,34 +153,41 @@ class Store(Mapping[str, DataFrame]):
 
     def _write(self, table: str, change: Change) -> list[str]:
         """Write the new files of one table and return all its paths afterwards."""
-        rows = conform(change.rows, table)
-        kept = self.paths(table) if isinstance(change, Append) else []
-        if isinstance(change, Merge):
-            changed_keys = rows.select(*change.keys)
-            kept, outdated = self._split_files(table, changed_keys)
-            rows = null_safe_join(self._read(table, outdated), changed_keys, change.keys, "left_anti").unionByName(rows)
+        rows, kept = conform(change.rows, table), []
+        if isinstance(change, Append):
+            kept, small = self._split_for_append(table)
+            rows = rows.unionByName(self._read(table, small)) if small else rows
+        elif isinstance(change, Merge):
+            changed = rows.select(*change.keys) if change.changed is None else change.changed
+            kept, outdated = self._split_for_merge(table, changed)
+            rows = rows.unionByName(null_safe_join(self._read(table, outdated), changed, change.keys, "left_anti"))
         folder = f"data/{table}/{uuid4().hex}"
         rows.write.parquet(f"{self.location}/{folder}")
         return [*(path.removeprefix(f"{self.location}/") for path in kept), folder]
 
-    def _split_files(self, table: str, changed_keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that a merge leaves alone, and those it rewrites: the ones holding a changed key, and small ones.
+    def _split_for_append(self, table: str) -> tuple[list[str], list[str]]:
+        """An append rewrites nothing, except that it packs the small files once many appends have piled up."""
+        if sum(not path.endswith(".parquet") for path in self.paths(table)) <= FEW_FILES:
+            return self.paths(table), []
+        return _split_files(self[table].selectExpr("_metadata.file_path", "_metadata.file_size", "false AS changed"))
 
-        Rewriting small files packs them together. One row per file is collected, a list that Spark needs anyway
-        to plan a scan. A table of few files is not worth the search.
-        """
+    def _split_for_merge(self, table: str, changed: DataFrame) -> tuple[list[str], list[str]]:
+        """A merge rewrites the files that hold a changed key. A table of few files is not worth the search."""
         if len(self[table].inputFiles()) <= FEW_FILES:
             return [], self.paths(table)
-        keys = changed_keys.columns
-        stored = self[table].select(*keys, "_metadata.file_path", "_metadata.file_size")
-        files = (
-            null_safe_join(stored, changed_keys.withColumn("changed", F.lit(True)), keys, "left")
-            .groupBy("file_path")
-            .agg(F.expr(f"bool_or(changed IS NOT NULL OR file_size < {SMALL_FILE_BYTES}) AS outdated"))
-            .collect()
-        )
-        kept = [unquote(file.file_path) for file in files if not file.outdated]
-        return kept, [unquote(file.file_path) for file in files if file.outdated]
+        stored = self[table].select(*changed.columns, "_metadata.file_path", "_metadata.file_size")
+        return _split_files(null_safe_join(stored, changed.withColumn("changed", F.lit(True)), changed.columns, "left"))
+
+
+def _split_files(rows: DataFrame) -> tuple[list[str], list[str]]:
+    """The files to keep, and those to rewrite because they are small or hold a `changed` row.
+
+    This collects one row per file, a list that Spark needs anyway to plan a scan.
+    """
+    outdated = F.expr(f"bool_or(changed <=> true OR file_size < {SMALL_FILE_BYTES})")
+    files = rows.groupBy("file_path").agg(outdated).collect()
+    kept = [unquote(path) for path, is_outdated in files if not is_outdated]
+    return kept, [unquote(path) for path, is_outdated in files if is_outdated]
 
 
 def _manifest(spark: SparkSession, location: str, version: int) -> SharedPath:

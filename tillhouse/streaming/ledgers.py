@@ -10,7 +10,6 @@ from tillhouse.plans.lines import with_product
 from tillhouse.schemas import Tables
 from tillhouse.sources.store import Changes, Merge, Replace
 from tillhouse.streaming.runner import StreamJob, fold_into
-from tillhouse.workspace import pin
 
 
 def _movements(postings: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _add_transfers(tables: Tables, batch: DataFrame) -> Changes:
             "balance": F.expr("balance + coalesce(received, 0) + coalesce(sent, 0)"),
         }
     )
-    return {"live_balances": Merge(pin(balances))}
+    return {"live_balances": Merge(balances, ["account_num"], moved.select("account_num"))}
 
 
 BANK_BALANCE = StreamJob("bank_balance", ("finance_transaction",), _transfers, _add_transfers, _open_balances)

@@ -20,7 +20,8 @@ def _status_calls(calls: DataFrame) -> DataFrame:
 
 def _revise_statuses(tables: Tables, batch: DataFrame) -> Changes:
     """A late call can change the verdict on later ones, so the orders in the batch are traced again from the start."""
-    earlier = skew_join(tables["live_order_calls"], batch.select("order_num").distinct(), ["order_num"], "left_semi")
+    orders = batch.select("order_num").distinct()
+    earlier = skew_join(tables["live_order_calls"], orders, ["order_num"], "left_semi")
     offered = earlier.selectExpr("*", "false AS is_new").unionByName(batch.selectExpr("*", "true AS is_new"))
     distinct = offered.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
     calls = pin(with_customer_id(distinct, tables).selectExpr("*", f"call_id AS {POSITION}"))
@@ -34,7 +35,10 @@ def _revise_statuses(tables: Tables, batch: DataFrame) -> Changes:
             F.expr("max_by(called_at, IF(moved, call_id, NULL)) AS changed_at"),
         )
     )
-    return {"live_order_calls": Append(calls.where("is_new")), "live_order_status": Merge(pin(statuses), ["order_num"])}
+    return {
+        "live_order_calls": Append(calls.where("is_new")),
+        "live_order_status": Merge(statuses, ["order_num"], orders),
+    }
 
 
 ORDER_STATUS = StreamJob("order_status", ("shop_calls",), _status_calls, _revise_statuses)

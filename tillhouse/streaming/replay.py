@@ -9,7 +9,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.store import Store
 from tillhouse.streaming.runner import StreamJob, read_stream, start
-from tillhouse.workspace import new_folder
+from tillhouse.workspace import scratch_path
 
 
 def replay(job: StreamJob, store: Store, parts: int = 3) -> Store:
@@ -21,7 +21,7 @@ def replay(job: StreamJob, store: Store, parts: int = 3) -> Store:
     if job.name in store.progress:
         raise ValueError(f"{job.name} has already run on {store.location}; a replay would count its rows again")
     spark = store.spark
-    folder = new_folder(spark, "replay")
+    folder = scratch_path(spark)
     side_by_side(spark, {name: partial(_deal, store[name], parts, f"{folder}/waiting/{name}") for name in job.sources})
     for part in range(parts):
         for name in job.sources:
@@ -29,7 +29,8 @@ def replay(job: StreamJob, store: Store, parts: int = 3) -> Store:
             delivery = SharedPath(spark, f"{folder}/waiting/{name}/part={part}")
             if delivery.exists():
                 delivery.move_to(SharedPath(spark, f"{folder}/landed/{name}/{part}"))
-        start(job, store, [read_stream(spark, f"{folder}/landed/{name}", name) for name in job.sources]).awaitTermination()
+        streams = [read_stream(spark, f"{folder}/landed/{name}", name) for name in job.sources]
+        start(job, store, streams).awaitTermination()
         store = Store.open(spark, store.location)
     return store
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.schemas import SCHEMAS, Tables
 from tillhouse.sources.store import Changes, Merge, Store
-from tillhouse.workspace import pin
+from tillhouse.workspace import short_lived_pins
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ def start(job: StreamJob, store: Store, streams: Sequence[DataFrame], every: str
     def commit_batch(batch: DataFrame, number: int) -> None:
         current = Store.open(spark, location)
         if number > current.progress[job.name]:
-            current.commit(job.step(current, batch), {job.name: number})
+            with short_lived_pins(spark):
+                current.commit(job.step(current, batch), {job.name: number})
 
     return (
         job.select(*streams)
@@ -64,6 +65,6 @@ def fold_into(stored: DataFrame, batch: DataFrame, keys: Sequence[str], **folds:
 
     The aggregates must give the same result in any order and grouping, as sums and `max_by` do.
     """
-    earlier = null_safe_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
-    rows = earlier.unionByName(batch, allowMissingColumns=True).groupBy(*keys)
-    return Merge(pin(rows.agg(*(F.expr(f"{fold} AS {column}") for column, fold in folds.items()))), keys)
+    changed = batch.select(*keys).distinct()
+    rows = null_safe_join(stored, changed, keys, "left_semi").unionByName(batch).groupBy(*keys)
+    return Merge(rows.agg(*(F.expr(f"{fold} AS {column}") for column, fold in folds.items())), keys, changed)

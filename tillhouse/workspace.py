@@ -1,6 +1,9 @@
 """The shared working folder, where jobs put intermediate tables that outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,12 @@ from tillhouse.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Intermediate tables are read once or twice, which does not repay dictionary encoding.
+_QUICK_WRITE = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_run_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints; only a local session may do without one."""
@@ -23,10 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for something that should outlast this run."""
     return f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path inside a folder that this run made for itself, and that goes when the run ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _run_folders:
+        folder = SharedPath(spark, new_folder(spark, "scratch"))
+        folder.make_folder()
+        folder.remove_at_exit()
+        _run_folders[application] = str(folder)
+    return f"{_block_folder.get() or _run_folders[application]}/{uuid4().hex}"
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, write them to the shared folder and read them back.
 
@@ -34,19 +54,23 @@ def pin(rows: DataFrame) -> DataFrame:
     prunable columns, so a later join broadcasts it if, and only if, it is small.
     """
     spark = rows.sparkSession
-    scratch = _scratch_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    path = f"{scratch}/{uuid4().hex}"
-    rows.write.parquet(path)
-    SharedPath(spark, scratch).remove_at_exit()
+    path = scratch_path(spark)
+    rows.write.options(**_QUICK_WRITE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tillhouse-")
+@contextmanager
+def short_lived_pins(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread pins inside the block as soon as the block ends, as a job that runs for weeks must."""
+    own_folder = scratch_path(spark)
+    token = _block_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        SharedPath(spark, own_folder).remove()
 
 
 @cache
-def _scratch_folder(application_id: str, parent: str) -> str:
-    """A folder of this run's own, which therefore may go when the run ends."""
-    return f"{parent}/tillhouse-scratch-{application_id}-{uuid4().hex}"
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
