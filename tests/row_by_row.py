@@ -101,10 +101,11 @@ class SlowShop:
     def apply_calls(self, calls, call_types) -> dict[int, bool]:
         """Whether each call was accepted."""
         distinct = {call["call_id"]: call for call in calls if call["call_type"] in call_types}
-        return {
-            call_id: bool(getattr(self, call["call_type"])(call, self.first("sales_order", order_num=call["order_num"])))
-            for call_id, call in sorted(distinct.items())
-        }
+        accepted = {}
+        for call_id, call in sorted(distinct.items()):
+            order = self.first("sales_order", order_num=call["order_num"])
+            accepted[call_id] = bool(getattr(self, call["call_type"])(call, order))
+        return accepted
 
     def create(self, call, order):
         customer = self.first("shop_customer", customer_num=call["customer_num"])

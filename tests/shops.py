@@ -14,8 +14,12 @@ from tillhouse.schemas import FEED_LAYOUTS, ORDER_STATUSES, SCHEMAS
 
 START = datetime(2024, 1, 1)
 
-NAMES = ["Chew Toy", "chew toy", "100% Hay", "mk_2 Cage", "S\\M Collar", 'Bowl 12", blue', "Pâté 🐟", "pack%", "NA", "a\nb"]
-TERMS = [None, "", "%", "_", "Chew", "hew T", "C_ew", "100\\%", "mk\\_2", "S\\\\M", "\\Cage", "pack\\", "é _", "a_b", "🐟"]
+NAMES = [
+    "Chew Toy", "chew toy", "100% Hay", "mk_2 Cage", "S\\M Collar", 'Bowl 12", blue', "Pâté 🐟", "pack%", "NA", "a\nb"
+]
+TERMS = [
+    None, "", "%", "_", "Chew", "hew T", "C_ew", "100\\%", "mk\\_2", "S\\\\M", "\\Cage", "pack\\", "é _", "a_b", "🐟"
+]
 CATEGORIES = ["Food", "Food ", "food", "Toys, soft"]
 PET_TYPES = ["Dog", "DOG", "Cat"]
 ACCOUNTS = ["0123", " 0123", "123", "777", "888", "999", "4440", "5550"]
@@ -166,6 +170,8 @@ class MessyShop:
                 row[column] = self.pick([None, "odd ", ""]) if isinstance(row[column], str) else None
             file = (n + self.mostly(0, 3)) // 10
             rows.append({"seq": 7 * n - 100, "file_name": f"{feed}_{99 - file}.csv", "delivered_at": day(file)} | row)
+        again = [row for row in rows if row["file_name"] == rows[20]["file_name"]]
+        rows += [row | {"seq": row["seq"] + 7 * count, "file_name": f"{feed}_again.csv"} for row in again]
         self.random.shuffle(rows)
         return rows
 

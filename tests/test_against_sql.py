@@ -1,6 +1,8 @@
-"""Every query that has a DuckDB statement returns the same rows, on the sample tables and on a messy shop."""
+"""Every query that has a DuckDB statement returns the same rows, on a messy shop and on the sample tables."""
 
+import inspect
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -8,22 +10,27 @@ from tests.compare import assert_matches_sql
 from tillhouse.cli import named_queries
 
 
-def _stated_queries():
+def _stated_queries(writing: bool) -> list:
+    cases = []
     for name, query in named_queries().items():
-        package = query.__module__.removesuffix(".queries")
-        if package != "tillhouse.models" and hasattr(statements := import_module(f"{package}.duckdb_sql"), name.upper()):
-            yield pytest.param(query, getattr(statements, name.upper()), id=name)
+        statements = query.__module__.replace(".queries", ".duckdb_sql")
+        sql = find_spec(statements) and getattr(import_module(statements), name.upper(), None)
+        if sql and writing == ("target" in inspect.signature(query).parameters):
+            cases.append(pytest.param(query, sql, id=name))
+    return cases
 
 
-STATED = list(_stated_queries())
+@pytest.mark.parametrize(("query", "sql"), _stated_queries(writing=False))
+def test_reports_on_sample_tables(spark, samples, query, sql):
+    folder = samples / "sf0.01"
+    assert_matches_sql(query(spark, str(folder)), sql, folder)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_sample_tables(spark, samples, query, sql):
-    folder = samples / "sf0.001"
-    assert_matches_sql(query(spark, str(folder)), sql, folder)
+@pytest.mark.parametrize(("query", "sql"), _stated_queries(writing=False))
+def test_reports_on_messy_shop(spark, messy_folder, many_slices, query, sql):
+    assert_matches_sql(query(spark, messy_folder), sql, messy_folder)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_messy_shop(spark, messy_folder, many_slices, query, sql):
+@pytest.mark.parametrize(("query", "sql"), _stated_queries(writing=True))
+def test_jobs_on_messy_shop(spark, messy_folder, many_slices, query, sql):
     assert_matches_sql(query(spark, messy_folder), sql, messy_folder)

@@ -38,7 +38,8 @@ def test_malformed_lines_carry_an_error_and_no_values(spark):
 def test_dates_and_times_must_be_real_and_written_in_full(spark):
     days = ["2004-02-29", "1500-03-01", "2003-02-29", "2004-2-9", "0000-01-01", "2004-02-09 00:00:00", "2004-02-09 "]
     rows = read(spark, "customers", [f"a,b,MALE,{text},c,d" for text in days])
-    assert sorted(row.birth_date for row in rows.values() if not row.error) == [datetime(1500, 3, 1), datetime(2004, 2, 29)]
+    births = sorted(row.birth_date for row in rows.values() if not row.error)
+    assert births == [datetime(1500, 3, 1), datetime(2004, 2, 29)]
 
     times = ["2025-03-30 02:30:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-01-01T10:00:00", "2025-01-01"]
     rows = read(spark, "purchases", [f"i,{text},1,1,b,a,b,a,p" for text in times])

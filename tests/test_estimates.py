@@ -27,13 +27,15 @@ def test_distinct_buyers(spark, folder):
 
 
 def test_unit_price_quantiles(spark, folder):
-    sql = f"SELECT category_name, list_sort(list(amount // quantity)) FROM ({BILLED_LINES}) WHERE quantity != 0 GROUP BY 1"
+    sql = f"""SELECT category_name, list_sort(list(amount // quantity))
+              FROM ({BILLED_LINES}) WHERE quantity != 0 GROUP BY 1"""
     prices = dict(exact(folder, sql))
     rows = queries.approx_unit_price_quantiles(spark, folder).collect()
     assert {row.category_name: row.line_count for row in rows} == {name: len(found) for name, found in prices.items()}
     for name, count, *estimates in rows:
         for share, price in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
-            first, last, slack = bisect_left(prices[name], price) + 1, bisect_right(prices[name], price), count / 1000 + 1
+            first, last = bisect_left(prices[name], price) + 1, bisect_right(prices[name], price)
+            slack = count / 1000 + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack
 

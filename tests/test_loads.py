@@ -39,7 +39,8 @@ def test_purchase_load(store, messy):
     result = load_purchases(store, store["purchase_feed"])
     assert_same_state(result.store, expected, messy)
     assert result.store.version == store.version + 1
-    assert {(file.accepted, file.error is None) for file in result.store["load_log"].collect()} == {(True,) * 2, (False,) * 2}
+    log = result.store["load_log"].collect()
+    assert {(file.accepted, file.error is None) for file in log} == {(True, True), (False, False)}
 
 
 def test_sales_load_and_the_same_files_delivered_again(store, messy):
@@ -84,8 +85,8 @@ def test_a_stopped_backlog_resumes_to_the_same_tables(spark, store, messy):
     assert sorted(file.file_name for file in finished.store["load_log"].collect()) == sorted(
         {row["file_name"] for row in messy["sales_feed"]}
     )
-    ids_before, ids_after = (set(s["sales_order"].select("id", "order_num").collect()) for s in (stopped, finished.store))
-    assert ids_before <= ids_after
+    early_ids = set(stopped["sales_order"].select("id", "order_num").collect())
+    assert early_ids <= set(finished.store["sales_order"].select("id", "order_num").collect())
 
 
 def test_the_inbox_chain_and_its_rerun(spark, messy, messy_folder, tmp_path):

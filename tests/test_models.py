@@ -50,7 +50,8 @@ def test_forecast_reports_actual_demand_and_baseline(spark, folder):
 def test_forecast_beats_the_baseline_without_seeing_the_held_out_weeks(spark, samples):
     store = Store.open(spark, samples / "sf0.1")
     rows = forecast_demand(store).collect()
-    assert sum(abs(row.forecast - row.actual) for row in rows) < 0.85 * sum(abs(row.baseline - row.actual) for row in rows)
+    baseline_error = sum(abs(row.baseline - row.actual) for row in rows)
+    assert sum(abs(row.forecast - row.actual) for row in rows) < 0.85 * baseline_error
 
     earlier = store["sales_order"].where(f"created_date < '{min(row.week_start for row in rows)}'")
     lines = store["sales_line"].join(earlier.selectExpr("id AS sales_id"), "sales_id")
@@ -60,7 +61,8 @@ def test_forecast_beats_the_baseline_without_seeing_the_held_out_weeks(spark, sa
 
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, folder):
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    sql = f"SELECT customer_id, product_id, day FROM sales_line JOIN ({ORDER_DAYS}) o ON o.id = sales_id WHERE quantity > 0"
+    sql = f"""SELECT customer_id, product_id, day
+              FROM sales_line JOIN ({ORDER_DAYS}) o ON o.id = sales_id WHERE quantity > 0"""
     for customer, product, order_day in exact(folder, sql):
         (owned if order_day < 0 else later)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
@@ -122,7 +124,10 @@ def test_planted_keying_errors_are_flagged_and_nothing_else(spark, tmp_path):
     chance = random.Random(5)
     prices = {1: 200, 2: 9000, 3: 40_000}
     products = [1] * 60 + [2] * 60 + [3] * 2
-    purchases = {n: [product, chance.randint(8, 14), prices[product] // 2] for n, product in enumerate(products)}
+    purchases = {
+        n: [product, chance.randint(8, 14), int(prices[product] * chance.uniform(0.4, 0.6))]
+        for n, product in enumerate(products)
+    }
     # The errors are made up: extra zeros, a dropped digit and a reversed sign, one on a rarely bought product.
     purchases[5][1] *= 100
     purchases[20][2] *= 10
@@ -139,7 +144,7 @@ def test_planted_keying_errors_are_flagged_and_nothing_else(spark, tmp_path):
         finance_transaction=rows_of(
             "finance_transaction",
             *(
-                (n, "own", "vendor", int(units * cost * chance.uniform(0.8, 1.2)), day(n), "ISSUED", None, f"P{n}", product)
+                (n, "own", "vendor", units * cost, day(n), "ISSUED", None, f"P{n}", product)
                 for n, (product, units, cost) in purchases.items()
             ),
         ),

@@ -24,7 +24,9 @@ def test_rows_are_numbered_without_gaps_across_slices(spark, many_slices):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_carries_state_across_slices(spark, many_slices, keys):
     chance = random.Random(2)
-    rows = [(chance.choice("aaaaaabcd"), n, chance.randint(-9, 9) if chance.random() < 0.04 else None) for n in range(400)]
+    rows = [
+        (chance.choice("aaaaaabcd"), n, chance.randint(-9, 9) if chance.random() < 0.04 else None) for n in range(400)
+    ]
     measures = {"total": sum_before("v"), "peak": max_before("v"), "last": last_before("v"), "next": first_after("v")}
     scanned = scan(spark.createDataFrame(rows, "key string, n long, v long"), keys, ["n"], **measures).collect()
 
@@ -61,7 +63,9 @@ def test_upsert_equals_applying_rows_in_order(spark, seed):
 
 
 def test_insert_absent_takes_the_first_offer_of_new_keys(spark):
-    offers = spark.createDataFrame([("x", 9, "late"), ("old", 1, "z"), ("y", 2, "only"), ("x", 3, "soon")], ["k", "n", "v"])
+    offers = spark.createDataFrame(
+        [("x", 9, "late"), ("old", 1, "z"), ("y", 2, "only"), ("x", 3, "soon")], ["k", "n", "v"]
+    )
     added = insert_absent(spark.createDataFrame([("old",)], ["k"]), offers, ["k"], ["n"], F.lit(7))
     assert sorted(added.select("id", "k", "v").collect()) == [(8, "y", "only"), (9, "x", "soon")]
 
@@ -101,7 +105,9 @@ def test_itemsets_are_exact_whichever_baskets_count_as_wide(spark, wide):
     baskets = [sorted(chance.sample(range(14), size)) for size in [14, 13, 6, 5, *[4] * 5, *[3] * 15, *[2] * 10, 1]]
     counts = Counter(group for basket in baskets for size in range(2, 8) for group in combinations(basket, size))
     expected = {group: count for group, count in counts.items() if count >= 4}
-    items = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], ["basket", "item"])
+    items = spark.createDataFrame(
+        [(n, item) for n, basket in enumerate(baskets) for item in basket], ["basket", "item"]
+    )
 
     assert sorted((tuple(group), count) for group, count in frequent_sets(items, 4, wide).collect()) == sorted(
         expected.items()

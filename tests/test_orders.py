@@ -9,7 +9,9 @@ from tillhouse.orders.requests import as_calls
 from tillhouse.orders.verdicts import ORDER_CALLS
 
 
-@pytest.mark.parametrize("call_types", [*([name] for name in ORDER_CALLS), ["create", "confirm", "deliver"]], ids="+".join)
+@pytest.mark.parametrize(
+    "call_types", [*([name] for name in ORDER_CALLS), ["create", "confirm", "deliver"]], ids="+".join
+)
 def test_calls_of_some_types(store, messy, call_types):
     expected = SlowShop(messy)
     accepted = expected.apply_calls(messy["shop_calls"], call_types)

@@ -57,7 +57,9 @@ def test_running_totals_of_a_hot_key_are_spread(skewed, cluster_in_miniature):
 
 
 def test_copies_of_one_posting_are_not_paired_one_by_one(spark):
-    copies = spark.range(1_000_000).selectExpr("'P1' AS purch_num", "1L AS product_id", "2 + id % 2 AS quantity", "60 AS amount")
+    copies = spark.range(1_000_000).selectExpr(
+        "'P1' AS purch_num", "1L AS product_id", "2 + id % 2 AS quantity", "60 AS amount"
+    )
     prices = avg_purchase_price({"inventory_transaction": copies, "finance_transaction": copies})
     assert prices.collect() == [(1, 25.0)]
 
@@ -78,7 +80,8 @@ def test_giant_baskets_count_without_being_paired(spark):
 
 def test_views_neither_gather_rows_in_one_task_nor_force_a_broadcast(spark, messy_folder, cluster_in_miniature, capsys):
     for view in VIEWS.values():
-        assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan_of(view(Store.open(spark, messy_folder)), capsys))
+        plan = plan_of(view(Store.open(spark, messy_folder)), capsys)
+        assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
 def test_a_stock_lookup_reads_two_columns_of_one_product(spark, messy_folder, capsys):

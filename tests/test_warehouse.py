@@ -25,11 +25,13 @@ def test_refresh_replaces_all_tables_with_declared_types(spark, store, messy, me
 
     assert warehouse.version == earlier.version + 1
     assert {name: spark.read.parquet(*warehouse.paths(name)).schema for name in warehouse} == WAREHOUSE
-    for fact, sql in {"fact_product_sales": PRODUCT_SALES, "fact_sales": SALES_LINES, "fact_bank_balance": BANK_BALANCE}.items():
+    stated = {"fact_product_sales": PRODUCT_SALES, "fact_sales": SALES_LINES, "fact_bank_balance": BANK_BALANCE}
+    for fact, sql in stated.items():
         assert_matches_sql(warehouse[fact], sql, messy_folder)
     categories, pet_types = (dict(warehouse[name].collect()) for name in ("product_category_dim", "pet_type_dim"))
     assert 999 not in pet_types
-    named = [(*row[:4], categories[row.category_id], pet_types[row.pet_type_id]) for row in warehouse["product_dim"].collect()]
+    products = warehouse["product_dim"].collect()
+    named = [(*row[:4], categories[row.category_id], pet_types[row.pet_type_id]) for row in products]
     assert sorted(named) == [tuple(row.values()) for row in messy["product"]]
 
 
@@ -55,7 +57,7 @@ def test_a_normalised_database_is_extracted_without_loss(spark, store, tmp_path)
         "pet_type": dims["pet_type_dim"].select("id", "name"),
         "sales_order": orders.select(*orders.columns[:6]),
         "invoice": orders.where("invoice_id IS NOT NULL").selectExpr(
-            "invoice_id AS id", "id AS sales_id", "invoice_date AS created_date", "customer_bank_account", "bank_account"
+            "invoice_id AS id", "id AS sales_id", "invoice_date AS created_date", *details[1:]
         ),
     }
     url = f"jdbc:derby:memory:shop{uuid4().hex};create=true"

@@ -1,6 +1,7 @@
 """The declared keys, enumerations and required columns, which Parquet does not enforce."""
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +9,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import BILLABLE, one_of
 from tillhouse.loads.rules import BILLING_REQUIRED, PURCHASE_REQUIRED, SALES_REQUIRED
 from tillhouse.operators.joins import skew_join, union_all
-from tillhouse.schemas import ENUMERATIONS, FOREIGN_KEYS, SCHEMAS, UNIQUE_KEYS, Tables
+from tillhouse.schemas import ENUMERATIONS, FOREIGN_KEYS, OPERATIONAL, OPTIONAL_COLUMNS, SCHEMAS, Tables
 
-# Per table: which rows must have which columns filled.
-REQUIRED_COLUMNS = {
+Keys = Sequence[tuple[str, tuple[str, ...]]]
+"""Pairs of a table and the columns of one of its keys."""
+
+Requirements = Mapping[str, Mapping[str, Sequence[str]]]
+"""Per table and SQL condition, the columns that must be filled on the rows that meet it."""
+
+REQUIRED_FOR_BILLING = {
     "purchase_feed": {"true": PURCHASE_REQUIRED},
     "sales_feed": {"true": SALES_REQUIRED, BILLABLE: BILLING_REQUIRED},
     "invoice_line": {"true": ("amount",)},
     "sales_order": {"invoice_id IS NOT NULL": ("invoice_date", "customer_bank_account", "bank_account")},
 }
 
+ALWAYS_REQUIRED = {
+    table: {"true": [column for column in schema.names if column not in OPTIONAL_COLUMNS.get(table, ())]}
+    for table, schema in OPERATIONAL.items()
+}
+
 
 def dangling_keys(tables: Tables) -> DataFrame:
     """Each non-null foreign key value that its parent table lacks. All columns that share a parent share one join."""
@@ -39,7 +50,7 @@ def dangling_keys(tables: Tables) -> DataFrame:
     return union_all(missing(*parent) for parent in pointers)
 
 
-def repeated_keys(tables: Tables) -> DataFrame:
+def repeated_keys(tables: Tables, keys: Keys) -> DataFrame:
     """Each value of a unique key that several rows hold. A key with a null in it is exempt."""
     return union_all(
         tables[table]
@@ -48,25 +59,26 @@ def repeated_keys(tables: Tables) -> DataFrame:
         .count()
         .where("count > 1")
         .selectExpr(
-            *_key_label(table, columns),
+            f"'{table}' AS table_name",
+            f"'{','.join(columns)}' AS key_name",
             f"array({', '.join(f'string({column})' for column in columns)}) AS key_value",
             "count AS row_count",
         )
-        for table, columns in UNIQUE_KEYS
+        for table, columns in keys
     )
 
 
-def key_summary(tables: Tables, repeated: DataFrame) -> DataFrame:
-    """Per unique key, clean or not: the rows checked, and the totals of its `repeated_keys`."""
-    checked = [
-        tables[table].dropna(subset=list(columns)).selectExpr(*_key_label(table, columns), "1 AS checked")
-        for table, columns in UNIQUE_KEYS
-    ]
+def key_summary(tables: Tables, keys: Keys, repeated: DataFrame) -> DataFrame:
+    """Per key, clean or not: the rows checked, and the totals of its `repeated_keys`."""
+    counts = defaultdict(list)
+    for table, columns in keys:
+        filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        counts[table].append(f"'{','.join(columns)}' AS key_name, count_if({filled}) AS checked_rows")
     return (
-        union_all([*checked, repeated.drop("key_value")])
+        union_all([_summarised(tables, counts), repeated.drop("key_value")])
         .groupBy("table_name", "key_name")
         .agg(
-            F.expr("count(checked) AS checked_rows"),
+            F.expr("sum(checked_rows) AS checked_rows"),
             F.expr("count(row_count) AS repeated_keys"),
             F.expr("coalesce(sum(row_count - 1), 0) AS surplus_rows"),
         )
@@ -92,27 +104,31 @@ def enumerated_values(tables: Tables) -> DataFrame:
     )
 
 
-def missing_values(tables: Tables) -> DataFrame:
-    """Per required column, clean or not: the rows checked and those in which it is null. One scan per table."""
-
-    def counts(table: str) -> DataFrame:
-        findings = ", ".join(
-            f"""struct('{column}' AS column_name,
-                       count_if({applies}) AS checked_rows,
-                       count_if({applies} AND `{column}` IS NULL) AS null_rows,
-                       min(IF({applies} AND `{column}` IS NULL, {_row_id(table)}, NULL)) AS first_row_id)"""
-            for applies, columns in REQUIRED_COLUMNS[table].items()
+def missing_values(tables: Tables, requirements: Requirements) -> DataFrame:
+    """Per required column, clean or not: the rows checked and those in which it is null."""
+    counts = {
+        table: [
+            f"""'{column}' AS column_name,
+                count_if({applies}) AS checked_rows,
+                count_if({applies} AND `{column}` IS NULL) AS null_rows,
+                min(IF({applies} AND `{column}` IS NULL, {_row_id(table)}, NULL)) AS first_row_id"""
+            for applies, columns in conditions.items()
             for column in columns
-        )
-        totals = tables[table].selectExpr(f"array({findings}) AS findings")
-        return totals.selectExpr(f"'{table}' AS table_name", "inline(findings)")
+        ]
+        for table, conditions in requirements.items()
+    }
+    return _summarised(tables, counts)
 
-    return union_all(map(counts, REQUIRED_COLUMNS))
+
+def _summarised(tables: Tables, aggregates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row for each list of SQL aggregates, in one scan per table."""
+    return union_all(
+        tables[table]
+        .selectExpr(f"array({', '.join(f'struct({row})' for row in rows)}) AS findings")
+        .selectExpr(f"'{table}' AS table_name", "inline(findings)")
+        for table, rows in aggregates.items()
+    )
 
 
 def _row_id(table: str) -> str:
     return SCHEMAS[table].names[0]
-
-
-def _key_label(table: str, columns: tuple[str, ...]) -> tuple[str, str]:
-    return f"'{table}' AS table_name", f"'{','.join(columns)}' AS key_name"

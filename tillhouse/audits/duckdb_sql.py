@@ -125,3 +125,41 @@ FEED_STATUS_JUMPS = f"""
     FROM (SELECT *, list_position([{_STATUSES}], status) - list_position([{_STATUSES}], previous_status) AS steps
           FROM moves)
     WHERE steps < 0 OR steps > 1"""
+
+_NEVER_NULL = {
+    "shop_customer": "id first_name last_name gender birth_date customer_num phone_num",
+    "product": "id name item_num price category_name pet_type_name",
+    "bank_accounts": "id name account_num",
+    "sales_order": "id created_date customer_id status order_num",
+    "sales_line": "id sales_id product_id quantity order_num",
+    "invoice_line": "id product_id invoice_id",
+    "inventory_transaction": "id quantity product_id created_date type",
+    "finance_transaction": "id from_bank_account to_bank_account amount created_date type",
+}
+
+AUDIT_PRIMARY_KEYS = " UNION ALL ".join(_BREACHES.format(table, "id") for table in _NEVER_NULL)
+
+AUDIT_REQUIRED_COLUMNS = " UNION ALL ".join(
+    _NULLS.format(table, "id", "true", column) for table, columns in _NEVER_NULL.items() for column in columns.split()
+)
+
+_FILE_CONTENTS = """
+    SELECT '{0}' AS feed, file_name, min(seq) AS first_seq, count(*) AS row_count,
+           list_sort(list(row(*COLUMNS(* EXCLUDE (seq, file_name, delivered_at)))::TEXT)) AS content
+    FROM {1} GROUP BY file_name"""
+
+REDELIVERED_FILES = f"""
+    SELECT feed, file_name, first(file_name) OVER (PARTITION BY feed, content ORDER BY first_seq) AS original, row_count
+    FROM ({_FILE_CONTENTS.format("purchases", "purchase_feed")}
+          UNION ALL {_FILE_CONTENTS.format("sales", "sales_feed")})
+    QUALIFY file_name != original"""
+
+LATE_POSTINGS = """
+    WITH postings AS (
+        SELECT ledger, created_date::DATE AS day, max(day) OVER (PARTITION BY ledger ORDER BY id) AS newest
+        FROM (SELECT 'stock' AS ledger, id, created_date FROM inventory_transaction
+              UNION ALL SELECT 'money', id, created_date FROM finance_transaction))
+    SELECT ledger, date_trunc('month', day)::DATE AS posting_month, count(*) AS postings,
+           count(*) FILTER (newest > day) AS late, count(*) FILTER (newest > last_day(day)) AS after_month_end,
+           max(newest - day)::INT AS most_days_late
+    FROM postings GROUP BY ALL"""

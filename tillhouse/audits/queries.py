@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import constraints, reconciliation
+from tillhouse.audits import constraints, deliveries, reconciliation
+from tillhouse.schemas import PRIMARY_KEYS, UNIQUE_KEYS
 from tillhouse.sources.store import Replace, Store
 
 
@@ -14,8 +15,8 @@ def audit_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
 def audit_unique_keys(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Write the repeated values of each unique key to a branch at `target`; return the counts per key."""
     store = Store.open(spark, location).branch(target)
-    store = store.commit({"repeated_keys": Replace(constraints.repeated_keys(store))})
-    return constraints.key_summary(store, store["repeated_keys"])
+    store = store.commit({"repeated_keys": Replace(constraints.repeated_keys(store, UNIQUE_KEYS))})
+    return constraints.key_summary(store, UNIQUE_KEYS, store["repeated_keys"])
 
 
 def audit_enumerations(spark: SparkSession, location: str) -> DataFrame:
@@ -24,8 +25,22 @@ def audit_enumerations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_not_null(spark: SparkSession, location: str) -> DataFrame:
-    """Missing values per required column."""
-    return constraints.missing_values(Store.open(spark, location))
+    """Missing values in the feed and invoice columns that posting and billing need."""
+    return constraints.missing_values(Store.open(spark, location), constraints.REQUIRED_FOR_BILLING)
+
+
+def audit_required_columns(spark: SparkSession, location: str) -> DataFrame:
+    """Missing values in the columns of the stored tables that are declared never to be null."""
+    store = Store.open(spark, location)
+    requirements = {table: columns for table, columns in constraints.ALWAYS_REQUIRED.items() if table in store}
+    return constraints.missing_values(store, requirements)
+
+
+def audit_primary_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated ids per stored table. Every merge relies on there being none."""
+    store = Store.open(spark, location)
+    keys = [(table, columns) for table, columns in PRIMARY_KEYS if table in store]
+    return constraints.key_summary(store, keys, constraints.repeated_keys(store, keys))
 
 
 def reconcile_sales_postings(spark: SparkSession, location: str) -> DataFrame:
@@ -47,3 +62,13 @@ def feed_status_jumps(spark: SparkSession, location: str) -> DataFrame:
     """Sales feed rows that move an order backwards or skip a status."""
     store = Store.open(spark, location)
     return reconciliation.status_jumps(store, store["sales_feed"])
+
+
+def redelivered_files(spark: SparkSession, location: str) -> DataFrame:
+    """Purchase and sales files that repeat an earlier file under another name."""
+    return deliveries.redelivered_files(Store.open(spark, location))
+
+
+def late_postings(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each month's ledger rows were posted late, and by how much."""
+    return deliveries.late_postings(Store.open(spark, location))

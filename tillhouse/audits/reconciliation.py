@@ -30,7 +30,9 @@ def sales_differences(tables: Tables) -> DataFrame:
         ),
         tables["finance_transaction"].selectExpr("sales_num AS order_num", "product_id", "amount AS paid"),
     )
-    compared = totals.selectExpr("*", "NOT ordered <=> issued AS stock_differs", "NOT invoiced <=> paid AS money_differs")
+    compared = totals.selectExpr(
+        "*", "NOT ordered <=> issued AS stock_differs", "NOT invoiced <=> paid AS money_differs"
+    )
     return compared.where("stock_differs OR money_differs")
 
 

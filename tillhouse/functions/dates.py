@@ -1,5 +1,8 @@
 """Calendar arithmetic on local times. None of it depends on the session's time zone."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 
 def day_of(time: str) -> str:
     """The date of `time`."""
@@ -21,6 +24,13 @@ def days_between(earlier: str, later: str) -> str:
     return f"datediff({day_of(later)}, {day_of(earlier)})"
 
 
+def age_band(time: str, today: str, limits: Sequence[int]) -> str:
+    """The days from `time` to `today` as a label; the ascending `limits` 7 and 30 give '0-7', '8-30' and '31+'."""
+    age = days_between(time, today)
+    bands = " ".join(f"WHEN {age} <= {high} THEN '{low + 1}-{high}'" for low, high in pairwise([-1, *limits]))
+    return f"CASE {bands} ELSE '{limits[-1] + 1}+' END"
+
+
 def completed_years(birth: str, time: str) -> str:
     """Age at `time`, negative before birth. A birthday on 29 February falls on 1 March in other years."""
     before_birthday = f"month({time}) * 100 + day({time}) < month({birth}) * 100 + day({birth})"

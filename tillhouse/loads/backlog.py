@@ -25,7 +25,9 @@ def load_sales_backlog(
         raise ValueError("commits must be at least 1")
     intake = take_in(store, "sales", rows)
     for start, end in pairwise([None, *_cuts(intake.files, commits), None]):
-        part = Intake(intake.rows.where(_within("seq", start, end)), intake.files.where(_within("first_seq", start, end)))
+        part = Intake(
+            intake.rows.where(_within("seq", start, end)), intake.files.where(_within("first_seq", start, end))
+        )
         result = publish(store, part, [*postings, post_row_counts])
         store = result.store
         yield result
@@ -45,8 +47,8 @@ def _cuts(files: DataFrame, commits: int) -> list[int]:
     accepted = files.where("accepted AND total_rows > 0").select("first_seq", "last_seq", "total_rows")
     placed = scan(accepted, [], ["first_seq"], reach=max_before("last_seq"), rows_before=sum_before("total_rows"))
     part = F.floor(F.col("rows_before") * commits / accepted.agg(F.sum("total_rows")).scalar())
-    starts = placed.where("reach < first_seq").withColumn("part", part).where("part > 0").groupBy("part").min("first_seq")
-    return sorted(start for _, start in starts.collect())
+    possible = placed.where("reach < first_seq").withColumn("part", part).where("part > 0")
+    return sorted(start for _, start in possible.groupBy("part").min("first_seq").collect())
 
 
 def _within(column: str, start: int | None, end: int | None) -> str:

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.ordered import POSITION
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.keys import last_id
-from tillhouse.schemas import Tables
+from tillhouse.schemas import MONEY, STOCK, Tables
 from tillhouse.sources.store import Changes, Merge
 from tillhouse.workspace import pin
 
-STOCK = "inventory_transaction"
-MONEY = "finance_transaction"
-
 _CORRECTED_COLUMN = {STOCK: "quantity", MONEY: "amount"}
 
 

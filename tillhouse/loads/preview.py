@@ -22,7 +22,11 @@ def preview_order_lines(tables: Tables, rows: DataFrame) -> DataFrame:
         .groupBy("order_num", "product_id")
         .agg(F.expr("min_by(quantity, id) AS old_quantity"))
     )
-    effect = "CASE WHEN old_quantity IS NULL THEN 'insert' WHEN old_quantity = new_quantity THEN 'unchanged' ELSE 'update' END"
+    effect = """
+        CASE WHEN old_quantity IS NULL THEN 'insert'
+             WHEN old_quantity != new_quantity THEN 'update'
+             ELSE 'unchanged'
+        END"""
     return wanted.join(stored, ["order_num", "product_id"], "left").selectExpr(
         "order_num", "item_num", "feed_rows", "old_quantity", "new_quantity", f"{effect} AS effect"
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.loads.accounts import new_accounts
 from tillhouse.loads.intake import LoadResult, publish, take_in
-from tillhouse.loads.ledgers import MONEY, STOCK, post_to_ledger
-from tillhouse.schemas import Tables
+from tillhouse.loads.ledgers import post_to_ledger
+from tillhouse.schemas import MONEY, STOCK, Tables
 from tillhouse.sources.store import Append, Changes, Store
 
 

@@ -12,17 +12,16 @@ from tillhouse.loads.accounts import new_accounts
 from tillhouse.loads.backlog import load_sales_backlog
 from tillhouse.loads.inbox import load_lines
 from tillhouse.loads.intake import LoadResult, file_verdicts
-from tillhouse.loads.ledgers import MONEY, STOCK
 from tillhouse.loads.preview import preview_order_lines
 from tillhouse.loads.rules import failing_rows, faulty_rows, judge_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.upsert import insert_absent
 from tillhouse.plans.lines import order_lines, with_amount
+from tillhouse.schemas import LEDGERS, TYPED_FEEDS
 from tillhouse.sources.csv_feeds import parse_lines
 from tillhouse.sources.store import Append, Replace, Store
 from tillhouse.workspace import pin
 
-_TYPED_FEEDS = {"purchases": "purchase_feed", "sales": "sales_feed"}
 _POSTING_COLUMNS = ("type", "created_date", "quantity", "amount", "from_bank_account", "to_bank_account")
 
 
@@ -30,7 +29,9 @@ def load_customers(spark: SparkSession, location: str, target: str | None = None
     """Load the inbox's customer files; return all customers afterwards."""
     before = Store.open(spark, location).branch(target)
     after = customers.load_customers(before, parse_lines(before["feed_lines"], "customers")).store
-    return _with_stored_id(before, after, "shop_customer").select("customer_num", "id", "stored_id", *customers.ATTRIBUTES)
+    return _with_stored_id(before, after, "shop_customer").select(
+        "customer_num", "id", "stored_id", *customers.ATTRIBUTES
+    )
 
 
 def load_products(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -122,7 +123,7 @@ def validate_purchase_feed(spark: SparkSession, location: str, target: str | Non
 def feed_file_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Whether each purchase and sales file would be accepted, and where its first bad row is."""
     store = Store.open(spark, location)
-    verdicts = (file_verdicts(judge_rows(store, feed, store[table]), feed) for feed, table in _TYPED_FEEDS.items())
+    verdicts = (file_verdicts(judge_rows(store, feed, store[table]), feed) for feed, table in TYPED_FEEDS.items())
     return union_all(verdicts).select("feed", "file_name", "total_rows", "bad_rows", "first_bad_seq", "accepted")
 
 
@@ -163,11 +164,10 @@ def _with_stored_id(before: Store, after: Store, table: str) -> DataFrame:
 
 
 def _touched_postings(result: LoadResult) -> DataFrame:
-    ledgers = {"stock": result.touched[STOCK], "money": result.touched[MONEY]}
-    return union_all(postings.withColumn("ledger", F.lit(name)) for name, postings in ledgers.items())
+    return union_all(result.touched[table].withColumn("ledger", F.lit(ledger)) for ledger, table in LEDGERS.items())
 
 
 def _quarantine(store: Store, feed: str, table: str) -> DataFrame:
-    faulty = pin(faulty_rows(store, feed, store[_TYPED_FEEDS[feed]]))
+    faulty = pin(faulty_rows(store, feed, store[TYPED_FEEDS[feed]]))
     store.commit({table: Replace(failing_rows(faulty))})
     return faulty.selectExpr("seq", "file_name", "inline(faults)")

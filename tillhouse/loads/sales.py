@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import BILLABLE
 from tillhouse.loads.accounts import new_accounts
 from tillhouse.loads.intake import LoadResult, Posting, publish, take_in
-from tillhouse.loads.ledgers import MONEY, STOCK, post_to_ledger
+from tillhouse.loads.ledgers import post_to_ledger
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import POSITION
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.keys import last_id
-from tillhouse.schemas import Tables
+from tillhouse.schemas import MONEY, STOCK, Tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.store import Append, Changes, Merge, Store
 from tillhouse.workspace import pin

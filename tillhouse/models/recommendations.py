@@ -28,7 +28,9 @@ def recommend(
     """
     bought = _first_purchases(tables, held_out_days)
     followed = skew_join(bought, _rules(bought, min_confidence), ["product_id"])
-    offers = union_all([followed.selectExpr("customer_id", "next_id AS product_id", "confidence"), _popular(bought, places)])
+    offers = union_all(
+        [followed.selectExpr("customer_id", "next_id AS product_id", "confidence"), _popular(bought, places)]
+    )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
     return (
         union_all([offers, bought.selectExpr("customer_id", "product_id", "true AS owned")])
@@ -61,7 +63,9 @@ def _rules(bought: DataFrame, min_confidence: float) -> DataFrame:
 
     They are decimals so that sums, and with them the ranking, do not depend on the order of addition.
     """
-    ahead = bought.selectExpr("customer_id", "product_id AS a", f"explode(sequence(nth + 1, nth + {LINK_DISTANCE})) AS nth")
+    ahead = bought.selectExpr(
+        "customer_id", "product_id AS a", f"explode(sequence(nth + 1, nth + {LINK_DISTANCE})) AS nth"
+    )
     links = (
         ahead.join(bought.withColumnRenamed("product_id", "b"), ["customer_id", "nth"])
         .selectExpr("stack(2, a, b, b, a) AS (product_id, next_id)")
@@ -78,7 +82,9 @@ def _rules(bought: DataFrame, min_confidence: float) -> DataFrame:
 
 def _popular(bought: DataFrame, places: int) -> DataFrame:
     """The top of the popularity list per customer: `places` entries, and one more for each that they might own."""
-    ranking = number_rows(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), [F.desc("buyers"), "product_id"])
+    ranking = number_rows(
+        bought.groupBy("product_id").agg(F.count("*").alias("buyers")), [F.desc("buyers"), "product_id"]
+    )
     wanted = bought.selectExpr(
         "customer_id", f"explode(sequence(IF(nth = 0, 1, nth + {places + 1}), nth + {places + 1})) AS {POSITION}"
     )

@@ -52,9 +52,15 @@ def _observations(tables: Tables) -> DataFrame:
         for ledger in ("inventory_transaction", "finance_transaction")
     )
     line = ["is_sale", "document", "product_id"]
-    goods = stock.where("quantity != 0").groupBy(*line).agg(F.expr("min_by(IF(is_sale, -quantity, quantity), id) AS units"))
+    goods = stock.where("quantity != 0").groupBy(*line).agg(
+        F.expr("min_by(IF(is_sale, -quantity, quantity), id) AS units")
+    )
     quantities = stock.selectExpr(
-        "*", "'stock' AS ledger", "'quantity' AS measure", "double(quantity) AS value", "type = 'RECEIPT' AS must_be_positive"
+        "*",
+        "'stock' AS ledger",
+        "'quantity' AS measure",
+        "double(quantity) AS value",
+        "type = 'RECEIPT' AS must_be_positive",
     )
     prices = skew_join(money, goods, line, "left").selectExpr(
         "*",
@@ -81,7 +87,9 @@ def _observations(tables: Tables) -> DataFrame:
 def _profile(observed: DataFrame, group: str, prefix: str) -> DataFrame:
     return (
         observed.groupBy(*_MEASURE, group)
-        .agg(F.expr("count(*) AS postings"), F.expr("percentile_approx(size, array(0.25, 0.5, 0.75), 200) AS quartiles"))
+        .agg(
+            F.expr("count(*) AS postings"), F.expr("percentile_approx(size, array(0.25, 0.5, 0.75), 200) AS quartiles")
+        )
         .selectExpr(
             *_MEASURE,
             group,

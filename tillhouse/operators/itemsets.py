@@ -72,7 +72,9 @@ def _pair_occurrences(items: DataFrame, min_baskets: int, wide: int) -> DataFram
 
     proposed = _pairs_by_tile(proposing)
     candidates = pin(proposed.select("a", "b").distinct())
-    return union_all([proposed, _probe(candidates, "a", held, "b", items), _probe(candidates, "b", held, "a", proposing)])
+    return union_all(
+        [proposed, _probe(candidates, "a", held, "b", items), _probe(candidates, "b", held, "a", proposing)]
+    )
 
 
 def _pairs_by_tile(items: DataFrame) -> DataFrame:

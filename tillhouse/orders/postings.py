@@ -135,5 +135,6 @@ def _invoice_effects(tables: Tables, accepted: DataFrame) -> Changes:
 
 def _appended(tables: Tables, **new_rows: DataFrame) -> Changes:
     return {
-        table: Append(rows.withColumn("id", last_id(tables, table) + F.col(POSITION))) for table, rows in new_rows.items()
+        table: Append(rows.withColumn("id", last_id(tables, table) + F.col(POSITION)))
+        for table, rows in new_rows.items()
     }

@@ -14,7 +14,9 @@ from tillhouse.sources.store import Store
 
 def create_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Create orders for known customers under unused numbers; return each call with its order or its refusal."""
-    created = _if_accepted(order_id="order_id", customer_id="customer_id", created_date="called_at", status="status_after")
+    created = _if_accepted(
+        order_id="order_id", customer_id="customer_id", created_date="called_at", status="status_after"
+    )
     verdicts = _apply(spark, location, target, "create").verdicts
     return verdicts.selectExpr("call_id", "order_num", "customer_num", "reason", *created)
 
@@ -39,7 +41,9 @@ def deliver_orders(spark: SparkSession, location: str, target: str | None = None
 def invoice_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Invoice confirmed orders at list prices; return each billed line, and one row for a call that billed none."""
     result = _apply(spark, location, target, "invoice")
-    invoice = _if_accepted(from_bank_account="customer_bank_account", to_bank_account="bank_account", invoice_date="called_at")
+    invoice = _if_accepted(
+        from_bank_account="customer_bank_account", to_bank_account="bank_account", invoice_date="called_at"
+    )
     return (
         result.verdicts.drop("product_id")
         .join(result.written["invoice_line"].select("call_id", "product_id", "amount"), "call_id", "left")

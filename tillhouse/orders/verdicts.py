@@ -54,7 +54,7 @@ def judge_calls(tables: Tables, calls: DataFrame, call_types: Collection[str] =
 
 
 def _prepared(tables: Tables, calls: DataFrame, call_types: Collection[str]) -> DataFrame:
-    """The distinct calls with `position`, `customer_id` and `in_catalogue`, skipping work that their types do not need."""
+    """The distinct calls with `position`, `customer_id` and `in_catalogue`; only what their types need is done."""
     calls = calls.where(one_of("call_type", call_types)).drop("search_term").distinct()
     if "create" in call_types:
         calls = with_customer_id(calls, tables)

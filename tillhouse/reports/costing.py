@@ -58,14 +58,14 @@ def margin_at_time_of_sale(tables: Tables) -> DataFrame:
     last_payments = _payments(tables).agg(F.expr("max_by(amount, id) AS amount"))
     receipts = tables["inventory_transaction"].where("quantity != 0")
     purchases = skew_join(receipts, last_payments, _PURCHASE).selectExpr(
-        "product_id", "created_date", "false AS is_sale", "id", "struct(purch_num, amount div quantity AS unit_cost) AS paid"
+        "product_id", *_POSTING_ORDER, "false AS is_sale", "struct(purch_num, amount div quantity AS unit_cost) AS paid"
     )
     sales = billed_lines(tables).selectExpr(
         "product_id", "created_date", "true AS is_sale", "line_id AS id", "quantity", "amount"
     )
-    events = scan(union_all([purchases, sales]), _PRODUCT, ["created_date", "is_sale", "id"], latest=last_before("paid"))
+    events = scan(union_all([purchases, sales]), _PRODUCT, ["created_date", "is_sale", "id"], cost=last_before("paid"))
     return events.where("is_sale").selectExpr(
-        "id AS line_id", "product_id", "quantity", "amount", "latest.*", "amount - quantity * latest.unit_cost AS margin"
+        "id AS line_id", "product_id", "quantity", "amount", "cost.*", "amount - quantity * cost.unit_cost AS margin"
     )
 
 

@@ -43,9 +43,9 @@ def value_scores(tables: Tables) -> DataFrame:
     known = tables["shop_customer"].selectExpr("id AS customer_id")
     habits = pin(buying_habits(tables).join(known, "customer_id", "left_semi"))
     measures = ", ".join(f"'{name}', {value}" for name, value in _SCORED.items())
-    values = habits.selectExpr(f"stack({len(_SCORED)}, {measures}) AS (measure, value)").groupBy("measure", "value").count()
+    values = habits.selectExpr(f"stack({len(_SCORED)}, {measures}) AS (measure, value)")
     floors = (
-        scan(values, ["measure"], ["value"], worse=sum_before("count"))
+        scan(values.groupBy("measure", "value").count(), ["measure"], ["value"], worse=sum_before("count"))
         .groupBy("measure", F.expr(f"1 + {TOP_SCORE} * worse div {max(habits.count(), 1)} AS score"))
         .agg(F.min("value").alias("lowest"))
         .collect()

@@ -224,3 +224,36 @@ FREQUENT_PRODUCT_SETS = f"""
         WHERE product_id > product_ids[-1] QUALIFY count(*) OVER (PARTITION BY product_ids, product_id) >= 5)
     SELECT product_ids, len(product_ids)::INT AS set_size, count(*) AS baskets FROM found
     WHERE len(product_ids) >= 3 GROUP BY ALL"""
+
+STOCK_AGING = f"""
+    WITH units AS (
+        SELECT product_id, (SELECT max(created_date)::DATE FROM inventory_transaction) - created_date::DATE AS days
+        FROM inventory_transaction JOIN ({ON_HAND}) USING (product_id), range(quantity)
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY created_date DESC) <= on_hand)
+    SELECT category_name,
+           CASE WHEN days > 365 THEN '366+' WHEN days > 90 THEN '91-365' WHEN days > 30 THEN '31-90' ELSE '0-30'
+           END AS age_band,
+           count(*) AS units, sum(price)::BIGINT AS list_value
+    FROM units JOIN product ON id = product_id GROUP BY ALL"""
+
+STOCK_TURNOVER = """
+    WITH days AS (
+        SELECT (SELECT max(created_date)::DATE FROM inventory_transaction) - n::INT AS day FROM range(365) t(n)),
+    daily AS (
+        SELECT category_name, day, sum(IF(created_date::DATE <= day, quantity, 0)) AS closing,
+               sum(IF(created_date::DATE = day AND type = 'ISSUED', -quantity, 0)) AS sold
+        FROM inventory_transaction JOIN product p ON p.id = product_id, days GROUP BY ALL)
+    SELECT category_name, sum(sold)::BIGINT AS issued, avg(closing) AS mean_stock,
+           IF(mean_stock > 0, issued / mean_stock, NULL) AS turns
+    FROM daily GROUP BY category_name"""
+
+RECEIVABLES_AGING = f"""
+    SELECT customer_id,
+           CASE WHEN days > 90 THEN '91+' WHEN days > 60 THEN '61-90' WHEN days > 30 THEN '31-60' ELSE '0-30'
+           END AS age_band,
+           count(*) AS order_count, sum(due)::BIGINT AS owed
+    FROM (SELECT customer_id, {_TODAY} - coalesce(invoice_date, created_date)::DATE AS days,
+                 (SELECT sum(amount) FROM invoice_line b WHERE b.invoice_id = o.invoice_id)
+                 - (SELECT coalesce(sum(amount), 0) FROM finance_transaction WHERE sales_num = order_num) AS due
+          FROM sales_order o)
+    WHERE due > 0 GROUP BY ALL"""

@@ -34,7 +34,9 @@ def unit_price_quantiles(tables: Tables) -> DataFrame:
         .where("quantity != 0")
         .groupBy("category_name")
         .agg(F.count("*").alias("line_count"), prices.alias("prices"))
-        .selectExpr("category_name", "line_count", *(f"prices[{i}] AS p{percent}" for i, percent in enumerate(PERCENTILES)))
+        .selectExpr(
+            "category_name", "line_count", *(f"prices[{i}] AS p{percent}" for i, percent in enumerate(PERCENTILES))
+        )
     )
 
 
@@ -45,7 +47,9 @@ def busiest_products(tables: Tables, share: float = 0.002) -> DataFrame:
     counted, so the long tail of products is never shuffled.
     """
     movements = tables["inventory_transaction"].select("product_id")
-    candidates = movements.freqItems(["product_id"], share / 2).selectExpr("explode(product_id_freqItems) AS product_id")
+    candidates = movements.freqItems(["product_id"], share / 2).selectExpr(
+        "explode(product_id_freqItems) AS product_id"
+    )
     return (
         movements.join(F.broadcast(candidates), "product_id", "left_semi")
         .groupBy("product_id")

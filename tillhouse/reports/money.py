@@ -1,10 +1,12 @@
-"""Account statements, and the money that the bank balance misses."""
+"""Account statements, open invoices, and the money that the bank balance misses."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import age_band, month_of
+from tillhouse.operators.joins import skew_join
 from tillhouse.plans.ledgers import account_entries
+from tillhouse.plans.lines import latest_day
 from tillhouse.schemas import Tables
 
 
@@ -16,7 +18,9 @@ def account_statements(tables: Tables) -> DataFrame:
         .groupBy("bank_account", F.expr(f"{month_of('created_date')} AS statement_month"))
         .agg(F.expr("coalesce(sum(debit), 0) AS debit"), F.expr("coalesce(sum(credit), 0) AS credit"))
         .withColumn("closing", closing)
-        .selectExpr("bank_account", "statement_month", "closing - debit - credit AS opening", "debit", "credit", "closing")
+        .selectExpr(
+            "bank_account", "statement_month", "closing - debit - credit AS opening", "debit", "credit", "closing"
+        )
     )
 
 
@@ -33,3 +37,18 @@ def unregistered_accounts(tables: Tables) -> DataFrame:
         )
         .join(tables["bank_accounts"].selectExpr("account_num AS bank_account"), "bank_account", "left_anti")
     )
+
+
+def receivables_aging(tables: Tables) -> DataFrame:
+    """Per customer and invoice age: the orders that were invoiced for more than was paid, and what is still `owed`."""
+    orders, ledger = tables["sales_order"], tables["finance_transaction"]
+    invoiced = tables["invoice_line"].groupBy("invoice_id").agg(F.expr("sum(amount) AS invoiced"))
+    paid = ledger.groupBy(F.expr("sales_num AS order_num")).agg(F.expr("sum(amount) AS paid"))
+    band = age_band("coalesce(invoice_date, created_date)", "today", (30, 60, 90))
+    return (
+        skew_join(skew_join(orders, invoiced, ["invoice_id"]), paid, ["order_num"], "left")
+        .withColumns({"today": latest_day(orders), "owed": F.expr("invoiced - coalesce(paid, 0)")})
+        .where("owed > 0")
+        .groupBy("customer_id", F.expr(f"{band} AS age_band"))
+        .agg(F.expr("count(*) AS order_count"), F.expr("sum(owed) AS owed"))
+    )

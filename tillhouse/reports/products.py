@@ -31,7 +31,8 @@ def top_products_by_category(tables: Tables, places: int = 10) -> DataFrame:
 
 def abc_classes(tables: Tables) -> DataFrame:
     """Products with positive revenue, best first: class A up to 80% of all revenue, B up to 95%, and then C."""
-    revenue = _product_revenue(tables).selectExpr("product_id", "invoiced_amount AS revenue", "1 AS one").where("revenue > 0")
+    earning = _product_revenue(tables).where("invoiced_amount > 0")
+    revenue = earning.selectExpr("product_id", "invoiced_amount AS revenue", "1 AS one")
     placed = scan(revenue, [], [F.desc("revenue"), "product_id"], ahead=sum_before("one"), earned=sum_before("revenue"))
     return placed.withColumn("total", placed.agg(F.sum("revenue")).scalar()).selectExpr(
         "product_id",

@@ -129,3 +129,18 @@ def approx_unit_price_quantiles(spark: SparkSession, location: str) -> DataFrame
 def approx_busiest_products(spark: SparkSession, location: str) -> DataFrame:
     """The products that dominate the stock ledger."""
     return estimates.busiest_products(Store.open(spark, location))
+
+
+def stock_aging(spark: SparkSession, location: str) -> DataFrame:
+    """The stock on hand per category by how long ago it came in."""
+    return stock.aging(Store.open(spark, location))
+
+
+def stock_turnover(spark: SparkSession, location: str) -> DataFrame:
+    """How often each category's stock turned over in the last year."""
+    return stock.turnover(Store.open(spark, location))
+
+
+def receivables_aging(spark: SparkSession, location: str) -> DataFrame:
+    """What each customer still owes, by the age of the invoice."""
+    return money.receivables_aging(Store.open(spark, location))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import completed_years, day_of, month_of
+from tillhouse.functions.dates import age_band, completed_years, month_of
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.plans.lines import billed_lines, latest_day, order_lines, with_amount, with_product
 from tillhouse.schemas import Tables
@@ -47,10 +47,10 @@ def sales_by_age_and_gender(tables: Tables) -> DataFrame:
 def open_order_aging(tables: Tables) -> DataFrame:
     """Undelivered orders by status and age, with the quantity and list value that they tie up."""
     orders = tables["sales_order"]
-    band = "CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END"
+    band = age_band("created_date", "today", (7, 30, 90))
     open_orders = (
         orders.where("status IN ('CREATED', 'CONFIRMED', 'INVOICED')")
-        .withColumn("age", F.datediff(latest_day(orders), F.expr(day_of("created_date"))))
+        .withColumn("today", latest_day(orders))
         .selectExpr("id AS sales_id", "status", f"{band} AS age_band", "created_date")
     )
     lines = with_product(skew_join(tables["sales_line"], open_orders, ["sales_id"]), tables)

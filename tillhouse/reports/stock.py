@@ -7,7 +7,9 @@ moves.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, days_between
+from tillhouse.functions.dates import age_band, day_of, days_between
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordered import scan, sum_before
 from tillhouse.plans.ledgers import on_hand
 from tillhouse.plans.lines import latest_day
 from tillhouse.plans.pricing import avg_purchase_price
@@ -59,6 +61,42 @@ def valuation(tables: Tables) -> DataFrame:
     )
 
 
+def aging(tables: Tables) -> DataFrame:
+    """Stock per category by the days since it came in. Oldest units leave first, so what is left came in last."""
+    ledger = tables["inventory_transaction"]
+    inflows = ledger.where("quantity > 0").select("product_id", "id", "created_date", "quantity")
+    layers = scan(inflows, ["product_id"], [F.desc("created_date"), F.desc("id")], newer=sum_before("quantity"))
+    stocked = on_hand(tables).join(tables["product"].withColumnRenamed("id", "product_id"), "product_id")
+    return (
+        skew_join(layers, stocked, ["product_id"])
+        .where("newer < on_hand")
+        .withColumns({"today": latest_day(ledger), "units": F.expr("least(quantity, on_hand - newer)")})
+        .groupBy("category_name", F.expr(f"{age_band('created_date', 'today', (30, 90, 365))} AS age_band"))
+        .agg(F.expr("sum(units) AS units"), F.expr("sum(units * price) AS list_value"))
+    )
+
+
+def turnover(tables: Tables, days: int = 365) -> DataFrame:
+    """Per category over the last `days`: units issued, mean closing stock, and their ratio if there was stock.
+
+    A posting is part of every closing stock from its own day on, so the mean needs no row per day.
+    """
+    ledger = tables["inventory_transaction"]
+    age = days_between("created_date", "today")
+    return (
+        ledger.withColumn("today", latest_day(ledger))
+        .groupBy(F.expr("product_id AS id"))
+        .agg(
+            F.expr(f"-sum(IF(type = 'ISSUED' AND {age} < {days}, quantity, 0)) AS issued"),
+            F.expr(f"sum(quantity * least({age} + 1, {days})) AS unit_days"),
+        )
+        .join(tables["product"], "id")
+        .groupBy("category_name")
+        .agg(F.expr("sum(issued) AS issued"), F.expr(f"sum(unit_days) / {days} AS mean_stock"))
+        .selectExpr("*", "IF(mean_stock > 0, issued / mean_stock, NULL) AS turns")
+    )
+
+
 def reorder_report(tables: Tables, demand_days: int = 90, cover_days: int = 30) -> DataFrame:
     """Products whose stock would not last `cover_days` at the demand of the last `demand_days`, and what to buy."""
     ledger = tables["inventory_transaction"]

@@ -68,6 +68,11 @@ FEED_LAYOUTS = {
     ),
 }
 
+STOCK = "inventory_transaction"
+MONEY = "finance_transaction"
+LEDGERS = {"stock": STOCK, "money": MONEY}
+TYPED_FEEDS = {"purchases": "purchase_feed", "sales": "sales_feed"}
+
 _DELIVERY = _row(seq=BIGINT, file_name=TEXT, delivered_at=TIME)
 
 INPUTS = {
@@ -181,6 +186,16 @@ UNIQUE_KEYS = (
     ("purchase_feed", ("purch_num", "item_num")),
 )
 
+PRIMARY_KEYS = tuple((table, ("id",)) for table in OPERATIONAL)
+
+# The columns of the operational tables that may be null.
+OPTIONAL_COLUMNS = {
+    "sales_order": ("customer_num", "invoice_id", "invoice_date", "customer_bank_account", "bank_account"),
+    "invoice_line": ("amount",),
+    "inventory_transaction": ("sales_num", "purch_num"),
+    "finance_transaction": ("sales_num", "purch_num", "product_id"),
+}
+
 ENUMERATIONS = (
     ("shop_customer", "gender", GENDERS),
     ("sales_order", "status", ORDER_STATUSES),

@@ -59,7 +59,9 @@ def _customer_payments(postings: DataFrame) -> DataFrame:
 def _add_takings(tables: Tables, batch: DataFrame) -> Changes:
     keys = ["takings_day", "bank_account", "category_name"]
     takings = with_product(batch, tables, "left").selectExpr(*keys, "1 AS payments", "amount")
-    return {"live_takings": fold_into(tables["live_takings"], takings, keys, payments="sum(payments)", amount="sum(amount)")}
+    return {
+        "live_takings": fold_into(tables["live_takings"], takings, keys, payments="sum(payments)", amount="sum(amount)")
+    }
 
 
 DAILY_TAKINGS = StreamJob("daily_takings", ("finance_transaction",), _customer_payments, _add_takings)

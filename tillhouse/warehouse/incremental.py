@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.loads.ledgers import MONEY, STOCK
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.ledgers import on_hand
 from tillhouse.plans.pricing import avg_purchase_price
-from tillhouse.schemas import Tables
+from tillhouse.schemas import LEDGERS, Tables
 from tillhouse.sources.store import Merge, Replace, Store
 from tillhouse.workspace import pin
 
@@ -27,5 +26,5 @@ def refresh_stock_facts(store: Store, products: DataFrame) -> Store:
     The values come from those products' postings and not from differences, so repeating this changes nothing.
     """
     wanted = products.select("product_id").distinct()
-    ledgers = {ledger: skew_join(store[ledger], wanted, ["product_id"], "left_semi") for ledger in (STOCK, MONEY)}
+    ledgers = {ledger: skew_join(store[ledger], wanted, ["product_id"], "left_semi") for ledger in LEDGERS.values()}
     return store.commit({"fact_product_stock": Merge(pin(stock_facts(ledgers)), ["product_id"])})

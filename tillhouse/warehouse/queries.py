@@ -6,8 +6,8 @@ the shared working folder, and the result is read from there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.loads.ledgers import STOCK
 from tillhouse.loads.purchases import load_purchases
+from tillhouse.schemas import STOCK
 from tillhouse.sources.csv_feeds import parse_lines
 from tillhouse.sources.store import Replace, Store
 from tillhouse.warehouse.incremental import rebuild_stock_facts, refresh_stock_facts
@@ -27,11 +27,10 @@ def refresh_product_facts_incremental(spark: SparkSession, location: str, target
     load = load_purchases(before, before["purchase_feed"])
     touched = load.touched[STOCK].select("product_id").distinct()
     after = refresh_stock_facts(load.store, touched)
-    return (
-        touched.join(before["fact_product_stock"].toDF("product_id", "old_on_hand", "old_purch_price"), "product_id", "left")
-        .join(after["fact_product_stock"].toDF("product_id", "new_on_hand", "new_purch_price"), "product_id")
-        .select("product_id", "old_on_hand", "new_on_hand", "old_purch_price", "new_purch_price")
-    )
+    old = before["fact_product_stock"].toDF("product_id", "old_on_hand", "old_purch_price")
+    new = after["fact_product_stock"].toDF("product_id", "new_on_hand", "new_purch_price")
+    compared = touched.join(new, "product_id").join(old, "product_id", "left")
+    return compared.select("product_id", "old_on_hand", "new_on_hand", "old_purch_price", "new_purch_price")
 
 
 def product_price_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
