@@ -126,6 +126,9 @@ class MessyShop:
         numbers = self.pick([(sale, None), (sale, None), (None, purchase), (sale, purchase), (None, None)])
         return self.time(), self.pick(["RECEIPT", "ISSUED", "ISSUED", "ADJUSTMENT", "issued"]), *numbers
 
+    def _transfer(self):
+        return *self.random.choices(ACCOUNTS, k=2), self.amount()
+
     def _add_ledgers(self):
         self.tables["inventory_transaction"] = rows_of(
             "inventory_transaction",
@@ -133,10 +136,7 @@ class MessyShop:
         )
         self.tables["finance_transaction"] = rows_of(
             "finance_transaction",
-            *(
-                (n, *self.random.choices(ACCOUNTS, k=2), self.amount(), *self._posting(), self.mostly(self._product_id()))
-                for n in range(1, 160)
-            ),
+            *((n, *self._transfer(), *self._posting(), self.mostly(self._product_id())) for n in range(1, 160)),
         )
 
     def _customer_row(self):
@@ -205,7 +205,8 @@ class MessyShop:
             (
                 *(11 * n - 50, self.time(), self.pick([*order_calls, "find_product_on_hand"])),
                 *(self.mostly(f"O{self.random.randint(20, 55)}"), self.mostly(f"C{self.random.randint(20, 36)}")),
-                *(self.mostly(self._product_id()), self.mostly(self.quantity()), self.mostly("777"), self.mostly("123")),
+                *(self.mostly(self._product_id()), self.mostly(self.quantity())),
+                *(self.mostly("777"), self.mostly("123")),
             )
             for n in range(700)
         ]

@@ -41,8 +41,9 @@ def recommend(
             F.expr("count(owned) AS owned"),
         )
         .where("owned = 0")
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", F.expr("double(score) AS score"))
+        .withColumn("place", F.row_number().over(best_first))
         .where(f"place <= {places}")
+        .selectExpr("customer_id", "place", "product_id", "double(score) AS score")
     )
 
 
