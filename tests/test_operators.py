@@ -12,7 +12,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.ordered import first_after, last_before, max_before, number_rows, scan, sum_before
 from tillhouse.operators.text_search import search
-from tillhouse.operators.upsert import insert_absent, upsert
+from tillhouse.operators.upsert import first, fold_feed, insert_absent, last, upsert
 
 
 def test_rows_are_numbered_without_gaps_across_slices(spark, many_slices):
@@ -47,19 +47,20 @@ def test_upsert_equals_applying_rows_in_order(spark, seed):
     stored = [(n, *values()) for n in range(1, 11)]
     feed = [(n, *values()) for n in range(1, 61)]
     table, touched = {row[0]: list(row[1:]) for row in stored}, set()
-    for position, *row in feed:
-        matches = [n for n, held in table.items() if held[:2] == row[:2] and None not in row[:2]] or [100 + position]
+    for seq, *row in feed:
+        matches = [n for n, held in table.items() if held[:2] == row[:2] and None not in row[:2]] or [100 + seq]
         for n in matches:
             table.setdefault(n, row)[2] = row[2]
             touched.add(n)
 
-    columns = "k1 string, k2 long, updated long, kept long"
+    columns, keys = "k1 string, k2 long, updated long, kept long", ["k1", "k2"]
     target = spark.createDataFrame(stored, f"id long, {columns}")
-    shuffled = spark.createDataFrame(chance.sample(feed, len(feed)), f"position long, {columns}")
-    result = upsert(target, shuffled, ["k1", "k2"], ["updated"], F.lit(100))
-    assert sorted(result.select(*target.columns, "stored_id").collect()) == [
-        (n, *table[n], n if n < 100 else None) for n in sorted(touched)
-    ]
+    shuffled = spark.createDataFrame(chance.sample(feed, len(feed)), f"seq long, {columns}")
+    folded = fold_feed(shuffled, keys, updated=last("updated"), kept=first("kept"))
+    result = upsert(target, folded, keys, ["updated"], F.lit(100)).select(*target.columns, "stored_id").collect()
+    assert [row[1:] for row in sorted(result)] == [(*table[n], n if n < 100 else None) for n in sorted(touched)]
+    assert all(row.id == row.stored_id or row.id > 100 for row in result)
+    assert len({row.id for row in result}) == len(result)
 
 
 def test_insert_absent_takes_the_first_offer_of_new_keys(spark):
@@ -86,7 +87,7 @@ def test_search_equals_matching_every_term_against_every_text(spark):
     rows = spark.createDataFrame(names, "id long, first string, last string")
     found = search(rows, ["first", "last"], spark.createDataFrame([(term,) for term in terms], "search_term string"))
     assert Counter(found.select("search_term", "id").collect()) == Counter(
-        (term, n) for term in set(terms) for n, first, last in names if matches(term, first) or matches(term, last)
+        (term, n) for term in set(terms) for n, *texts in names if any(matches(term, name) for name in texts)
     )
 
 

@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.loads.intake import Intake, LoadResult, Posting, publish, take_in
-from tillhouse.loads.sales import ALL_POSTINGS
+from tillhouse.loads.intake import Accepted, Intake, LoadResult, Posting, publish, take_in
+from tillhouse.loads.sales import ALL_POSTINGS, fold_sales
 from tillhouse.operators.ordered import max_before, scan, sum_before
 from tillhouse.schemas import Tables
 from tillhouse.sources.store import Append, Changes, Store
@@ -28,14 +28,14 @@ def load_sales_backlog(
         part = Intake(
             intake.rows.where(_within("seq", start, end)), intake.files.where(_within("first_seq", start, end))
         )
-        result = publish(store, part, [*postings, post_row_counts])
+        result = publish(store, part, fold_sales, [*postings, post_row_counts])
         store = result.store
         yield result
 
 
-def post_row_counts(_: Tables, rows: DataFrame) -> Changes:
+def post_row_counts(_: Tables, feed: Accepted) -> Changes:
     """Record how many feed rows this commit applies to each order, as a control total."""
-    return {"order_load_counts": Append(rows.groupBy("order_num").agg(F.expr("count(*) AS rows_applied")))}
+    return {"order_load_counts": Append(feed.rows.groupBy("order_num").agg(F.expr("count(*) AS rows_applied")))}
 
 
 def _cuts(files: DataFrame, commits: int) -> list[int]:

@@ -2,24 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.loads.intake import LoadResult, publish, take_in
-from tillhouse.operators.ordered import POSITION
-from tillhouse.operators.upsert import upsert
-from tillhouse.plans.keys import last_id
+from tillhouse.loads.intake import Accepted, LoadResult, publish, take_in, upserted
+from tillhouse.operators.upsert import fold_feed, last
 from tillhouse.schemas import Tables
-from tillhouse.sources.store import Changes, Merge, Store
-from tillhouse.workspace import pin
+from tillhouse.sources.store import Changes, Store
 
 ATTRIBUTES = ("first_name", "last_name", "gender", "birth_date", "phone_num")
 
 
 def load_customers(store: Store, rows: DataFrame) -> LoadResult:
     """Load parsed customer lines; a file with any bad line loads nothing."""
-    return publish(store, take_in(store, "customers", rows), [post_customers])
+    return publish(store, take_in(store, "customers", rows), _fold_customers, [_post_customers])
 
 
-def post_customers(tables: Tables, rows: DataFrame) -> Changes:
-    """Upsert `shop_customer` by customer number."""
-    feed = rows.select(POSITION, "customer_num", *ATTRIBUTES)
-    touched = upsert(tables["shop_customer"], feed, ["customer_num"], ATTRIBUTES, last_id(tables, "shop_customer"))
-    return {"shop_customer": Merge(pin(touched))}
+def _fold_customers(rows: DataFrame) -> DataFrame:
+    return fold_feed(rows, ["customer_num"], **{column: last(column) for column in ATTRIBUTES})
+
+
+def _post_customers(tables: Tables, feed: Accepted) -> Changes:
+    return {"shop_customer": upserted(tables, "shop_customer", feed.folded, ["customer_num"], ATTRIBUTES)}

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.loads.rules import judge_rows
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.upsert import upsert
+from tillhouse.plans.keys import last_id
 from tillhouse.schemas import Tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.store import Changes, Merge, Store
@@ -22,9 +23,6 @@ from tillhouse.workspace import pin
 
 FILE_KEY = ["feed", "file_name", "delivered_at"]
 
-Posting = Callable[[Tables, DataFrame], Changes]
-"""One part of a load: from the stored tables and the accepted rows, numbered by `position`, to table changes."""
-
 
 @dataclass(frozen=True)
 class Intake:
@@ -34,6 +32,18 @@ class Intake:
     files: DataFrame
 
 
+@dataclass(frozen=True)
+class Accepted:
+    """The data `rows` of the accepted files, and the same `folded` to one row per key."""
+
+    rows: DataFrame
+    folded: DataFrame
+
+
+Posting = Callable[[Tables, Accepted], Changes]
+"""One part of a load: from the stored tables and the accepted feed to changes of some tables."""
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """The `store` after a load, the verdict on each of its `files`, and the rows it `touched` per table."""
@@ -74,12 +84,20 @@ def take_in(store: Store, feed: str, rows: DataFrame) -> Intake:
     return Intake(judged, pin(file_verdicts(judged, feed).join(loaded, FILE_KEY, "left_anti")))
 
 
-def publish(store: Store, intake: Intake, postings: Sequence[Posting]) -> LoadResult:
-    """Run the `postings` on the accepted rows, and commit all their changes together with the files' verdicts."""
-    accepted = skew_join(intake.rows.where("is_data"), intake.files.where("accepted"), ["file_name"], "left_semi")
-    rows = number_rows(accepted.drop("is_data", "error"), ["seq"])
-    parts = side_by_side(store.spark, {posting: partial(posting, store, rows) for posting in postings})
+def publish(
+    store: Store, intake: Intake, fold: Callable[[DataFrame], DataFrame], postings: Sequence[Posting]
+) -> LoadResult:
+    """Fold the accepted rows, run the `postings` on them, and commit all changes together with the files' verdicts."""
+    rows = skew_join(intake.rows.where("is_data"), intake.files.where("accepted"), ["file_name"], "left_semi")
+    accepted = Accepted(rows, fold(rows))
+    parts = side_by_side(store.spark, {posting: partial(posting, store, accepted) for posting in postings})
     changes = {table: change for part in parts.values() for table, change in part.items()}
     if not intake.files.isEmpty():
         store = store.commit({**changes, "load_log": Merge(intake.files, FILE_KEY)})
     return LoadResult(store, intake.files, {table: change.rows for table, change in changes.items()})
+
+
+def upserted(tables: Tables, table: str, folded: DataFrame, keys: Sequence[str], updates: Sequence[str]) -> Merge:
+    """The change that upserts a folded feed into `table`."""
+    touched = upsert(tables[table], folded, keys, updates, last_id(tables, table))
+    return Merge(touched, changed=touched.where("stored_id IS NOT NULL").select("id"))

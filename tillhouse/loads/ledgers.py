@@ -4,22 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.loads.intake import upserted
 from tillhouse.operators.ordered import POSITION
-from tillhouse.operators.upsert import upsert
-from tillhouse.plans.keys import last_id
 from tillhouse.schemas import MONEY, STOCK, Tables
-from tillhouse.sources.store import Changes, Merge
-from tillhouse.workspace import pin
+from tillhouse.sources.store import Changes
 
 _CORRECTED_COLUMN = {STOCK: "quantity", MONEY: "amount"}
 
 
-def post_to_ledger(tables: Tables, ledger: str, document: str, rows: DataFrame, columns: Sequence[str]) -> Changes:
+def post_to_ledger(tables: Tables, ledger: str, document: str, folded: DataFrame, columns: Sequence[str]) -> Changes:
     """Upsert `ledger` by `document` number and product; `columns` are SQL expressions that make a posting of a row.
 
     The touched postings also carry `last_seq`, the last feed row that was applied to them.
     """
-    feed = rows.selectExpr(POSITION, "seq AS last_seq", "product_id", *columns)
+    postings = folded.selectExpr(POSITION, "last_seq", "product_id", *columns)
     updates = [_CORRECTED_COLUMN[ledger], "last_seq"]
-    touched = upsert(tables[ledger], feed, [document, "product_id"], updates, last_id(tables, ledger))
-    return {ledger: Merge(pin(touched))}
+    return {ledger: upserted(tables, ledger, postings, [document, "product_id"], updates)}

@@ -5,15 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.loads.intake import LoadResult, publish, take_in
+from tillhouse.loads.intake import Accepted, LoadResult, publish, take_in, upserted
 from tillhouse.operators.joins import skew_join, union_all
-from tillhouse.operators.ordered import POSITION
-from tillhouse.operators.upsert import insert_absent, upsert
+from tillhouse.operators.upsert import fold_feed, insert_absent, last
 from tillhouse.plans.keys import last_id
 from tillhouse.schemas import Tables
 from tillhouse.session import side_by_side
-from tillhouse.sources.store import Append, Changes, Merge, Store
-from tillhouse.workspace import pin
+from tillhouse.sources.store import Append, Changes, Store
+
+ATTRIBUTES = ("name", "price", "category_name", "pet_type_name")
 
 
 class NameList(NamedTuple):
@@ -34,15 +34,7 @@ NAME_LISTS = (
 def load_products(store: Store, rows: DataFrame) -> LoadResult:
     """Load parsed product lines. New categories and pet types are committed first and stay if a file is refused."""
     intake = take_in(store, "products", rows)
-    return publish(register_names(store, intake.rows), intake, [post_products])
-
-
-def post_products(tables: Tables, rows: DataFrame) -> Changes:
-    """Upsert `product` by item number."""
-    attributes = ["name", "price", "category_name", "pet_type_name"]
-    feed = rows.withColumnRenamed("product_name", "name").select(POSITION, "item_num", *attributes)
-    touched = upsert(tables["product"], feed, ["item_num"], attributes, last_id(tables, "product"))
-    return {"product": Merge(pin(touched))}
+    return publish(register_names(store, intake.rows), intake, _fold_products, [_post_products])
 
 
 def register_names(store: Store, rows: DataFrame) -> Store:
@@ -72,3 +64,12 @@ def with_list_ids(products: DataFrame, lists: Tables) -> DataFrame:
         ids = lists[names.table].selectExpr(f"id AS {names.id_column}", f"name AS {names.name_column}")
         products = skew_join(products, ids, [names.name_column], "left")
     return products
+
+
+def _fold_products(rows: DataFrame) -> DataFrame:
+    named = rows.withColumnRenamed("product_name", "name")
+    return fold_feed(named, ["item_num"], **{column: last(column) for column in ATTRIBUTES})
+
+
+def _post_products(tables: Tables, feed: Accepted) -> Changes:
+    return {"product": upserted(tables, "product", feed.folded, ["item_num"], ATTRIBUTES)}

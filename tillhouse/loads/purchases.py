@@ -3,37 +3,40 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.loads.accounts import new_accounts
-from tillhouse.loads.intake import LoadResult, publish, take_in
+from tillhouse.loads.intake import Accepted, LoadResult, publish, take_in
 from tillhouse.loads.ledgers import post_to_ledger
+from tillhouse.operators.upsert import first, fold_feed, last
 from tillhouse.schemas import MONEY, STOCK, Tables
 from tillhouse.sources.store import Append, Changes, Store
 
 
 def load_purchases(store: Store, rows: DataFrame) -> LoadResult:
     """Load typed rows or parsed lines of purchase files into the accounts and both ledgers, as one commit."""
-    return publish(store, take_in(store, "purchases", rows), [post_accounts, post_receipts, post_payments])
+    postings = [_post_accounts, _post_receipts, _post_payments]
+    return publish(store, take_in(store, "purchases", rows), _fold_purchases, postings)
+
+
+def _fold_purchases(rows: DataFrame) -> DataFrame:
+    return fold_feed(
+        rows,
+        ["purch_num", "product_id"],
+        created_date=first("date"),
+        from_bank_account=first("bank_account"),
+        to_bank_account=first("vend_bank_account"),
+        quantity=last("quantity"),
+        amount=last("quantity * vend_price"),
+    )
 
 
-def post_accounts(tables: Tables, rows: DataFrame) -> Changes:
-    """Register the vendors' and own accounts that are new."""
-    return {"bank_accounts": Append(new_accounts(tables, purchases=rows))}
+def _post_accounts(tables: Tables, feed: Accepted) -> Changes:
+    return {"bank_accounts": Append(new_accounts(tables, purchases=feed.rows))}
 
 
-def post_receipts(tables: Tables, rows: DataFrame) -> Changes:
-    """Take the goods into stock."""
-    return post_to_ledger(
-        tables, STOCK, "purch_num", rows, ["purch_num", "'RECEIPT' AS type", "date AS created_date", "quantity"]
-    )
+def _post_receipts(tables: Tables, feed: Accepted) -> Changes:
+    posting = ["purch_num", "'RECEIPT' AS type", "created_date", "quantity"]
+    return post_to_ledger(tables, STOCK, "purch_num", feed.folded, posting)
 
 
-def post_payments(tables: Tables, rows: DataFrame) -> Changes:
-    """Pay the vendor from the shop's own account."""
-    posting = [
-        "purch_num",
-        "'ISSUED' AS type",
-        "date AS created_date",
-        "quantity * vend_price AS amount",
-        "bank_account AS from_bank_account",
-        "vend_bank_account AS to_bank_account",
-    ]
-    return post_to_ledger(tables, MONEY, "purch_num", rows, posting)
+def _post_payments(tables: Tables, feed: Accepted) -> Changes:
+    posting = ["purch_num", "'ISSUED' AS type", "created_date", "amount", "from_bank_account", "to_bank_account"]
+    return post_to_ledger(tables, MONEY, "purch_num", feed.folded, posting)

@@ -6,6 +6,7 @@ ever deleted, so an order whose status is later sent back keeps its invoice and
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,68 +14,100 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import BILLABLE
 from tillhouse.loads.accounts import new_accounts
-from tillhouse.loads.intake import LoadResult, Posting, publish, take_in
+from tillhouse.loads.intake import Accepted, LoadResult, Posting, publish, take_in, upserted
 from tillhouse.loads.ledgers import post_to_ledger
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import POSITION
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.upsert import first, fold_feed, last
 from tillhouse.plans.keys import last_id
 from tillhouse.schemas import MONEY, STOCK, Tables
 from tillhouse.session import side_by_side
-from tillhouse.sources.store import Append, Changes, Merge, Store
+from tillhouse.sources.store import Append, Changes, Store
 from tillhouse.workspace import pin
 
+_ORDER_ATTRIBUTES = ("created_date", "customer_id", "customer_num", "status")
+
+
+def fold_sales(rows: DataFrame) -> DataFrame:
+    """Per order and product, all that its rows mean for the order, its invoice, their lines and both ledgers."""
+    return fold_feed(
+        rows,
+        ["order_num", "product_id"],
+        **{column: last(column) for column in (*_ORDER_ATTRIBUTES, "quantity")},
+        issued_date=first("created_date"),
+        first_billed_seq=first("seq", BILLABLE),
+        billed_date=first("invoice_date", BILLABLE),
+        first_payer=first("customer_bank_account", BILLABLE),
+        first_payee=first("bank_account", BILLABLE),
+        last_billed_seq=last("seq", BILLABLE),
+        amount=last("invoice_line_amount", BILLABLE),
+        last_payer=last("customer_bank_account", BILLABLE),
+        last_payee=last("bank_account", BILLABLE),
+    )
+
 
-def post_accounts(tables: Tables, rows: DataFrame) -> Changes:
+def post_accounts(tables: Tables, feed: Accepted) -> Changes:
     """Register the customers' and own accounts that are new."""
-    return {"bank_accounts": Append(new_accounts(tables, sales=rows))}
+    return {"bank_accounts": Append(new_accounts(tables, sales=feed.rows))}
 
 
-def post_orders(tables: Tables, rows: DataFrame) -> Changes:
-    """Upsert the orders, which take any status from their last row, and the heads of their invoices."""
-    attributes = ["created_date", "customer_id", "customer_num", "status"]
-    feed = rows.select(POSITION, "order_num", *attributes)
-    orders = upsert(tables["sales_order"], feed, ["order_num"], attributes, last_id(tables, "sales_order"))
-    return {"sales_order": Merge(pin(_with_invoices(tables, orders, rows.where(BILLABLE))))}
+def post_orders(tables: Tables, feed: Accepted) -> Changes:
+    """Upsert the orders, which take any status from their last row, and the heads of their invoices.
 
+    The first billable row creates and dates an invoice unless the order has one; the last one sets its accounts.
+    """
+    updates = {column: f"max_by({column}, last_seq)" for column in _ORDER_ATTRIBUTES} | {
+        "billed_date": "min_by(billed_date, first_billed_seq)",
+        "payer": "max_by(last_payer, last_billed_seq)",
+        "payee": "max_by(last_payee, last_billed_seq)",
+    }
+    heads = feed.folded.groupBy("order_num").agg(
+        F.min(POSITION).alias(POSITION), *(F.expr(f"{aggregate} AS {name}") for name, aggregate in updates.items())
+    )
+    orders = upserted(tables, "sales_order", heads, ["order_num"], list(updates))
+    is_first_invoice = F.expr("invoice_id IS NULL AND billed_date IS NOT NULL")
+    fresh_id = last_id(tables, "sales_order", "invoice_id") + F.col(POSITION)
+    invoice = {
+        "invoice_id": F.when(is_first_invoice, fresh_id).otherwise(F.col("invoice_id")),
+        "invoice_date": F.when(is_first_invoice, F.col("billed_date")).otherwise(F.col("invoice_date")),
+        "customer_bank_account": F.coalesce("payer", "customer_bank_account"),
+        "bank_account": F.coalesce("payee", "bank_account"),
+    }
+    return {"sales_order": replace(orders, rows=pin(orders.rows.withColumns(invoice)))}
 
-def post_documents(tables: Tables, rows: DataFrame) -> Changes:
+
+def post_documents(tables: Tables, feed: Accepted) -> Changes:
     """Upsert the orders and invoices, and then their lines under the ids that those were given."""
-    heads = post_orders(tables, rows)
-    parents = (
-        heads["sales_order"]
-        .rows.groupBy("order_num")
-        .agg(F.expr("min(id) AS sales_id"), F.expr("min_by(invoice_id, id) AS invoice_id"))
-    )
-    children = skew_join(rows, parents, ["order_num"])
-    order_lines = children.select(POSITION, "sales_id", "product_id", "quantity", "order_num")
-    invoice_lines = children.where(BILLABLE).selectExpr(
-        POSITION, "invoice_id", "product_id", "invoice_line_amount AS amount"
-    )
-    lines = {
-        "sales_line": partial(_merge_lines, tables, "sales_line", order_lines, "sales_id", "quantity"),
-        "invoice_line": partial(_merge_lines, tables, "invoice_line", invoice_lines, "invoice_id", "amount"),
+    changes = post_orders(tables, feed)
+    orders = changes["sales_order"].rows.groupBy("order_num")
+    parents = orders.agg(F.expr("min(id) AS sales_id"), F.expr("min_by(invoice_id, id) AS invoice_id"))
+    lines = skew_join(feed.folded, parents, ["order_num"])
+    ordered = lines.select(POSITION, "sales_id", "product_id", "quantity", "order_num")
+    billed = _billed(lines).select(POSITION, "invoice_id", "product_id", "amount")
+    children = {
+        "sales_line": partial(upserted, tables, "sales_line", ordered, ["sales_id", "product_id"], ["quantity"]),
+        "invoice_line": partial(upserted, tables, "invoice_line", billed, ["invoice_id", "product_id"], ["amount"]),
     }
-    return heads | side_by_side(rows.sparkSession, lines)
+    return changes | side_by_side(lines.sparkSession, children)
 
 
-def post_issues(tables: Tables, rows: DataFrame) -> Changes:
+def post_issues(tables: Tables, feed: Accepted) -> Changes:
     """Issue the stock as soon as a line is ordered, whatever the order's status."""
-    posting = ["order_num AS sales_num", "'ISSUED' AS type", "created_date", "-quantity AS quantity"]
-    return post_to_ledger(tables, STOCK, "sales_num", rows, posting)
+    posting = ["order_num AS sales_num", "'ISSUED' AS type", "issued_date AS created_date", "-quantity AS quantity"]
+    return post_to_ledger(tables, STOCK, "sales_num", feed.folded, posting)
 
 
-def post_takings(tables: Tables, rows: DataFrame) -> Changes:
-    """Receive the customer's payment for each billable row."""
+def post_takings(tables: Tables, feed: Accepted) -> Changes:
+    """Receive the customer's payment for each billed line."""
     posting = [
         "order_num AS sales_num",
         "'RECEIPT' AS type",
-        "invoice_date AS created_date",
-        "invoice_line_amount AS amount",
-        "customer_bank_account AS from_bank_account",
-        "bank_account AS to_bank_account",
+        "billed_date AS created_date",
+        "amount",
+        "first_payer AS from_bank_account",
+        "first_payee AS to_bank_account",
     ]
-    return post_to_ledger(tables, MONEY, "sales_num", rows.where(BILLABLE), posting)
+    return post_to_ledger(tables, MONEY, "sales_num", _billed(feed.folded), posting)
 
 
 ALL_POSTINGS = (post_accounts, post_documents, post_issues, post_takings)
@@ -82,27 +115,8 @@ ALL_POSTINGS = (post_accounts, post_documents, post_issues, post_takings)
 
 def load_sales(store: Store, rows: DataFrame, postings: Sequence[Posting] = ALL_POSTINGS) -> LoadResult:
     """Load typed rows or parsed lines of sales files as one commit; `postings` can narrow the load to some tables."""
-    return publish(store, take_in(store, "sales", rows), postings)
+    return publish(store, take_in(store, "sales", rows), fold_sales, postings)
 
 
-def _with_invoices(tables: Tables, orders: DataFrame, billable: DataFrame) -> DataFrame:
-    """The first billable row creates and dates an order's invoice unless it has one; the last sets its accounts."""
-    invoices = billable.groupBy("order_num").agg(
-        F.expr(f"min({POSITION}) AS first_billed"),
-        F.expr(f"min_by(invoice_date, {POSITION}) AS first_date"),
-        F.expr(f"max_by(customer_bank_account, {POSITION}) AS payer"),
-        F.expr(f"max_by(bank_account, {POSITION}) AS payee"),
-    )
-    fresh_id = last_id(tables, "sales_order", "invoice_id") + F.col("first_billed")
-    return skew_join(orders, invoices, ["order_num"], "left").withColumns(
-        {
-            "invoice_id": F.coalesce("invoice_id", fresh_id),
-            "invoice_date": F.expr("IF(invoice_id IS NULL AND first_billed IS NOT NULL, first_date, invoice_date)"),
-            "customer_bank_account": F.coalesce("payer", "customer_bank_account"),
-            "bank_account": F.coalesce("payee", "bank_account"),
-        }
-    )[orders.columns]
-
-
-def _merge_lines(tables: Tables, table: str, feed: DataFrame, parent: str, updated: str) -> Merge:
-    return Merge(pin(upsert(tables[table], feed, [parent, "product_id"], [updated], last_id(tables, table))))
+def _billed(lines: DataFrame) -> DataFrame:
+    return lines.where("last_billed_seq IS NOT NULL")

@@ -31,7 +31,9 @@ def search(rows: DataFrame, columns: Sequence[str], terms: DataFrame) -> DataFra
         )
     )
     pieces = [_pieces(column, length) for column in columns for length in _anchor_lengths(anchored)]
-    indexed = rows.select("*", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces))).alias("_anchor"))
+    held = F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces)))
+    # Names compress well, so a file split holds far more of this work than its size suggests.
+    indexed = rows.hint("rebalance").select("*", held.alias("_anchor"))
     matches = " OR ".join(
         f"IF(_pattern IS NULL, contains(`{column}`, _literal), `{column}` LIKE _pattern)" for column in columns
     )
