@@ -26,8 +26,9 @@ def test_from_an_inbox_to_reports(spark, tmp_path, capsys):
         (inbox / name).write_text("\n".join([",".join(FEED_LAYOUTS[feed].names), *lines]))
 
     assert main(["inbox", store, str(inbox), "--output", str(tmp_path / "files")]) == FILES_REFUSED
-    errors = dict(spark.read.parquet(str(tmp_path / "files")).select("file_name", "error").collect())
-    assert errors == dict.fromkeys(INBOX) | {"products_bad.csv": "value"}
+    files = spark.read.parquet(str(tmp_path / "files")).collect()
+    errors = {file.file_name: (file.first_bad_line, file.error) for file in files}
+    assert errors == dict.fromkeys(INBOX, (None, None)) | {"products_bad.csv": (2, "value")}
     shop = Store.open(spark, store)
     assert shop["fact_product_sales"].collect() == [(1, 700, 800.0, 500.0, 300.0, 200.0, 2400, 6)]
     assert sorted(shop["pet_type"].collect()) == [(1, "Dog"), (2, "Bird"), (3, "Reptile")]

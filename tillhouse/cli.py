@@ -119,7 +119,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report_files(files: DataFrame, options: argparse.Namespace) -> int:
-    report = files.select("feed", "file_name", "accepted", "total_rows", "bad_rows", "first_bad_seq", "error")
+    report = files.select("feed", "file_name", "accepted", "total_rows", "bad_rows", "first_bad_line", "error")
     _emit(report.orderBy("accepted", "file_name"), options)
     return 0 if files.where("NOT accepted").isEmpty() else FILES_REFUSED
 

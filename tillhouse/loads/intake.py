@@ -65,6 +65,7 @@ def file_verdicts(judged: DataFrame, feed: str) -> DataFrame:
             F.expr("count_if(is_data) AS total_rows"),
             F.expr("count(error) AS bad_rows"),
             F.expr(f"min({bad_seq}) AS first_bad_seq"),
+            F.expr(f"min_by(line_no, {bad_seq}) AS first_bad_line"),
             F.expr(f"min_by(error, {bad_seq}) AS error"),
         )
         .selectExpr(f"'{feed}' AS feed", "*", "bad_rows = 0 AS accepted")
@@ -79,7 +80,7 @@ def rows_of_sound_files(judged: DataFrame) -> DataFrame:
 
 def take_in(store: Store, feed: str, rows: DataFrame) -> Intake:
     """Judge every row and file of `feed` against the stored tables. Nothing is published."""
-    judged = pin(judge_rows(store, feed, rows).drop("feed", "line_no", "line_text"))
+    judged = pin(judge_rows(store, feed, rows).drop("feed", "line_text"))
     loaded = store["load_log"].where("accepted").select(*FILE_KEY)
     return Intake(judged, pin(file_verdicts(judged, feed).join(loaded, FILE_KEY, "left_anti")))
 

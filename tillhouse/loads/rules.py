@@ -57,8 +57,9 @@ def judge_rows(tables: Tables, feed: str, rows: DataFrame) -> DataFrame:
 
     `rows` are either parsed CSV lines, headers included, or the rows of a typed feed table.
     """
-    parsed = "line_no" in rows.columns
-    is_data, reading_error = ("line_no != 1", "error") if parsed else ("true", "NULL")
+    if "line_no" not in rows.columns:
+        rows = rows.selectExpr("*", "bigint(NULL) AS line_no")
+    is_data, reading_error = "NOT line_no <=> 1", "error" if "error" in rows.columns else "NULL"
     cases = " ".join(f"WHEN {rule.broken_if} THEN '{rule.name}'" for rule in RULES[feed] if rule.severity == "error")
     resolved = _with_ids(tables, feed, rows)
     return resolved.selectExpr(

@@ -16,34 +16,38 @@ from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
 LINK_DISTANCE = 4
+MIN_LINKS = 2
+# Added to every product's links, so that the rules of a rarely bought product weigh less.
+DAMPING_LINKS = 50
+# Weights are whole numbers of this fraction, so that sums, and the ranking, do not depend on the order of addition.
+WEIGHT_UNIT = 1e-9
 
 
 def recommend(
-    tables: Tables, places: int = 10, held_out_days: int = HELD_OUT_DAYS, min_confidence: float = 0.0125
+    tables: Tables, places: int = 10, held_out_days: int = HELD_OUT_DAYS, min_confidence: float = 0.01
 ) -> DataFrame:
     """Each customer's best `places` products among those that others bought and they did not.
 
-    A product's `score` sums the confidences of the rules that lead to it from the customer's purchases. Products
-    that no rule leads to score 0 and follow by number of buyers. Pass `held_out_days=0` to learn from all orders.
+    A product's `score` sums the confidences of the rules that lead to it from the customer's purchases. The most
+    popular products also score their share of all purchases, so they fill the list where rules are scarce. Pass
+    `held_out_days=0` to learn from all orders.
     """
     bought = _first_purchases(tables, held_out_days)
     followed = skew_join(bought, _rules(bought, min_confidence), ["product_id"])
-    offers = union_all(
-        [followed.selectExpr("customer_id", "next_id AS product_id", "confidence"), _popular(bought, places)]
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
+    evidence = [
+        followed.selectExpr("customer_id", "next_id AS product_id", "weight"),
+        _popular(bought, places),
+        bought.selectExpr("customer_id", "product_id", "true AS owned"),
+    ]
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_all([offers, bought.selectExpr("customer_id", "product_id", "true AS owned")])
+        union_all(evidence)
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.expr("coalesce(sum(confidence), 0) AS score"),
-            F.expr("max(buyers) AS buyers"),
-            F.expr("count(owned) AS owned"),
-        )
-        .where("owned = 0")
+        .agg(F.expr(f"sum(weight) * {WEIGHT_UNIT}D AS score"), F.expr("bool_or(owned) AS owned"))
+        .where("owned IS NULL")
         .withColumn("place", F.row_number().over(best_first))
         .where(f"place <= {places}")
-        .selectExpr("customer_id", "place", "product_id", "double(score) AS score")
+        .select("customer_id", "place", "product_id", "score")
     )
 
 
@@ -60,10 +64,7 @@ def _first_purchases(tables: Tables, held_out_days: int) -> DataFrame:
 
 
 def _rules(bought: DataFrame, min_confidence: float) -> DataFrame:
-    """The confidences of a product's rules add up to 1 at most, so even a best-seller has few of them.
-
-    They are decimals so that sums, and with them the ranking, do not depend on the order of addition.
-    """
+    """The confidences of a product's rules add up to 1 at most, so even a best-seller has few of them."""
     ahead = bought.selectExpr(
         "customer_id", "product_id AS a", f"explode(sequence(nth + 1, nth + {LINK_DISTANCE})) AS nth"
     )
@@ -75,18 +76,18 @@ def _rules(bought: DataFrame, min_confidence: float) -> DataFrame:
     )
     totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
     return (
-        skew_join(links, totals, ["product_id"])
+        skew_join(links.where(f"count >= {MIN_LINKS}"), totals, ["product_id"])
         .where(f"count >= total * {min_confidence}")
-        .selectExpr("product_id", "next_id", "CAST(count / total AS DECIMAL(7, 6)) AS confidence")
+        .selectExpr("product_id", "next_id", f"bigint(count / (total + {DAMPING_LINKS}) / {WEIGHT_UNIT}D) AS weight")
     )
 
 
 def _popular(bought: DataFrame, places: int) -> DataFrame:
     """The top of the popularity list per customer: `places` entries, and one more for each that they might own."""
-    ranking = number_rows(
-        bought.groupBy("product_id").agg(F.count("*").alias("buyers")), [F.desc("buyers"), "product_id"]
-    )
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    share = F.col("buyers") / bought.agg(F.count("*")).scalar()
+    ranking = number_rows(buyers.withColumn("weight", F.ceil(share / WEIGHT_UNIT)), [F.desc("buyers"), "product_id"])
     wanted = bought.selectExpr(
         "customer_id", f"explode(sequence(IF(nth = 0, 1, nth + {places + 1}), nth + {places + 1})) AS {POSITION}"
     )
-    return skew_join(wanted, ranking, [POSITION]).drop(POSITION)
+    return skew_join(wanted, ranking, [POSITION]).select("customer_id", "product_id", "weight")

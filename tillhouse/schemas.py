@@ -106,7 +106,8 @@ WAREHOUSE = {
 RECORDS = {
     "load_log": _row(
         _row(feed=TEXT, file_name=TEXT, delivered_at=TIME, first_seq=BIGINT, last_seq=BIGINT),
-        _row(total_rows=BIGINT, bad_rows=BIGINT, first_bad_seq=BIGINT, error=TEXT, accepted=BOOLEAN),
+        _row(total_rows=BIGINT, bad_rows=BIGINT, accepted=BOOLEAN),
+        _row(first_bad_seq=BIGINT, first_bad_line=BIGINT, error=TEXT),
     ),
     "order_load_counts": _row(order_num=TEXT, rows_applied=BIGINT),
     "call_log": _row(call_id=BIGINT, called_at=TIME, call_type=TEXT, order_num=TEXT, outcome=TEXT, reason=TEXT),
