@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -27,8 +27,8 @@ def test_distinct_buyers(spark, folder):
 
 
 def test_unit_price_quantiles(spark, folder):
-    sql = f"""SELECT category_name, list_sort(list(amount // quantity))
-              FROM ({BILLED_LINES}) WHERE quantity != 0 GROUP BY 1"""
+    sql = f"""SELECT category_name, list_sort(list(amount // nullif(quantity, 0)) FILTER (quantity != 0)) AS prices
+              FROM ({BILLED_LINES}) GROUP BY 1 HAVING prices IS NOT NULL"""
     prices = dict(exact(folder, sql))
     rows = queries.approx_unit_price_quantiles(spark, folder).collect()
     assert {row.category_name: row.line_count for row in rows} == {name: len(found) for name, found in prices.items()}

@@ -56,8 +56,8 @@ def test_sales_load_and_the_same_files_delivered_again(store, messy):
 
 
 def test_a_failing_load_leaves_the_store_as_it_was(spark, store):
-    def failing(tables, rows):
-        return {"pet_type": Append(rows.selectExpr("seq AS id", "raise_error('disk full') AS name"))}
+    def failing(tables, feed):
+        return {"pet_type": Append(feed.rows.selectExpr("seq AS id", "raise_error('disk full') AS name"))}
 
     with pytest.raises(Exception, match="disk full"):
         load_sales(store, store["sales_feed"], [ALL_POSTINGS[-1], failing])

@@ -27,7 +27,7 @@ def catch_up(spark, job, location, landing) -> Store:
 def test_a_crash_in_the_second_batch(spark, store, messy, messy_folder, tmp_path, monkeypatch, published):
     for part in range(3):
         write_shop(tmp_path / "landing" / str(part), inventory_transaction=messy["inventory_transaction"][part::3])
-    publish = Store.publish
+    publish = Store._publish
 
     def crashing(self, staged, progress):
         if progress[STOCK_ON_HAND.name] != 1:
@@ -37,7 +37,7 @@ def test_a_crash_in_the_second_batch(spark, store, messy, messy_folder, tmp_path
         raise OSError("machine lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
-        patch.setattr(Store, "publish", crashing)
+        patch.setattr(Store, "_publish", crashing)
         catch_up(spark, STOCK_ON_HAND, store.location, tmp_path / "landing")
     resumed = catch_up(spark, STOCK_ON_HAND, store.location, tmp_path / "landing")
     assert resumed.progress == {STOCK_ON_HAND.name: 2}

@@ -25,21 +25,22 @@ JUDGED_PRODUCTS = f"""
     SELECT *, (product_name || item_num || price || category_name || pet_type_name) IS NULL AS bad
     FROM ({READ_PRODUCT_CSV})"""
 
-_LOADED = """
-    SELECT *, row_number() OVER (ORDER BY seq) AS pos
-    FROM (SELECT * FROM ({}) QUALIFY NOT bool_or(bad) OVER (PARTITION BY file_name))"""
+_LOADED = "SELECT * FROM ({}) QUALIFY NOT bool_or(bad) OVER (PARTITION BY file_name)"
 
 LOADED_SALES = _LOADED.format(JUDGED_SALES)
 LOADED_PURCHASES = _LOADED.format(JUDGED_PURCHASES)
 LOADED_CUSTOMERS = _LOADED.format(JUDGED_CUSTOMERS)
 LOADED_PRODUCTS = _LOADED.format(JUDGED_PRODUCTS)
 
+_LAST_PER_KEY = """
+    SELECT *, row_number() OVER (ORDER BY first_seq) AS arrival
+    FROM (SELECT *, min(seq) OVER (PARTITION BY {key}) AS first_seq FROM ({rows})
+          QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC) = 1)"""
+
 LOAD_CUSTOMERS = f"""
-    WITH fed AS (
-        SELECT *, min(pos) OVER (PARTITION BY customer_num) AS first_pos FROM ({LOADED_CUSTOMERS})
-        QUALIFY row_number() OVER (PARTITION BY customer_num ORDER BY seq DESC) = 1),
+    WITH fed AS ({_LAST_PER_KEY.format(key="customer_num", rows=LOADED_CUSTOMERS)}),
     used AS (SELECT id FROM shop_customer UNION ALL SELECT customer_id FROM sales_order)
-    SELECT customer_num, coalesce(c.id, (SELECT coalesce(max(id), 0) FROM used) + first_pos) AS id, c.id AS stored_id,
+    SELECT customer_num, coalesce(c.id, (SELECT coalesce(max(id), 0) FROM used) + arrival) AS id, c.id AS stored_id,
            fed.first_name, fed.last_name, fed.gender, fed.birth_date, fed.phone_num
     FROM fed LEFT JOIN shop_customer c USING (customer_num)
     UNION ALL
@@ -60,14 +61,12 @@ REGISTER_CATEGORIES_AND_PET_TYPES = f"""
           QUALIFY row_number() OVER (PARTITION BY kind, name ORDER BY is_new, seq) = 1)"""
 
 LOAD_PRODUCTS = f"""
-    WITH fed AS (
-        SELECT *, min(pos) OVER (PARTITION BY item_num) AS first_pos FROM ({LOADED_PRODUCTS})
-        QUALIFY row_number() OVER (PARTITION BY item_num ORDER BY seq DESC) = 1),
+    WITH fed AS ({_LAST_PER_KEY.format(key="item_num", rows=LOADED_PRODUCTS)}),
     used AS (
         SELECT id FROM product UNION SELECT product_id FROM sales_line UNION SELECT product_id FROM invoice_line
         UNION SELECT product_id FROM inventory_transaction UNION SELECT product_id FROM finance_transaction),
     loaded AS (
-        SELECT item_num, coalesce(p.id, (SELECT coalesce(max(id), 0) FROM used) + first_pos) AS id, p.id AS stored_id,
+        SELECT item_num, coalesce(p.id, (SELECT coalesce(max(id), 0) FROM used) + arrival) AS id, p.id AS stored_id,
                product_name AS name, fed.price, fed.category_name, fed.pet_type_name
         FROM fed LEFT JOIN product p USING (item_num)
         UNION ALL

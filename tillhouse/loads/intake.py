@@ -17,7 +17,6 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.keys import last_id
 from tillhouse.schemas import Tables
-from tillhouse.session import side_by_side
 from tillhouse.sources.store import Changes, Merge, Store
 from tillhouse.workspace import pin
 
@@ -89,13 +88,14 @@ def publish(
     store: Store, intake: Intake, fold: Callable[[DataFrame], DataFrame], postings: Sequence[Posting]
 ) -> LoadResult:
     """Fold the accepted rows, run the `postings` on them, and commit all changes together with the files' verdicts."""
+    if intake.files.isEmpty():
+        return LoadResult(store, intake.files, {})
     rows = skew_join(intake.rows.where("is_data"), intake.files.where("accepted"), ["file_name"], "left_semi")
     accepted = Accepted(rows, fold(rows))
-    parts = side_by_side(store.spark, {posting: partial(posting, store, accepted) for posting in postings})
-    changes = {table: change for part in parts.values() for table, change in part.items()}
-    if not intake.files.isEmpty():
-        store = store.commit({**changes, "load_log": Merge(intake.files, FILE_KEY)})
-    return LoadResult(store, intake.files, {table: change.rows for table, change in changes.items()})
+    parts = [partial(posting, store, accepted) for posting in postings]
+    loaded, touched = store.commit_parts([*parts, lambda: {"load_log": Merge(intake.files, FILE_KEY)}])
+    del touched["load_log"]
+    return LoadResult(loaded, intake.files, touched)
 
 
 def upserted(tables: Tables, table: str, folded: DataFrame, keys: Sequence[str], updates: Sequence[str]) -> Merge:

@@ -34,7 +34,9 @@ NAME_LISTS = (
 def load_products(store: Store, rows: DataFrame) -> LoadResult:
     """Load parsed product lines. New categories and pet types are committed first and stay if a file is refused."""
     intake = take_in(store, "products", rows)
-    return publish(register_names(store, intake.rows), intake, _fold_products, [_post_products])
+    if not intake.files.isEmpty():
+        store = register_names(store, intake.rows)
+    return publish(store, intake, _fold_products, [_post_products])
 
 
 def register_names(store: Store, rows: DataFrame) -> Store:

@@ -164,7 +164,11 @@ def _with_stored_id(before: Store, after: Store, table: str) -> DataFrame:
 
 
 def _touched_postings(result: LoadResult) -> DataFrame:
-    return union_all(result.touched[table].withColumn("ledger", F.lit(ledger)) for ledger, table in LEDGERS.items())
+    def postings(ledger: str, table: str) -> DataFrame:
+        none = result.store[table].selectExpr("*", "id AS stored_id", "id AS last_seq").limit(0)
+        return result.touched.get(table, none).withColumn("ledger", F.lit(ledger))
+
+    return union_all(postings(ledger, table) for ledger, table in LEDGERS.items())
 
 
 def _quarantine(store: Store, feed: str, table: str) -> DataFrame:

@@ -78,6 +78,7 @@ def _pair_occurrences(items: DataFrame, min_baskets: int, wide: int) -> DataFram
 
 
 def _pairs_by_tile(items: DataFrame) -> DataFrame:
+    """The join is forced through a shuffle, since it is the shuffle that deals a basket's tiles out to tasks."""
     firsts = items.selectExpr("basket", "pmod(hash(item), tiles) AS tile", "item AS a")
     seconds = items.selectExpr("basket", "explode(sequence(0, tiles - 1)) AS tile", "item AS b")
     return firsts.join(seconds.hint("merge"), ["basket", "tile"]).where("a < b").drop("tile")

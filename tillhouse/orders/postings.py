@@ -1,7 +1,8 @@
 """What accepted order calls write: orders, lines, invoices and postings to both ledgers."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ class CallResult:
 def apply_calls(store: Store, calls: DataFrame, call_types: Collection[str] = ORDER_CALLS) -> CallResult:
     """Apply the calls of `call_types` in order and publish all their effects as one commit."""
     verdicts = judge_calls(store, calls, call_types)
-    return _publish(store, verdicts, _effects(store, verdicts, call_types))
+    applied, written = store.commit_parts(_effects(store, verdicts, call_types))
+    return CallResult(applied, verdicts, written)
 
 
 def process_call_log(store: Store, calls: DataFrame) -> CallResult:
@@ -37,28 +39,25 @@ def process_call_log(store: Store, calls: DataFrame) -> CallResult:
     The record is part of the same commit, so a log can be offered again as it grows and no call is applied twice.
     """
     verdicts = judge_calls(store, calls.join(store["call_log"].select("call_id"), "call_id", "left_anti"))
-    return _publish(store, verdicts, _effects(store, verdicts, ORDER_CALLS) | {"call_log": Append(verdicts)})
+    effects = _effects(store, verdicts, ORDER_CALLS)
+    applied, written = store.commit_parts([*effects, lambda: {"call_log": Append(verdicts)}])
+    return CallResult(applied, verdicts, written)
 
 
-def _publish(store: Store, verdicts: DataFrame, changes: Changes) -> CallResult:
-    return CallResult(store.commit(changes), verdicts, {table: change.rows for table, change in changes.items()})
-
-
-def _effects(tables: Tables, verdicts: DataFrame, call_types: Collection[str]) -> Changes:
-    """Changes to just those tables that calls of `call_types` can touch."""
-    accepted = verdicts.where("reason IS NULL")
+def _effects(tables: Tables, verdicts: DataFrame, call_types: Collection[str]) -> list[Callable[[], Changes]]:
+    """The parts of the commit, for just those tables that calls of `call_types` can touch."""
     invoice_id = last_id(tables, "sales_order", "invoice_id") + F.col(POSITION) if "invoice" in call_types else None
-    accepted = accepted.withColumn("invoice_id", F.when(F.expr("call_type = 'invoice'"), invoice_id).cast("bigint"))
-    changes: Changes = {}
-    if any(step.call_type in call_types for step in STEPS):
-        changes["sales_order"] = _merge_patches(tables["sales_order"], _order_patches(accepted))
-    elif "create" in call_types:
-        changes["sales_order"] = Append(_order_patches(accepted))
-    if "add_line" in call_types:
-        changes |= _line_effects(tables, accepted)
-    if "invoice" in call_types:
-        changes |= _invoice_effects(tables, accepted)
-    return changes
+    accepted = verdicts.where("reason IS NULL").withColumn(
+        "invoice_id", F.when(F.expr("call_type = 'invoice'"), invoice_id).cast("bigint")
+    )
+    moves_stored_orders = any(step.call_type in call_types for step in STEPS)
+    needed = {
+        _merge_orders: moves_stored_orders,
+        _append_orders: "create" in call_types and not moves_stored_orders,
+        _add_lines: "add_line" in call_types,
+        _bill_lines: "invoice" in call_types,
+    }
+    return [partial(effect, tables, accepted) for effect, applies in needed.items() if applies]
 
 
 def _order_patches(accepted: DataFrame) -> DataFrame:
@@ -78,19 +77,24 @@ def _order_patches(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _merge_patches(orders: DataFrame, patches: DataFrame) -> Merge:
+def _append_orders(_: Tables, accepted: DataFrame) -> Changes:
+    return {"sales_order": Append(_order_patches(accepted))}
+
+
+def _merge_orders(tables: Tables, accepted: DataFrame) -> Changes:
     """The final row of each created or moved order: its at most four patches laid over its stored row, if any."""
-    changed = patches.select("id").distinct()
+    orders, patches = tables["sales_order"], _order_patches(accepted)
+    changed = patches.select("id")
     layers = union_all([orders.join(changed, "id", "left_semi"), patches])
     latest = (
         F.expr(f"coalesce(max_by({column}, IF({column} IS NULL, NULL, {POSITION})), max({column})) AS {column}")
         for column in orders.columns
         if column != "id"
     )
-    return Merge(layers.groupBy("id").agg(*latest), changed=changed)
+    return {"sales_order": Merge(layers.groupBy("id").agg(*latest), changed=changed)}
 
 
-def _line_effects(tables: Tables, accepted: DataFrame) -> Changes:
+def _add_lines(tables: Tables, accepted: DataFrame) -> Changes:
     """An order line and an issue of its stock per added line. Stock is not checked and may fall below zero."""
     added = accepted.where("call_type = 'add_line'")
     lines = added.selectExpr(POSITION, "order_id AS sales_id", "product_id", "quantity", "order_num")
@@ -106,7 +110,7 @@ def _line_effects(tables: Tables, accepted: DataFrame) -> Changes:
     return _appended(tables, sales_line=lines, inventory_transaction=issues)
 
 
-def _invoice_effects(tables: Tables, accepted: DataFrame) -> Changes:
+def _bill_lines(tables: Tables, accepted: DataFrame) -> Changes:
     """An invoice line and a customer payment, at list price, per line that an order had when it was invoiced."""
     invoices = accepted.where("call_type = 'invoice'").selectExpr(
         "order_id AS sales_id",

@@ -1,4 +1,4 @@
-"""Quick estimates from mergeable sketches, which shuffle a few kilobytes per group instead of the rows."""
+"""Quick estimates from mergeable sketches, which have a fixed size however many rows they sum up."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tillhouse.schemas import Tables
 
 HLL_PRECISION_BITS = 14
 QUANTILE_ACCURACY = 2000
+SKETCH_BUCKETS = 16_384
 PERCENTILES = (10, 50, 90, 99)
 
 
@@ -43,17 +44,16 @@ def unit_price_quantiles(tables: Tables) -> DataFrame:
 def busiest_products(tables: Tables, share: float = 0.002) -> DataFrame:
     """The products with at least `share` of the stock ledger's rows.
 
-    A frequent-items sketch names at most 2 / `share` candidates and misses no such product. Only those are then
-    counted, so the long tail of products is never shuffled.
+    A first pass counts rows per hash bucket, like one row of a count-min sketch. A busy product makes its bucket
+    busy, so the second pass counts only the products of those buckets, and the long tail is never shuffled.
     """
-    movements = tables["inventory_transaction"].select("product_id")
-    candidates = movements.freqItems(["product_id"], share / 2).selectExpr(
-        "explode(product_id_freqItems) AS product_id"
-    )
-    return (
-        movements.join(F.broadcast(candidates), "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("movements"))
-        .withColumn("total_rows", movements.agg(F.count("*")).scalar())
-        .where(f"movements >= total_rows * {share}BD")
-    )
+    ledger = tables["inventory_transaction"]
+    movements = ledger.selectExpr("product_id", f"pmod(hash(product_id), {SKETCH_BUCKETS}) AS bucket")
+    total_rows = ledger.agg(F.count("*")).scalar()
+
+    def busy(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.groupBy(key).agg(F.count("*").alias("movements")).withColumn("total_rows", total_rows)
+        return counts.where(f"movements >= total_rows * {share}BD")
+
+    # There are never more than `SKETCH_BUCKETS` buckets to broadcast.
+    return busy(movements.join(F.broadcast(busy(movements, "bucket")), "bucket", "left_semi"), "product_id")

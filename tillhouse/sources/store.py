@@ -11,7 +11,7 @@ A plain folder of `<table>.parquet` files is a store at version 0.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
@@ -97,7 +97,7 @@ class Store(Mapping[str, DataFrame]):
         target = Store.open(self.spark, location, create=True)
         if target.version or len(target):
             raise FileExistsError(f"{location} already holds tables")
-        return target.publish({name: self.paths(name) for name in self})
+        return target._publish({name: self.paths(name) for name in self})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
@@ -124,15 +124,33 @@ class Store(Mapping[str, DataFrame]):
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None) -> "Store":
         """Write all `changes`, then publish them and the streams' `progress` in one step, as the next version."""
-        return self.publish(self.stage(changes), progress)
+        return self._publish(self._stage(changes), progress)
 
-    def stage(self, changes: Mapping[str, Change]) -> dict[str, list[str]]:
-        """The first half of a commit: write the files, unseen by readers, and return each table's new paths."""
+    def commit_parts(self, parts: Iterable[Callable[[], Changes]]) -> tuple["Store", dict[str, DataFrame]]:
+        """Commit changes that take Spark jobs to work out, computing and writing the parts side by side.
+
+        Returns the next version and, per table, the rows of its change.
+        """
+
+        def stage(part: Callable[[], Changes]) -> tuple[Changes, dict[str, list[str]]]:
+            changes = part()
+            return changes, self._stage(changes)
+
+        rows, staged = {}, {}
+        for changes, paths in side_by_side(self.spark, {part: partial(stage, part) for part in parts}).values():
+            if twice := paths.keys() & staged.keys():
+                raise ValueError(f"several parts of one commit change {', '.join(sorted(twice))}")
+            rows |= {table: change.rows for table, change in changes.items()}
+            staged |= paths
+        return self._publish(staged), rows
+
+    def _stage(self, changes: Mapping[str, Change]) -> dict[str, list[str]]:
+        """Write the files, unseen by readers, and return each table's new paths."""
         writes = {table: partial(self._write, table, change) for table, change in changes.items()}
         return side_by_side(self.spark, writes)
 
-    def publish(self, staged: dict[str, list[str]], progress: Mapping[str, int] | None = None) -> "Store":
-        """The second half of a commit: add the manifest, on top of any commits of others to unrelated tables."""
+    def _publish(self, staged: dict[str, list[str]], progress: Mapping[str, int] | None = None) -> "Store":
+        """Add the manifest, on top of any commits that others have made to unrelated tables meanwhile."""
         base, progress = self, dict(progress or {})
         while True:
             manifest = {"paths": base._paths | staged, "progress": base.progress | progress}
