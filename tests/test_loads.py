@@ -64,6 +64,12 @@ def test_a_failing_load_leaves_the_store_as_it_was(spark, store):
     assert Store.open(spark, store.location).version == store.version
 
 
+def test_stored_categories_get_ids_even_without_product_files(spark, messy, tmp_path):
+    products = queries.load_products(spark, write_shop(tmp_path, product=messy["product"])).collect()
+    assert len(products) == len(messy["product"])
+    assert all(product.category_id and product.pet_type_id for product in products)
+
+
 def test_an_amount_that_overflows_refuses_its_file_only(spark, store):
     rows = rows_of(
         "purchase_feed",
