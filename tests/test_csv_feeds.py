@@ -46,6 +46,10 @@ def test_dates_and_times_must_be_real_and_written_in_full(spark):
     assert [row.date for row in rows.values() if not row.error] == [datetime(2025, 3, 30, 2, 30)]
 
 
+def test_an_empty_inbox_has_no_lines(spark, tmp_path):
+    assert read_lines(spark, tmp_path).collect() == []
+
+
 def test_lines_keep_their_file_and_order_when_files_are_read_in_pieces(spark, tmp_path, configure, many_slices):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     texts = [PRODUCT_HEADER, *(f"name {n},I{n},{n},c,p" if n % 9 else "" for n in range(1, 150))]

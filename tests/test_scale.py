@@ -52,6 +52,13 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, cluster_in_
     assert busiest_task_share(skew_join(skewed, totals, ["key"]).selectExpr("id + total AS result")) < 0.1
 
 
+def test_a_hot_key_is_split_in_successive_joins(spark, skewed, cluster_in_miniature):
+    joined = skewed
+    for name in ("price", "cost"):
+        joined = skew_join(joined, spark.range(1001).selectExpr("id AS key", f"id AS {name}"), ["key"])
+    assert busiest_task_share(joined.selectExpr("id + price - cost AS result")) < 0.1
+
+
 def test_running_totals_of_a_hot_key_are_spread(skewed, cluster_in_miniature):
     assert busiest_task_share(scan(skewed, ["key"], ["id"], total=sum_before("id"))) < 0.15
 

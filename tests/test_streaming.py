@@ -44,6 +44,16 @@ def test_a_crash_in_the_second_batch(spark, store, messy, messy_folder, tmp_path
     assert_matches_sql(resumed["live_stock"], STREAM_ON_HAND, messy_folder)
 
 
+def test_a_backfilled_job_goes_on_with_new_files_but_not_without_its_checkpoint(spark, messy, messy_folder, tmp_path):
+    ledger = messy["inventory_transaction"]
+    history = Store.open(spark, write_shop(tmp_path / "store", inventory_transaction=ledger[:100]))
+    landing = write_shop(tmp_path / "landing", inventory_transaction=ledger[100:])
+    live = catch_up(spark, STOCK_ON_HAND, replay(STOCK_ON_HAND, history, parts=1).location, landing)
+    assert_matches_sql(live["live_stock"], STREAM_ON_HAND, messy_folder)
+    with pytest.raises(RuntimeError, match="cannot resume"):
+        catch_up(spark, STOCK_ON_HAND, live.branch().location, landing)
+
+
 def test_a_late_call_corrects_earlier_verdicts_and_a_copy_counts_once(spark, store, tmp_path):
     create, confirm = rows_of("shop_calls", (1, day(1), "create", "NEW", "C1"), (2, day(2), "confirm", "NEW"))
     deliveries = [([confirm], ("NEW", None, 0, 1, None)), ([create, confirm], ("NEW", "CONFIRMED", 2, 0, day(2)))]

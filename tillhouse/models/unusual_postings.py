@@ -16,6 +16,7 @@ from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
 MIN_OWN_POSTINGS = 8
+SIZE_STEP = 0.05
 QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 _MEASURE = ["measure", "type"]
@@ -85,11 +86,12 @@ def _observations(tables: Tables) -> DataFrame:
 
 
 def _profile(observed: DataFrame, group: str, prefix: str) -> DataFrame:
+    """Quartiles are read off a histogram, which has a few thousand steps at most however many postings it counts."""
     return (
-        observed.groupBy(*_MEASURE, group)
-        .agg(
-            F.expr("count(*) AS postings"), F.expr("percentile_approx(size, array(0.25, 0.5, 0.75), 200) AS quartiles")
-        )
+        observed.groupBy(*_MEASURE, group, F.expr(f"rint(size / {SIZE_STEP}D) * {SIZE_STEP}D AS step"))
+        .count()
+        .groupBy(*_MEASURE, group)
+        .agg(F.expr("sum(count) AS postings"), F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS quartiles"))
         .selectExpr(
             *_MEASURE,
             group,

@@ -2,32 +2,41 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join `rows`, in which one key may be very frequent, to `other`.
 
     Adaptive execution splits an oversized partition of a join only if both sides come straight from a shuffle and
-    no later step relies on the join's partitioning. An aggregate on the same keys, before or after, breaks that
-    and sends the hot key to one task. Joining on the hash of the keys too gives the join a partitioning of its
-    own, so it can always be split. A side that is small is still broadcast.
+    no later step relies on the join's partitioning. An aggregate or another join on the same keys breaks that, and
+    sends the hot key to one task. So the first key is compared under a mask that differs from join to join, which
+    matches the same rows but gives each join a partitioning of its own. A side that is small is still broadcast.
     """
-    if any(rows.schema[key].dataType.typeName() != other.schema[key].dataType.typeName() for key in keys):
-        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or equal keys would hash apart")
-    tagged = ["*", f"hash({', '.join(keys)}) AS _key_hash"]
-    return rows.selectExpr(*tagged).join(other.selectExpr(*tagged), [*keys, "_key_hash"], how).drop("_key_hash")
+    first, mask = keys[0], crc32(" ".join([how, *rows.columns]).encode())
+    equalities = [f"{key} = _other_{key}" for key in keys]
+    if isinstance(rows.schema[first].dataType, IntegralType):
+        equalities[0] = f"({first} ^ {mask}L) = (_other_{first} ^ {mask}L)"
+    else:
+        equalities.append(f"hash({first}, {mask}L) = hash(_other_{first}, {mask}L)")
+    return _join(rows, other, keys, equalities, how)
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join in which null equals null. The key columns of the result are those of `rows`."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    equal = " AND ".join(f"`{key}` <=> `{partner}`" for key, partner in renamed.items())
-    return rows.join(other.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+    """Equi-join in which null equals null."""
+    return _join(rows, other, keys, [f"{key} <=> _other_{key}" for key in keys], how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], equalities: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join whose result has the key columns once, from `rows`."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how).drop(*renamed.values())

@@ -20,7 +20,7 @@ def as_calls(tables: Tables, call_type: str, requests: DataFrame, called_at: dat
         raise ValueError(f"unknown call type {call_type!r}; choose from {', '.join(ORDER_CALLS)}")
     if "order_num" not in requests.columns:
         numbers = tables["sales_order"].selectExpr("id AS order_id", "order_num")
-        requests = skew_join(requests.withColumn("order_id", F.expr("bigint(order_id)")), numbers, ["order_id"], "left")
+        requests = skew_join(requests, numbers, ["order_id"], "left")
     unused = {name: F.lit(None) for name in SCHEMAS["shop_calls"].names if name not in requests.columns}
     fixed = {"call_type": F.lit(call_type), "called_at": F.lit(f"{called_at:%Y-%m-%d %H:%M:%S}")}
     return conform(requests.withColumns(unused | fixed), "shop_calls")

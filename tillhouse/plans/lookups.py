@@ -35,8 +35,7 @@ def product_stock(tables: Tables, requests: DataFrame) -> DataFrame:
     """Each request with the name and stock of its `product_id`; no row for a product that is unknown or never moved."""
     names = tables["product"].selectExpr("id AS product_id", "name AS product_name")
     stock = names.join(on_hand(tables).toDF("product_id", "quantity_on_hand"), "product_id")
-    asked = requests.withColumn("product_id", requests["product_id"].cast("bigint"))
-    return skew_join(asked, stock, ["product_id"]).select(*requests.columns, "product_name", "quantity_on_hand")
+    return skew_join(requests, stock, ["product_id"])
 
 
 def _products_with(tables: Tables, column: str, requests: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tillhouse.schemas import FEED_LAYOUTS, TEXT, conform
 # In a mixed inbox, the start of a file's name tells its feed.
 FILE_PREFIXES = {"customers": "customer", "products": "product", "purchases": "purchase", "sales": "sale"}
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LINE_COLUMNS = ("seq", "file_name", "delivered_at", "feed", "line_no", "line_text")
 
 
@@ -22,12 +23,13 @@ def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> Dat
     """The lines of the `*.csv` files in `folder`, with LF or CRLF ends, numbered by file name and place in the file.
 
     Large files are read in several pieces. Without `feed`, each file's name decides which feed it belongs to.
+    `delivered_at` is the file's modification time in UTC, so it identifies a delivery in any session time zone.
     """
     if feed is not None and feed not in FEED_LAYOUTS:
         raise ValueError(f"unknown feed {feed!r}; choose from {', '.join(FEED_LAYOUTS)}")
     text = spark.read.text(str(folder), pathGlobFilter="*.csv").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
+        f"timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), {_EPOCH}) AS delivered_at",
         "_metadata.file_block_start AS piece",
         "monotonically_increasing_id() AS place",
         "value AS line_text",

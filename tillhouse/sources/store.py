@@ -97,7 +97,7 @@ class Store(Mapping[str, DataFrame]):
         target = Store.open(self.spark, location, create=True)
         if target.version or len(target):
             raise FileExistsError(f"{location} already holds tables")
-        return target._publish({name: self.paths(name) for name in self})
+        return target._publish({name: self.paths(name) for name in self}, self.progress)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:

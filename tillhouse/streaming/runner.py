@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.schemas import SCHEMAS, Tables
+from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.store import Changes, Merge, Store
 from tillhouse.workspace import short_lived_pins
 
@@ -42,8 +43,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def start(job: StreamJob, store: Store, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
     """Start or resume `job`. It stops once it has caught up, unless `every` gives an interval such as '1 minute'."""
     spark, location = store.spark, store.location
+    checkpoint = f"{location}/_streams/{job.name}"
     if job.name not in store.progress:
         store.commit(job.seed(store), {job.name: -1})
+    elif store.progress[job.name] >= 0 and not SharedPath(spark, checkpoint).exists():
+        raise RuntimeError(f"{job.name} has committed batches but {checkpoint} is missing, so it cannot resume")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         current = Store.open(spark, location)
@@ -54,7 +58,7 @@ def start(job: StreamJob, store: Store, streams: Sequence[DataFrame], every: str
     return (
         job.select(*streams)
         .writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{location}/_streams/{job.name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
