@@ -37,8 +37,10 @@ def skewed(spark):
 
 
 def busiest_task_share(rows) -> float:
-    sizes = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(rows.columns[-1])).collect()
-    return max(size for _, size in sizes) / sum(size for _, size in sizes)
+    """The last column is aggregated too, or Spark would prune the very work that is being measured."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size, _ in tasks.agg(F.count("*"), F.max(rows.columns[-1])).collect()]
+    return max(sizes) / sum(sizes)
 
 
 def plan_of(rows, capsys) -> str:

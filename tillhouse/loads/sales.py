@@ -114,7 +114,10 @@ ALL_POSTINGS = (post_accounts, post_documents, post_issues, post_takings)
 
 
 def load_sales(store: Store, rows: DataFrame, postings: Sequence[Posting] = ALL_POSTINGS) -> LoadResult:
-    """Load typed rows or parsed lines of sales files as one commit; `postings` can narrow the load to some tables."""
+    """Load typed rows or parsed lines of sales files as one commit.
+
+    `postings` can narrow the load for a store that keeps only some of the tables. The files count as loaded either way.
+    """
     return publish(store, take_in(store, "sales", rows), fold_sales, postings)
 
 

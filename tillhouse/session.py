@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress so well that a factor of 5 can miss them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash instead of sort for joins whose partitions turn out to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.ansi.enabled": "true",

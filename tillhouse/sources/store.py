@@ -27,6 +27,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.paths import SharedPath
 from tillhouse.workspace import new_folder
 
+# Up to this many files, a table is rewritten whole by a merge and left unpacked by appends.
 FEW_FILES = 32
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
