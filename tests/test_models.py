@@ -97,6 +97,14 @@ def test_segments_are_compact(spark, folder):
     assert distances[segments, range(len(rows))].sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("days", [[], [5, 5], [5, 5, 9]])
+def test_few_distinct_customers_get_few_segments(spark, tmp_path, days):
+    orders = rows_of("sales_order", *((n, day(number), n, "CREATED", f"O{n}") for n, number in enumerate(days)))
+    rows = queries.customer_segments(spark, write_shop(tmp_path, sales_order=orders)).collect()
+    assert len(rows) == len(days)
+    assert len({row.segment for row in rows}) == len(set(days))
+
+
 def test_repeat_purchase_model_ranks_and_is_calibrated(spark, folder):
     rows = queries.repeat_purchase_model(spark, folder).collect()
     sql = f"""SELECT customer_id, count(*) FILTER (day < 0) AS earlier, -max(day) FILTER (day < 0), max(day) >= 0

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loads.backlog import load_sales_backlog
@@ -18,8 +19,9 @@ from tillhouse.schemas import SCHEMAS
 from tillhouse.session import build_session
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.remote import RemoteDatabase
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import ConcurrentCommitError, Store
 from tillhouse.streaming import feeds, ledgers, orders, purchases
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runner import read_stream, start
 from tillhouse.warehouse.extract import NORMALISED_LAYOUT, SAME_LAYOUT, extract
 from tillhouse.warehouse.refresh import control_totals, refresh
@@ -38,13 +40,16 @@ STREAM_JOBS = {
         orders.ORDER_STATUS,
     )
 }
-FILES_REFUSED = 1
+FILES_REFUSED = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 0, or `FILES_REFUSED` if a load refused any file."""
+    """Run one command. The exit code is 0, 1 on failure, or `FILES_REFUSED` if a load ran but refused some file."""
     options = _parser().parse_args(arguments)
-    return options.run(build_session(options.master), options) or 0
+    try:
+        return options.run(build_session(options.master), options) or 0
+    except (FileNotFoundError, AnalysisException, ConcurrentCommitError) as mistake:
+        raise SystemExit(f"tillhouse: {mistake}") from mistake
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -104,7 +109,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if len(options.folders) != len(job.sources):
         raise SystemExit(f"{job.name} needs one folder for each of: {', '.join(job.sources)}")
     streams = [read_stream(spark, folder, table, options.files) for folder, table in zip(options.folders, job.sources)]
-    start(job, Store.open(spark, options.store, create=True), streams, options.every).awaitTermination()
+    store = Store.open(spark, options.store, create=True)
+    if options.backfill:
+        store = replay(job, store)
+    start(job, store, streams, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("folders", nargs="+")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--backfill", action="store_true", help="on the first run, start with the stored rows")
     stream.add_argument("--files", type=int, help="most files per batch")
 
     command(_query).add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

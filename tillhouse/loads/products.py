@@ -1,36 +1,17 @@
-"""The product load, and the lists that give categories and pet types their ids."""
-
-from functools import partial
-from typing import NamedTuple
+"""The product load: the last row of an item number replaces all its attributes or adds the product."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.loads.intake import Accepted, LoadResult, publish, take_in, upserted
-from tillhouse.operators.joins import skew_join, union_all
-from tillhouse.operators.upsert import fold_feed, insert_absent, last
-from tillhouse.plans.keys import last_id
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.upsert import fold_feed, last
+from tillhouse.plans.name_lists import unlisted_names
 from tillhouse.schemas import Tables
-from tillhouse.session import side_by_side
 from tillhouse.sources.store import Append, Changes, Store
 
 ATTRIBUTES = ("name", "price", "category_name", "pet_type_name")
 
 
-class NameList(NamedTuple):
-    """A table of ids and names, and the product columns that correspond to it."""
-
-    kind: str
-    table: str
-    name_column: str
-    id_column: str
-
-
-NAME_LISTS = (
-    NameList("category", "product_category", "category_name", "category_id"),
-    NameList("pet_type", "pet_type", "pet_type_name", "pet_type_id"),
-)
-
-
 def load_products(store: Store, rows: DataFrame) -> LoadResult:
     """Load parsed product lines. New categories and pet types are committed first and stay if a file is refused."""
     intake = take_in(store, "products", rows)
@@ -44,28 +25,6 @@ def register_names(store: Store, rows: DataFrame) -> Store:
     return store.commit({table: Append(names) for table, names in unlisted_names(store, offered).items()})
 
 
-def unlisted_names(tables: Tables, offered: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Per list, the rows to add: first the names that the catalogue uses, then those `offered` by feed rows."""
-    sources = [tables["product"].selectExpr("*", "false AS is_offer", "id AS seq")]
-    if offered is not None:
-        sources.append(offered.selectExpr("*", "true AS is_offer"))
-
-    def absent(names: NameList) -> DataFrame:
-        uses = union_all(rows.selectExpr(f"{names.name_column} AS name", "is_offer", "seq") for rows in sources)
-        order = ["is_offer", "seq"]
-        return insert_absent(tables[names.table], uses.dropna(), ["name"], order, last_id(tables, names.table))
-
-    return side_by_side(sources[0].sparkSession, {names.table: partial(absent, names) for names in NAME_LISTS})
-
-
-def with_list_ids(products: DataFrame, lists: Tables) -> DataFrame:
-    """Add `category_id` and `pet_type_id` from lists that hold all the products' names."""
-    for names in NAME_LISTS:
-        ids = lists[names.table].selectExpr(f"id AS {names.id_column}", f"name AS {names.name_column}")
-        products = skew_join(products, ids, [names.name_column], "left")
-    return products
-
-
 def _fold_products(rows: DataFrame) -> DataFrame:
     named = rows.withColumnRenamed("product_name", "name")
     return fold_feed(named, ["item_num"], **{column: last(column) for column in ATTRIBUTES})

@@ -17,6 +17,7 @@ from tillhouse.loads.rules import failing_rows, faulty_rows, judge_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.upsert import insert_absent
 from tillhouse.plans.lines import order_lines, with_amount
+from tillhouse.plans.name_lists import NAME_LISTS, with_list_ids
 from tillhouse.schemas import LEDGERS, TYPED_FEEDS
 from tillhouse.sources.csv_feeds import parse_lines
 from tillhouse.sources.store import Append, Replace, Store
@@ -38,7 +39,7 @@ def load_products(spark: SparkSession, location: str, target: str | None = None)
     """Load the inbox's product files; return all products afterwards, with their category and pet type ids."""
     before = Store.open(spark, location).branch(target)
     after = products.load_products(before, parse_lines(before["feed_lines"], "products")).store
-    return products.with_list_ids(_with_stored_id(before, after, "product"), after).select(
+    return with_list_ids(_with_stored_id(before, after, "product"), after).select(
         "item_num", "id", "stored_id", "name", "price", "category_id", "category_name", "pet_type_id", "pet_type_name"
     )
 
@@ -143,7 +144,7 @@ def register_categories_and_pet_types(spark: SparkSession, location: str, target
         after[names.table]
         .join(after["product"].selectExpr(f"{names.name_column} AS name", "true AS used").distinct(), "name", "left")
         .selectExpr(f"'{names.kind}' AS kind", "name", "used IS NULL AS is_new", "id")
-        for names in products.NAME_LISTS
+        for names in NAME_LISTS
     )
 
 

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.paths import SharedPath
 from tillhouse.schemas import OPERATIONAL, SCHEMAS, conform
 from tillhouse.session import side_by_side
-from tillhouse.sources.paths import SharedPath
 from tillhouse.workspace import new_folder
 
 # Up to this many files, a table is rewritten whole by a merge and left unpacked by appends.

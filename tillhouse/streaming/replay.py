@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.paths import SharedPath
 from tillhouse.session import side_by_side
-from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.store import Store
 from tillhouse.streaming.runner import StreamJob, read_stream, start
 from tillhouse.workspace import scratch_path

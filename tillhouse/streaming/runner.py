@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.paths import SharedPath
 from tillhouse.schemas import SCHEMAS, Tables
-from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.store import Changes, Merge, Store
 from tillhouse.workspace import short_lived_pins
 
