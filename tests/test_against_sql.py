@@ -1,6 +1,6 @@
 """Every query that has a DuckDB statement returns the same rows, on a messy shop and on the sample tables."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,28 +9,35 @@ import pytest
 from tests.compare import assert_matches_sql
 from tillhouse.cli import named_queries
 
+QUERIES = named_queries()
 
-def _stated_queries(writing: bool) -> list:
-    cases = []
-    for name, query in named_queries().items():
-        statements = query.__module__.replace(".queries", ".duckdb_sql")
-        sql = find_spec(statements) and getattr(import_module(statements), name.upper(), None)
-        if sql and writing == ("target" in inspect.signature(query).parameters):
-            cases.append(pytest.param(query, sql, id=name))
-    return cases
 
+def statement(name: str) -> str | None:
+    module = QUERIES[name].__module__.replace(".queries", ".duckdb_sql")
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
-@pytest.mark.parametrize(("query", "sql"), _stated_queries(writing=False))
-def test_reports_on_sample_tables(spark, samples, query, sql):
-    folder = samples / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), sql, folder)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, messy_folder):
+    """The selected comparisons, run four at a time because small Spark jobs mostly wait.
 
-@pytest.mark.parametrize(("query", "sql"), _stated_queries(writing=False))
-def test_reports_on_messy_shop(spark, messy_folder, many_slices, query, sql):
-    assert_matches_sql(query(spark, messy_folder), sql, messy_folder)
+    The messy shop stays spread over all shuffle partitions, so that its groups cross slice boundaries.
+    """
+    spread = spark.newSession()
+    spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shops = {"messy": (spread, messy_folder), "sample": (spark, str(samples / "sf0.01"))}
 
+    def compare(name: str, shop: str) -> None:
+        session, folder = shops[shop]
+        assert_matches_sql(QUERIES[name](session, folder), statement(name), folder)
 
-@pytest.mark.parametrize(("query", "sql"), _stated_queries(writing=True))
-def test_jobs_on_messy_shop(spark, messy_folder, many_slices, query, sql):
-    assert_matches_sql(query(spark, messy_folder), sql, messy_folder)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["shop"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("shop", ["messy", "sample"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+def test_query_equals_its_statement(comparisons, name, shop):
+    comparisons[name, shop].result()
