@@ -71,7 +71,8 @@ def test_insert_absent_takes_the_first_offer_of_new_keys(spark):
     assert sorted(added.select("id", "k", "v").collect()) == [(8, "y", "only"), (9, "x", "soon")]
 
 
-def test_search_equals_matching_every_term_against_every_text(spark):
+@pytest.mark.parametrize("few_anchors", [0, 1000])
+def test_search_equals_matching_every_term_against_every_text(spark, few_anchors):
     chance = random.Random(3)
 
     def text(longest):
@@ -85,7 +86,8 @@ def test_search_equals_matching_every_term_against_every_text(spark):
     names = [(n, text(14), text(3) or None) for n in range(200)]
     terms = [None, *(text(6) for _ in range(200)), *(name[2:9] for _, name, _ in names[:60])]
     rows = spark.createDataFrame(names, "id long, first string, last string")
-    found = search(rows, ["first", "last"], spark.createDataFrame([(term,) for term in terms], "search_term string"))
+    asked = spark.createDataFrame([(term,) for term in terms], "search_term string")
+    found = search(rows, ["first", "last"], asked, few_anchors)
     assert Counter(found.select("search_term", "id").collect()) == Counter(
         (term, n) for term in set(terms) for n, *texts in names if any(matches(term, name) for name in texts)
     )

@@ -1,5 +1,6 @@
 """Many substring searches at once, without testing every term against every row."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,15 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.workspace import pin
 
 ANCHOR_LENGTH = 4
+FEW_ANCHORS = 500
 
 
-def search(rows: DataFrame, columns: Sequence[str], terms: DataFrame) -> DataFrame:
+def search(rows: DataFrame, columns: Sequence[str], terms: DataFrame, few_anchors: int = FEW_ANCHORS) -> DataFrame:
     """Each distinct `search_term` with every row in which one of `columns` contains it, wildcards being live.
 
-    Every match holds the term's anchor, a short piece of its longest run of ordinary characters. Rows are cut into
-    pieces of the anchors' lengths and equi-joined to the terms, and only those candidates meet the full pattern. A
-    term without ordinary characters has the empty anchor, which every row holds.
+    Every match holds the term's anchor, a short piece of its longest run of ordinary characters. Rows are
+    equi-joined to the terms on the anchors that they hold, and only those candidates meet the full pattern. A term
+    without ordinary characters has the empty anchor, which every row holds.
     """
     anchored = pin(
         terms.select("search_term")
@@ -30,21 +32,25 @@ def search(rows: DataFrame, columns: Sequence[str], terms: DataFrame) -> DataFra
             f"substr(_literal, 1 + greatest(length(_literal) - {ANCHOR_LENGTH}, 0) div 2, {ANCHOR_LENGTH}) AS _anchor",
         )
     )
-    pieces = [_pieces(column, length) for column in columns for length in _anchor_lengths(anchored)]
-    held = F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces)))
+    anchors = [anchor for (anchor,) in anchored.select("_anchor").distinct().take(few_anchors + 1)]
+    held = _listed_anchors(anchors) if len(anchors) <= few_anchors else _all_pieces()
     # Names compress well, so a file split holds far more of this work than its size suggests.
-    indexed = rows.hint("rebalance").select("*", held.alias("_anchor"))
+    texts = rows.hint("rebalance").withColumn("_text", F.concat_ws(" ", *columns))
+    indexed = texts.withColumn("_anchor", F.explode(held))
     matches = " OR ".join(
         f"IF(_pattern IS NULL, contains(`{column}`, _literal), `{column}` LIKE _pattern)" for column in columns
     )
     return skew_join(indexed, anchored, ["_anchor"]).where(matches).select("search_term", *rows.columns)
 
 
-def _anchor_lengths(anchored: DataFrame) -> list[int]:
-    """The lengths in use, out of 1 to `ANCHOR_LENGTH`."""
-    return sorted(anchored.where("_anchor != ''").agg(F.collect_set(F.length("_anchor"))).first()[0])
+def _listed_anchors(anchors: list[str]) -> Column:
+    """Those of a few `anchors` that the text holds. Looking for each is then cheaper than cutting the text up."""
+    return F.filter(
+        F.from_json(F.lit(json.dumps(anchors)), "array<string>"), lambda anchor: F.contains("_text", anchor)
+    )
 
 
-def _pieces(column: str, length: int) -> Column:
-    """Every run of `length` characters in the text, found in one pass."""
-    return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+def _all_pieces() -> Column:
+    """Every piece of the text that could be an anchor, at a cost that does not grow with the number of terms."""
+    pieces = [f"regexp_extract_all(_text, '(?s)(?=(.{{{length}}})).', 1)" for length in range(1, ANCHOR_LENGTH + 1)]
+    return F.expr(f"array_distinct(concat(array(''), {', '.join(pieces)}))")
