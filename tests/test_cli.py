@@ -1,5 +1,7 @@
 """A made-up shop run from the command line, starting from nothing."""
 
+import pytest
+
 from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
 from tillhouse.cli import FILES_REFUSED, main
@@ -42,3 +44,22 @@ def test_from_an_inbox_to_reports(spark, tmp_path, capsys):
     capsys.readouterr()
     assert main(["sql", store, "SELECT name FROM find_products_by_pet_type('Bird')"]) == 0
     assert "Seed Mix" in capsys.readouterr().out
+
+
+def test_refreshing_into_a_separate_warehouse(spark, messy, messy_folder, tmp_path):
+    assert main(["refresh", messy_folder, "--warehouse", str(tmp_path)]) == 0
+    assert Store.open(spark, tmp_path)["customer_dim"].count() == len(messy["shop_customer"])
+    assert Store.open(spark, messy_folder).version == 0
+
+
+def test_a_stream_with_backfill(spark, tmp_path):
+    stored, landed = rows_of("inventory_transaction", (1, 5, 7, day(0), "RECEIPT"), (2, -2, 7, day(1), "ISSUED"))
+    store = write_shop(tmp_path / "shop", inventory_transaction=[stored])
+    landing = write_shop(tmp_path / "landing", inventory_transaction=[landed])
+    assert main(["stream", store, "stock_on_hand", landing, "--backfill"]) == 0
+    assert Store.open(spark, store)["live_stock"].collect() == [(7, 3, 2, day(1))]
+
+
+def test_a_mistyped_store_gives_a_short_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no tables at"):
+        main(["query", str(tmp_path / "typo"), "on_hand"])

@@ -9,6 +9,7 @@ from tillhouse import Store
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import scan, sum_before
+from tillhouse.orders.timeline import trace_calls
 from tillhouse.plans.catalog import VIEWS, register_lookup
 from tillhouse.plans.lines import with_amount
 from tillhouse.plans.pricing import avg_purchase_price
@@ -65,6 +66,21 @@ def test_running_totals_of_a_hot_key_are_spread(skewed, cluster_in_miniature):
     assert busiest_task_share(scan(skewed, ["key"], ["id"], total=sum_before("id"))) < 0.15
 
 
+def test_the_calls_of_a_hot_order_are_spread(spark, skewed, messy_folder, cluster_in_miniature):
+    calls = skewed.selectExpr(
+        "id AS position",
+        "'N' || key AS order_num",
+        "elt(int(1 + id div 3 % 4), 'deliver', 'invoice', 'confirm', 'create') AS call_type",
+        "1 AS customer_id",
+        "'777' AS bank_account",
+        "'123' AS customer_bank_account",
+    )
+    traced = trace_calls(Store.open(spark, messy_folder), calls)
+    assert busiest_task_share(traced) < 0.1
+    moves = traced.where("order_num = 'N0' AND moved").select("position", "status_after").collect()
+    assert sorted(moves) == [(9, "CREATED"), (18, "CONFIRMED"), (27, "INVOICED"), (36, "DELIVERED")]
+
+
 def test_copies_of_one_posting_are_not_paired_one_by_one(spark):
     copies = spark.range(1_000_000).selectExpr(
         "'P1' AS purch_num", "1L AS product_id", "2 + id % 2 AS quantity", "60 AS amount"

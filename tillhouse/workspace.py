@@ -16,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Intermediate tables are read once or twice, which does not repay dictionary encoding.
 _QUICK_WRITE = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -38,13 +38,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside a folder that this run made for itself, and that goes when the run ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
+    run = spark.sparkContext.applicationId, shared_folder(spark)
+    if run not in _run_folders:
         folder = SharedPath(spark, new_folder(spark, "scratch"))
         folder.make_folder()
         folder.remove_at_exit()
-        _run_folders[application] = str(folder)
-    return f"{_block_folder.get() or _run_folders[application]}/{uuid4().hex}"
+        _run_folders[run] = str(folder)
+    return f"{_block_folder.get() or _run_folders[run]}/{uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
