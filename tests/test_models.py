@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_over
 from tests.shops import day, rows_of, write_shop
@@ -59,6 +60,15 @@ def test_forecast_beats_the_baseline_without_seeing_the_held_out_weeks(spark, sa
     assert {row[:2]: row.forecast for row in blind} == pytest.approx({row[:2]: row.forecast for row in rows})
 
 
+def test_a_misdated_order_hardly_moves_the_forecast(spark, samples):
+    store = Store.open(spark, samples / "sf0.01")
+    first_id = store["sales_line"].selectExpr("min(sales_id)").first()[0]
+    misdated = F.expr(f"IF(id = {first_id}, TIMESTAMP_NTZ '1970-01-01', created_date)")
+    spoiled = {**store, "sales_order": store["sales_order"].withColumn("created_date", misdated)}
+    usual, moved = ({row[:2]: row.forecast for row in forecast_demand(tables).collect()} for tables in (store, spoiled))
+    assert moved == pytest.approx(usual, rel=0.05)
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, folder):
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     sql = f"""SELECT customer_id, product_id, day

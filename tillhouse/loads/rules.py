@@ -37,7 +37,7 @@ RULES = {
     "purchases": [
         *_required(*PURCHASE_REQUIRED),
         _KNOWN_ITEM,
-        Rule("amount_overflow", "quantity != 0 AND vend_price != 0 AND try_multiply(quantity, vend_price) IS NULL"),
+        Rule("amount_overflow", "try_multiply(coalesce(quantity, 0), coalesce(vend_price, 0)) IS NULL"),
         Rule("missing_purch_num", "purch_num IS NULL", severity="warning"),
     ],
     "sales": [
@@ -59,7 +59,8 @@ def judge_rows(tables: Tables, feed: str, rows: DataFrame) -> DataFrame:
     """
     if "line_no" not in rows.columns:
         rows = rows.selectExpr("*", "bigint(NULL) AS line_no")
-    is_data, reading_error = "NOT line_no <=> 1", "error" if "error" in rows.columns else "NULL"
+    is_data = "NOT line_no <=> 1"
+    reading_error = "error" if "error" in rows.columns else "NULL"
     cases = " ".join(f"WHEN {rule.broken_if} THEN '{rule.name}'" for rule in RULES[feed] if rule.severity == "error")
     resolved = _with_ids(tables, feed, rows)
     return resolved.selectExpr(

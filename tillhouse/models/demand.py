@@ -25,15 +25,15 @@ def forecast_demand(tables: Tables, horizon: int = 8) -> DataFrame:
     """Forecast the last `horizon` whole weeks from the weeks before, beside the actual demand and a flat baseline."""
     demand = pin(_weekly_demand(tables, horizon))
     history = demand.where("week < 0")
-    first_week = history.selectExpr("coalesce(min(week), -1)").first()[0]
     # The first week is usually incomplete, so it is left out wherever there is another.
-    weeks = demand.sparkSession.range(min(first_week + 1, -1), 0, numPartitions=1).toDF("week")
-    curve = _shop_curve(history, weeks, -first_week - 1)
-    recent_curve = weeks.where(f"week >= -{LEVEL_WEEKS}").selectExpr(f"sum({curve})").scalar()
+    start = history.selectExpr("least(min(week) + 1, -1)").first()[0]
+    curve = _shop_curve(history.where(f"week >= {start}"))
+    level_start = max(start, -LEVEL_WEEKS)
+    recent_curve = demand.sparkSession.range(level_start, 0).toDF("week").selectExpr(f"sum({curve})").scalar()
 
     levels = history.groupBy("category_name", "origin").agg(
         F.expr(f"sum(IF(week >= -{horizon}, demand, 0)) / {horizon} AS baseline"),
-        F.expr(f"sum(IF(week >= {max(min(first_week + 1, -1), -LEVEL_WEEKS)}, demand, 0)) AS recent"),
+        F.expr(f"sum(IF(week >= {level_start}, demand, 0)) AS recent"),
     )
     return (
         levels.withColumn("level", F.col("recent") / recent_curve)
@@ -60,12 +60,14 @@ def _weekly_demand(tables: Tables, horizon: int) -> DataFrame:
     )
 
 
-def _shop_curve(history: DataFrame, weeks: DataFrame, week_count: int) -> str:
-    """Total demand as an expression in `week`, with only the terms that the length of the history can support."""
+def _shop_curve(history: DataFrame) -> str:
+    """Total demand as an expression in `week`, with only the terms that the length of the history can support.
+
+    Weeks in which the whole shop sold nothing are not fitted, or one misdated order would add years of them.
+    """
+    totals = pin(history.groupBy("week").agg(F.sum("demand").alias("demand")))
+    week_count = totals.count()
     if week_count < MIN_TREND_WEEKS:
         return "1D"
-    totals = pin(weeks.join(history.groupBy("week").agg(F.sum("demand").alias("demand")), "week", "left").fillna(0))
-    if totals.where("demand > 0").count() < MIN_TREND_WEEKS:
-        return "1D"
     features = [_YEARS, *(_SEASON if week_count > WEEKS_PER_YEAR else [])]
     return f"exp({fit_linear_predictor(totals, 'demand', features, 'poisson')})"

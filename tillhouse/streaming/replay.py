@@ -9,7 +9,7 @@ from tillhouse.paths import SharedPath
 from tillhouse.session import side_by_side
 from tillhouse.sources.store import Store
 from tillhouse.streaming.runner import StreamJob, read_stream, start
-from tillhouse.workspace import scratch_path
+from tillhouse.workspace import QUICK_WRITE, scratch_path
 
 
 def replay(job: StreamJob, store: Store, parts: int = 3) -> Store:
@@ -36,4 +36,5 @@ def replay(job: StreamJob, store: Store, parts: int = 3) -> Store:
 
 
 def _deal(rows: DataFrame, parts: int, folder: str) -> None:
-    rows.withColumn("part", F.pmod(F.xxhash64(rows.columns[0]), F.lit(parts))).write.partitionBy("part").parquet(folder)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(rows.columns[0]), F.lit(parts)))
+    dealt.write.options(**QUICK_WRITE).partitionBy("part").parquet(folder)

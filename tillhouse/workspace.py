@@ -14,7 +14,7 @@ from tillhouse.paths import SharedPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Intermediate tables are read once or twice, which does not repay dictionary encoding.
-_QUICK_WRITE = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+QUICK_WRITE = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -55,7 +55,7 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.options(**_QUICK_WRITE).parquet(path)
+    rows.write.options(**QUICK_WRITE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
