@@ -26,6 +26,29 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return _join(rows, other, keys, equalities, how)
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows` to a `table` with one row per key, so that no task gets all rows of a key. Null equals null.
+
+    A table within the session's broadcast limit is broadcast. Otherwise the rows are salted by the hash of their
+    `spread_by` columns, and each table row is copied to just those salts that its key occurs with. That needs no
+    list of hot keys and no adaptive execution, but reads `rows` twice.
+    """
+    if fits_broadcast(table):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = null_safe_join(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate, which for a stored or pinned table is that of its files, allows a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null equals null."""
     return _join(rows, other, keys, [f"{key} <=> _other_{key}" for key in keys], how)
