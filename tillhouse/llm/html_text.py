@@ -67,6 +67,7 @@ class Element:
     in_link: bool = False
     chars: int = 0
     link_chars: int = 0
+    has_prose: bool = False
     points: float = 0
 
     def lineage(self) -> Iterator["Element"]:
@@ -115,7 +116,7 @@ def main_text(html: str) -> str:
     _award_points(elements, blocks)
     kept = _article_parts(elements)
     for element in elements:
-        is_menu = element.tag in ("div", "ol", "section", "ul") and element.link_density() > MENU_LINK_DENSITY
+        is_menu = element.tag in ("div", "ol", "section", "ul") and not element.has_prose
         if element.parent in kept and not is_menu:
             kept.add(element)
     return "\n\n".join(block.text for block in blocks if block.text and block.owner in kept)
@@ -128,8 +129,10 @@ def _award_points(elements: list[Element], blocks: list[Block]) -> None:
         shown = [(holder, text) for holder, text in block.pieces if not holder.furniture]
         block.text = " ".join("".join(text for _, text in shown).split())
         if chars := len(block.text):
+            link_chars = sum(len(" ".join(text.split())) for holder, text in shown if holder.in_link)
             block.owner.chars += chars
-            block.owner.link_chars += sum(len(" ".join(text.split())) for holder, text in shown if holder.in_link)
+            block.owner.link_chars += link_chars
+            block.owner.has_prose |= link_chars <= MENU_LINK_DENSITY * chars
             commas = sum(map(block.text.count, ",،、，"))
             points = (1 + commas + min(chars / 100, 3)) * min(chars / FULL_PARAGRAPH_CHARS, 1) ** 2
             container = block.owner.parent if block.owner.tag in PARAGRAPHS else block.owner
@@ -138,6 +141,7 @@ def _award_points(elements: list[Element], blocks: list[Block]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.has_prose |= element.has_prose
 
 
 def _article_parts(elements: list[Element]) -> set[Element]:
@@ -156,7 +160,8 @@ def _article_parts(elements: list[Element]) -> set[Element]:
         if is_whole:
             return alike and sibling.points >= SIBLING_SHARE * best.points
         continues = sibling.tag in PROSE or (alike and bool(best.names or best.tag == "section"))
-        return sibling.score() >= least_score or (continues and sibling.link_density() < PROSE_LINK_DENSITY)
+        scores_well = sibling.has_prose and sibling.score() >= least_score
+        return scores_well or (continues and sibling.link_density() < PROSE_LINK_DENSITY)
 
     return {best, *(element for element in elements if element.parent is best.parent and belongs(element))}
 
