@@ -63,7 +63,8 @@ def pin_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Pin `rows` in one bucket of `key` per shuffle partition, so that joining or grouping by it does not move them."""
     spark, name = rows.sparkSession, f"tillhouse_pin_{uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark), **QUICK_WRITE)
+    writer = rows.write.options(**QUICK_WRITE, compression="zstd").bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark))
     pinned = spark.table(name)
     # The frame now knows its files and buckets. Dropping an external table only takes its name out of the catalog.
     spark.sql(f"DROP TABLE {name}")
