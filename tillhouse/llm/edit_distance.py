@@ -1,7 +1,9 @@
 """Levenshtein distance by bit vectors (Myers, 1999), which is fast enough in plain Python even for long lines."""
 
 from collections import defaultdict
-from os.path import commonprefix
+
+ANCHOR_CHARS = 10
+DRIFT_CHARS = 50
 
 
 def are_similar(first: str, second: str, min_similarity: float) -> bool:
@@ -9,11 +11,19 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(first), len(second)) + 1e-9)
     if abs(len(first) - len(second)) > allowed:
         return False
-    # Neither dropping a common start nor reversing both strings changes their distance.
-    for _ in ("start", "end"):
-        shared = len(commonprefix([first, second]))
-        first, second = first[shared:][::-1], second[shared:][::-1]
-    return max(len(first), len(second)) <= allowed or edit_distance(first, second) <= allowed
+    return greedy_edits(first, second) <= allowed or edit_distance(first, second) <= allowed
+
+
+def greedy_edits(first: str, second: str) -> int:
+    """A quick upper bound: pieces of `first` are matched in order where they occur nearby, the rest is rewritten."""
+    edits = first_done = second_done = 0
+    for start in range(0, len(first), ANCHOR_CHARS):
+        anchor, skipped = first[start : start + ANCHOR_CHARS], start - first_done
+        place = second.find(anchor, second_done + max(skipped - DRIFT_CHARS, 0), second_done + skipped + DRIFT_CHARS)
+        if place >= 0:
+            edits += max(skipped, place - second_done)
+            first_done, second_done = start + len(anchor), place + len(anchor)
+    return edits + max(len(first) - first_done, len(second) - second_done)
 
 
 def edit_distance(first: str, second: str) -> int:

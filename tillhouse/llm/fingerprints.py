@@ -57,10 +57,10 @@ def covering_masks(rows: int, max_distance: int, field_bits: int = 1, field_agre
 
 
 def masked_buckets(column: str, masks: Sequence[int]) -> Column:
-    """One row per mask, with the `bucket` that the values which equal this one under that mask share."""
+    """One row per `mask`, by its index, with the `bucket` of all values that equal this one under it."""
     signed = np.array(masks, np.uint64).view(np.int64)
     buckets = ", ".join(f"xxhash64({index}, {column} & {mask}L)" for index, mask in enumerate(signed))
-    return F.expr(f"explode(array({buckets})) AS bucket")
+    return F.expr(f"posexplode(array({buckets})) AS (mask, bucket)")
 
 
 def close_pairs(groups: pa.RecordBatch, column: str, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

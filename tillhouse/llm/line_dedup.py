@@ -4,11 +4,12 @@ Lines are normalised and fingerprinted by SimHash. Two distinct lines link if th
 and their edit similarity is high. Candidates come from a join on blocks of the fingerprint: by the pigeonhole
 principle, close fingerprints agree on some blocks entirely. Of each connected group only the first occurrence stays.
 
-The join runs twice. The first run moves only fingerprints and finds the few lines that have a candidate at all. The
-second brings those together with their texts, and verifies a pair only while its lines are not yet connected.
+The join runs twice. The first run moves only fingerprints, and finds the few lines that have a candidate and the
+blocks on which they first meet it. The second brings just those together with their texts, and verifies a pair only
+while its lines are not yet connected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -59,9 +60,11 @@ def drop_repeated_lines(
     first = F.expr(f"min({_PLACE}) AS first")
     lines = pin(occurrences.groupBy("node", "print").agg(first, F.count("*").alias("copies")))
 
-    suspects = _suspects(lines, texts, max_distance, tile_rows)
-    verify = partial(_verified_links, max_distance=max_distance, min_similarity=min_similarity)
-    links = compare_within_buckets(_in_blocks(suspects, max_distance), verify, EDGES, tile_rows)
+    masks = covering_masks(lines.count(), max_distance)
+    suspects = _with_words(_suspects(lines, masks, max_distance, tile_rows), texts)
+    blocks = suspects.select("*", masked_buckets("print", masks)).where("array_contains(masks, mask)").drop("masks")
+    verify = partial(_verified_links, masks=masks, max_distance=max_distance, min_similarity=min_similarity)
+    links = compare_within_buckets(blocks, verify, EDGES, tile_rows)
 
     repeated = lines.join(broadcast_if_few(suspects.select("node", F.lit(True).alias("suspect"))), "node", "left")
     repeated = pin(repeated.where("copies > 1 OR suspect").select("node", "first"))
@@ -71,14 +74,22 @@ def drop_repeated_lines(
 
 
 def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each normalised line, over the five bytes from each position on, padded with spaces."""
-    padding = b" " * SHINGLE_BYTES
-    joined = padding.join(lines) + padding + bytes(8)
-    windows = np.ndarray(len(joined) - 8, "<u8", joined, strides=1)
+    """The SimHash of each normalised line, over the five bytes from each position on, padded with spaces.
+
+    A shingle counts once per line. Otherwise the commonest ones would give all long lines of a language nearly the
+    same fingerprint.
+    """
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    in_line = np.ones(len(windows), bool)
-    in_line[np.cumsum(lengths + SHINGLE_BYTES)[:, None] - np.arange(1, SHINGLE_BYTES + 1)] = False
-    return majority_bits(scramble(windows[in_line] & np.uint64(256**SHINGLE_BYTES - 1)), lengths)
+    joined = (b" " * SHINGLE_BYTES).join(lines) + b" " * 8
+    owners = np.repeat(np.arange(len(lines)), lengths)
+    windows = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)[np.arange(len(owners)) + owners * SHINGLE_BYTES]
+
+    # A shingle fills the low bytes of an integer and its line's number the rest, so one sort finds all repeats.
+    shingle_values = 256**SHINGLE_BYTES
+    owned = np.sort(owners * shingle_values | windows & (shingle_values - 1))
+    distinct = owned[np.diff(owned, prepend=-1) != 0]
+    counts = np.diff(np.searchsorted(distinct, np.arange(len(lines) + 1) * shingle_values))
+    return majority_bits(scramble(distinct & (shingle_values - 1)), counts)
 
 
 def _document() -> Column:
@@ -102,18 +113,37 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _in_blocks(lines: DataFrame, max_distance: int) -> DataFrame:
-    return lines.select("*", masked_buckets("print", covering_masks(lines.count(), max_distance)))
+def _first_meetings(
+    groups: pa.RecordBatch, column: str, masks: Sequence[int], max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs of each group, but for those that are also equal under an earlier mask."""
+    prints, own_mask = groups[column].to_numpy().view(np.uint64), groups["mask"].to_numpy()
+    for left, right in close_pairs(groups, column, max_distance):
+        for index, mask in enumerate(masks):
+            is_new = (own_mask[left] <= index) | ((prints[left] ^ prints[right]) & np.uint64(mask) != 0)
+            left, right = left[is_new], right[is_new]
+        yield left, right
 
 
-def _suspects(lines: DataFrame, texts: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """The distinct lines whose fingerprint is close to another's, with their normalised `words`."""
+def _suspects(lines: DataFrame, masks: Sequence[int], max_distance: int, tile_rows: int) -> DataFrame:
+    """The distinct lines whose fingerprint is close to another's, with the `masks` under which they must meet."""
 
-    def prints_with_partner(groups: pa.RecordBatch) -> pa.RecordBatch:
+    def with_partner(groups: pa.RecordBatch) -> pa.RecordBatch:
         has_partner = np.zeros(len(groups), bool)
-        for left, right in close_pairs(groups, "print", max_distance):
+        for left, right in _first_meetings(groups, "node", masks, max_distance):
             has_partner[left] = has_partner[right] = True
-        return groups.select(["node"]).filter(has_partner)
+        return groups.select(["node", "mask"]).filter(has_partner)
+
+    blocks = lines.select(F.col("print").alias("node"), masked_buckets("print", masks))
+    meetings = compare_within_buckets(blocks, with_partner, "node long, mask int", tile_rows)
+    meetings = pin(meetings.toDF("print", "mask"))
+    close = meetings.groupBy("print").agg(F.collect_set("mask").alias("masks"))
+    suspects = lines.join(broadcast_if_few(close, counted=meetings), "print")
+    return pin(suspects.select("first.document", "first.line_no", "node", "print", "masks"))
+
+
+def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the normalised `words` of each suspect from its first occurrence."""
 
     @F.arrow_udf("array<string>")
     def normalised(sources: pa.Array, line_numbers: pa.Array) -> pa.Array:
@@ -121,21 +151,18 @@ def _suspects(lines: DataFrame, texts: DataFrame, max_distance: int, tile_rows:
         picked = [[plain_words(own[n]) for n in numbers] for own, numbers in zip(split, line_numbers.to_pylist())]
         return pa.array(picked, pa.list_(pa.string()))
 
-    blocks = _in_blocks(lines.select("node", "print"), max_distance)
-    close = pin(compare_within_buckets(blocks, prints_with_partner, "node long", tile_rows).distinct())
-    places = pin(lines.join(broadcast_if_few(close), "node").select("first.document", "first.line_no", "node", "print"))
-    wanted = places.groupBy("document").agg(F.collect_list(F.struct("line_no", "node", "print")).alias("wanted"))
-
-    # The lists hold as many entries in all as `places` has rows.
-    fetched = texts.join(broadcast_if_few(wanted, counted=places), "document")
+    wanted = suspects.groupBy("document").agg(F.expr("collect_list(struct(line_no, node, print, masks)) AS wanted"))
+    fetched = texts.join(broadcast_if_few(wanted, counted=suspects), "document")
     fetched = fetched.select("wanted", normalised("text", "wanted.line_no").alias("words"))
-    found = fetched.select(F.inline(F.arrays_zip("wanted", "words"))).select("wanted.node", "wanted.print", "words")
+    found = fetched.select(F.inline(F.arrays_zip("wanted", "words"))).select("wanted.*", "words").drop("line_no")
     return pin(found.dropDuplicates(["node"]))
 
 
-def _verified_links(groups: pa.RecordBatch, max_distance: int, min_similarity: float) -> pa.RecordBatch:
+def _verified_links(
+    groups: pa.RecordBatch, masks: Sequence[int], max_distance: int, min_similarity: float
+) -> pa.RecordBatch:
     words, labels = groups["words"].to_pylist(), np.arange(len(groups))
-    for left, right in close_pairs(groups, "print", max_distance):
+    for left, right in _first_meetings(groups, "print", masks, max_distance):
         while (apart := labels[left] != labels[right]).any():
             left, right = left[apart], right[apart]
             # One pair per group tries to attach it to an earlier group. The pairs that this connects need no check.

@@ -55,7 +55,7 @@ def near_duplicate_groups(
     equal_counts = comb(2 * segment_bits, segment_bits) / 4**segment_bits
     grids = covering_masks(distinct.count(), max_distance, segment_bits, equal_counts)
     points = distinct.select("node", segment_counts("node", segment_bits).alias("point"))
-    cells = points.select("node", "point", masked_buckets("point", grids))
+    cells = points.select("node", "point", masked_buckets("point", grids)).drop("mask")
     links = compare_within_buckets(cells, partial(_links_in_cells, max_distance=max_distance), EDGES, tile_rows)
 
     components = pin(least_reachable(distinct, links, "component_id"))
