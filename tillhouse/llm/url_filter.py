@@ -3,7 +3,7 @@
 A reputation is a beta distribution over the share of bad pages. All labelled pages together give the prior of each
 public suffix, a suffix's posterior gives the prior of its registered domains, and a domain's that of its hosts. How
 firmly a prior holds is estimated, level by level, from how much siblings differ. A host with few labels thus stays
-near its domain, one with many speaks for itself, and one without any inherits.
+near its domain, one with many speaks for itself but not for its siblings, and one without any inherits.
 
 Everything here is built-in DataFrame functions.
 """
@@ -27,6 +27,8 @@ LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au",
 # The strength of a prior counts in pages. The default holds where no two labelled siblings can be compared.
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 1.0, 10.0, 1000.0
 
+_LEVELS = ("host", "domain", "suffix", "web")
+_COUNTS = ("labelled", "bad")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -81,20 +83,25 @@ def host_reputations(
     It has the host's domain and suffix, its `labelled` and `bad` pages, the posterior mean `bad_share`, and the
     `bad_share_bound` that the true share exceeds with the given `confidence`.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("confidence must be at least 0.5 and below 1")
     counted = pages.groupBy("host").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    hosts = pin(_with_lineage(counted, long_suffixes))
-    totals = F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
-    domains = pin(hosts.groupBy("suffix", "domain").agg(*totals))
-    suffixes = pin(domains.groupBy(F.lit("").alias("web"), "suffix").agg(*totals))
+    members, tiers = pin(_with_lineage(counted, long_suffixes).withColumn("web", F.lit(""))), []
+    for depth, (child, parent) in enumerate(pairwise(_LEVELS), 1):
+        strength = prior_strength(members, parent)
+        tiers.append((members, child, parent, strength))
+        # However many pages a member has, it tells its parent no more than `strength` + 1 independent ones would.
+        totals = (F.sum(F.col(name) * (strength + 1) / (strength + F.col("labelled"))).alias(name) for name in _COUNTS)
+        members = pin(members.groupBy(*_LEVELS[depth:]).agg(*totals))
 
     # The whole web starts from the uniform prior.
-    level = suffixes.groupBy("web").agg(F.expr("1D + sum(bad) AS alpha"), F.expr("1D + sum(labelled - bad) AS beta"))
-    for (parent, child), children in zip(pairwise(("web", "suffix", "domain", "host")), (suffixes, domains, hosts)):
-        priors = pin(_priors(level, parent, prior_strength(children, parent)))
+    level = members.selectExpr("web", "1 + bad AS alpha", "1 + labelled - bad AS beta")
+    for children, child, parent, strength in reversed(tiers):
+        priors = pin(_priors(level, parent, strength))
         level = lookup_join(children, priors, [parent], [child]).withColumns(
             {"alpha": F.expr("alpha + bad"), "beta": F.expr("beta + (labelled - bad)")}
         )
-    estimates = F.expr("alpha / (alpha + beta) AS bad_share"), _beta_quantile(1 - confidence).alias("bad_share_bound")
+    estimates = F.expr("alpha / (alpha + beta) AS bad_share"), _lower_bound(confidence).alias("bad_share_bound")
     return level.select("host", "domain", "suffix", "labelled", "bad", *estimates)
 
 
@@ -109,7 +116,7 @@ def prior_strength(children: DataFrame, parent: str) -> float:
     )
     moments = families.where("members > 1").selectExpr(
         "try_divide(sum(explained - pow(bad, 2) / pages), sum(members - 1))",
-        "try_divide(sum(bad - explained), sum(pages - members))",
+        "try_divide(sum(bad - explained), round(sum(pages - members), 6))",
         "try_divide(sum(pages - squares / pages), sum(members - 1))",
     )
     between, within, typical_size = moments.first()
@@ -168,8 +175,15 @@ def _priors(posteriors: DataFrame, key: str, strength: float) -> DataFrame:
     return posteriors.selectExpr(key, f"alpha * {weight} AS alpha", f"beta * {weight} AS beta")
 
 
-def _beta_quantile(probability: float) -> Column:
-    """A beta variable's log-odds are nearly normal; their moments are digamma and trigamma terms, approximated here."""
-    mean = "ln(alpha + 0.5D) - 1 / alpha - ln(beta + 0.5D) + 1 / beta"
-    variance = "1 / (alpha + 0.5D) + pow(alpha, -2) + 1 / (beta + 0.5D) + pow(beta, -2)"
-    return F.expr(f"1 / (1 + exp(-({mean} + {NormalDist().inv_cdf(probability)!r}D * sqrt({variance}))))")
+def _lower_bound(confidence: float) -> Column:
+    """A low quantile of the beta distribution, by Paulson's approximation: cube roots of gamma variables are normal.
+
+    It does not hold for a tiny alpha, where the quantile is about 0, or a tiny beta, which is raised to be safe.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    alpha, beta = F.col("alpha"), F.greatest("beta", F.lit(0.25))
+    bad_variance, good_variance = 1 / (9 * alpha), 1 / (9 * beta)
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    room = bad_mean**2 - z**2 * bad_variance
+    root = room / (bad_mean * good_mean + z * F.sqrt(bad_variance * good_mean**2 + good_variance * room))
+    return F.when((bad_mean > 0) & (room > 0), alpha / (alpha + beta / root**3)).otherwise(0.0)
