@@ -17,6 +17,7 @@ BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 ARTICLE = f"Otters\n\n{FIRST}\n\n{SECOND}"
 CHATTER = "<p>Well, I think, frankly, that this is, in short, the longest remark on the page, by far.</p>" * 5
 LINKS = "".join(f'<li><a href="/{n}">Another story, and a long, long, long title {n}</a>' for n in range(20))
+SCRAPS = [*"<>/='\" a&#1;", *"<p> </p> <li> <td> <a <nav> </div> <script> <h1> <main>".split()]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article><h1>Otters</h1>{BODY}
@@ -27,11 +28,12 @@ LAYOUTS = {
     "furniture inside": f"""<article><header><h1>Otters</h1></header><div class=ad>Buy, buy, buy</div><p>{FIRST}</p>
         <form><p>Sign up, today</p></form><p hidden>x</p><script>w("</p><p>y")</script><style>p{{}}</style>
         <!-- <p>z --><p>{SECOND}</p><ul>{LINKS}</ul><section class=comments><article>{CHATTER}</article></section>""",
-    "split in siblings": f"<div><h1>Otters</h1><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div><ul>{LINKS}</ul></div>",
+    "split in siblings": f"<div><h1>Otters</h1><div><p>{FIRST}</div><div><p>{SECOND}</div><ul>{LINKS}</ul></div>",
     "sections": f"<article><h1>Otters</h1><section><div>{BODY}</div></section></article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Otters</h1>{BODY}<tr><td><a href=/>Home</a></table>",
     "wrapped in a form": f"<form><nav>Home</nav><div><h1>Otters</h1>{BODY}</div></form>",
-    "nothing closed": f"<BODY><NAV><a href=/>Home</NAV></span><ARTICLE><H1>Otters</H2><P title='a>b'><b>{FIRST}<P>{SECOND}",
+    "nothing closed": f"""<BODY><NAV><a href=/>Home</NAV></span><ARTICLE><H1>Otters</H2>
+        <P title='a>b'><b>{FIRST}<P>{SECOND}""",
 }
 
 
@@ -51,7 +53,7 @@ def test_hostile_pages_end_quickly(piece):
     assert main_text(f"<article><p>{FIRST}</p></article>" + piece * 50_000 + "9" * 5000)
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" a&#1;", *"<p> </p> <li> <td> <a <nav> </div> <script> <h1> <main>".split()])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_fails(pieces):
     assert "\n\n\n" not in main_text("".join(pieces))
 

@@ -6,7 +6,7 @@
 3. The ids are joined to their block, and the documents are reassembled by position. Blocks are stored in buckets,
    so the positions, which are the bulk of the data, never pass through a shuffle.
 
-Decoding explodes the ids with their positions, joins the table of each token's bytes, and concatenates those.
+Decoding joins the ids to the table of each token's bytes on the map side, where they lie, and concatenates the bytes.
 """
 
 import base64
@@ -21,12 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillhouse.llm.buckets import run_bounds
-from tillhouse.llm.frames import CHUNK_BYTES, rebatched, whole_groups
+from tillhouse.llm.frames import CHUNK_BYTES, rebatched
 from tillhouse.llm.texts import text_bytes
 from tillhouse.workspace import pin_bucketed
 
@@ -38,6 +37,8 @@ STRETCHES_AT_ONCE = 1 << 15
 
 Ranks = Mapping[bytes, int]
 
+_SLOT_ORDER = [("uses", "descending"), ("word", "ascending")]
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Read a `.tiktoken` file on this machine: per line a token's bytes in Base64 and its rank, which is its id."""
@@ -69,26 +70,23 @@ def encode(docs: DataFrame, ranks: Ranks, *, block_bytes: int = BLOCK_BYTES) ->
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Replace the `token_ids` of every row by their bytes, `decoded`. Other columns stay; one so named is replaced.
+    """Add to every row the bytes of its `token_ids`, as `decoded`. A column so named is replaced.
 
-    A null or empty list gives no bytes, and a list with a null or unknown id gives null. The vocabulary is broadcast,
-    so a row's tokens stay together and nothing is shuffled.
+    A null or empty list gives no bytes, and a null or unknown id gives those of the replacement character U+FFFD.
+    The token-byte table is broadcast in the order of its ids, which makes an id its own index. Each list is thus
+    joined in place: exploding it and gathering it again would cost more than all the encoding.
     """
-    vocabulary = pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "piece": pa.array(ranks, pa.binary())})
-    # The rest of a row travels with its first token. The place kept for the result means that it is never empty.
-    rest = F.struct("*").withField("decoded", F.lit(False)).dropFields("token_ids")
-    rows = encoded.select("token_ids", rest.alias("row"))
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    pieces = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "token_id", "left").selectExpr(
-        "IF(position > 0, NULL, row) AS row",
-        "coalesce(position, 0) AS position",
-        "IF(position IS NULL, X'', piece) AS piece",
-    )
-    decoded = pieces.mapInArrow(
-        lambda batches: map(_concatenated, whole_groups(batches, _last_row_start)),
-        StructType([pieces.schema["row"], StructField("decoded", BinaryType())]),
-    )
-    return decoded.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
+    in_order = F.expr("transform(sort_array(collect_list(struct(token_id, piece))), token -> string(token.piece))")
+    with_table = encoded.withColumn("decoded", token_bytes(encoded.sparkSession, ranks).agg(in_order).scalar())
+    pieces = F.transform("token_ids", lambda token_id: F.get("decoded", token_id))
+    return with_table.withColumn("decoded", text_bytes(F.array_join(pieces, "", "\ufffd")))
+
+
+def token_bytes(spark: SparkSession, ranks: Ranks) -> DataFrame:
+    """Every `token_id` from 0 to the highest, with its bytes as `piece`, which is null for an unused id."""
+    pieces = {rank: piece for piece, rank in ranks.items()}
+    ids = range(max(pieces) + 1)
+    return spark.createDataFrame(pa.table({"token_id": ids, "piece": pa.array(map(pieces.get, ids), pa.binary())}))
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
@@ -119,14 +117,18 @@ def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = _split_words(stretches.dictionary)
     distinct = words.values.dictionary_encode()
 
-    slots = pa.ListArray.from_arrays(words.offsets, distinct.indices).take(stretches.indices)
+    # Frequent words get the low slots, and equally frequent ones lie in order, so that slots and words compress well.
+    uses = np.bincount(distinct.indices, np.repeat(np.bincount(stretches.indices), words.value_lengths()))
+    order = pc.sort_indices(pa.table({"uses": uses, "word": distinct.dictionary}), _SLOT_ORDER)
+    slot_of = np.argsort(order).astype(np.int32)
+    slots = pa.ListArray.from_arrays(words.offsets, slot_of[distinct.indices]).take(stretches.indices)
     first_stretches = _offsets(np.concatenate([part.value_lengths().to_numpy() for part in parts]))
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
             "word_counts": [_packed(np.diff(slots.offsets.to_numpy()[first_stretches]))],
             "slots": [_packed(slots.values.to_numpy())],
-            "words": pa.ListArray.from_arrays([0, len(distinct.dictionary)], distinct.dictionary),
+            "words": pa.ListArray.from_arrays([0, len(order)], distinct.dictionary.take(order)),
         }
     )
 
@@ -142,18 +144,22 @@ def _stretches(texts: pa.BinaryArray) -> pa.ListArray:
     is_cut[1:-1] = (characters[1:] == ord(" ")) & (characters[:-1] > ord(" ")) & (characters[:-1] <= ord("~"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    stretches = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), stretches)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), _cut(data, cuts))
 
 
 def _split_words(stretches: pa.BinaryArray) -> pa.ListArray:
-    find_words, lists = regex.compile(WORD_PATTERN).findall, pa.list_(pa.binary())
+    """The words of each stretch. They cover it entirely, so they are the same bytes with more cuts."""
+    find_words, counts, sizes = regex.compile(WORD_PATTERN).findall, [], []
+    for start in range(0, len(stretches), STRETCHES_AT_ONCE):
+        for stretch in stretches[start : start + STRETCHES_AT_ONCE].to_numpy(zero_copy_only=False):
+            words = find_words(stretch.decode("utf-8", "surrogateescape"))
+            counts.append(len(words))
+            sizes += [len(word.encode("utf-8", "surrogateescape")) for word in words]
+    return pa.ListArray.from_arrays(_offsets(counts), _cut(stretches.buffers()[2] or b"", _offsets(sizes)))
 
-    def words(stretch: bytes) -> list[bytes]:
-        return [word.encode(errors="surrogateescape") for word in find_words(stretch.decode(errors="surrogateescape"))]
 
-    parts = (stretches[start : start + STRETCHES_AT_ONCE] for start in range(0, len(stretches), STRETCHES_AT_ONCE))
-    return pa.chunked_array([pa.array(map(words, part.to_pylist()), lists) for part in parts], lists).combine_chunks()
+def _cut(data: bytes | pa.Buffer, cuts: np.ndarray) -> pa.BinaryArray:
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
 def _answers(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
@@ -188,20 +194,7 @@ def _reassembled(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": block["doc_ids"][0].values, "token_ids": token_ids})
 
 
-def _last_row_start(pieces: pa.RecordBatch) -> int:
-    return len(pieces) - 1 - pieces["position"][-1].as_py()
-
-
-def _concatenated(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    positions = pieces["position"].to_numpy()
-    if positions[0] or ((np.diff(positions) != 1) & (positions[1:] != 0)).any():
-        raise RuntimeError("the tokens of a row did not arrive in the order of their positions")
-    starts = np.flatnonzero(positions == 0)
-    per_row = pa.ListArray.from_arrays(np.append(starts, len(pieces)).astype(np.int32), pieces["piece"])
-    return pa.record_batch({"row": pieces["row"].take(starts), "decoded": pc.binary_join(per_row, b"")})
-
-
-def _offsets(lengths: np.ndarray) -> np.ndarray:
+def _offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.append(0, np.cumsum(lengths)).astype(np.int32)
 
 

@@ -5,14 +5,14 @@ the task. A crowded bucket is cut into tiles, and every pair of its tiles become
 members still meets exactly once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import whole_groups
+from tillhouse.llm.frames import CHUNK_BYTES, rebatched
 from tillhouse.operators.joins import lookup_join
 from tillhouse.workspace import pin
 
@@ -45,11 +45,23 @@ def compare_within_buckets(
     )
 
     def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(compare, whole_groups(batches, lambda rows: run_bounds(rows["group"].to_numpy())[-2]))
+        return map(compare, whole_groups(batches))
 
     return groups.repartition("group").sortWithinPartitions("group").mapInArrow(compare_groups, schema)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by `group` into chunks that end where a group ends."""
+    rest = []
+    for batch in rebatched(batches, CHUNK_BYTES):
+        rows = pa.concat_batches([*rest, batch])
+        last_start = int(run_bounds(rows["group"].to_numpy())[-2])
+        rest = [rows.slice(last_start)]
+        if last_start:
+            yield rows.slice(0, last_start)
+    yield from rest
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where the runs of rows with equal `keys` start, followed by the number of rows, which must not be zero."""
     changes = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])

@@ -1,6 +1,6 @@
 """Helpers for DataFrames, and for the Arrow batches that their tasks see."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,17 +34,3 @@ def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                 yield full
     if waiting:
         yield pa.concat_batches(waiting)
-
-
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], last_start: Callable[[pa.RecordBatch], int]
-) -> Iterator[pa.RecordBatch]:
-    """Recut batches so that no group of adjacent rows is torn. `last_start` says where a batch's last group begins."""
-    rest = []
-    for batch in rebatched(batches, CHUNK_BYTES):
-        rows = pa.concat_batches([*rest, batch])
-        cut = int(last_start(rows))
-        rest = [rows.slice(cut)]
-        if cut:
-            yield rows.slice(0, cut)
-    yield from rest

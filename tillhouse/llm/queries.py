@@ -90,7 +90,7 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = production_ranks()
-    return token_digests(bpe.encode(read_table(spark, location, "documents"), ranks), ranks)
+    return token_digests(bpe.encode(read_table(spark, location, "documents"), ranks), ranks).drop("token_ids")
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -109,10 +109,13 @@ def production_ranks(folder: str | None = None) -> bpe.Ranks:
 
 
 def token_digests(encoded: DataFrame, ranks: bpe.Ranks) -> DataFrame:
-    """Replace `token_ids` by their number, the SHA-256 of their decimal forms, and that of their decoded bytes."""
-    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    summed_up = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)})
-    return bpe.decode(summed_up, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    """Add the number of `token_ids`, the SHA-256 of their decimal forms, and that of the bytes they decode to."""
+    digests = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return bpe.decode(encoded, ranks).withColumns(digests).drop("decoded")
 
 
 def _fold(folds: int) -> Column:
