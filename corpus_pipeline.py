@@ -5,7 +5,6 @@ written as Parquet to the shared folder and read back, so a lost executor never
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
@@ -37,9 +36,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row of the mix: doc_id, its `tokens`, their number and digest, and the digest of their decoding."""
+    """One row per row of the mix: doc_id, token_ids, their number and digest, and the digest of their decoding."""
     ranks = production_ranks()
-    return token_digests(bpe.encode(docs, ranks).withColumn("tokens", F.col("token_ids")), ranks)
+    return token_digests(bpe.encode(docs, ranks), ranks)
 
 
 STAGES = [
