@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from tillhouse import Store, workspace
+from tillhouse.plans.keys import last_id
+from tillhouse.plans.pricing import product_sales
 from tillhouse.schemas import OPERATIONAL
-from tillhouse.sources import store as store_module
-from tillhouse.sources.store import Append, ConcurrentCommitError, Merge, Replace
+from tillhouse.sources import layout
+from tillhouse.sources.constraints import ConstraintError
+from tillhouse.sources.store import Append, ConcurrentCommitError, Merge, MissingTableError, Replace
 
 
 def names(spark, first, last, name, files=1):
@@ -51,13 +54,13 @@ def test_writers_of_unrelated_tables_both_succeed_unless_one_read_the_others(spa
         blank.commit({"pet_type_dim": Replace(blank["pet_type"])})
 
 
-def test_many_appends_are_packed(spark, blank, monkeypatch):
-    monkeypatch.setattr(store_module, "FEW_FILES", 2)
-    store = blank
-    for n in range(4):
+def test_many_small_appends_are_packed_and_the_bulk_is_left_alone(spark, blank, monkeypatch):
+    monkeypatch.setattr(layout, "FOLDERS_PER_PACK", 3)
+    bulk = store = blank.commit({"pet_type": Replace(names(spark, 0, 9999, "'a'"))})
+    for n in range(10_000, 10_004):
         store = store.commit({"pet_type": Append(names(spark, n, n, "'a'"))})
-    assert len(store.paths("pet_type")) == 1
-    assert sorted(store["pet_type"].collect()) == [(n, "a") for n in range(4)]
+    assert store.paths("pet_type")[:-1] == bulk.paths("pet_type")
+    assert sorted(store["pet_type"].collect()) == [(n, "a") for n in range(10_004)]
 
 
 def test_the_latest_version_is_found(spark, blank):
@@ -67,12 +70,43 @@ def test_the_latest_version_is_found(spark, blank):
         assert Store.open(spark, blank.location).progress == {"job": version}
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, blank, monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_FILE_BYTES", 0)
-    before = blank.commit({"pet_type": Replace(names(spark, 1, 400, "'old'", files=40))})
-    after = before.commit({"pet_type": Merge(names(spark, 390, 401, "'new'"))})
-    assert len(set(before["pet_type"].inputFiles()) & set(after["pet_type"].inputFiles())) == 38
-    assert sorted(after["pet_type"].collect()) == [(n, "old" if n < 390 else "new") for n in range(1, 402)]
+def test_even_after_a_scattered_merge_a_merge_rewrites_only_its_ranges(spark, blank, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(layout, "IDS_PER_RANGE", 1000)
+    store = blank.commit({"pet_type": Replace(names(spark, 0, 39_999, "'old'", files=5))})
+    before = store.commit({"pet_type": Merge(names(spark, 0, 39_999, "'old'").where("id % 97 = 0"))})
+    after = before.commit({"pet_type": Merge(names(spark, 39_700, 40_001, "'new'"))})
+    files = set(before["pet_type"].inputFiles())
+    assert (len(files), len(files & set(after["pet_type"].inputFiles()))) == (40, 39)
+
+    monkeypatch.setattr(layout, "IDS_PER_RANGE", 30_000)
+    widened = after.commit({"pet_type": Merge(names(spark, -1, 0, "'new'"))})
+    assert sorted(widened["pet_type"].collect()) == [(n, "old" if 0 < n < 39_700 else "new") for n in range(-1, 40_002)]
+
+
+def test_the_highest_id_is_known_without_a_scan(spark, blank):
+    store = blank.commit({"pet_type": Replace(names(spark, 1, 5, "'a'"))})
+    store = store.commit({"pet_type": Append(names(spark, 8, 9, "'b'"))})
+    store.commit({"pet_type": Merge(names(spark, 2, 3, "'c'"))})
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    earlier, highest = set(jobs()), last_id(Store.open(spark, blank.location), "pet_type")
+    assert set(jobs()) <= earlier
+    assert spark.range(1).select(highest).first()[0] == 9
+
+
+@pytest.mark.parametrize("change, ids", [(Merge, [7, 7]), (Replace, [7, 7]), (Append, [3]), (Append, [None])])
+def test_a_commit_that_repeats_an_id_is_refused(spark, blank, change, ids):
+    store = blank.commit({"pet_type": Replace(names(spark, 2, 4, "'a'"))})
+    with pytest.raises(ConstraintError, match="pet_type needs distinct ids"):
+        store.commit({"pet_type": change(spark.createDataFrame([(n, "b") for n in ids], OPERATIONAL["pet_type"]))})
+    assert store.commit({"pet_type": Append(names(spark, 1, 1, "'b'"))}).version == store.version + 1
+
+
+def test_an_absent_business_table_is_an_error_and_an_absent_log_is_empty(store, blank):
+    partial = blank.commit({"product": Replace(store["product"])})
+    with pytest.raises(MissingTableError):
+        product_sales(partial)
+    assert partial["load_log"].isEmpty() and product_sales(partial.create_missing_tables()).isEmpty()
 
 
 def test_a_branch_leaves_its_source_untouched(spark, messy_folder, store):

@@ -1,6 +1,8 @@
 """Streaming jobs lose and repeat nothing, wherever they are stopped."""
 
 from collections import Counter
+from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,29 +10,51 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, duckdb_over
 from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
+from tillhouse.cli import STREAM_JOBS
 from tillhouse.loads.duckdb_sql import JUDGED_CUSTOMERS, JUDGED_SALES
-from tillhouse.streaming import feeds
+from tillhouse.schemas import LIVE
+from tillhouse.sources.store import Replace
+from tillhouse.streaming import duckdb_sql, feeds
 from tillhouse.streaming.duckdb_sql import STREAM_ON_HAND
-from tillhouse.streaming.ledgers import STOCK_ON_HAND
-from tillhouse.streaming.orders import ORDER_STATUS
+from tillhouse.streaming.ledgers import STOCK_ON_HAND, live_bank_balance
+from tillhouse.streaming.orders import ORDER_STATUS, live_statuses
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runner import read_stream, start
 
+RESULTS = {
+    "stock_on_hand": (itemgetter("live_stock"), STREAM_ON_HAND),
+    "bank_balance": (live_bank_balance, duckdb_sql.STREAM_BANK_BALANCE),
+    "daily_takings": (itemgetter("live_takings"), duckdb_sql.STREAM_DAILY_TAKINGS),
+    "purchase_matches": (itemgetter("live_purchase_matches"), duckdb_sql.STREAM_MATCH_PURCHASES),
+    "customers": (itemgetter("live_customers"), duckdb_sql.STREAM_LOAD_CUSTOMERS),
+    "sales": (feeds.live_sales_lines, duckdb_sql.STREAM_LOAD_SALES),
+    "order_status": (live_statuses, duckdb_sql.STREAM_ORDER_STATUS),
+}
 
-def catch_up(spark, job, location, landing) -> Store:
-    stream = read_stream(spark, landing, job.sources[0], files_per_batch=1)
-    start(job, Store.open(spark, location), [stream]).awaitTermination()
+
+def catch_up(spark, job, location, *landings) -> Store:
+    streams = [read_stream(spark, landing, table, files_per_batch=1) for landing, table in zip(landings, job.sources)]
+    start(job, Store.open(spark, location), streams).awaitTermination()
     return Store.open(spark, location)
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before its commit", "after its commit"])
-def test_a_crash_in_the_second_batch(spark, store, messy, messy_folder, tmp_path, monkeypatch, published):
-    for part in range(3):
-        write_shop(tmp_path / "landing" / str(part), inventory_transaction=messy["inventory_transaction"][part::3])
+def delivered(folder, table, rows, cuts):
+    """Land `rows` in their own order, as one file per stretch between the `cuts`."""
+    rows = sorted(rows, key=lambda row: next(iter(row.values())))
+    for part, (first, last) in enumerate(pairwise(cuts)):
+        write_shop(folder / table / f"{first}-{part}", **{table: rows[first:last]})
+    return folder / table
+
+
+@pytest.mark.parametrize(("name", "published"), [("stock_on_hand", False), *((name, True) for name in STREAM_JOBS)])
+def test_a_crash_in_the_second_batch(spark, store, messy, messy_folder, tmp_path, monkeypatch, name, published):
+    job, (result, sql) = STREAM_JOBS[name], RESULTS[name]
+    thirds = {table: [len(messy[table]) * n // 3 for n in range(4)] for table in job.sources}
+    landings = [delivered(tmp_path, table, messy[table], cuts) for table, cuts in thirds.items()]
     publish = Store._publish
 
     def crashing(self, staged, progress):
-        if progress[STOCK_ON_HAND.name] != 1:
+        if progress[name] != 1:
             return publish(self, staged, progress)
         if published:
             publish(self, staged, progress)
@@ -38,10 +62,27 @@ def test_a_crash_in_the_second_batch(spark, store, messy, messy_folder, tmp_path
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
         patch.setattr(Store, "_publish", crashing)
-        catch_up(spark, STOCK_ON_HAND, store.location, tmp_path / "landing")
-    resumed = catch_up(spark, STOCK_ON_HAND, store.location, tmp_path / "landing")
-    assert resumed.progress == {STOCK_ON_HAND.name: 2}
-    assert_matches_sql(resumed["live_stock"], STREAM_ON_HAND, messy_folder)
+        catch_up(spark, job, store.location, *landings)
+    resumed = catch_up(spark, job, store.location, *landings)
+    assert resumed.progress == {name: 2}
+    assert_matches_sql(result(resumed), sql, messy_folder)
+
+
+@pytest.mark.parametrize("name", ["stock_on_hand", "bank_balance", "customers", "sales"])
+def test_a_batch_of_one_row_writes_at_most_two_whatever_the_state(spark, store, messy, tmp_path, name):
+    job, (table,) = STREAM_JOBS[name], STREAM_JOBS[name].sources
+    before = catch_up(spark, job, store.location, delivered(tmp_path, table, messy[table], [0, -1]))
+    after = catch_up(spark, job, store.location, delivered(tmp_path, table, messy[table], [-1, None]))
+    added = [path for live in LIVE for path in after.paths(live) if path not in before.paths(live)]
+    assert added and sum(spark.read.parquet(path).count() for path in added) <= 2
+
+
+def test_a_timely_call_goes_on_from_the_saved_state(spark, store, tmp_path):
+    calls = rows_of("shop_calls", (1, day(1), "create", "NEW", "C1"), (2, day(2), "confirm", "NEW"))
+    live = catch_up(spark, ORDER_STATUS, store.location, delivered(tmp_path, "shop_calls", calls, [0, 1]))
+    live.commit({"live_order_calls": Replace(live["live_order_calls"].limit(0))})
+    live = catch_up(spark, ORDER_STATUS, store.location, delivered(tmp_path, "shop_calls", calls, [1, 2]))
+    assert live_statuses(live).collect() == [("NEW", "CONFIRMED", 2, 0, day(2))]
 
 
 def test_a_backfilled_job_goes_on_with_new_files_but_not_without_its_checkpoint(spark, messy, messy_folder, tmp_path):
@@ -60,7 +101,7 @@ def test_a_late_call_corrects_earlier_verdicts_and_a_copy_counts_once(spark, sto
     for part, (calls, expected) in enumerate(deliveries):
         write_shop(tmp_path / "landing" / str(part), shop_calls=calls)
         live = catch_up(spark, ORDER_STATUS, store.location, tmp_path / "landing")
-        assert live["live_order_status"].collect() == [expected]
+        assert live_statuses(live).collect() == [expected]
 
 
 @pytest.mark.parametrize(

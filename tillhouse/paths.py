@@ -26,6 +26,16 @@ class SharedPath:
         names = [entry.getPath().getName() for entry in entries]
         return sorted(name.removesuffix(suffix) for name in names if name.endswith(suffix))
 
+    def files(self) -> list[tuple[str, int]]:
+        """The name and modification time, in milliseconds, of each file in this folder that Spark does not hide."""
+        entries = (entry for entry in self._files.listStatus(self._path) if entry.isFile())
+        files = ((entry.getPath().getName(), entry.getModificationTime()) for entry in entries)
+        return [(name, modified) for name, modified in files if not name.startswith(("_", "."))]
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

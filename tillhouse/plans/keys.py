@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import FOREIGN_KEYS, Tables
+from tillhouse.sources.store import Store
 
 
 def with_product_id(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -18,14 +19,20 @@ def with_customer_id(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def last_id(tables: Tables, table: str, column: str = "id") -> Column:
-    """The highest id in use, or 0.
+    """The highest id in use, at least 0.
 
     Ids that other tables merely point to count as well. Otherwise a new invoice or product could be given the id in
     a dangling row, and would adopt that row's money.
     """
     pointers = [(key.table, key.column) for key in FOREIGN_KEYS if (key.parent, key.parent_column) == (table, column)]
-    used = union_all(tables[holder].selectExpr(f"{name} AS id") for holder, name in [(table, column), *pointers])
-    return used.selectExpr("coalesce(max(id), 0)").scalar()
+    used = [_highest(tables, holder, name) for holder, name in [(table, column), *pointers] if holder in tables]
+    return F.lit(max(used, default=0)).cast("bigint")
+
+
+def _highest(tables: Tables, table: str, column: str) -> int:
+    if isinstance(tables, Store):
+        return tables.highest(table, column)
+    return tables[table].selectExpr(f"greatest(max({column}), 0)").first()[0]
 
 
 def _with_id(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:

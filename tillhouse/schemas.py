@@ -107,13 +107,18 @@ RECORDS = {
     "load_log": _row(
         _row(feed=TEXT, file_name=TEXT, delivered_at=TIME, first_seq=BIGINT, last_seq=BIGINT),
         _row(total_rows=BIGINT, bad_rows=BIGINT, accepted=BOOLEAN),
-        _row(first_bad_seq=BIGINT, first_bad_line=BIGINT, error=TEXT),
+        _row(first_bad_seq=BIGINT, first_bad_line=BIGINT, error=TEXT, digest=BIGINT, scope=TEXT),
     ),
     "order_load_counts": _row(order_num=TEXT, rows_applied=BIGINT),
     "call_log": _row(call_id=BIGINT, called_at=TIME, call_type=TEXT, order_num=TEXT, outcome=TEXT, reason=TEXT),
     "sales_quarantine": _row(INPUTS["sales_feed"], rules=T.ArrayType(TEXT)),
     "purchase_quarantine": _row(INPUTS["purchase_feed"], rules=T.ArrayType(TEXT)),
     "line_quarantine": _row(INPUTS["feed_lines"], error=TEXT),
+    "row_quarantine": _row(table_name=TEXT, row_id=BIGINT, reason=TEXT, row_json=TEXT),
+    "change_log": _row(
+        _row(table_name=TEXT, order_num=TEXT, product_id=BIGINT, account_num=TEXT),
+        _row(change_type=TEXT, changed_columns=TEXT, image=TEXT, row_json=TEXT, version=BIGINT),
+    ),
     "repeated_keys": _row(table_name=TEXT, key_name=TEXT, key_value=T.ArrayType(TEXT), row_count=BIGINT),
     "price_history": _row(item_num=TEXT, version_no=INT, price=BIGINT, valid_from=TIME, valid_to=TIME),
     "fact_product_stock": _row(product_id=BIGINT, on_hand=BIGINT, purch_price=DOUBLE),
@@ -122,7 +127,7 @@ RECORDS = {
 # What the streaming jobs keep current.
 LIVE = {
     "live_stock": _row(product_id=BIGINT, on_hand=BIGINT, movements=BIGINT, last_movement=TIME),
-    "live_balances": _row(id=BIGINT, account_num=TEXT, debit=BIGINT, credit=BIGINT, balance=BIGINT),
+    "live_balances": _row(account_num=TEXT, debit=BIGINT, credit=BIGINT),
     "live_takings": _row(takings_day=DATE, bank_account=TEXT, category_name=TEXT, payments=BIGINT, amount=BIGINT),
     "live_customers": _row(
         _row(customer_num=TEXT, first_name=TEXT, last_name=TEXT, gender=TEXT, birth_date=TIME, phone_num=TEXT),
@@ -134,7 +139,10 @@ LIVE = {
     ),
     "live_orders": _row(order_num=TEXT, status=TEXT, last_seq=BIGINT),
     "live_order_calls": INPUTS["shop_calls"],
-    "live_order_status": _row(order_num=TEXT, status=TEXT, accepted=BIGINT, refused=BIGINT, changed_at=TIME),
+    "live_order_status": _row(
+        _row(order_num=TEXT, status=TEXT, accepted=BIGINT, refused=BIGINT, changed_at=TIME),
+        _row(last_call_id=BIGINT, has_invoice=BOOLEAN),
+    ),
     "live_purchase_postings": _row(
         ledger=TEXT, id=BIGINT, purch_num=TEXT, product_id=BIGINT, created_date=TIME, value=BIGINT
     ),
@@ -146,6 +154,36 @@ LIVE = {
 
 SCHEMAS = OPERATIONAL | INPUTS | WAREHOUSE | RECORDS | LIVE
 
+# The tables that must exist to be read. The two name lists follow from the products.
+REQUIRED_TABLES = {*OPERATIONAL, *INPUTS} - {"product_category", "pet_type"}
+
+# The tables that are stored in ranges of an id, by which they are merged.
+RANGE_COLUMNS = dict.fromkeys(OPERATIONAL, "id") | {"fact_product_stock": "product_id"}
+
+
+def _latest(table: str, by: str) -> dict[str, str]:
+    return {column: f"max_by({column}, {by})" for column in SCHEMAS[table].names[1:]}
+
+
+# The tables that are stored as appended increments and folded when they are read or packed. The columns without an
+# aggregate are the key. Aggregates must give the same result in any order and grouping, as sums and `max_by` do.
+FOLDS = {
+    "live_stock": {"on_hand": "sum(on_hand)", "movements": "sum(movements)", "last_movement": "max(last_movement)"},
+    "live_balances": {"debit": "sum(debit)", "credit": "sum(credit)"},
+    "live_takings": {"payments": "sum(payments)", "amount": "sum(amount)"},
+    "live_customers": _latest("live_customers", "struct(last_seq)"),
+    "live_order_lines": {
+        "quantity": "max_by(quantity, last_seq)",
+        "amount": "max_by(amount, billed_seq)",
+        "issued_date": "min_by(issued_date, first_seq)",
+        "first_seq": "min(first_seq)",
+        "billed_seq": "max(billed_seq)",
+        "last_seq": "max(last_seq)",
+    },
+    "live_orders": _latest("live_orders", "last_seq"),
+    "live_order_status": _latest("live_order_status", "accepted + refused"),
+}
+
 
 class ForeignKey(NamedTuple):
     """A column whose non-null values must occur in a column of a parent table."""
@@ -156,13 +194,18 @@ class ForeignKey(NamedTuple):
     parent_column: str
 
 
-FOREIGN_KEYS = (
+# The references that a checked store enforces. The others are only audited.
+ENFORCED_REFERENCES = (
     ForeignKey("sales_order", "customer_id", "shop_customer", "id"),
     ForeignKey("sales_line", "sales_id", "sales_order", "id"),
     ForeignKey("sales_line", "product_id", "product", "id"),
     ForeignKey("invoice_line", "invoice_id", "sales_order", "invoice_id"),
     ForeignKey("invoice_line", "product_id", "product", "id"),
     ForeignKey("inventory_transaction", "product_id", "product", "id"),
+)
+
+FOREIGN_KEYS = (
+    *ENFORCED_REFERENCES,
     ForeignKey("inventory_transaction", "sales_num", "sales_order", "order_num"),
     ForeignKey("finance_transaction", "product_id", "product", "id"),
     ForeignKey("finance_transaction", "sales_num", "sales_order", "order_num"),
@@ -206,6 +249,11 @@ ENUMERATIONS = (
 )
 
 
+def id_columns(table: str) -> list[str]:
+    """The columns of an operational table that hold its own or other tables' surrogate ids."""
+    return [column for column in SCHEMAS[table].names if column == "id" or column.endswith("_id")]
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Keep the declared columns of `table`, in their declared order and types."""
     return rows.selectExpr(

@@ -1,10 +1,10 @@
 """Parquet tables that are published together or not at all.
 
-Jobs never write over data. They write new Parquet folders and then add one numbered manifest that names the paths
-of every table. Readers follow the highest manifest, so they see all of a commit or none of it::
+Jobs never write over data. They write new Parquet folders, check them, and then add one numbered manifest that names
+the folders of every table. Readers follow the highest manifest, so they see all of a commit or none of it::
 
     <location>/_versions/0000000007.json
-    <location>/data/<table>/<random name>/part-*.parquet
+    <location>/data/<table>/<random name>/[<range of ids>/]part-*.parquet
 
 A plain folder of `<table>.parquet` files is a store at version 0.
 """
@@ -13,9 +13,8 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +22,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.paths import SharedPath
-from tillhouse.schemas import OPERATIONAL, SCHEMAS, conform
+from tillhouse.schemas import FOLDS, OPERATIONAL, REQUIRED_TABLES, SCHEMAS, conform
 from tillhouse.session import side_by_side
+from tillhouse.sources.constraints import check_declared, distinct_id_span, highest_ids
+from tillhouse.sources.layout import due_for_packing, touched_by_merge, write_folders
 from tillhouse.workspace import new_folder
 
-# Up to this many files, a table is rewritten whole by a merge and left unpacked by appends.
-FEW_FILES = 32
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Replace:
@@ -50,7 +47,8 @@ class Append:
 class Merge:
     """The rows take the place of stored rows with equal `keys`, and are added where there are none.
 
-    The rows are computed once more for their keys, so either pin them or give those keys in `changed`.
+    The rows are computed again for their keys, so they should be pinned or cheap. `changed` can name just those keys
+    that are stored.
     """
 
     rows: DataFrame
@@ -66,17 +64,40 @@ class ConcurrentCommitError(RuntimeError):
     """Another job changed a table that this one read or wrote. Nothing was published; reopen the store and rerun."""
 
 
+class MissingTableError(FileNotFoundError):
+    """A business or input table is not at the location. Taking it as empty would give wrong results in silence."""
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a version holds: each table's `paths` and `highest` ids, where known, and each stream's `progress`."""
+
+    paths: dict[str, list[str]]
+    progress: dict[str, int] = field(default_factory=dict)
+    highest: dict[str, dict[str, int] | None] = field(default_factory=dict)
+    checked: bool = False
+
+
+@dataclass(frozen=True)
+class _Staged:
+    change: Change
+    paths: list[str]
+    highest: dict[str, int] | None
+
+
 class Store(Mapping[str, DataFrame]):
-    """One version of the tables at a location. A declared table that was never written reads as empty."""
+    """One version of the tables at a location.
 
-    def __init__(
-        self, spark: SparkSession, location: str, version: int, paths: dict[str, list[str]], progress: dict[str, int]
-    ):
+    Business and input tables must exist to be read; what the jobs keep beside them reads as empty until it is written.
+    No commit may repeat an id, and in a `checked` store none may break a declared key, reference or list of values.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, version: int, manifest: Manifest):
         self.spark = spark
         self.location = str(SharedPath(spark, location))
         self.version = version
-        self.progress = progress
-        self._paths = paths
+        self.progress = manifest.progress
+        self._manifest = manifest
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -85,42 +106,53 @@ class Store(Mapping[str, DataFrame]):
         location = str(location)
         version = _latest_version(spark, location) if version is None else version
         if version:
-            manifest = json.loads(_manifest(spark, location, version).read_text())
-            return cls(spark, location, version, manifest["paths"], manifest["progress"])
+            recorded = json.loads(_manifest_path(spark, location, version).read_text())
+            return cls(spark, location, version, Manifest(**recorded))
         plain = {name: [f"{name}.parquet"] for name in SharedPath(spark, location).stems(".parquet") if name in SCHEMAS}
         if not plain and not create:
             raise FileNotFoundError(f"no tables at {location}")
-        return cls(spark, location, 0, plain, {})
+        return cls(spark, location, 0, Manifest(plain))
+
+    @classmethod
+    def create_checked(cls, spark: SparkSession, location: str | None = None) -> "Store":
+        """Start a store of empty operational tables that refuses any commit which breaks a declared constraint."""
+        return cls._create(spark, location, Manifest({table: [] for table in OPERATIONAL}, checked=True))
 
     def branch(self, location: str | None = None) -> "Store":
         """Start another store on this one's files, without copying them; by default in the shared folder."""
-        location = str(location or new_folder(self.spark, "store"))
-        target = Store.open(self.spark, location, create=True)
-        if target.version or len(target):
-            raise FileExistsError(f"{location} already holds tables")
-        return target._publish({name: self.paths(name) for name in self}, self.progress)
+        paths = {table: self.paths(table) for table in self}
+        return self._create(self.spark, location, replace(self._manifest, paths=paths))
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in REQUIRED_TABLES and table not in self:
+            raise MissingTableError(f"no table {table} at {self.location}")
         if table not in self._frames:
-            self._frames[table] = self._read(table, self.paths(table))
+            self._frames[table] = _folded(self._read(table, self.paths(table)), table)
         return self._frames[table]
 
     def __contains__(self, table: object) -> bool:
-        return table in self._paths
+        return table in self._manifest.paths
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._paths)
+        return iter(self._manifest.paths)
 
     def __len__(self) -> int:
-        return len(self._paths)
+        return len(self._manifest.paths)
 
     def paths(self, table: str) -> list[str]:
         """The files and folders that hold `table` in this version."""
-        return [path if ":/" in path else f"{self.location}/{path}" for path in self._paths.get(table, [])]
+        return [path if ":/" in path else f"{self.location}/{path}" for path in self._manifest.paths.get(table, [])]
+
+    def highest(self, table: str, column: str) -> int:
+        """The highest value of an id column, at least 0. A table is scanned for it once; commits then carry it on."""
+        rows = self[table]
+        if self._manifest.highest.get(table) is None:
+            self._manifest.highest[table] = rows.agg(*highest_ids(table)).first().asDict()
+        return self._manifest.highest[table][column]
 
     def create_missing_tables(self) -> "Store":
         """Add the operational tables that are absent, empty and with their declared schemas."""
-        missing = {name: Replace(self[name]) for name in OPERATIONAL if name not in self}
+        missing = {name: Replace(self._read(name, [])) for name in OPERATIONAL if name not in self}
         return self.commit(missing) if missing else self
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None) -> "Store":
@@ -133,83 +165,103 @@ class Store(Mapping[str, DataFrame]):
         Returns the next version and, per table, the rows of its change.
         """
 
-        def stage(part: Callable[[], Changes]) -> tuple[Changes, dict[str, list[str]]]:
-            changes = part()
-            return changes, self._stage(changes)
+        def stage(part: Callable[[], Changes]) -> dict[str, _Staged]:
+            return self._stage(part())
 
-        rows, staged = {}, {}
-        for changes, paths in side_by_side(self.spark, {part: partial(stage, part) for part in parts}).values():
-            if twice := paths.keys() & staged.keys():
+        staged: dict[str, _Staged] = {}
+        for tables in side_by_side(self.spark, {part: partial(stage, part) for part in parts}).values():
+            if twice := tables.keys() & staged.keys():
                 raise ValueError(f"several parts of one commit change {', '.join(sorted(twice))}")
-            rows |= {table: change.rows for table, change in changes.items()}
-            staged |= paths
-        return self._publish(staged), rows
+            staged |= tables
+        return self._publish(staged), {table: written.change.rows for table, written in staged.items()}
+
+    @classmethod
+    def _create(cls, spark: SparkSession, location: str | None, manifest: Manifest) -> "Store":
+        target = cls.open(spark, location or new_folder(spark, "store"), create=True)
+        if target.version or len(target):
+            raise FileExistsError(f"{location} already holds tables")
+        return cls(spark, target.location, 1, manifest)._made_visible()
 
-    def _stage(self, changes: Mapping[str, Change]) -> dict[str, list[str]]:
-        """Write the files, unseen by readers, and return each table's new paths."""
-        writes = {table: partial(self._write, table, change) for table, change in changes.items()}
-        return side_by_side(self.spark, writes)
+    def _stage(self, changes: Mapping[str, Change]) -> dict[str, _Staged]:
+        """Write the files, unseen by readers, and check the ids of the changed rows meanwhile."""
+        writes = {("paths", table): partial(self._write, table, change) for table, change in changes.items()}
+        checks = {("ids", table): partial(self._check_ids, table, change) for table, change in changes.items()}
+        done = side_by_side(self.spark, writes | checks)
+        return {table: _Staged(change, done["paths", table], done["ids", table]) for table, change in changes.items()}
 
-    def _publish(self, staged: dict[str, list[str]], progress: Mapping[str, int] | None = None) -> "Store":
+    def _publish(self, staged: dict[str, _Staged], progress: Mapping[str, int] | None = None) -> "Store":
         """Add the manifest, on top of any commits that others have made to unrelated tables meanwhile."""
         base, progress = self, dict(progress or {})
         while True:
-            manifest = {"paths": base._paths | staged, "progress": base.progress | progress}
+            after = base._with(staged, progress)
+            if after._manifest.checked:
+                replaced = [table for table, written in staged.items() if isinstance(written.change, Replace)]
+                changed = {table: after[table] if table in replaced else staged[table].change.rows for table in staged}
+                check_declared(after, changed, replaced)
             with suppress(FileExistsError):
-                _manifest(self.spark, self.location, base.version + 1).create_text(json.dumps(manifest, indent=1))
-                return Store(self.spark, self.location, base.version + 1, **manifest)
+                return after._made_visible()
             base = Store.open(self.spark, self.location)
             clashes = [table for table in {*self._frames, *staged} if base.paths(table) != self.paths(table)]
             clashes += [job for job in progress if base.progress.get(job) != self.progress.get(job)]
             if clashes:
                 raise ConcurrentCommitError(f"{', '.join(sorted(clashes))} changed since version {self.version}")
 
+    def _with(self, staged: dict[str, _Staged], progress: dict[str, int]) -> "Store":
+        manifest = replace(
+            self._manifest,
+            paths=self._manifest.paths | {table: written.paths for table, written in staged.items()},
+            progress=self.progress | progress,
+            highest=self._manifest.highest | {table: written.highest for table, written in staged.items()},
+        )
+        return Store(self.spark, self.location, self.version + 1, manifest)
+
+    def _made_visible(self) -> "Store":
+        text = json.dumps(asdict(self._manifest), indent=1)
+        _manifest_path(self.spark, self.location, self.version).create_text(text)
+        return self
+
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         schema = SCHEMAS[table]
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         return conform(self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)), table).limit(0)
 
+    def _check_ids(self, table: str, change: Change) -> dict[str, int] | None:
+        """Refuse a change that repeats an id, and otherwise return the table's highest ids after it."""
+        if table not in OPERATIONAL:
+            return None
+        lowest, highest = distinct_id_span(conform(change.rows, table), table)
+        if isinstance(change, Replace) or not self.paths(table):
+            return highest
+        if isinstance(change, Append) and lowest is not None and lowest <= self.highest(table, "id"):
+            distinct_id_span(conform(change.rows, table).union(self[table].where(f"id >= {lowest}")), table)
+        return {column: max(value, self.highest(table, column)) for column, value in highest.items()}
+
     def _write(self, table: str, change: Change) -> list[str]:
         """Write the new files of one table and return all its paths afterwards."""
-        rows, kept = conform(change.rows, table), []
+        rows, stored, outdated = conform(change.rows, table), self.paths(table), self.paths(table)
         if isinstance(change, Append):
-            kept, small = self._split_for_append(table)
-            rows = rows.unionByName(self._read(table, small)) if small else rows
+            outdated = due_for_packing(self.spark, stored)
+            rows = rows.unionByName(self._read(table, outdated)) if outdated else rows
         elif isinstance(change, Merge):
             changed = rows.select(*change.keys) if change.changed is None else change.changed
-            kept, outdated = self._split_for_merge(table, changed)
+            outdated = touched_by_merge(table, stored, changed, change.keys)
             rows = rows.unionByName(null_safe_join(self._read(table, outdated), changed, change.keys, "left_anti"))
-        folder = f"data/{table}/{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
-        return [*(path.removeprefix(f"{self.location}/") for path in kept), folder]
-
-    def _split_for_append(self, table: str) -> tuple[list[str], list[str]]:
-        """An append rewrites nothing, except that it packs the small files once many appends have piled up."""
-        if sum(not path.endswith(".parquet") for path in self.paths(table)) <= FEW_FILES:
-            return self.paths(table), []
-        return _split_files(self[table].selectExpr("_metadata.file_path", "_metadata.file_size", "false AS changed"))
+        added = write_folders(_folded(rows, table), table, f"{self.location}/data/{table}/{uuid4().hex}")
+        gone = set(outdated)
+        return [path.removeprefix(f"{self.location}/") for path in (*stored, *added) if path not in gone]
 
-    def _split_for_merge(self, table: str, changed: DataFrame) -> tuple[list[str], list[str]]:
-        """A merge rewrites the files that hold a changed key. A table of few files is not worth the search."""
-        if len(self[table].inputFiles()) <= FEW_FILES:
-            return [], self.paths(table)
-        stored = self[table].select(*changed.columns, "_metadata.file_path", "_metadata.file_size")
-        return _split_files(null_safe_join(stored, changed.withColumn("changed", F.lit(True)), changed.columns, "left"))
 
-
-def _split_files(rows: DataFrame) -> tuple[list[str], list[str]]:
-    """The files to keep, and those to rewrite because they are small or hold a `changed` row.
-
-    This collects one row per file, a list that Spark needs anyway to plan a scan.
-    """
-    outdated = F.expr(f"bool_or(changed <=> true OR file_size < {SMALL_FILE_BYTES})")
-    files = rows.groupBy("file_path").agg(outdated).collect()
-    kept = [unquote(path) for path, is_outdated in files if not is_outdated]
-    return kept, [unquote(path) for path, is_outdated in files if is_outdated]
+def _folded(rows: DataFrame, table: str) -> DataFrame:
+    """For a table that is kept as appended increments, one row per key."""
+    if table not in FOLDS:
+        return rows
+    keys = [column for column in rows.columns if column not in FOLDS[table]]
+    folds = (F.expr(f"{fold} AS {column}") for column, fold in FOLDS[table].items())
+    return rows.groupBy(*keys).agg(*folds).select(rows.columns)
 
 
-def _manifest(spark: SparkSession, location: str, version: int) -> SharedPath:
+def _manifest_path(spark: SparkSession, location: str, version: int) -> SharedPath:
     return SharedPath(spark, f"{location}/_versions/{version:010d}.json")
 
 
@@ -217,7 +269,7 @@ def _latest_version(spark: SparkSession, location: str) -> int:
     """Versions have no gaps, so bisecting finds the last one without listing them all."""
 
     def absent(version: int) -> bool:
-        return not _manifest(spark, location, version).exists()
+        return not _manifest_path(spark, location, version).exists()
 
     bound = 1
     while not absent(bound):

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import Tables
 from tillhouse.sources.csv_feeds import parse_lines
 from tillhouse.sources.store import Append, Changes, Replace
-from tillhouse.streaming.runner import StreamJob, fold_into
+from tillhouse.streaming.runner import StreamJob
 from tillhouse.workspace import pin
 
 
@@ -24,11 +24,7 @@ def _copy_customers(tables: Tables) -> Changes:
 def _merge_customers(tables: Tables, batch: DataFrame) -> Changes:
     judged = pin(judge_rows(tables, "customers", batch))
     good = judged.where("is_data AND error IS NULL").selectExpr("customer_num", *ATTRIBUTES, "seq AS last_seq")
-    latest = {column: f"max_by({column}, last_seq)" for column in (*ATTRIBUTES, "last_seq")}
-    return {
-        "live_customers": fold_into(tables["live_customers"], good, ["customer_num"], **latest),
-        "line_quarantine": Append(judged.where("error IS NOT NULL")),
-    }
+    return {"live_customers": Append(good), "line_quarantine": Append(judged.where("error IS NOT NULL"))}
 
 
 CUSTOMERS = StreamJob("customers", ("feed_lines",), _customer_lines, _merge_customers, _copy_customers)
@@ -47,19 +43,9 @@ def _merge_sales(tables: Tables, batch: DataFrame) -> Changes:
         f"IF({BILLABLE}, seq, NULL) AS billed_seq",
         "seq AS last_seq",
     )
-    line_folds = {
-        "quantity": "max_by(quantity, last_seq)",
-        "amount": "max_by(amount, billed_seq)",
-        "issued_date": "min_by(issued_date, first_seq)",
-        "first_seq": "min(first_seq)",
-        "billed_seq": "max(billed_seq)",
-        "last_seq": "max(last_seq)",
-    }
-    orders = good.selectExpr("order_num", "status", "seq AS last_seq")
-    order_folds = {"status": "max_by(status, last_seq)", "last_seq": "max(last_seq)"}
     return {
-        "live_order_lines": fold_into(tables["live_order_lines"], lines, ["order_num", "product_id"], **line_folds),
-        "live_orders": fold_into(tables["live_orders"], orders, ["order_num"], **order_folds),
+        "live_order_lines": Append(lines),
+        "live_orders": Append(good.selectExpr("order_num", "status", "seq AS last_seq")),
         "sales_quarantine": Append(faulty_rows(tables, "sales", batch)),
     }
 

@@ -1,24 +1,22 @@
 """Stock, balances and daily takings, kept current from the ledgers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.ledgers import account_totals
+from tillhouse.plans.ledgers import account_entries
 from tillhouse.plans.lines import with_product
 from tillhouse.schemas import Tables
-from tillhouse.sources.store import Changes, Merge, Replace
-from tillhouse.streaming.runner import StreamJob, fold_into
+from tillhouse.sources.store import Append, Changes
+from tillhouse.streaming.runner import StreamJob
 
 
 def _movements(postings: DataFrame) -> DataFrame:
     return postings.selectExpr("product_id", "quantity AS on_hand", "1 AS movements", "created_date AS last_movement")
 
 
-def _add_movements(tables: Tables, batch: DataFrame) -> Changes:
-    folds = {"on_hand": "sum(on_hand)", "movements": "sum(movements)", "last_movement": "max(last_movement)"}
-    return {"live_stock": fold_into(tables["live_stock"], batch, ["product_id"], **folds)}
+def _add_movements(_: Tables, batch: DataFrame) -> Changes:
+    return {"live_stock": Append(batch)}
 
 
 STOCK_ON_HAND = StreamJob("stock_on_hand", ("inventory_transaction",), _movements, _add_movements)
@@ -29,25 +27,18 @@ def _transfers(postings: DataFrame) -> DataFrame:
     return postings.select("from_bank_account", "to_bank_account", "amount")
 
 
-def _open_balances(tables: Tables) -> Changes:
-    opening = tables["bank_accounts"].selectExpr("*", "NULL AS debit", "NULL AS credit", "0 AS balance")
-    return {"live_balances": Replace(opening)}
+def _add_transfers(_: Tables, batch: DataFrame) -> Changes:
+    return {"live_balances": Append(account_entries(batch).withColumnRenamed("bank_account", "account_num"))}
 
 
-def _add_transfers(tables: Tables, batch: DataFrame) -> Changes:
-    moved = account_totals(batch).toDF("account_num", "received", "sent")
-    balances = skew_join(tables["live_balances"], moved, ["account_num"]).withColumns(
-        {
-            "debit": F.expr("coalesce(debit + received, debit, received)"),
-            "credit": F.expr("coalesce(credit + sent, credit, sent)"),
-            "balance": F.expr("balance + coalesce(received, 0) + coalesce(sent, 0)"),
-        }
-    )
-    return {"live_balances": Merge(balances, ["account_num"], moved.select("account_num"))}
+BANK_BALANCE = StreamJob("bank_balance", ("finance_transaction",), _transfers, _add_transfers)
+"""Keeps `live_balances`: the debit and credit of every account, so one that is registered later has its history."""
 
 
-BANK_BALANCE = StreamJob("bank_balance", ("finance_transaction",), _transfers, _add_transfers, _open_balances)
-"""Keeps `live_balances`: debit, credit and balance of each account that was registered when the job first ran."""
+def live_bank_balance(tables: Tables) -> DataFrame:
+    """The streamed debit, credit and balance of each registered account."""
+    balances = skew_join(tables["bank_accounts"], tables["live_balances"], ["account_num"], "left")
+    return balances.selectExpr("id", "account_num", "debit", "credit", "nvl(debit, 0) + nvl(credit, 0) AS balance")
 
 
 def _customer_payments(postings: DataFrame) -> DataFrame:
@@ -57,11 +48,7 @@ def _customer_payments(postings: DataFrame) -> DataFrame:
 
 
 def _add_takings(tables: Tables, batch: DataFrame) -> Changes:
-    keys = ["takings_day", "bank_account", "category_name"]
-    takings = with_product(batch, tables, "left").selectExpr(*keys, "1 AS payments", "amount")
-    return {
-        "live_takings": fold_into(tables["live_takings"], takings, keys, payments="sum(payments)", amount="sum(amount)")
-    }
+    return {"live_takings": Append(with_product(batch, tables, "left").selectExpr("*", "1 AS payments"))}
 
 
 DAILY_TAKINGS = StreamJob("daily_takings", ("finance_transaction",), _customer_payments, _add_takings)

@@ -9,7 +9,7 @@ from tillhouse.operators.ordered import POSITION
 from tillhouse.orders.timeline import STATUS_CALLS, trace_calls
 from tillhouse.plans.keys import with_customer_id
 from tillhouse.schemas import Tables
-from tillhouse.sources.store import Append, Changes, Merge
+from tillhouse.sources.store import Append, Changes
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.workspace import pin
 
@@ -19,27 +19,58 @@ def _status_calls(calls: DataFrame) -> DataFrame:
 
 
 def _revise_statuses(tables: Tables, batch: DataFrame) -> Changes:
-    """A late call can change the verdict on later ones, so the orders in the batch are traced again from the start."""
-    orders = batch.select("order_num").distinct()
-    earlier = skew_join(tables["live_order_calls"], orders, ["order_num"], "left_semi")
-    offered = earlier.selectExpr("*", "false AS is_new").unionByName(batch.selectExpr("*", "true AS is_new"))
+    """An order goes on from its saved state. Only if a call is late, or a copy, is it traced again from the start."""
+    named = pin(batch.groupBy("order_num").agg(F.min("call_id").alias("first_call_id")))
+    saved = tables["live_order_status"].join(named, "order_num", "left_semi")
+    orders = pin(named.join(saved, "order_num", "left").selectExpr("*", "last_call_id < first_call_id AS in_time"))
+    resumed, late = orders.where("in_time"), orders.where("NOT in_time").select("order_num")
+
+    offered = batch.selectExpr("*", "true AS is_new")
+    if not late.isEmpty():
+        earlier = skew_join(tables["live_order_calls"], late, ["order_num"], "left_semi")
+        offered = offered.unionByName(earlier.selectExpr("*", "false AS is_new"))
     distinct = offered.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
     calls = pin(with_customer_id(distinct, tables).selectExpr("*", f"call_id AS {POSITION}"))
+
+    steps = trace_calls({"sales_order": _opening_orders(tables, orders)}, calls).selectExpr(
+        "order_num",
+        "status_after AS status",
+        "bigint(moved) AS accepted",
+        "bigint(NOT moved) AS refused",
+        "IF(moved, called_at, NULL) AS changed_at",
+        "call_id AS last_call_id",
+        "has_invoice",
+    )
     statuses = (
-        trace_calls(tables, calls)
+        steps.union(resumed.select(steps.columns))
         .groupBy("order_num")
         .agg(
-            F.expr("max_by(status_after, call_id) AS status"),
-            F.expr("count_if(moved) AS accepted"),
-            F.expr("count_if(NOT moved) AS refused"),
-            F.expr("max_by(called_at, IF(moved, call_id, NULL)) AS changed_at"),
+            F.expr("max_by(status, last_call_id) AS status"),
+            F.expr("sum(accepted) AS accepted"),
+            F.expr("sum(refused) AS refused"),
+            F.expr("max_by(changed_at, IF(accepted > 0, last_call_id, NULL)) AS changed_at"),
+            F.expr("max(last_call_id) AS last_call_id"),
+            F.expr("bool_or(has_invoice) AS has_invoice"),
         )
     )
-    return {
-        "live_order_calls": Append(calls.where("is_new")),
-        "live_order_status": Merge(statuses, ["order_num"], orders),
-    }
+    return {"live_order_calls": Append(calls.where("is_new")), "live_order_status": Append(statuses)}
+
+
+def _opening_orders(tables: Tables, orders: DataFrame) -> DataFrame:
+    """The orders as their calls find them. The stored table is read only if some order has no state to go on from."""
+    resumed = orders.where("in_time AND status IS NOT NULL")
+    opening = resumed.selectExpr("order_num", "0L AS id", "status", "IF(has_invoice, 0L, NULL) AS invoice_id")
+    restarted = orders.where("NOT in_time <=> true").select("order_num")
+    if restarted.isEmpty():
+        return opening
+    stored = skew_join(tables["sales_order"], restarted, ["order_num"], "left_semi")
+    return opening.union(stored.select(opening.columns))
 
 
 ORDER_STATUS = StreamJob("order_status", ("shop_calls",), _status_calls, _revise_statuses)
 """Keeps `live_order_status`: per order its status, its accepted and refused calls, and when it last changed."""
+
+
+def live_statuses(tables: Tables) -> DataFrame:
+    """The streamed statuses, without the columns that only serve to go on from them."""
+    return tables["live_order_status"].drop("last_call_id", "has_invoice")

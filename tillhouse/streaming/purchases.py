@@ -1,14 +1,19 @@
 """Matching goods receipts with vendor payments as both ledgers stream in, whichever side comes first."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import days_between
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.schemas import Tables
 from tillhouse.sources.store import Append, Changes
 from tillhouse.streaming.runner import StreamJob
 
-MATCH_WINDOW = "INTERVAL 45 DAYS"
+MATCH_DAYS = 45
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Postings that match lie in the same period or in neighbouring ones.
+_PERIOD = f"floor({days_between(_EPOCH, 'created_date')} / {MATCH_DAYS})"
+_NEARBY_PERIODS = f"explode(sequence({_PERIOD} - 1, {_PERIOD} + 1)) AS period"
 _PURCHASE = ["purch_num", "product_id"]
 
 
@@ -21,23 +26,30 @@ def _purchase_postings(stock: DataFrame, money: DataFrame) -> DataFrame:
 
 def _add_matches(tables: Tables, batch: DataFrame) -> Changes:
     """A pair is found in the batch that brings its later side, and so exactly once."""
-    earliest = batch.selectExpr(f"min(created_date) - {MATCH_WINDOW}").scalar()
-    latest = batch.selectExpr(f"max(created_date) + {MATCH_WINDOW}").scalar()
-    in_reach = tables["live_purchase_postings"].where(F.col("created_date").between(earliest, latest))
+    in_reach = tables["live_purchase_postings"].where(_near_in_time(batch))
     matches = union_all([_pairs(in_reach, batch), _pairs(batch, in_reach.unionByName(batch))])
     return {"live_purchase_postings": Append(batch), "live_purchase_matches": Append(matches)}
 
 
+def _near_in_time(batch: DataFrame) -> str:
+    """A condition that lets the scan skip all periods but those around the batch's own, however far apart they lie."""
+    periods = {period for (period,) in batch.selectExpr(_NEARBY_PERIODS).distinct().collect()}
+    edges = sorted(periods ^ {period + 1 for period in periods})
+    times = [f"{_EPOCH} + make_dt_interval({edge * MATCH_DAYS})" for edge in edges]
+    spans = (f"(created_date >= {start} AND created_date < {end})" for start, end in zip(times[::2], times[1::2]))
+    return " OR ".join(spans) or "false"
+
+
 def _pairs(receipts: DataFrame, payments: DataFrame) -> DataFrame:
     receipts = receipts.where("ledger = 'stock'").selectExpr(
-        *_PURCHASE, "id AS inventory_id", "value AS quantity", "created_date AS received_at"
+        *_PURCHASE, "id AS inventory_id", "value AS quantity", "created_date AS received_at", f"{_PERIOD} AS period"
     )
     payments = payments.where("ledger = 'money'").selectExpr(
-        *_PURCHASE, "id AS finance_id", "value AS amount", "created_date AS paid_at"
+        *_PURCHASE, "id AS finance_id", "value AS amount", "created_date AS paid_at", _NEARBY_PERIODS
     )
     return (
-        skew_join(receipts, payments, _PURCHASE)
-        .where(f"paid_at BETWEEN received_at - {MATCH_WINDOW} AND received_at + {MATCH_WINDOW}")
+        skew_join(receipts, payments, [*_PURCHASE, "period"])
+        .where(f"abs(paid_at - received_at) <= INTERVAL {MATCH_DAYS} DAYS")
         .selectExpr("*", "amount div nullif(quantity, 0) AS unit_cost")
     )
 

@@ -18,7 +18,7 @@ def stream_on_hand(spark: SparkSession, location: str, target: str | None = None
 
 def stream_bank_balance(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Each registered account's balance after the whole money ledger has streamed in."""
-    return replay(ledgers.BANK_BALANCE, Store.open(spark, location).branch(target))["live_balances"]
+    return ledgers.live_bank_balance(replay(ledgers.BANK_BALANCE, Store.open(spark, location).branch(target)))
 
 
 def stream_daily_takings(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -43,4 +43,4 @@ def stream_load_sales(spark: SparkSession, location: str, target: str | None = N
 
 def stream_order_status(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Each named order's status after the call log has streamed in."""
-    return replay(orders.ORDER_STATUS, Store.open(spark, location).branch(target))["live_order_status"]
+    return orders.live_statuses(replay(orders.ORDER_STATUS, Store.open(spark, location).branch(target)))

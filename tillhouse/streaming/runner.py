@@ -3,19 +3,20 @@
 Ledger rows can be weeks late and must still count, so no watermark could ever drop state. The state therefore lives
 in the store's tables, not in executor memory. Each micro-batch is one commit that also records the batch's number;
 a batch that Spark offers again after a stop is recognised by that number and skipped.
+
+A batch only appends its own rows, folded by key as `schemas.FOLDS` declares, so what it writes does not grow with the
+state. Readers fold the increments, and the store packs them now and then.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import null_safe_join
 from tillhouse.paths import SharedPath
 from tillhouse.schemas import SCHEMAS, Tables
-from tillhouse.sources.store import Changes, Merge, Store
+from tillhouse.sources.store import Changes, Store
 from tillhouse.workspace import short_lived_pins
 
 
@@ -62,13 +63,3 @@ def start(job: StreamJob, store: Store, streams: Sequence[DataFrame], every: str
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-
-
-def fold_into(stored: DataFrame, batch: DataFrame, keys: Sequence[str], **folds: str) -> Merge:
-    """Combine a batch with the stored rows of its keys, both in the table's shape, by one SQL aggregate per column.
-
-    The aggregates must give the same result in any order and grouping, as sums and `max_by` do.
-    """
-    changed = batch.select(*keys).distinct()
-    rows = null_safe_join(stored, changed, keys, "left_semi").unionByName(batch).groupBy(*keys)
-    return Merge(rows.agg(*(F.expr(f"{fold} AS {column}") for column, fold in folds.items())), keys, changed)
