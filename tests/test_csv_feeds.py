@@ -1,5 +1,6 @@
 """Reading CSV files. The lines, including the corrupted ones, are made up for these tests."""
 
+import os
 from datetime import datetime
 
 from tillhouse.schemas import SCHEMAS
@@ -56,6 +57,8 @@ def test_lines_keep_their_file_and_order_when_files_are_read_in_pieces(spark, tm
     (tmp_path / "products b+%.csv").write_bytes("\r\n".join(texts).encode("utf-8-sig"))
     (tmp_path / "products a.csv").write_bytes(("\n".join(texts) + "\n").encode())
     (tmp_path / "notes.txt").write_text("not a feed")
+    for file in tmp_path.iterdir():
+        os.utime(file, (1_700_000_000, 1_700_000_000))
 
     lines = read_lines(spark, tmp_path).orderBy("seq").select("feed", "file_name", "line_no", "line_text").collect()
     files = ("products a.csv", "products b+%.csv")

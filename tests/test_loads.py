@@ -1,5 +1,8 @@
 """The loads write what applying their rows one at a time would write."""
 
+import gzip
+import os
+import shutil
 from collections import defaultdict
 
 import pytest
@@ -10,9 +13,9 @@ from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
 from tillhouse.loads import queries
 from tillhouse.loads.backlog import load_sales_backlog
-from tillhouse.loads.inbox import load_inbox, load_lines
+from tillhouse.loads.inbox import load_folder, load_inbox, load_lines
 from tillhouse.loads.purchases import load_purchases
-from tillhouse.loads.sales import ALL_POSTINGS, load_sales
+from tillhouse.loads.sales import ALL_POSTINGS, load_sales, post_orders
 from tillhouse.plans.duckdb_sql import PRODUCT_SALES
 from tillhouse.schemas import SCHEMAS
 from tillhouse.sources import duckdb_sql as readers
@@ -65,12 +68,12 @@ def test_a_failing_load_leaves_the_store_as_it_was(spark, store):
 
 
 def test_stored_categories_get_ids_even_without_product_files(spark, messy, tmp_path):
-    products = queries.load_products(spark, write_shop(tmp_path, product=messy["product"])).collect()
+    products = queries.load_products(spark, write_shop(tmp_path, product=messy["product"], feed_lines=[])).collect()
     assert len(products) == len(messy["product"])
     assert all(product.category_id and product.pet_type_id for product in products)
 
 
-def test_an_amount_that_overflows_refuses_its_file_only(spark, store):
+def test_an_amount_that_overflows_refuses_its_file_but_breaks_no_rule(spark, store, messy, tmp_path):
     rows = rows_of(
         "purchase_feed",
         (1, "huge.csv", day(1), "I1", day(0), 10**17, 10**17, "Bank", "777", "Bank", "888", "P1"),
@@ -79,6 +82,62 @@ def test_an_amount_that_overflows_refuses_its_file_only(spark, store):
     files = load_purchases(store, spark.createDataFrame(rows, SCHEMAS["purchase_feed"])).files
     assert dict(files.select("file_name", "error").collect()) == {"huge.csv": "amount_overflow", "fine.csv": None}
 
+    folder = write_shop(tmp_path / "shop", **messy | {"purchase_feed": rows, "sales_feed": []})
+    assert queries.validate_purchase_feed(spark, folder).isEmpty()
+    assert [file.accepted for file in queries.feed_file_verdicts(spark, folder).collect()] == [True, True]
+
+
+def sale(seq, file, order, item, quantity, amount=None):
+    invoice = (amount, day(seq), "Bank", f"payer {seq}", "Bank", "777") if amount else ()
+    return seq, file, day(0), order, item, quantity, day(seq), "C1", "INVOICED" if amount else "CREATED", *invoice
+
+
+def test_orders_that_share_an_invoice_or_a_number(spark, messy, tmp_path):
+    tables = messy | {
+        "sales_order": rows_of(
+            "sales_order", *((n, day(0), 1, "INVOICED", f"O{num}", "C1", 7) for n, num in enumerate([1, 2, 3, 1]))
+        ),
+        "sales_line": rows_of("sales_line", *((n, n, 1, 9, "copy") for n in range(4))),
+        "invoice_line": rows_of("invoice_line", (1, 50, 1, 7)),
+        "sales_feed": rows_of("sales_feed", sale(1, "a", "O1", "I1", 1, 111), sale(2, "a", "O2", "I1", 2, 222)),
+    }
+    lines = queries.load_sales(spark, write_shop(tmp_path / "shop", **tables), tmp_path / "store")
+    assert sorted(line[:4] for line in lines.collect()) == [
+        ("O1", 1, 1, 111),
+        ("O1", 1, 9, 50),
+        ("O2", 1, 2, 222),
+        ("O3", 1, 9, 50),
+    ]
+    assert Store.open(spark, tmp_path / "store")["invoice_line"].collect() == [(1, 222, 1, 7)]
+
+
+def test_a_full_load_after_a_narrowed_one_equals_a_full_load(store, messy):
+    narrowed = load_sales(store, store["sales_feed"], [post_orders]).store
+    again = load_sales(narrowed, store["sales_feed"], [post_orders])
+    assert again.files.where("accepted").isEmpty()
+    expected = SlowShop(messy)
+    expected.load_sales(messy["sales_feed"])
+    assert_same_state(load_sales(again.store, store["sales_feed"]).store, expected, messy)
+
+
+def test_interleaved_files_load_in_several_commits_as_in_one(spark, messy, tmp_path):
+    feed = rows_of(
+        "sales_feed",
+        *(sale(1, "a", "N1", "I1", 1), sale(7, "a", "N2", "I1", 7, 70), sale(9, "a", "N1", "I1", 9)),
+        *(sale(2, "b", "N2", "I2", 2, 20), sale(4, "b", "N2", "I1", 4, 40), sale(8, "b", "N1", "I1", 8, 80)),
+        *(sale(3, "bad", "N2", "I1", 3, 30), sale(10, "bad", "N1", "unknown", 10)),
+    )
+    tables = messy | {"sales_feed": feed}
+    store = Store.open(spark, write_shop(tmp_path, **tables))
+    stopped = next(load_sales_backlog(store, store["sales_feed"], commits=2)).store
+    lines = stopped["sales_line"].where("order_num LIKE 'N%'").select("order_num", "product_id", "quantity")
+    assert sorted(lines.collect()) == [("N1", 1, 9), ("N2", 1, 7)]
+
+    (finished,) = load_sales_backlog(Store.open(spark, tmp_path), store["sales_feed"], commits=1)
+    expected = SlowShop(tables)
+    expected.load_sales(feed)
+    assert_same_state(finished.store, expected, tables)
+
 
 def test_a_stopped_backlog_resumes_to_the_same_tables(spark, store, messy):
     stopped = next(load_sales_backlog(store, store["sales_feed"], commits=3)).store
@@ -125,6 +184,30 @@ def test_csv_files_load_like_the_lines_that_they_hold(spark, samples, tmp_path):
     assert verdicts.count() == len(files)
 
 
+def test_every_file_gets_a_verdict_the_newer_wins_and_copies_load_nothing(spark, tmp_path):
+    def listing(item, price):
+        return f"product_name,item_num,price,category_name,pet_type_name\nHay,{item},{price},Food,Dog".encode()
+
+    files = {
+        "products_9.csv": listing("I1", 9),
+        "products_10.CSV": listing("I1", 10),
+        "products_11.csv.gz": gzip.compress(listing("I2", 11)),
+        "products_12.csv": b"",
+        "products.xlsx": b"other",
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for second, (name, content) in enumerate(files.items(), start=1_700_000_000):
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (second, second))
+
+    result = load_folder(spark, "products", inbox, tmp_path / "store")
+    errors = dict(result.files.select("file_name", "error").collect())
+    assert errors == dict.fromkeys(files) | {"products_12.csv": "header", "products.xlsx": "not_csv"}
+    assert dict(result.store["product"].select("item_num", "price").collect()) == {"I1": 10, "I2": 11}
+    copy = shutil.copytree(inbox, tmp_path / "copy", copy_function=shutil.copy)
+    assert load_folder(spark, "products", copy, tmp_path / "store").files.where("accepted").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("validate", "feed", "quarantine"),
     [

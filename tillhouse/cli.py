@@ -11,12 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loads.backlog import load_sales_backlog
-from tillhouse.loads.inbox import LOADS, load_folder, load_inbox
+from tillhouse.loads.inbox import LOADS, load_folder, load_inbox, unread_files
 from tillhouse.operators.joins import union_all
 from tillhouse.orders.postings import process_call_log
 from tillhouse.plans.catalog import register_all
 from tillhouse.schemas import SCHEMAS
 from tillhouse.session import build_session
+from tillhouse.sources.constraints import ConstraintError
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.remote import RemoteDatabase
 from tillhouse.sources.store import ConcurrentCommitError, Store
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(build_session(options.master), options) or 0
-    except (FileNotFoundError, AnalysisException, ConcurrentCommitError) as mistake:
+    except (FileNotFoundError, AnalysisException, ConcurrentCommitError, ConstraintError) as mistake:
         raise SystemExit(f"tillhouse: {mistake}") from mistake
 
 
@@ -72,7 +73,8 @@ def _backlog(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a large folder of sales files in several commits; run it again to resume."""
     store = Store.open(spark, options.store)
     results = load_sales_backlog(store, read_feed(spark, options.folder, "sales"), options.commits)
-    return _report_files(union_all(result.files for result in results), options)
+    verdicts = [result.files for result in results]
+    return _report_files(union_all([*verdicts, unread_files(spark, options.folder, "sales")]), options)
 
 
 def _inbox(spark: SparkSession, options: argparse.Namespace) -> int:

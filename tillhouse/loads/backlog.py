@@ -1,16 +1,19 @@
 """Working through many sales files in several commits, so that a stop costs only the commit in progress."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.loads.intake import Accepted, Intake, LoadResult, Posting, publish, take_in
-from tillhouse.loads.sales import ALL_POSTINGS, fold_sales
-from tillhouse.operators.ordered import max_before, scan, sum_before
+from tillhouse.loads.intake import Accepted, Intake, LoadResult, Posting, file_verdicts, publish, take_in
+from tillhouse.loads.sales import ALL_POSTINGS, fold_sales, scope_of
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordered import scan, sum_before
 from tillhouse.schemas import Tables
 from tillhouse.sources.store import Append, Changes, Store
+from tillhouse.workspace import pin
 
 
 def load_sales_backlog(
@@ -19,16 +22,18 @@ def load_sales_backlog(
     """Load the files that `store` has not loaded yet in up to `commits` parts, yielding after each commit.
 
     To resume after a stop, open the store and call this again with the same feed. The tables end up as one
-    unbroken load would leave them, except for the values of the fresh ids.
+    unbroken load would leave them, except for the values of the fresh ids, even if the rows of files interleave.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
-    intake = take_in(store, "sales", rows)
+    intake = take_in(store, "sales", rows, scope_of(postings))
+    spans = pin(file_verdicts(intake.rows, "sales").where("accepted").select("file_name", "last_seq"))
     for start, end in pairwise([None, *_cuts(intake.files, commits), None]):
-        part = Intake(
-            intake.rows.where(_within("seq", start, end)), intake.files.where(_within("first_seq", start, end))
-        )
-        result = publish(store, part, fold_sales, [*postings, post_row_counts])
+        files = intake.files.where(_within("first_seq", start, end))
+        waiting = intake.files.where(f"NOT ({_within('first_seq', None, end)})")
+        nearby = _rows_in_reach(intake.rows, spans, files, waiting)
+        fold = partial(_fold_touched_orders, nearby)
+        result = publish(store, Intake(nearby, files), fold, [*postings, post_row_counts])
         store = result.store
         yield result
 
@@ -39,16 +44,28 @@ def post_row_counts(_: Tables, feed: Accepted) -> Changes:
 
 
 def _cuts(files: DataFrame, commits: int) -> list[int]:
-    """At most `commits` - 1 values of `seq` that split the accepted files into parts of similar size.
+    """At most `commits` - 1 values of `first_seq` that split the accepted files into parts of similar size."""
+    accepted = files.where("accepted AND total_rows > 0").select("first_seq", "total_rows")
+    placed = scan(accepted, [], ["first_seq"], rows_before=sum_before("total_rows"))
+    # A file belongs to the part in which its middle lies.
+    middle = F.expr("rows_before + total_rows / 2") / accepted.agg(F.sum("total_rows")).scalar()
+    parts = placed.withColumn("part", F.floor(middle * commits)).groupBy("part").min("first_seq")
+    return sorted(start for _, start in parts.collect())[1:]
 
-    A cut is made only where no file reaches across it. Files whose rows interleave thus share a commit, and all
-    rows apply in the order of `seq`.
+
+def _rows_in_reach(rows: DataFrame, sound_files: DataFrame, files: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The rows of `files`, and those of other sound files that lie among them, with `is_due` false if `waiting`.
+
+    Without these, a row of this commit could displace a later one that is loaded, or get ahead of an earlier one.
     """
-    accepted = files.where("accepted AND total_rows > 0").select("first_seq", "last_seq", "total_rows")
-    placed = scan(accepted, [], ["first_seq"], reach=max_before("last_seq"), rows_before=sum_before("total_rows"))
-    part = F.floor(F.col("rows_before") * commits / accepted.agg(F.sum("total_rows")).scalar())
-    possible = placed.where("reach < first_seq").withColumn("part", part).where("part > 0")
-    return sorted(start for _, start in possible.groupBy("part").min("first_seq").collect())
+    states = sound_files.join(waiting.selectExpr("file_name", "false AS is_due"), "file_name", "left").fillna(True)
+    (first,), (last,) = files.agg(F.min("first_seq")).first(), states.where("is_due").agg(F.max("last_seq")).first()
+    near = rows.where(F.col("is_data") & F.col("seq").between(first, last))
+    return skew_join(near, states.drop("last_seq"), ["file_name"])
+
+
+def _fold_touched_orders(nearby: DataFrame, own: DataFrame) -> DataFrame:
+    return fold_sales(skew_join(nearby, own.select("order_num").distinct(), ["order_num"], "left_semi"), "is_due")
 
 
 def _within(column: str, start: int | None, end: int | None) -> str:

@@ -1,5 +1,7 @@
 """Entry points that start from CSV files: one feed's folder, or a mixed inbox all the way to the warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loads.customers import load_customers
@@ -8,7 +10,7 @@ from tillhouse.loads.products import load_products
 from tillhouse.loads.purchases import load_purchases
 from tillhouse.loads.sales import load_sales
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.csv_feeds import parse_lines, read_feed, read_lines
+from tillhouse.sources.csv_feeds import list_files, parse_lines, read_feed, read_lines
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.refresh import refresh
 
@@ -17,18 +19,22 @@ LOADS = {"customers": load_customers, "products": load_products, "purchases": lo
 
 
 def load_folder(spark: SparkSession, feed: str, folder: str, location: str) -> LoadResult:
-    """Load all CSV files in `folder` as files of `feed` into the tables at `location`."""
+    """Load all CSV files in `folder` as files of `feed` into the tables at `location`, and refuse any other file."""
     rows = read_feed(spark, folder, feed)
-    return LOADS[feed](Store.open(spark, location, create=True), rows)
+    result = LOADS[feed](Store.open(spark, location, create=True).create_missing_tables(), rows)
+    return replace(result, files=union_all([result.files, unread_files(spark, folder, feed)]))
 
 
 def load_inbox(spark: SparkSession, inbox: str, location: str) -> tuple[Store, DataFrame]:
-    """Run `load_lines` on a folder in which each file's name starts with the name of its feed."""
+    """Run `load_lines` on the CSV files of a folder whose names start with that of a feed, and refuse the others."""
     lines = read_lines(spark, inbox)
-    stray = lines.where("feed IS NULL").select("file_name").first()
-    if stray:
-        raise ValueError(f"cannot tell the feed of {stray.file_name} from its name")
-    return load_lines(Store.open(spark, location, create=True), lines)
+    store, verdicts = load_lines(Store.open(spark, location, create=True), lines)
+    return store, union_all([verdicts, unread_files(spark, inbox)])
+
+
+def unread_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """A refusal for each file in `folder` that is no CSV file or belongs to no feed."""
+    return list_files(spark, folder, feed).where("error IS NOT NULL").selectExpr("*", "false AS accepted")
 
 
 def load_lines(store: Store, lines: DataFrame) -> tuple[Store, DataFrame]:

@@ -1,18 +1,19 @@
 """What all loads share: judging files, skipping those already loaded, and publishing a load as one commit.
 
-A file is known by its feed, name and delivery time. The table `load_log` records each one in the same commit as its
-rows, so no file is lost or applied twice however a run ends. A refused file is judged again by the next run, since
-the item or customer that it lacked may have arrived.
+The table `load_log` records each file in the same commit as its rows, so no file is lost or applied twice however a run
+ends. A CSV file is known by its name and a digest of its lines, so copying it does not make it new; a file of a typed
+feed by its name and delivery time. A refused file is judged again by the next run, since the item or customer that it
+lacked may have arrived.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.loads.rules import judge_rows
+from tillhouse.loads.rules import STORAGE_LIMITS, judge_rows
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.keys import last_id
@@ -20,7 +21,10 @@ from tillhouse.schemas import Tables
 from tillhouse.sources.store import Changes, Merge, Store
 from tillhouse.workspace import pin
 
-FILE_KEY = ["feed", "file_name", "delivered_at"]
+FILE_KEY = ["feed", "file_name"]
+ALL_TABLES = "all"
+
+_LOG_KEY = [*FILE_KEY, "scope"]
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,14 @@ class LoadResult:
     files: DataFrame
     touched: dict[str, DataFrame]
 
+    def upserted(self, table: str, *extras: str) -> DataFrame:
+        """The inserted or matched rows of `table`, with `stored_id` and numeric `extras`; there may be none."""
+        if table not in self.touched:
+            return self.store[table].withColumns(dict.fromkeys(("stored_id", *extras), F.col("id"))).limit(0)
+        return self.touched[table]
+
 
-def file_verdicts(judged: DataFrame, feed: str) -> DataFrame:
+def file_verdicts(judged: DataFrame, feed: str, *more: Column) -> DataFrame:
     """Per file of judged rows: its size, its first bad row with that row's error, and whether it is accepted."""
     bad_seq = "IF(error IS NULL, NULL, seq)"
     return (
@@ -66,6 +76,7 @@ def file_verdicts(judged: DataFrame, feed: str) -> DataFrame:
             F.expr(f"min({bad_seq}) AS first_bad_seq"),
             F.expr(f"min_by(line_no, {bad_seq}) AS first_bad_line"),
             F.expr(f"min_by(error, {bad_seq}) AS error"),
+            *more,
         )
         .selectExpr(f"'{feed}' AS feed", "*", "bad_rows = 0 AS accepted")
     )
@@ -77,11 +88,18 @@ def rows_of_sound_files(judged: DataFrame) -> DataFrame:
     return skew_join(judged.where("is_data"), refused, ["file_name"], "left_anti")
 
 
-def take_in(store: Store, feed: str, rows: DataFrame) -> Intake:
-    """Judge every row and file of `feed` against the stored tables. Nothing is published."""
-    judged = pin(judge_rows(store, feed, rows).drop("feed", "line_text"))
-    loaded = store["load_log"].where("accepted").select(*FILE_KEY)
-    return Intake(judged, pin(file_verdicts(judged, feed).join(loaded, FILE_KEY, "left_anti")))
+def take_in(store: Store, feed: str, rows: DataFrame, scope: str = ALL_TABLES) -> Intake:
+    """Judge every row and file of `feed` against the stored tables. Nothing is published.
+
+    A load that writes only some tables names them as its `scope`. What it has loaded is still new to any other load.
+    """
+    line_hash = F.expr("xxhash64(line_no, line_text)" if "line_text" in rows.columns else "bigint(NULL)")
+    judged = judge_rows(store, feed, rows.withColumn("line_hash", line_hash), STORAGE_LIMITS.get(feed, ()))
+    judged = pin(judged.drop("feed", "line_text"))
+    digest = F.expr("coalesce(bit_xor(line_hash), xxhash64(max(delivered_at))) AS digest")
+    files = file_verdicts(judged, feed, digest).withColumn("scope", F.lit(scope))
+    loaded = store["load_log"].where(F.col("accepted") & F.col("scope").isin(scope, ALL_TABLES))
+    return Intake(judged, pin(files.join(loaded, [*FILE_KEY, "digest"], "left_anti")))
 
 
 def publish(
@@ -93,12 +111,14 @@ def publish(
     rows = skew_join(intake.rows.where("is_data"), intake.files.where("accepted"), ["file_name"], "left_semi")
     accepted = Accepted(rows, fold(rows))
     parts = [partial(posting, store, accepted) for posting in postings]
-    loaded, touched = store.commit_parts([*parts, lambda: {"load_log": Merge(intake.files, FILE_KEY)}])
+    loaded, touched = store.commit_parts([*parts, lambda: {"load_log": Merge(intake.files, _LOG_KEY)}])
     del touched["load_log"]
     return LoadResult(loaded, intake.files, touched)
 
 
-def upserted(tables: Tables, table: str, folded: DataFrame, keys: Sequence[str], updates: Sequence[str]) -> Merge:
+def upserted(
+    tables: Tables, table: str, folded: DataFrame, keys: Sequence[str], updates: Sequence[str], one_match: bool = False
+) -> Merge:
     """The change that upserts a folded feed into `table`."""
-    touched = upsert(tables[table], folded, keys, updates, last_id(tables, table))
+    touched = upsert(tables[table], folded, keys, updates, last_id(tables, table), one_match)
     return Merge(touched, changed=touched.where("stored_id IS NOT NULL").select("id"))

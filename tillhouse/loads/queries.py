@@ -52,11 +52,16 @@ def load_purchases(spark: SparkSession, location: str, target: str | None = None
 
 
 def load_sales(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Load the sales feed into all its tables; return every order line afterwards."""
+    """Load the sales feed into all its tables; return every order line afterwards.
+
+    A line's amount is what the feed billed for it, or else what its invoice charged before the load.
+    """
     before = Store.open(spark, location).branch(target)
-    after = sales.load_sales(before, before["sales_feed"]).store
-    lines = with_amount(order_lines(after), after)
-    return lines.select("order_num", "product_id", "quantity", "amount", "status", "customer_id", "created_date")
+    load = sales.load_sales(before, before["sales_feed"])
+    billed = load.upserted("sales_line", "amount").selectExpr("id AS line_id", "amount AS billed").dropna()
+    lines = with_amount(order_lines(load.store), before).join(billed, "line_id", "left")
+    amount = F.coalesce("billed", "amount").alias("amount")
+    return lines.select("order_num", "product_id", "quantity", amount, "status", "customer_id", "created_date")
 
 
 def load_sales_invoices(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -165,11 +170,9 @@ def _with_stored_id(before: Store, after: Store, table: str) -> DataFrame:
 
 
 def _touched_postings(result: LoadResult) -> DataFrame:
-    def postings(ledger: str, table: str) -> DataFrame:
-        none = result.store[table].selectExpr("*", "id AS stored_id", "id AS last_seq").limit(0)
-        return result.touched.get(table, none).withColumn("ledger", F.lit(ledger))
-
-    return union_all(postings(ledger, table) for ledger, table in LEDGERS.items())
+    return union_all(
+        result.upserted(table, "last_seq").withColumn("ledger", F.lit(ledger)) for ledger, table in LEDGERS.items()
+    )
 
 
 def _quarantine(store: Store, feed: str, table: str) -> DataFrame:

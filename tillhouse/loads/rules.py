@@ -1,5 +1,6 @@
 """The rules that a feed row must meet, and the reports of rows that break them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,6 @@ RULES = {
     "purchases": [
         *_required(*PURCHASE_REQUIRED),
         _KNOWN_ITEM,
-        Rule("amount_overflow", "try_multiply(coalesce(quantity, 0), coalesce(vend_price, 0)) IS NULL"),
         Rule("missing_purch_num", "purch_num IS NULL", severity="warning"),
     ],
     "sales": [
@@ -49,10 +49,15 @@ RULES = {
     ],
 }
 
+# What stops a load although the row is valid, because its values could not be stored.
+STORAGE_LIMITS = {
+    "purchases": [Rule("amount_overflow", "try_multiply(coalesce(quantity, 0), coalesce(vend_price, 0)) IS NULL")]
+}
+
 _ID_LOOKUPS = {"purchases": [with_product_id], "sales": [with_product_id, with_customer_id]}
 
 
-def judge_rows(tables: Tables, feed: str, rows: DataFrame) -> DataFrame:
+def judge_rows(tables: Tables, feed: str, rows: DataFrame, more_rules: Sequence[Rule] = ()) -> DataFrame:
     """Add the looked-up ids, `is_data`, and `error`: the row's reading error or else the first rule it breaks.
 
     `rows` are either parsed CSV lines, headers included, or the rows of a typed feed table.
@@ -61,7 +66,8 @@ def judge_rows(tables: Tables, feed: str, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr("*", "bigint(NULL) AS line_no")
     is_data = "NOT line_no <=> 1"
     reading_error = "error" if "error" in rows.columns else "NULL"
-    cases = " ".join(f"WHEN {rule.broken_if} THEN '{rule.name}'" for rule in RULES[feed] if rule.severity == "error")
+    errors = [rule for rule in (*RULES[feed], *more_rules) if rule.severity == "error"]
+    cases = " ".join(f"WHEN {rule.broken_if} THEN '{rule.name}'" for rule in errors)
     resolved = _with_ids(tables, feed, rows)
     return resolved.selectExpr(
         *(column for column in resolved.columns if column != "error"),

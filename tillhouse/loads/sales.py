@@ -5,7 +5,7 @@ DELIVERED, also updates the invoice, an invoice line and the money ledger. That
 ever deleted, so an order whose status is later sent back keeps its invoice and payments.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import BILLABLE
 from tillhouse.loads.accounts import new_accounts
-from tillhouse.loads.intake import Accepted, LoadResult, Posting, publish, take_in, upserted
+from tillhouse.loads.intake import ALL_TABLES, Accepted, LoadResult, Posting, publish, take_in, upserted
 from tillhouse.loads.ledgers import post_to_ledger
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import POSITION
@@ -22,27 +22,33 @@ from tillhouse.operators.upsert import first, fold_feed, last
 from tillhouse.plans.keys import last_id
 from tillhouse.schemas import MONEY, STOCK, Tables
 from tillhouse.session import side_by_side
-from tillhouse.sources.store import Append, Changes, Store
+from tillhouse.sources.store import Append, Changes, Merge, Store
 from tillhouse.workspace import pin
 
 _ORDER_ATTRIBUTES = ("created_date", "customer_id", "customer_num", "status")
 
 
-def fold_sales(rows: DataFrame) -> DataFrame:
-    """Per order and product, all that its rows mean for the order, its invoice, their lines and both ledgers."""
+def fold_sales(rows: DataFrame, is_due: str = "true") -> DataFrame:
+    """Per order and product, all that its rows mean for the order, its invoice, their lines and both ledgers.
+
+    A row that does not meet `is_due` will be applied by a later commit. It already supplies what only a key's first
+    row may set, and nothing else; a key with only such rows has no `last_seq`.
+    """
+    billed = f"{BILLABLE} AND {is_due}"
     return fold_feed(
         rows,
         ["order_num", "product_id"],
-        **{column: last(column) for column in (*_ORDER_ATTRIBUTES, "quantity")},
+        **{column: last(column, is_due) for column in (*_ORDER_ATTRIBUTES, "quantity")},
+        last_seq=last("seq", is_due),
         issued_date=first("created_date"),
         first_billed_seq=first("seq", BILLABLE),
         billed_date=first("invoice_date", BILLABLE),
         first_payer=first("customer_bank_account", BILLABLE),
         first_payee=first("bank_account", BILLABLE),
-        last_billed_seq=last("seq", BILLABLE),
-        amount=last("invoice_line_amount", BILLABLE),
-        last_payer=last("customer_bank_account", BILLABLE),
-        last_payee=last("bank_account", BILLABLE),
+        last_billed_seq=last("seq", billed),
+        amount=last("invoice_line_amount", billed),
+        last_payer=last("customer_bank_account", billed),
+        last_payee=last("bank_account", billed),
     )
 
 
@@ -54,7 +60,8 @@ def post_accounts(tables: Tables, feed: Accepted) -> Changes:
 def post_orders(tables: Tables, feed: Accepted) -> Changes:
     """Upsert the orders, which take any status from their last row, and the heads of their invoices.
 
-    The first billable row creates and dates an invoice unless the order has one; the last one sets its accounts.
+    The first billable row creates and dates an invoice unless the order has one; the last one sets its accounts. Of
+    stored orders with the same number, the one with the lowest id is meant.
     """
     updates = {column: f"max_by({column}, last_seq)" for column in _ORDER_ATTRIBUTES} | {
         "billed_date": "min_by(billed_date, first_billed_seq)",
@@ -64,8 +71,8 @@ def post_orders(tables: Tables, feed: Accepted) -> Changes:
     heads = feed.folded.groupBy("order_num").agg(
         F.min(POSITION).alias(POSITION), *(F.expr(f"{aggregate} AS {name}") for name, aggregate in updates.items())
     )
-    orders = upserted(tables, "sales_order", heads, ["order_num"], list(updates))
-    is_first_invoice = F.expr("invoice_id IS NULL AND billed_date IS NOT NULL")
+    orders = upserted(tables, "sales_order", heads, ["order_num"], list(updates), one_match=True)
+    is_first_invoice = F.expr("invoice_id IS NULL AND payer IS NOT NULL")
     fresh_id = last_id(tables, "sales_order", "invoice_id") + F.col(POSITION)
     invoice = {
         "invoice_id": F.when(is_first_invoice, fresh_id).otherwise(F.col("invoice_id")),
@@ -77,24 +84,29 @@ def post_orders(tables: Tables, feed: Accepted) -> Changes:
 
 
 def post_documents(tables: Tables, feed: Accepted) -> Changes:
-    """Upsert the orders and invoices, and then their lines under the ids that those were given."""
+    """Upsert the orders and invoices, and then their lines under the ids that those were given.
+
+    The touched order lines also carry the `amount` that was billed for them. Where orders share an invoice, its line
+    takes the last amount billed on any of them.
+    """
     changes = post_orders(tables, feed)
-    orders = changes["sales_order"].rows.groupBy("order_num")
-    parents = orders.agg(F.expr("min(id) AS sales_id"), F.expr("min_by(invoice_id, id) AS invoice_id"))
-    lines = skew_join(feed.folded, parents, ["order_num"])
-    ordered = lines.select(POSITION, "sales_id", "product_id", "quantity", "order_num")
-    billed = _billed(lines).select(POSITION, "invoice_id", "product_id", "amount")
-    children = {
-        "sales_line": partial(upserted, tables, "sales_line", ordered, ["sales_id", "product_id"], ["quantity"]),
-        "invoice_line": partial(upserted, tables, "invoice_line", billed, ["invoice_id", "product_id"], ["amount"]),
-    }
-    return changes | side_by_side(lines.sparkSession, children)
+    parents = changes["sales_order"].rows.selectExpr("order_num", "id AS sales_id", "invoice_id")
+    lines = skew_join(_ordered(feed.folded), parents, ["order_num"])
+    ordered = lines.select(POSITION, "sales_id", "product_id", "quantity", "order_num", "amount")
+    charges = _billed(lines).groupBy("invoice_id", "product_id")
+    billed = charges.agg(F.min(POSITION).alias(POSITION), F.expr("max_by(amount, last_billed_seq) AS amount"))
+
+    def child(table: str, rows: DataFrame, parent: str, *updates: str) -> dict[str, Callable[[], Merge]]:
+        return {table: partial(upserted, tables, table, rows, [parent, "product_id"], updates)}
+
+    children = child("sales_line", ordered, "sales_id", "quantity", "amount")
+    return changes | side_by_side(lines.sparkSession, children | child("invoice_line", billed, "invoice_id", "amount"))
 
 
 def post_issues(tables: Tables, feed: Accepted) -> Changes:
     """Issue the stock as soon as a line is ordered, whatever the order's status."""
     posting = ["order_num AS sales_num", "'ISSUED' AS type", "issued_date AS created_date", "-quantity AS quantity"]
-    return post_to_ledger(tables, STOCK, "sales_num", feed.folded, posting)
+    return post_to_ledger(tables, STOCK, "sales_num", _ordered(feed.folded), posting)
 
 
 def post_takings(tables: Tables, feed: Accepted) -> Changes:
@@ -116,9 +128,18 @@ ALL_POSTINGS = (post_accounts, post_documents, post_issues, post_takings)
 def load_sales(store: Store, rows: DataFrame, postings: Sequence[Posting] = ALL_POSTINGS) -> LoadResult:
     """Load typed rows or parsed lines of sales files as one commit.
 
-    `postings` can narrow the load for a store that keeps only some of the tables. The files count as loaded either way.
+    `postings` can narrow the load to some of the tables. Another load of the same files then still fills the others.
     """
-    return publish(store, take_in(store, "sales", rows), fold_sales, postings)
+    return publish(store, take_in(store, "sales", rows, scope_of(postings)), fold_sales, postings)
+
+
+def scope_of(postings: Sequence[Posting]) -> str:
+    """The name under which a load of these `postings` records its files."""
+    return ALL_TABLES if set(ALL_POSTINGS) <= set(postings) else ",".join(sorted(post.__name__ for post in postings))
+
+
+def _ordered(lines: DataFrame) -> DataFrame:
+    return lines.where("last_seq IS NOT NULL")
 
 
 def _billed(lines: DataFrame) -> DataFrame:

@@ -10,37 +10,56 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import field_text, raw_fields, typed_value
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import POSITION, number_rows
+from tillhouse.paths import SharedPath
 from tillhouse.schemas import FEED_LAYOUTS, TEXT, conform
+from tillhouse.workspace import pin
 
 # In a mixed inbox, the start of a file's name tells its feed.
 FILE_PREFIXES = {"customers": "customer", "products": "product", "purchases": "purchase", "sales": "sale"}
 
+_CSV_NAME, _CSV_GLOB = r"\.(?i:csv)(\.gz|\.bz2)?$", "*.[cC][sS][vV]{,.gz,.bz2}"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LINE_COLUMNS = ("seq", "file_name", "delivered_at", "feed", "line_no", "line_text")
 
 
-def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """The lines of the `*.csv` files in `folder`, with LF or CRLF ends, numbered by file name and place in the file.
+def list_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """Every file in `folder` with `delivered_at`, its modification time in UTC, and the `feed` that it belongs to.
 
-    Large files are read in several pieces. Without `feed`, each file's name decides which feed it belongs to.
-    `delivered_at` is the file's modification time in UTC, so it identifies a delivery in any session time zone.
+    Without `feed` its name decides. `error` is 'not_csv' or 'unknown_feed' for a file that will not be read.
     """
     if feed is not None and feed not in FEED_LAYOUTS:
         raise ValueError(f"unknown feed {feed!r}; choose from {', '.join(FEED_LAYOUTS)}")
-    text = spark.read.text(str(folder), pathGlobFilter="*.csv").selectExpr(
+    if not (inbox := SharedPath(spark, str(folder))).exists():
+        raise FileNotFoundError(f"no folder {folder}")
+    cases = (f"WHEN startswith(lower(file_name), '{start}') THEN '{name}'" for name, start in FILE_PREFIXES.items())
+    files = spark.createDataFrame(inbox.files(), "file_name string, modified long").select(
+        "file_name",
+        F.expr(f"timestampadd(MILLISECOND, modified, {_EPOCH}) AS delivered_at"),
+        (F.lit(feed) if feed else F.expr(f"CASE {' '.join(cases)} END")).alias("feed"),
+    )
+    error = F.when(~F.col("file_name").rlike(_CSV_NAME), "not_csv").when(F.col("feed").isNull(), "unknown_feed")
+    return files.withColumn("error", error)
+
+
+def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """The lines of the CSV files that `list_files` finds, numbered by delivery time, file name and place in the file.
+
+    Files may be compressed and have LF or CRLF ends, and large ones are read in several pieces. An empty file gives
+    one empty line, so that it is refused for its header.
+    """
+    files = pin(list_files(spark, folder, feed).where("error IS NULL").drop("error"))
+    text = spark.read.text(str(folder), pathGlobFilter=_CSV_GLOB).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        f"timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), {_EPOCH}) AS delivered_at",
         "_metadata.file_block_start AS piece",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    lines = number_rows(text, ["file_name", "piece", "place"]).withColumnRenamed(POSITION, "seq")
-    headers = lines.where("piece = 0").groupBy("file_name").agg(F.min("seq").alias("header_seq"))
-    by_name = " ".join(f"WHEN startswith(file_name, '{start}') THEN '{name}'" for name, start in FILE_PREFIXES.items())
-    located = skew_join(lines, headers, ["file_name"]).withColumns(
-        {"line_no": F.expr("seq - header_seq + 1"), "feed": F.lit(feed) if feed else F.expr(f"CASE {by_name} END")}
-    )
-    return conform(located, "feed_lines")
+    starts = files.selectExpr("file_name", "-1L AS piece", "0L AS place", "'' AS line_text")
+    delivered = skew_join(text.union(starts), files, ["file_name"])
+    lines = number_rows(delivered, ["delivered_at", "file_name", "piece", "place"]).withColumnRenamed(POSITION, "seq")
+    spans = lines.groupBy("file_name").agg(F.min("seq").alias("start"), F.max("seq").alias("end"))
+    located = skew_join(lines, spans, ["file_name"]).where("seq > start OR start = end")
+    return conform(located.withColumn("line_no", F.expr("greatest(seq - start, 1)")), "feed_lines")
 
 
 def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
