@@ -60,6 +60,19 @@ def test_forecast_beats_the_baseline_without_seeing_the_held_out_weeks(spark, sa
     assert {row[:2]: row.forecast for row in blind} == pytest.approx({row[:2]: row.forecast for row in rows})
 
 
+@pytest.mark.parametrize("weeks, step", [(12, 300), (18, 300), (18, -150), (60, 100)])
+def test_a_steady_trend_is_followed_whatever_the_length_of_the_history(spark, tmp_path, weeks, step):
+    folder = write_shop(
+        tmp_path,
+        product=rows_of("product", (1, "Hay", "I1", 5, "Food", "Dog")),
+        sales_order=rows_of("sales_order", *((n, day(7 * n), 1, "CREATED", f"O{n}") for n in range(weeks + 1))),
+        sales_line=rows_of("sales_line", *((n, n, 1, 4000 + step * n, f"O{n}") for n in range(weeks))),
+    )
+    rows = queries.forecast_weekly_demand(spark, folder).collect()
+    errors = [sum(abs(row[column] - row.actual) for row in rows) for column in ("forecast", "baseline")]
+    assert errors[0] < (0.5 if weeks > 12 else 0.9) * errors[1]
+
+
 def test_a_misdated_order_hardly_moves_the_forecast(spark, samples):
     store = Store.open(spark, samples / "sf0.01")
     first_id = store["sales_line"].selectExpr("min(sales_id)").first()[0]
@@ -110,7 +123,7 @@ def test_segments_are_compact(spark, folder):
 @pytest.mark.parametrize("days", [[], [5, 5], [5, 5, 9]])
 def test_few_distinct_customers_get_few_segments(spark, tmp_path, days):
     orders = rows_of("sales_order", *((n, day(number), n, "CREATED", f"O{n}") for n, number in enumerate(days)))
-    rows = queries.customer_segments(spark, write_shop(tmp_path, sales_order=orders)).collect()
+    rows = queries.customer_segments(spark, write_shop(tmp_path, sales_order=orders, invoice_line=[])).collect()
     assert len(rows) == len(days)
     assert len({row.segment for row in rows}) == len(set(days))
 
@@ -138,6 +151,13 @@ def test_repeat_purchase_model_ignores_the_held_out_orders(spark, samples):
     assert blind == pytest.approx(full)
 
 
+@pytest.mark.parametrize("days", [[0, 100], [0, 50, 100, 200], [0, 95, 96, 200]])
+def test_repeat_purchase_model_stays_near_its_prior_with_few_cases(spark, days):
+    orders = spark.createDataFrame([(1, day(n)) for n in days], "customer_id long, created_date timestamp_ntz")
+    (row,) = repeat_probabilities({"sales_order": orders}).collect()
+    assert 0.3 < row.probability < 0.95
+
+
 def test_planted_keying_errors_are_flagged_and_nothing_else(spark, tmp_path):
     chance = random.Random(5)
     prices = {1: 200, 2: 9000, 3: 40_000}
@@ -146,11 +166,12 @@ def test_planted_keying_errors_are_flagged_and_nothing_else(spark, tmp_path):
         n: [product, chance.randint(8, 14), int(prices[product] * chance.uniform(0.4, 0.6))]
         for n, product in enumerate(products)
     }
-    # The errors are made up: extra zeros, a dropped digit and a reversed sign, one on a rarely bought product.
+    # The errors are made up: extra zeros, a dropped digit, a reversed sign and a zero; one is on a rare product.
     purchases[5][1] *= 100
     purchases[20][2] *= 10
     purchases[70][2] //= 10
     purchases[90][2] *= -1
+    purchases[100][1] = 0
     purchases[121][2] *= 10
     folder = write_shop(
         tmp_path,
@@ -172,5 +193,7 @@ def test_planted_keying_errors_are_flagged_and_nothing_else(spark, tmp_path):
         (20, "unit_price", "too_high"),
         (70, "unit_price", "too_low"),
         (90, "unit_price", "reversed_sign"),
+        (100, "amount", "zero"),
+        (100, "quantity", "zero"),
         (121, "unit_price", "too_high"),
     ]

@@ -1,50 +1,45 @@
 """Weekly demand per category.
 
-Growth and the yearly season are learned from the whole shop by Poisson regression, since small categories alone are
-too noisy. Each category then scales that curve to its own recent level.
+Growth and the yearly season are learned from the whole shop by ridge regression, since small categories alone are too
+noisy. The penalty is a prior: a short history yields mostly a trend, and the season emerges as the evidence grows.
+Each category then scales that curve to its own level. Every earlier week counts, empty ones as 0, and older ones less.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_of
-from tillhouse.models.regression import fit_linear_predictor
 from tillhouse.plans.lines import latest_day, order_lines, with_product
 from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
 WEEKS_PER_YEAR = 52.1775
-LEVEL_WEEKS = 26
-MIN_TREND_WEEKS = 16
-
-_YEARS = f"week / {WEEKS_PER_YEAR}D"
-_SEASON = [f"sin(2 * pi() * {_YEARS})", f"cos(2 * pi() * {_YEARS})"]
+CURVE_HALF_LIFE_WEEKS, LEVEL_HALF_LIFE_WEEKS = 104, 26
+# What is expected before any data, relative to mean demand: weekly noise, growth per year and the season's amplitude.
+NOISE, GROWTH, SEASON = 0.1, 2.0, 0.2
 
 
 def forecast_demand(tables: Tables, horizon: int = 8) -> DataFrame:
     """Forecast the last `horizon` whole weeks from the weeks before, beside the actual demand and a flat baseline."""
     demand = pin(_weekly_demand(tables, horizon))
     history = demand.where("week < 0")
-    # The first week is usually incomplete, so it is left out wherever there is another.
-    start = history.selectExpr("least(min(week) + 1, -1)").first()[0]
-    curve = _shop_curve(history.where(f"week >= {start}"))
-    level_start = max(start, -LEVEL_WEEKS)
-    recent_curve = demand.sparkSession.range(level_start, 0).toDF("week").selectExpr(f"sum({curve})").scalar()
-
+    recent = F.sum(F.expr(f"demand * pow(2, week / {LEVEL_HALF_LIFE_WEEKS})"))
     levels = history.groupBy("category_name", "origin").agg(
-        F.expr(f"sum(IF(week >= -{horizon}, demand, 0)) / {horizon} AS baseline"),
-        F.expr(f"sum(IF(week >= {level_start}, demand, 0)) AS recent"),
+        F.expr(f"sum(IF(week >= -{horizon}, demand, 0)) / {horizon} AS baseline"), recent.alias("recent")
     )
+    # The calendar bounds these totals, at one number per week.
+    totals = dict(history.groupBy("week").sum("demand").collect())
     return (
-        levels.withColumn("level", F.col("recent") / recent_curve)
-        .selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS week")
+        levels.withColumn("share", F.coalesce(F.try_divide("recent", history.agg(recent).scalar()), F.lit(0.0)))
+        .select("*", F.posexplode(F.lit(_shop_forecast(totals, horizon))).alias("week", "shop_demand"))
         .join(demand.drop("origin"), ["category_name", "week"], "left")
         .selectExpr(
             "category_name",
             "date_add(origin, 7 * week) AS week_start",
             "coalesce(demand, 0) AS actual",
             "baseline",
-            f"level * {curve} AS forecast",
+            "share * shop_demand AS forecast",
         )
     )
 
@@ -60,14 +55,21 @@ def _weekly_demand(tables: Tables, horizon: int) -> DataFrame:
     )
 
 
-def _shop_curve(history: DataFrame) -> str:
-    """Total demand as an expression in `week`, with only the terms that the length of the history can support.
+def _shop_forecast(totals: dict[int, int], horizon: int) -> list[float]:
+    """The whole shop's demand in the weeks 0 to `horizon` - 1, from its `totals` in negative weeks."""
+    weeks = np.arange(min(totals, default=-1), 0)
+    demand = np.array([totals.get(week, 0) for week in weeks.tolist()], float)
+    # A week counts fully only once the shop has sold a few ordinary weeks' worth. That discounts an incomplete first
+    # week, and the years of empty weeks that one misdated order would put before the real opening.
+    ordinary_week, sold = (demand @ demand + 1) / (demand.sum() + 1), np.cumsum(demand) + 1
+    weights = 2 ** (weeks / CURVE_HALF_LIFE_WEEKS) * (sold / (sold + ordinary_week)) ** 4
+
+    terms = _terms(weeks)
+    penalty = np.diag((NOISE / np.array([np.inf, GROWTH, SEASON, SEASON])) ** 2)
+    coefficients = np.linalg.solve(terms * weights @ terms.T + penalty, terms @ (weights * demand))
+    return np.maximum(coefficients @ _terms(np.arange(horizon)), 0).tolist()
+
 
-    Weeks in which the whole shop sold nothing are not fitted, or one misdated order would add years of them.
-    """
-    totals = pin(history.groupBy("week").agg(F.sum("demand").alias("demand")))
-    week_count = totals.count()
-    if week_count < MIN_TREND_WEEKS:
-        return "1D"
-    features = [_YEARS, *(_SEASON if week_count > WEEKS_PER_YEAR else [])]
-    return f"exp({fit_linear_predictor(totals, 'demand', features, 'poisson')})"
+def _terms(weeks: np.ndarray) -> np.ndarray:
+    years = weeks / WEEKS_PER_YEAR
+    return np.stack([np.ones(len(weeks)), years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])

@@ -1,8 +1,9 @@
 """Products to offer each customer next, from association rules with popularity behind them.
 
-Two products are linked when a customer first bought them within a few purchases of each other. That catches both
-shared baskets and lasting tastes, and gives a number of links that is linear in the purchases. A rule says that one
-product leads to another with some confidence: the other's share of the first one's links.
+Products are linked by the customers who bought both, the more strongly the closer together. A rule says that one
+product leads to another with some confidence: the other's share of the first one's links. No rule is discarded; those
+with little evidence are damped. The strongest rules and the popular products propose a shortlist for each customer,
+and all rules then score it, so that no step pairs all customers with all products.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,40 +16,50 @@ from tillhouse.plans.lines import order_lines
 from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
-LINK_DISTANCE = 4
-MIN_LINKS = 2
+NEIGHBOURS = 8
+SHORTLIST_PER_PLACE = 2
+# A link that was seen this often counts half, so that chance meetings weigh little.
+DOUBTFUL_LINKS = 2
 # Added to every product's links, so that the rules of a rarely bought product weigh less.
 DAMPING_LINKS = 50
 # Weights are whole numbers of this fraction, so that sums, and the ranking, do not depend on the order of addition.
 WEIGHT_UNIT = 1e-9
 
 
-def recommend(
-    tables: Tables, places: int = 10, held_out_days: int = HELD_OUT_DAYS, min_confidence: float = 0.01
-) -> DataFrame:
+def recommend(tables: Tables, places: int = 10, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """Each customer's best `places` products among those that others bought and they did not.
 
     A product's `score` sums the confidences of the rules that lead to it from the customer's purchases. The most
     popular products also score their share of all purchases, so they fill the list where rules are scarce. Pass
     `held_out_days=0` to learn from all orders.
     """
-    bought = _first_purchases(tables, held_out_days)
-    followed = skew_join(bought, _rules(bought, min_confidence), ["product_id"])
-    evidence = [
-        followed.selectExpr("customer_id", "next_id AS product_id", "weight"),
-        _popular(bought, places),
-        bought.selectExpr("customer_id", "product_id", "true AS owned"),
-    ]
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        union_all(evidence)
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"sum(weight) * {WEIGHT_UNIT}D AS score"), F.expr("bool_or(owned) AS owned"))
-        .where("owned IS NULL")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(f"place <= {places}")
-        .select("customer_id", "place", "product_id", "score")
+    bought, listed = _first_purchases(tables, held_out_days), SHORTLIST_PER_PLACE * places
+    rules = pin(_rules(bought))
+    followed = skew_join(bought, _best(rules, "product_id", listed), ["product_id"])
+    proposals = union_all(
+        [
+            followed.select("customer_id", "next_id", "weight"),
+            _popular(bought, places).selectExpr("customer_id", "product_id AS next_id", "weight", "weight AS fame"),
+            bought.selectExpr("customer_id", "product_id AS next_id", "true AS owned"),
+        ]
+    )
+    candidates = proposals.groupBy("customer_id", "next_id").agg(
+        F.expr("sum(weight) AS weight"), F.expr("max(fame) AS fame"), F.expr("bool_or(owned) AS owned")
     )
+    shortlist = pin(_best(candidates.where("owned IS NULL"), "customer_id", listed))
+
+    reasons = skew_join(bought, shortlist.select("customer_id", "next_id"), ["customer_id"])
+    support = skew_join(reasons, rules, ["product_id", "next_id"]).select("customer_id", "next_id", "weight")
+    scored = support.union(shortlist.select("customer_id", "next_id", "fame")).groupBy("customer_id", "next_id")
+    return _best(scored.agg(F.sum("weight").alias("weight")), "customer_id", places).selectExpr(
+        "customer_id", "place", "next_id AS product_id", f"weight * {WEIGHT_UNIT}D AS score"
+    )
+
+
+def _best(rows: DataFrame, owner: str, places: int) -> DataFrame:
+    """The heaviest rows per `owner`. Spark applies the limit in every task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("weight"), "next_id"))
+    return rows.withColumn("place", place).where(f"place <= {places}")
 
 
 def _first_purchases(tables: Tables, held_out_days: int) -> DataFrame:
@@ -63,10 +74,20 @@ def _first_purchases(tables: Tables, held_out_days: int) -> DataFrame:
     return pin(counted.select("customer_id", "product_id", "nth"))
 
 
-def _rules(bought: DataFrame, min_confidence: float) -> DataFrame:
-    """The confidences of a product's rules add up to 1 at most, so even a best-seller has few of them."""
-    ahead = bought.selectExpr(
-        "customer_id", "product_id AS a", f"explode(sequence(nth + 1, nth + {LINK_DISTANCE})) AS nth"
+def _rules(bought: DataFrame) -> DataFrame:
+    """Each purchase is linked with its customer's next few, and with one from every doubling distance beyond.
+
+    Purchases at any distance can so be linked, with a chance that falls with it, and n purchases give n log n links.
+    """
+    ends = bought.groupBy("customer_id").agg(F.max("nth").alias("last_nth"))
+    doublings = f"int(ceil(log2(greatest((last_nth - nth) / {NEIGHBOURS}, 1))))"
+    band = f"shiftleft({NEIGHBOURS}L, hop - {NEIGHBOURS + 1})"
+    distance = f"IF(hop <= {NEIGHBOURS}, hop, {band} + 1 + pmod(xxhash64(customer_id, nth, hop), {band}))"
+    ahead = (
+        skew_join(bought, ends, ["customer_id"])
+        .selectExpr("*", f"explode(sequence(1, {NEIGHBOURS} + {doublings})) AS hop")
+        .selectExpr("customer_id", "product_id AS a", f"nth + {distance} AS nth", "last_nth")
+        .where("nth <= last_nth")
     )
     links = (
         ahead.join(bought.withColumnRenamed("product_id", "b"), ["customer_id", "nth"])
@@ -75,11 +96,9 @@ def _rules(bought: DataFrame, min_confidence: float) -> DataFrame:
         .count()
     )
     totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    return (
-        skew_join(links.where(f"count >= {MIN_LINKS}"), totals, ["product_id"])
-        .where(f"count >= total * {min_confidence}")
-        .selectExpr("product_id", "next_id", f"bigint(count / (total + {DAMPING_LINKS}) / {WEIGHT_UNIT}D) AS weight")
-    )
+    confidence = f"count / (total + {DAMPING_LINKS}) / (1 + pow({DOUBTFUL_LINKS} / count, 2))"
+    weight = F.expr(f"ceil({confidence} / {WEIGHT_UNIT}D) AS weight")
+    return skew_join(links, totals, ["product_id"]).select("product_id", "next_id", weight)
 
 
 def _popular(bought: DataFrame, places: int) -> DataFrame:

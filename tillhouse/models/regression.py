@@ -1,4 +1,4 @@
-"""Generalised linear models whose fitted form is a plain SQL expression."""
+"""Logistic regression whose fitted form is a plain SQL expression."""
 
 from collections.abc import Sequence
 
@@ -7,16 +7,22 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RIDGE = 1e-3
+# How firmly each coefficient is held at 0, and the imagined cases per outcome that hold the intercept there.
+RIDGE = 50.0
+PRIOR_CASES = 2
 
 
-def fit_linear_predictor(rows: DataFrame, label: str, features: Sequence[str], family: str) -> str:
-    """Fit `label` on the SQL expressions `features`; return the predictor on the scale of the family's link.
+def fit_log_odds(rows: DataFrame, label: str, features: Sequence[str], prior: str) -> str:
+    """Learn how the SQL expressions `features` correct the `prior` log-odds of `label`; return the corrected log-odds.
 
-    Scoring with that expression stays in generated code and needs no vectors.
+    With few rows or none the result stays near the prior. Scoring with it stays in generated code.
     """
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    training = rows.select(F.expr(f"double({label}) AS label"), vector.alias("features"))
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(training)
+    values = f"array({', '.join(f'double({feature})' for feature in features)})"
+    cases = rows.selectExpr(f"double({label}) AS label", f"{values} AS features", f"{prior} AS prior")
+    imagined = rows.sparkSession.range(2 * PRIOR_CASES, numPartitions=1)
+    training = cases.union(imagined.selectExpr("double(id % 2)", f"array_repeat(0D, {len(features)})", "0D"))
+    regression = GeneralizedLinearRegression(family="binomial", offsetCol="prior", tol=1e-3)
+    regression.setRegParam(RIDGE / training.count())
+    model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
     terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients, features)]
-    return f"({' + '.join([f'{model.intercept!r}D', *terms])})"
+    return f"({' + '.join([prior, f'{model.intercept!r}D', *terms])})"

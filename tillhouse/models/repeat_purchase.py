@@ -1,19 +1,18 @@
 """The chance that a customer orders again soon.
 
 A logistic regression learns from the last period before the held-out one: what was known at its start, and who then
-ordered. It is applied to what is known at the start of the held-out period.
+ordered. It is applied to what is known at the start of the held-out period. Its prior, which prevails where cases are
+few, is that each customer goes on ordering at their own past rate.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import HELD_OUT_DAYS, with_holdout_day
-from tillhouse.models.regression import fit_linear_predictor
+from tillhouse.models.regression import fit_log_odds
 from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
-MIN_CASES_PER_OUTCOME = 10
-
 _FEATURES = ["ln(order_count)", "log1p(recency_days)", "log1p(tenure_days)", "log1p(quarter_pace)", "log1p(year_pace)"]
 
 
@@ -36,14 +35,9 @@ def repeat_probabilities(tables: Tables, days: int = HELD_OUT_DAYS) -> DataFrame
         )
         .where("order_count > 0")
     )
-    probability = _probability(profiles.where("for_training"), days)
+    # The odds of at least one order equal the expected number of orders, if the rate itself is exponentially spread.
+    prior = f"ln(order_count * {days} / (tenure_days + recency_days + {days}))"
+    log_odds = fit_log_odds(profiles.where("for_training"), "reordered", [*_FEATURES, prior], prior)
     return profiles.where("NOT for_training").selectExpr(
-        "customer_id", "order_count", "recency_days", "reordered", f"{probability} AS probability"
+        "customer_id", "order_count", "recency_days", "reordered", f"1 / (1 + exp(-{log_odds})) AS probability"
     )
-
-
-def _probability(training: DataFrame, days: int) -> str:
-    """With too few cases to learn from, each customer is taken to go on ordering at their own past rate."""
-    if min(training.selectExpr("count_if(reordered)", "count_if(NOT reordered)").first()) < MIN_CASES_PER_OUTCOME:
-        return f"1 - exp(-order_count * {days} / (tenure_days + recency_days + {days}))"
-    return f"1 / (1 + exp(-{fit_linear_predictor(training, 'reordered', _FEATURES, 'binomial')}))"

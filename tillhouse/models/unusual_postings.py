@@ -1,8 +1,8 @@
 """Ledger postings that look like keying errors.
 
 Each product's usual quantity and unit price, per posting type, are the median and interquartile range of their
-logarithms, which the errors themselves hardly move. A product with few postings is judged by its category, with
-prices taken relative to the list price.
+logarithms, which the errors themselves hardly move. They are shrunk toward those of its category, the more the fewer
+postings it has, with prices taken relative to the list price.
 """
 
 import math
@@ -15,7 +15,8 @@ from tillhouse.plans.lines import with_product
 from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
-MIN_OWN_POSTINGS = 8
+# With this many postings besides the one being judged, a product's own profile counts as much as its category's.
+EVEN_POSTINGS = 3
 SIZE_STEP = 0.05
 QUARTILE_RANGE_IN_SIGMAS = 1.349
 
@@ -23,23 +24,27 @@ _MEASURE = ["measure", "type"]
 
 
 def unusual_postings(tables: Tables, min_score: float = 4.0, min_factor: float = 3.0) -> DataFrame:
-    """Postings with a reversed sign, or at least `min_score` robust deviations and `min_factor` times off the usual.
+    """Postings that are zero, reversed, or `min_score` robust deviations and `min_factor` times off the usual.
 
     `measure` says what was judged: a stock posting's 'quantity', a money posting's 'unit_price', or its 'amount'
-    where no goods belong to it. `reason` is 'reversed_sign', 'too_high' or 'too_low'.
+    where no goods belong to it. `reason` is 'zero', 'reversed_sign', 'too_high' or 'too_low'. A zero has no score, and
+    is no finding as the price of a product that is listed for nothing.
     """
     observed = pin(_observations(tables))
-    own = _profile(observed, "product_id", "own").where(f"own_count >= {MIN_OWN_POSTINGS}")
+    own = _profile(observed, "product_id", "own")
     peers = _profile(observed, "peer_group", "peer")
-    spread = f"greatest(own_spread, peer_spread, {math.log(min_factor) / min_score!r}D)"
+    trust = f"coalesce(1 - 1 / (1 + pow((own_count - 1) / {EVEN_POSTINGS}, 2)), 0)"
+    median, spread = (f"peer_{name} + {trust} * nvl(own_{name} - peer_{name}, 0)" for name in ("median", "spread"))
+    spread = f"greatest({spread}, peer_spread, {math.log(min_factor) / min_score!r}D)"
     reason = f"""
-        CASE WHEN reversed THEN 'reversed_sign'
+        CASE WHEN value = 0 THEN IF(is_free, NULL, 'zero')
+             WHEN reversed THEN 'reversed_sign'
              WHEN score >= {min_score} THEN 'too_high'
              WHEN score <= -{min_score} THEN 'too_low'
         END"""
     return (
         skew_join(skew_join(observed, own, [*_MEASURE, "product_id"], "left"), peers, [*_MEASURE, "peer_group"], "left")
-        .selectExpr("*", "coalesce(own_median, peer_median) AS median")
+        .selectExpr("*", f"{median} AS median")
         .selectExpr("*", "exp(median) * yardstick AS usual", f"(size - median) / {spread} AS score")
         .selectExpr("ledger", "id", "product_id", *_MEASURE, "value", "usual", "score", f"{reason} AS reason")
         .where("reason IS NOT NULL")
@@ -47,7 +52,7 @@ def unusual_postings(tables: Tables, min_score: float = 4.0, min_factor: float =
 
 
 def _observations(tables: Tables) -> DataFrame:
-    """One non-zero `value` per posting, and its logarithmic `size` against a `yardstick` that its peers share."""
+    """One `value` per posting and, unless it is zero, its logarithmic `size` against its peers' `yardstick`."""
     stock, money = (
         tables[ledger].selectExpr("*", "purch_num IS NULL AS is_sale", "coalesce(purch_num, sales_num) AS document")
         for ledger in ("inventory_transaction", "finance_transaction")
@@ -72,14 +77,15 @@ def _observations(tables: Tables) -> DataFrame:
     )
     yardstick = "IF(measure = 'quantity', 1, greatest(price, 1))"
     comparable = "measure = 'quantity' OR price IS NULL OR price > 0"
-    return with_product(union_all([quantities, prices]).where("value != 0"), tables, "left").selectExpr(
+    return with_product(union_all([quantities, prices]), tables, "left").selectExpr(
         "ledger",
         "id",
         "product_id",
         *_MEASURE,
         "value",
         "must_be_positive AND value < 0 AS reversed",
-        f"IF({comparable}, coalesce(category_name, ''), NULL) AS peer_group",
+        "measure != 'quantity' AND price <=> 0 AS is_free",
+        f"IF({comparable}, concat_ws(' ', 'category', category_name), 'product ' || product_id) AS peer_group",
         f"{yardstick} AS yardstick",
         f"ln(abs(value) / {yardstick}) AS size",
     )
@@ -88,7 +94,8 @@ def _observations(tables: Tables) -> DataFrame:
 def _profile(observed: DataFrame, group: str, prefix: str) -> DataFrame:
     """Quartiles are read off a histogram, which has a few thousand steps at most however many postings it counts."""
     return (
-        observed.groupBy(*_MEASURE, group, F.expr(f"rint(size / {SIZE_STEP}D) * {SIZE_STEP}D AS step"))
+        observed.where("value != 0")
+        .groupBy(*_MEASURE, group, F.expr(f"rint(size / {SIZE_STEP}D) * {SIZE_STEP}D AS step"))
         .count()
         .groupBy(*_MEASURE, group)
         .agg(F.expr("sum(count) AS postings"), F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS quartiles"))
