@@ -12,7 +12,8 @@ from tillhouse.plans.catalog import VIEWS, register_all
 def test_views_are_readable_by_name(spark, messy_folder):
     register_all(Store.open(spark, messy_folder))
     for view in VIEWS:
-        assert_matches_sql(spark.sql(f"SELECT * FROM {view}"), getattr(duckdb_sql, view.upper()), messy_folder)
+        stated = duckdb_sql.INVOICES if view == "invoice" else getattr(duckdb_sql, view.upper())
+        assert_matches_sql(spark.sql(f"SELECT * FROM {view}"), stated, messy_folder)
 
 
 @pytest.mark.parametrize(

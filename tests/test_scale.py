@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
-from tillhouse.operators.itemsets import frequent_pairs
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tillhouse.operators.joins import lookup_join, optional_join, skew_join
 from tillhouse.operators.ordered import scan, sum_before
+from tillhouse.orders.queries import invoice_orders
 from tillhouse.orders.timeline import trace_calls
 from tillhouse.plans.catalog import VIEWS, register_lookup
 from tillhouse.plans.lines import with_amount
@@ -62,6 +64,32 @@ def test_a_hot_key_is_split_in_successive_joins(spark, skewed, cluster_in_miniat
     assert busiest_task_share(joined.selectExpr("id + price - cost AS result")) < 0.1
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(skewed, cluster_in_miniature, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = skewed.selectExpr("id", "nullif(key, 0) AS key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], ["id"])
+    assert busiest_task_share(joined) < 0.1
+    assert joined.where("key IS NULL").groupBy("count").count().collect() == [(ROWS // 3, ROWS // 3)]
+
+
+def test_null_keys_do_not_meet_in_one_task(spark, skewed, cluster_in_miniature, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    prices = spark.range(1001).selectExpr("nullif(id, 0) AS key", "id AS price")
+    joined = optional_join(skewed.selectExpr("id", "nullif(key, 0) AS key"), prices, ["key"], spread_by="id")
+    assert busiest_task_share(joined) < 0.1
+    assert joined.where("key <=> price").count() == ROWS
+
+
+def test_the_billed_lines_of_a_giant_order_are_spread(spark, skewed, messy, tmp_path, cluster_in_miniature):
+    orders = rows_of("sales_order", *((n, day(0), 1, "CONFIRMED", f"O{n}") for n in range(1001)))
+    calls = rows_of("shop_calls", *((n, day(1), "invoice", f"O{n}", None, None, None, "7", "8") for n in range(1001)))
+    tables = messy | {"sales_order": orders, "shop_calls": calls}
+    folder = write_shop(tmp_path, **{name: rows for name, rows in tables.items() if name != "sales_line"})
+    lines = skewed.selectExpr("id", "key AS sales_id", "1L AS product_id", "id AS quantity", "'O' AS order_num")
+    lines.write.parquet(f"{folder}/sales_line.parquet")
+    assert busiest_task_share(invoice_orders(spark, folder).select("order_num", "amount")) < 0.1
+
+
 def test_running_totals_of_a_hot_key_are_spread(skewed, cluster_in_miniature):
     assert busiest_task_share(scan(skewed, ["key"], ["id"], total=sum_before("id"))) < 0.15
 
@@ -103,12 +131,24 @@ def test_giant_baskets_count_without_being_paired(spark):
     assert pairs.groupBy(F.expr("b - a"), "baskets").count().collect() == [(1, 3, 50_000)]
 
 
+def test_larger_sets_are_found_in_a_giant_basket_without_pairing_it(spark):
+    giant = spark.range(-1, 60_000).selectExpr("-1L AS basket", "id AS item")
+    small = spark.range(30_000).selectExpr("id AS basket", "explode(array(-1, 2 * id, 2 * id + 1)) AS item")
+    sets = frequent_sets(giant.union(small), min_baskets=2)
+    assert dict(sets.groupBy(F.size("items")).count().collect()) == {2: 90_000, 3: 30_000}
+
+
 def test_views_neither_gather_rows_in_one_task_nor_force_a_broadcast(spark, messy_folder, cluster_in_miniature, capsys):
     for view in VIEWS.values():
         plan = plan_of(view(Store.open(spark, messy_folder)), capsys)
         assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("view, shuffles", [("avg_purchase_price", 5), ("avg_sales_price", 7), ("product_sales", 8)])
+def test_shuffles_of_the_price_views(spark, messy_folder, cluster_in_miniature, capsys, view, shuffles):
+    assert plan_of(VIEWS[view](Store.open(spark, messy_folder)), capsys).count(") Exchange") == shuffles
+
+
 def test_a_stock_lookup_reads_two_columns_of_one_product(spark, messy_folder, capsys):
     register_lookup(Store.open(spark, messy_folder), "find_product_on_hand")
     plan = plan_of(spark.sql("SELECT * FROM find_product_on_hand(7)"), capsys)

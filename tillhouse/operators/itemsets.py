@@ -30,22 +30,26 @@ def frequent_sets(items: DataFrame, min_baskets: int, wide: int = WIDE_BASKET) -
     """All sets of two or more `items`, sorted, that lie in at least `min_baskets` baskets, with that number.
 
     Sets grow by one item per pass, from two frequent sets that share a basket and all but their last item. Items are
-    taken from rare to common, so a best-seller only ever ends a set and never fans out.
+    taken from rare to common, so a best-seller only ever ends a set and never fans out. The last items that follow
+    one stem in one basket form a basket in their turn, so every pass holds back and tiles wide baskets like the first.
     """
-    ranked = _common_items(items, min_baskets).selectExpr("basket", "struct(baskets, item AS id) AS item")
-    occurrences = _pair_occurrences(ranked, min_baskets, wide).selectExpr("basket", "array(a.id) AS stem", "b AS item")
+    members = _common_items(items, min_baskets).selectExpr(
+        "struct(basket AS id, slice(array(item), 1, 0) AS stem) AS basket",
+        "struct(slice(array(item), 1, 0) AS stem, baskets AS support, item AS id) AS item",
+    )
     levels = []
     while True:
-        kept = pin(skew_join(occurrences, _frequent(occurrences, ["stem", "item"], min_baskets), ["stem", "item"]))
-        levels.append(kept.selectExpr("sort_array(array_append(stem, item.id)) AS items", "baskets"))
-        if kept.isEmpty():
-            return union_all(levels).distinct()
-        occurrences = (
-            kept.withColumnRenamed("item", "earlier")
-            .join(kept, ["basket", "stem"])
-            .where("earlier < item")
-            .selectExpr("basket", "array_append(stem, earlier.id) AS stem", "item")
+        grown = "array_append(a.stem, a.id) AS stem"
+        occurrences = pin(
+            _pair_occurrences(members, min_baskets, wide).selectExpr(
+                f"struct(basket.id, {grown}) AS basket", f"struct({grown}, b.support, b.id) AS item"
+            )
         )
+        frequent = pin(_frequent(occurrences, ["item"], min_baskets))
+        levels.append(frequent.selectExpr("sort_array(array_append(item.stem, item.id)) AS items", "baskets"))
+        if frequent.isEmpty():
+            return union_all(levels)
+        members = skew_join(occurrences, frequent, ["item"], "left_semi")
 
 
 def _common_items(items: DataFrame, min_baskets: int) -> DataFrame:

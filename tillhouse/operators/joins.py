@@ -26,6 +26,16 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return _join(rows, other, keys, equalities, how)
 
 
+def optional_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left `skew_join` for rows whose first key is often null.
+
+    Such rows match nothing, so they are dealt out by their `spread_by` column instead of all meeting in one task.
+    """
+    first = keys[0]
+    dealt = f"IF({first} IS NULL, hash({spread_by}), hash({first})) = hash(_other_{first})"
+    return _join(rows, other, keys, [*(f"{key} = _other_{key}" for key in keys), dealt], "left")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

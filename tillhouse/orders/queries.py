@@ -7,7 +7,7 @@ shared working folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.orders.postings import CallResult, apply_calls, process_call_log
 from tillhouse.sources.store import Store
 
@@ -44,10 +44,11 @@ def invoice_orders(spark: SparkSession, location: str, target: str | None = None
     invoice = _if_accepted(
         from_bank_account="customer_bank_account", to_bank_account="bank_account", invoice_date="called_at"
     )
-    return (
-        result.verdicts.drop("product_id")
-        .join(result.written["invoice_line"].select("call_id", "product_id", "amount"), "call_id", "left")
-        .selectExpr("call_id", "product_id", "order_num", "reason", "amount", *invoice)
+    calls = result.verdicts.selectExpr("call_id", "order_num", "reason", *invoice)
+    lines = result.written["invoice_line"].select("call_id", "product_id", "amount")
+    unbilled = calls.join(lines.select("call_id").distinct(), "call_id", "left_anti")
+    return union_all([skew_join(lines, calls, ["call_id"]), unbilled]).select(
+        "call_id", "product_id", "order_num", "reason", "amount", "from_bank_account", "to_bank_account", "invoice_date"
     )
 
 

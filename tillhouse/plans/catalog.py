@@ -1,10 +1,13 @@
 """The tables, views and lookups under their SQL names."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.patterns import contains_pattern
 from tillhouse.plans import ledgers, lines, pricing
-from tillhouse.schemas import OPERATIONAL, Tables
+from tillhouse.schemas import OPERATIONAL, REQUIRED_TABLES, Tables
+from tillhouse.sources.store import MissingTableError, Store
 
 VIEWS = {
     "on_hand": ledgers.on_hand,
@@ -16,6 +19,7 @@ VIEWS = {
     "product_prices": pricing.product_prices,
     "product_sales": pricing.product_sales,
     "sales_lines": lines.sales_lines,
+    "invoice": lines.invoices,
 }
 
 _PATTERN = contains_pattern("wanted")
@@ -57,11 +61,11 @@ def register_lookup(tables: Tables, name: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted {argument_type}) RETURNS TABLE RETURN {body}")
 
 
-def register_all(tables: Tables) -> None:
-    """Offer every table, view and lookup to SQL."""
-    for table in {*OPERATIONAL, *tables}:
-        tables[table].createOrReplaceTempView(table)
-    for view in VIEWS:
-        register_view(tables, view)
-    for lookup in LOOKUPS:
-        register_lookup(tables, lookup)
+def register_all(store: Store) -> None:
+    """Offer every table, view and lookup to SQL, but for those that need a table which the store lacks."""
+    for table in {*OPERATIONAL} - REQUIRED_TABLES | {*store}:
+        store[table].createOrReplaceTempView(table)
+    for register, names in ((register_view, VIEWS), (register_lookup, LOOKUPS)):
+        for name in names:
+            with suppress(MissingTableError):
+                register(store, name)

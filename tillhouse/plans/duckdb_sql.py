@@ -40,11 +40,19 @@ PRODUCT_SALES = f"""
     SELECT p.*, (SELECT sum(amount) FROM invoice_line b WHERE b.product_id = p.id)::BIGINT AS invoiced_amount, on_hand
     FROM ({PRODUCT_PRICES}) p JOIN ({ON_HAND}) stock ON stock.product_id = p.id"""
 
-SALES_LINES = """
+CHARGES = "SELECT invoice_id, product_id, arg_max(amount, id) AS amount FROM invoice_line GROUP BY ALL"
+
+INVOICES = """
+    SELECT invoice_id AS id,
+           (SELECT sum(amount) FROM invoice_line b WHERE b.invoice_id = o.invoice_id)::BIGINT AS amount,
+           o.id AS sales_id, invoice_date AS created_date, customer_bank_account, bank_account, order_num
+    FROM sales_order o WHERE invoice_id IS NOT NULL"""
+
+SALES_LINES = f"""
     SELECT l.product_id, l.quantity, o.customer_id, o.order_num, b.amount, o.created_date
     FROM sales_line l
     JOIN sales_order o ON o.id = l.sales_id
-    LEFT JOIN invoice_line b ON b.invoice_id = o.invoice_id AND b.product_id = l.product_id"""
+    LEFT JOIN ({CHARGES}) b ON b.invoice_id = o.invoice_id AND b.product_id = l.product_id"""
 
 _TERMS = """
     SELECT DISTINCT call_type, search_term, '%' || coalesce(search_term, '') || '%' AS pattern FROM shop_calls"""

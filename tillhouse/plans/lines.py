@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import optional_join, skew_join
 from tillhouse.schemas import Tables
 
 
@@ -24,7 +24,27 @@ def with_amount(lines: DataFrame, tables: Tables) -> DataFrame:
     """
     keys = ["invoice_id", "product_id"]
     charges = tables["invoice_line"].where("amount IS NOT NULL")
-    return skew_join(lines, charges.groupBy(*keys).agg(F.expr("max_by(amount, id) AS amount")), keys, "left")
+    latest = charges.groupBy(*keys).agg(F.expr("max_by(amount, id) AS amount"))
+    return optional_join(lines, latest, keys, spread_by=lines.columns[0])
+
+
+def with_invoice_total(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `amount` of all lines of each order's invoice, null if it has none with an amount."""
+    totals = tables["invoice_line"].groupBy("invoice_id").agg(F.sum("amount").alias("amount"))
+    return optional_join(orders, totals, ["invoice_id"], spread_by="id")
+
+
+def invoices(tables: Tables) -> DataFrame:
+    """Every order's invoice with its date, accounts and total. An order that was sent back keeps its invoice."""
+    return with_invoice_total(tables["sales_order"].where("invoice_id IS NOT NULL"), tables).selectExpr(
+        "invoice_id AS id",
+        "amount",
+        "id AS sales_id",
+        "invoice_date AS created_date",
+        "customer_bank_account",
+        "bank_account",
+        "order_num",
+    )
 
 
 def with_product(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:

@@ -11,33 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import BILLABLE
-from tillhouse.operators.joins import skew_join
-from tillhouse.plans.ledgers import on_hand
+from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.schemas import Tables
 
 MEAN_UNIT_PRICE = "sum(double(unit_price) * pairs) / sum(pairs)"
+SALE, PURCHASE = "sales_num", "purch_num"
 
+_LINE = ["product_id", "is_sale", "number"]
 
-def posting_pairs(stock: DataFrame, money: DataFrame, document: str, money_columns: Sequence[str] = ()) -> DataFrame:
-    """Money and stock postings that share `document` and product, without those of quantity zero.
 
-    Equal postings are counted before the join, and `pairs` says how many pairs a row stands for. A posting that was
-    repeated a million times in both ledgers thus gives one row, not a million squared.
+def priced_pairs(tables: Tables, documents: Sequence[str], money_columns: Sequence[str] = ()) -> DataFrame:
+    """Money and stock postings that share a product and a `number` of one of the `documents`, with their `unit_price`.
+
+    Quantities of zero, and sales whose order is not invoiced or delivered now, are left out. Equal postings are
+    counted before the join, and `pairs` says how many pairs a row stands for. A posting that was repeated a million
+    times in both ledgers thus gives one row, not a million squared. Both kinds of document share one pass.
     """
-    keys = [document, "product_id"]
-    stock = stock.where(f"{document} IS NOT NULL AND quantity != 0")
-    money = money.where(f"{document} IS NOT NULL")
-    quantities = stock.groupBy(*keys, "quantity").agg(F.count("*").alias("stock_rows"))
-    amounts = money.groupBy(*keys, "amount", *money_columns).agg(F.count("*").alias("money_rows"))
-    return skew_join(amounts, quantities, keys).selectExpr(
-        *keys, *money_columns, "quantity", "amount", "stock_rows * money_rows AS pairs"
+    kinds = ", ".join(f"{document == SALE}, {document}" for document in documents)
+
+    def counted(ledger: DataFrame, count: str, *values: str) -> DataFrame:
+        numbered = ledger.where(" OR ".join(f"{document} IS NOT NULL" for document in documents))
+        lines = numbered.selectExpr("*", f"stack({len(documents)}, {kinds}) AS (is_sale, number)")
+        return lines.groupBy(*_LINE, *values).agg(F.expr(f"count(*) AS {count}"))
+
+    quantities = counted(tables["inventory_transaction"].where("quantity != 0"), "stock_rows", "quantity")
+    amounts = counted(tables["finance_transaction"], "money_rows", "amount", *money_columns)
+    pairs = skew_join(amounts, quantities, _LINE).selectExpr(
+        "*", "stock_rows * money_rows AS pairs", "amount div IF(is_sale, -quantity, quantity) AS unit_price"
     )
+    if SALE not in documents:
+        return pairs
+    billed = tables["sales_order"].where(BILLABLE).selectExpr("order_num AS number", "true AS is_billed")
+    if PURCHASE not in documents:
+        return skew_join(pairs, billed, ["number"], "left_semi")
+    return skew_join(pairs, billed.distinct(), ["number"], "left").where("is_billed OR NOT is_sale")
 
 
 def purchase_pairs(tables: Tables, money_columns: Sequence[str] = ()) -> DataFrame:
     """Paired purchase postings with their `unit_price`."""
-    pairs = posting_pairs(tables["inventory_transaction"], tables["finance_transaction"], "purch_num", money_columns)
-    return pairs.selectExpr("*", "amount div quantity AS unit_price")
+    return priced_pairs(tables, [PURCHASE], money_columns)
 
 
 def avg_purchase_price(tables: Tables) -> DataFrame:
@@ -47,10 +59,7 @@ def avg_purchase_price(tables: Tables) -> DataFrame:
 
 def avg_sales_price(tables: Tables) -> DataFrame:
     """Mean unit price per product over the orders that are invoiced or delivered now."""
-    billed_orders = tables["sales_order"].where(BILLABLE).selectExpr("order_num AS sales_num")
-    takings = skew_join(tables["finance_transaction"], billed_orders, ["sales_num"], "left_semi")
-    pairs = posting_pairs(tables["inventory_transaction"], takings, "sales_num")
-    return _mean_price(pairs.selectExpr("*", "amount div -quantity AS unit_price"))
+    return _mean_price(priced_pairs(tables, [SALE]))
 
 
 def invoiced_amounts(tables: Tables) -> DataFrame:
@@ -61,28 +70,37 @@ def invoiced_amounts(tables: Tables) -> DataFrame:
 
 def product_prices(tables: Tables) -> DataFrame:
     """List price, mean prices and margins of every product; null where a product was never bought or sold."""
-    return (
-        tables["product"]
-        .selectExpr("id", "price AS current_price")
-        .join(avg_sales_price(tables).toDF("id", "avg_sales_price"), "id", "left")
-        .join(avg_purchase_price(tables).toDF("id", "avg_purch_price"), "id", "left")
-        .selectExpr(
-            "*", "avg_sales_price - avg_purch_price AS avg_margin", "current_price - avg_purch_price AS current_margin"
-        )
-    )
+    return _per_product(tables)
 
 
 def product_sales(tables: Tables) -> DataFrame:
-    """Prices, margins, invoiced amount and stock of every product that ever moved.
+    """Prices, margins, invoiced amount and stock of every product that ever moved."""
+    invoiced = tables["invoice_line"].selectExpr("product_id", "amount AS invoiced_amount")
+    moved = tables["inventory_transaction"].selectExpr("product_id", "quantity AS on_hand")
+    return _per_product(tables, invoiced_amount=invoiced, on_hand=moved).where("on_hand IS NOT NULL")
 
-    Each measure is reduced to one row per product first, so all joins share one partitioning and a best-seller
-    weighs no more in them than any other product.
+
+def _per_product(tables: Tables, **summed: DataFrame) -> DataFrame:
+    """The prices and margins of every product, and its sum of each named column.
+
+    All measures are stacked and reduced per product in one shuffle, in which a best-seller weighs no more than others.
     """
-    return (
-        product_prices(tables)
-        .join(invoiced_amounts(tables).withColumnRenamed("product_id", "id"), "id", "left")
-        .join(on_hand(tables).withColumnRenamed("product_id", "id"), "id")
-    )
+    listed = tables["product"].selectExpr("id AS product_id", "price")
+
+    def mean_price(kind: str) -> str:
+        return f"sum(double(unit_price) * pairs) FILTER (WHERE {kind}) / sum(pairs) FILTER (WHERE {kind})"
+
+    measures = {
+        "current_price": "max(price)",
+        "avg_sales_price": mean_price("is_sale"),
+        "avg_purch_price": mean_price("NOT is_sale"),
+        "avg_margin": f"{mean_price('is_sale')} - {mean_price('NOT is_sale')}",
+        "current_margin": f"max(price) - {mean_price('NOT is_sale')}",
+        **{name: f"sum({name})" for name in summed},
+    }
+    stacked = union_all([listed, priced_pairs(tables, [SALE, PURCHASE]), *summed.values()])
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items())
+    return stacked.groupBy(F.expr("product_id AS id")).agg(*aggregates).where("current_price IS NOT NULL")
 
 
 def _mean_price(pairs: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def sales_lines(spark: SparkSession, location: str) -> DataFrame:
     return register_view(Store.open(spark, location), "sales_lines")
 
 
+def invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Every invoice with its order, date, accounts and total amount; in SQL it is called `invoice`."""
+    return register_view(Store.open(spark, location), "invoice")
+
+
 def find_product_by_name(spark: SparkSession, location: str) -> DataFrame:
     """The products that each product name search finds."""
     return lookups.products_by_name(*_open_lookup(spark, location, "find_product_by_name"))

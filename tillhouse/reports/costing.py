@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import optional_join, skew_join, union_all
 from tillhouse.operators.ordered import last_before, scan, sum_before
 from tillhouse.plans.lines import billed_lines
 from tillhouse.plans.pricing import MEAN_UNIT_PRICE, avg_purchase_price, purchase_pairs
@@ -146,4 +146,5 @@ def _payments(tables: Tables) -> GroupedData:
 
 def _with_receipt_value(stock: DataFrame, tables: Tables, how: str) -> DataFrame:
     """Add `value`: all that was paid for the posting's purchase and product."""
-    return skew_join(stock, _payments(tables).agg(F.sum("amount").alias("value")), _PURCHASE, how)
+    values = _payments(tables).agg(F.sum("amount").alias("value"))
+    return optional_join(stock, values, _PURCHASE, "id") if how == "left" else skew_join(stock, values, _PURCHASE)

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import day_of, month_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.operators.ordered import scan, sum_before
-from tillhouse.plans.lines import latest_day
+from tillhouse.plans.lines import latest_day, with_invoice_total
 from tillhouse.schemas import Tables
 from tillhouse.workspace import pin
 
@@ -21,9 +21,8 @@ _SCORED = {"recency_score": "bigint(-recency_days)", "frequency_score": "order_c
 def buying_habits(tables: Tables) -> DataFrame:
     """Per `customer_id` with orders: their number, the days since the last, and the invoiced spend."""
     orders = tables["sales_order"]
-    invoices = tables["invoice_line"].groupBy("invoice_id").agg(F.sum("amount").alias("amount"))
     return (
-        skew_join(orders, invoices, ["invoice_id"], "left")
+        with_invoice_total(orders, tables)
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS order_count"),

@@ -1,14 +1,14 @@
 """What the exact reports return, stated plainly in DuckDB SQL. The tests hold the Spark plans to it."""
 
-from tillhouse.plans.duckdb_sql import AVG_PURCHASE_PRICE, ON_HAND, PURCHASE_PAIRS
+from tillhouse.plans.duckdb_sql import AVG_PURCHASE_PRICE, CHARGES, ON_HAND, PURCHASE_PAIRS, SALES_LINES
 
-PRODUCT_LINES = """
+PRODUCT_LINES = f"""
     SELECT l.id AS line_id, l.sales_id, l.product_id, l.quantity, o.order_num, o.customer_id, o.created_date, b.amount,
            date_trunc('month', o.created_date)::DATE AS order_month, p.price, p.category_name, p.pet_type_name
     FROM sales_line l
     JOIN sales_order o ON o.id = l.sales_id
     JOIN product p ON p.id = l.product_id
-    LEFT JOIN invoice_line b ON b.invoice_id = o.invoice_id AND b.product_id = l.product_id"""
+    LEFT JOIN ({CHARGES}) b ON b.invoice_id = o.invoice_id AND b.product_id = l.product_id"""
 
 BILLED_LINES = f"{PRODUCT_LINES} WHERE b.amount IS NOT NULL"
 
@@ -257,3 +257,14 @@ RECEIVABLES_AGING = f"""
                  - (SELECT coalesce(sum(amount), 0) FROM finance_transaction WHERE sales_num = order_num) AS due
           FROM sales_order o)
     WHERE due > 0 GROUP BY ALL"""
+
+PRICE_ELASTICITY = f"""
+    WITH centred AS (
+        SELECT product_id, quantity, amount / quantity AS price,
+               ln(price) - avg(ln(price)) OVER own AS x, ln(quantity) - avg(ln(quantity)) OVER own AS y
+        FROM ({SALES_LINES}) WHERE quantity > 0 AND amount > 0 WINDOW own AS (PARTITION BY product_id)),
+    fitted AS (SELECT *, regr_slope(y, x) OVER (PARTITION BY product_id) AS slope FROM centred)
+    SELECT product_id, count(*) AS sale_count, avg(price) AS mean_price,
+           IF(sale_count < 30 OR max(price) < 1.001 * min(price), NULL, any_value(slope)) AS elasticity,
+           IF(elasticity IS NULL, NULL, sqrt(sum((y - slope * x) ** 2) / (sale_count - 2) / sum(x * x))) AS std_error
+    FROM fitted GROUP BY product_id"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import scan, sum_before
 from tillhouse.plans.ledgers import on_hand
-from tillhouse.plans.lines import billed_lines
+from tillhouse.plans.lines import billed_lines, sales_lines
 from tillhouse.plans.pricing import invoiced_amounts
 from tillhouse.schemas import Tables
 
@@ -61,5 +61,24 @@ def invoice_price_deviations(tables: Tables) -> DataFrame:
     )
 
 
+def price_elasticity(tables: Tables, min_sales: int = 30) -> DataFrame:
+    """Per product, the least-squares slope of log quantity on log unit price over its billed lines, with its error.
+
+    Both are null below `min_sales` sales or if prices differ by less than 0.1%, and 0 if quantities never differ.
+    """
+    sales = sales_lines(tables).where("quantity > 0 AND amount > 0").selectExpr("*", "amount / quantity AS unit_price")
+    moments = sales.groupBy("product_id").agg(
+        F.expr("count(*) AS sale_count"),
+        F.expr("avg(unit_price) AS mean_price"),
+        F.expr(f"count(*) >= {max(min_sales, 3)} AND 1000 * max(unit_price) >= 1001 * min(unit_price) AS measurable"),
+        F.expr("min(quantity) = max(quantity) AS is_flat"),
+        *(F.expr(f"regr_{moment}(ln(quantity), ln(unit_price)) AS {moment}") for moment in ("sxx", "sxy", "syy")),
+    )
+    residual_variance = "greatest(syy - sxy * sxy / sxx, 0) / (sale_count - 2)"
+    estimates = {"elasticity": "sxy / sxx", "std_error": f"sqrt({residual_variance} / sxx)"}
+    shown = (f"IF(measurable, IF(is_flat, 0D, {estimate}), NULL) AS {name}" for name, estimate in estimates.items())
+    return moments.selectExpr("product_id", "sale_count", "mean_price", *shown)
+
+
 def _product_revenue(tables: Tables) -> DataFrame:
     return tables["product"].withColumnRenamed("id", "product_id").join(invoiced_amounts(tables), "product_id")

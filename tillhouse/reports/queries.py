@@ -36,6 +36,11 @@ def invoice_price_deviations(spark: SparkSession, location: str) -> DataFrame:
     return products.invoice_price_deviations(Store.open(spark, location))
 
 
+def price_elasticity(spark: SparkSession, location: str) -> DataFrame:
+    """How strongly the quantity ordered of each product responds to the unit price charged."""
+    return products.price_elasticity(Store.open(spark, location))
+
+
 def customer_value_scores(spark: SparkSession, location: str) -> DataFrame:
     """Recency, frequency and spend scores from 1 to 5 per buying customer."""
     return customers.value_scores(Store.open(spark, location))
