@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement returns the same rows, on a messy shop and on the sample tables."""
+"""Every query equals its DuckDB statement on a messy shop, the samples and empty tables and bears repeated keys."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -7,10 +7,16 @@ from importlib.util import find_spec
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.shops import write_shop
 from tillhouse.cli import named_queries
+from tillhouse.plans.catalog import VIEWS
+from tillhouse.schemas import OPERATIONAL
 
 QUERIES = named_queries()
 
+# The other statements take business keys to be unique.
+STATED_FOR_REPEATED_KEYS = {*VIEWS, "invoices", "price_elasticity", "audit_unique_keys", "publish_checked_tables"}
+
 
 def statement(name: str) -> str | None:
     module = QUERIES[name].__module__.replace(".queries", ".duckdb_sql")
@@ -18,18 +24,29 @@ def statement(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, samples, messy_folder):
+def comparisons(request, spark, samples, messy, messy_folder, tmp_path_factory):
     """The selected comparisons, run four at a time because small Spark jobs mostly wait.
 
     The messy shop stays spread over all shuffle partitions, so that its groups cross slice boundaries.
     """
     spread = spark.newSession()
     spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    shops = {"messy": (spread, messy_folder), "sample": (spark, str(samples / "sf0.01"))}
+    twins = {table: [row | {"id": -row["id"]} for row in messy[table][::2]] for table in messy.keys() & OPERATIONAL}
+    repeated = {table: rows + twins.get(table, []) for table, rows in messy.items()}
+    shops = {
+        "messy": (spread, messy_folder),
+        "sample": (spark, str(samples / "sf0.01")),
+        "empty": (spark, write_shop(tmp_path_factory.mktemp("empty"), **dict.fromkeys(messy, []))),
+        "repeated": (spark, write_shop(tmp_path_factory.mktemp("repeated"), **repeated)),
+    }
 
     def compare(name: str, shop: str) -> None:
         session, folder = shops[shop]
-        assert_matches_sql(QUERIES[name](session, folder), statement(name), folder)
+        result = QUERIES[name](session, folder)
+        if statement(name) and (shop != "repeated" or name in STATED_FOR_REPEATED_KEYS):
+            assert_matches_sql(result, statement(name), folder)
+        else:
+            result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
@@ -41,3 +58,9 @@ def comparisons(request, spark, samples, messy_folder):
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_query_equals_its_statement(comparisons, name, shop):
     comparisons[name, shop].result()
+
+
+@pytest.mark.parametrize("shop", ["empty", "repeated"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_degenerate_tables(comparisons, name, shop):
+    comparisons[name, shop].result()

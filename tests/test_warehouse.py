@@ -1,22 +1,28 @@
 """The warehouse's written tables, by full refresh, by increment and from a remote database."""
 
+from collections import Counter, defaultdict
 from contextlib import closing
 from os import devnull
 from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.row_by_row import SlowShop
+from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
 from tillhouse.plans.duckdb_sql import BANK_BALANCE, PRODUCT_SALES, SALES_LINES
 from tillhouse.schemas import WAREHOUSE
 from tillhouse.sources.remote import Relation, RemoteDatabase
 from tillhouse.sources.store import Replace
+from tillhouse.warehouse.changes import FACT_KEYS
 from tillhouse.warehouse.extract import NORMALISED_LAYOUT, SAME_LAYOUT, extract
 from tillhouse.warehouse.incremental import refresh_stock_facts, stock_facts
-from tillhouse.warehouse.queries import refresh_product_facts_incremental
+from tillhouse.warehouse.queries import refresh_product_facts_incremental, warehouse_change_log
 from tillhouse.warehouse.refresh import dimensions, refresh
 
+FACTS = {"fact_product_sales": PRODUCT_SALES, "fact_sales": SALES_LINES, "fact_bank_balance": BANK_BALANCE}
+
 
 def test_refresh_replaces_all_tables_with_declared_types(spark, store, messy, messy_folder, tmp_path):
     stale = spark.sql("SELECT 999 AS id, 'Dodo' AS name")
@@ -25,8 +31,7 @@ def test_refresh_replaces_all_tables_with_declared_types(spark, store, messy, me
 
     assert warehouse.version == earlier.version + 1
     assert {name: spark.read.parquet(*warehouse.paths(name)).schema for name in warehouse} == WAREHOUSE
-    stated = {"fact_product_sales": PRODUCT_SALES, "fact_sales": SALES_LINES, "fact_bank_balance": BANK_BALANCE}
-    for fact, sql in stated.items():
+    for fact, sql in FACTS.items():
         assert_matches_sql(warehouse[fact], sql, messy_folder)
     categories, pet_types = (dict(warehouse[name].collect()) for name in ("product_category_dim", "pet_type_dim"))
     assert 999 not in pet_types
@@ -43,6 +48,46 @@ def test_incremental_facts_equal_a_rebuild_and_can_be_merged_twice(spark, messy_
     assert_same_rows(refresh_stock_facts(store, touched)["fact_product_stock"].collect(), rebuilt)
 
 
+def test_incremental_facts_after_all_files_are_loaded(spark, messy, tmp_path):
+    feed = rows_of("purchase_feed", (1, "a.csv", day(1), "I1", day(0), 2, 3, "Bank", "777", "Bank", "888", "P1"))
+    folder = write_shop(tmp_path / "shop", **messy | {"purchase_feed": feed})
+    assert refresh_product_facts_incremental(spark, folder, tmp_path / "store").count() == 1
+    assert refresh_product_facts_incremental(spark, tmp_path / "store").isEmpty()
+
+
+def test_the_change_log_against_comparing_sorted_lists(spark, messy, tmp_path):
+    repeated_lines = [row | {"id": -row["id"]} for row in messy["sales_line"][:40]]
+    tables = messy | {"sales_line": messy["sales_line"] + repeated_lines}
+    loaded = SlowShop(tables)
+    loaded.load_purchases(tables["purchase_feed"])
+    loaded.load_sales(tables["sales_feed"])
+    folders = [write_shop(tmp_path / "before", **tables), write_shop(tmp_path / "after", **loaded.tables)]
+
+    def values(folder, sql, keys):
+        by_key = defaultdict(lambda: defaultdict(Counter))
+        with duckdb_over(folder) as connection:
+            found = connection.sql(sql)
+            for row in (dict(zip(found.columns, row)) for row in found.fetchall()):
+                key = frozenset((name, row.pop(column)) for column, name in keys.items())
+                for column, value in row.items():
+                    by_key[key][column][round(value, 4) if isinstance(value, float) else value] += 1
+        return by_key
+
+    expected, images = [], 0
+    for fact, sql in FACTS.items():
+        old, new = (values(folder, sql, FACT_KEYS[fact]) for folder in folders)
+        for key in (key for key in new if new[key] != old.get(key)):
+            change = ("insert", None)
+            if key in old:
+                change = ("update", ",".join(sorted(name for name in new[key] if new[key][name] != old[key][name])))
+            expected.append((fact, *map(dict(key).get, ("order_num", "product_id", "account_num")), *change))
+            images += sum(next(iter(side[key].values())).total() for side in (old, new) if key in side)
+
+    assert_same_rows(warehouse_change_log(spark, folders[0], tmp_path / "store").collect(), expected)
+    assert {change[4] for change in expected} == {"insert", "update"}
+    assert Store.open(spark, tmp_path / "store")["change_log"].where("row_json LIKE '{%}'").count() == images
+
+
 def test_a_normalised_database_is_extracted_without_loss(spark, store, tmp_path):
     """The database is the Derby that ships with Spark, embedded in the session's JVM without any port."""
     # In the normalised layout an order without an invoice has nowhere to keep invoice details.

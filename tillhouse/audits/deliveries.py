@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, month_of
 from tillhouse.operators.joins import skew_join, union_all
-from tillhouse.operators.ordered import max_before, scan
+from tillhouse.operators.ordered import POSITION, number_rows
 from tillhouse.schemas import FEED_LAYOUTS, LEDGERS, TYPED_FEEDS, Tables
 
+CLOCK_POSTINGS = 9
+_POSTINGS_PER_BLOCK = 4096
+
 
 def redelivered_files(tables: Tables) -> DataFrame:
     """Purchase and sales files that hold just the rows of an earlier file, the `original`, under another name.
@@ -35,20 +38,34 @@ def redelivered_files(tables: Tables) -> DataFrame:
 def late_postings(tables: Tables) -> DataFrame:
     """Per ledger and month, how long its postings kept coming: what a month-end close has to wait for.
 
-    Ids give the posting order. A posting is as many days late as the newest date posted before it lies ahead of its
-    own, and `after_month_end` if that date is in a later month.
+    Ids give the posting order. The day on which a row was posted is taken to be the median date of the last nine
+    postings, which a few misdated ones cannot move. The row is late by the days from its own date to that day, and
+    `after_month_end` if that day is in a later month.
     """
     postings = union_all(
         tables[table].selectExpr(f"'{ledger}' AS ledger", "id", "created_date") for ledger, table in LEDGERS.items()
     )
-    days_late = days_between("created_date", "newest")
+    days_late = days_between("created_date", "posted")
     return (
-        scan(postings, ["ledger"], ["id"], newest=max_before("created_date"))
+        _with_posting_day(postings)
         .groupBy("ledger", F.expr(f"{month_of('created_date')} AS posting_month"))
         .agg(
             F.expr("count(*) AS postings"),
             F.expr(f"count_if({days_late} > 0) AS late"),
-            F.expr(f"count_if({month_of('newest')} > {month_of('created_date')}) AS after_month_end"),
+            F.expr(f"count_if({month_of('posted')} > {month_of('created_date')}) AS after_month_end"),
             F.expr(f"max(greatest({days_late}, 0)) AS most_days_late"),
         )
     )
+
+
+def _with_posting_day(postings: DataFrame) -> DataFrame:
+    """Add the moving median `posted`. Ledgers are cut into blocks, each with a copy of the last rows before it."""
+    own_block, next_block = (f"({POSITION} + {lead}) div {_POSTINGS_PER_BLOCK}" for lead in (0, CLOCK_POSTINGS - 1))
+    latest = f"PARTITION BY ledger, block ORDER BY {POSITION} ROWS {CLOCK_POSTINGS - 1} PRECEDING"
+    return (
+        number_rows(postings, ["ledger", "id"])
+        .selectExpr("*", f"explode(sequence({own_block}, {next_block})) AS block")
+        .selectExpr("*", f"sort_array(collect_list(created_date) OVER ({latest})) AS dates")
+        .where(f"block = {own_block}")
+        .selectExpr(*postings.columns, "dates[(size(dates) - 1) div 2] AS posted")
+    )

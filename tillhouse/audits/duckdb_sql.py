@@ -156,10 +156,46 @@ REDELIVERED_FILES = f"""
 
 LATE_POSTINGS = """
     WITH postings AS (
-        SELECT ledger, created_date::DATE AS day, max(day) OVER (PARTITION BY ledger ORDER BY id) AS newest
+        SELECT ledger, created_date::DATE AS day,
+               greatest(day, quantile_disc(day, 0.5) OVER (PARTITION BY ledger ORDER BY id ROWS 8 PRECEDING)) AS newest
         FROM (SELECT 'stock' AS ledger, id, created_date FROM inventory_transaction
               UNION ALL SELECT 'money', id, created_date FROM finance_transaction))
     SELECT ledger, date_trunc('month', day)::DATE AS posting_month, count(*) AS postings,
            count(*) FILTER (newest > day) AS late, count(*) FILTER (newest > last_day(day)) AS after_month_end,
            max(newest - day)::INT AS most_days_late
     FROM postings GROUP BY ALL"""
+
+
+def _judged(table: str, *keys: str, allowed: str = "true", parents: tuple[tuple[str, str, str], ...] = ()) -> str:
+    found = [f"{own} IN (SELECT {key} FROM judged_{parent} WHERE reason IS NULL)" for own, parent, key in parents]
+    repeated = [
+        f"({key.replace(',', ' IS NOT NULL AND')} IS NOT NULL AND id > min(id) OVER (PARTITION BY fault, {key}))"
+        for key in keys
+    ]
+    return f"""judged_{table} AS (
+        SELECT *, '{table}' AS table_name, coalesce(fault, IF({" OR ".join(repeated)}, 'repeated_key', NULL)) AS reason
+        FROM (SELECT *, CASE WHEN NOT {allowed} THEN 'bad_value'
+                             WHEN ({" AND ".join(found) or "true"}) IS NOT TRUE THEN 'missing_parent' END AS fault
+              FROM {table}))"""
+
+
+_CUSTOMER = ("customer_id", "shop_customer", "id")
+_PRODUCT = ("product_id", "product", "id")
+_POSTING_KEYS = ("sales_num, product_id", "purch_num, product_id")
+_POSTING_TYPE = "type IN ('ADJUSTMENT', 'RECEIPT', 'ISSUED')"
+_STATUS = "status IN ('CREATED', 'CONFIRMED', 'INVOICED', 'DELIVERED')"
+_JUDGED_TABLES = [
+    _judged("shop_customer", "customer_num", allowed="gender IN ('MALE', 'FEMALE')"),
+    _judged("product", "item_num"),
+    _judged("bank_accounts", "account_num"),
+    _judged("sales_order", "order_num", "invoice_id", allowed=_STATUS, parents=(_CUSTOMER,)),
+    _judged("sales_line", "sales_id, product_id", parents=(("sales_id", "sales_order", "id"), _PRODUCT)),
+    _judged("invoice_line", "invoice_id, product_id", parents=(("invoice_id", "sales_order", "invoice_id"), _PRODUCT)),
+    _judged("inventory_transaction", *_POSTING_KEYS, allowed=_POSTING_TYPE, parents=(_PRODUCT,)),
+    _judged("finance_transaction", *_POSTING_KEYS, allowed=_POSTING_TYPE),
+]
+
+PUBLISH_CHECKED_TABLES = f"WITH {', '.join(_JUDGED_TABLES)} " + " UNION ALL ".join(
+    f"SELECT table_name, id AS row_id, reason FROM {judged.split()[0]} WHERE reason IS NOT NULL"
+    for judged in _JUDGED_TABLES
+)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import constraints, deliveries, reconciliation
+from tillhouse.audits import constraints, deliveries, publishing, reconciliation
 from tillhouse.schemas import PRIMARY_KEYS, UNIQUE_KEYS
 from tillhouse.sources.store import Replace, Store
 
@@ -72,3 +72,9 @@ def redelivered_files(spark: SparkSession, location: str) -> DataFrame:
 def late_postings(spark: SparkSession, location: str) -> DataFrame:
     """How many of each month's ledger rows were posted late, and by how much."""
     return deliveries.late_postings(Store.open(spark, location))
+
+
+def publish_checked_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Publish the business tables to a new checked store at `target`; return the rows that had to be set aside."""
+    published = publishing.publish_checked(Store.open(spark, location), Store.create_checked(spark, target))
+    return published["row_quarantine"].drop("row_json")

@@ -7,9 +7,11 @@ the shared working folder, and the result is read from there.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loads.purchases import load_purchases
+from tillhouse.loads.sales import load_sales
 from tillhouse.schemas import STOCK
 from tillhouse.sources.csv_feeds import parse_lines
 from tillhouse.sources.store import Replace, Store
+from tillhouse.warehouse.changes import log_changes
 from tillhouse.warehouse.incremental import rebuild_stock_facts, refresh_stock_facts
 from tillhouse.warehouse.price_history import price_versions
 from tillhouse.warehouse.refresh import control_totals, refresh
@@ -25,7 +27,7 @@ def refresh_product_facts_incremental(spark: SparkSession, location: str, target
     """Load the purchase feed and update only the touched products' facts; return their old and new values."""
     before = rebuild_stock_facts(Store.open(spark, location).branch(target))
     load = load_purchases(before, before["purchase_feed"])
-    touched = load.touched[STOCK].select("product_id").distinct()
+    touched = load.upserted(STOCK).select("product_id").distinct()
     after = refresh_stock_facts(load.store, touched)
     old = before["fact_product_stock"].toDF("product_id", "old_on_hand", "old_purch_price")
     new = after["fact_product_stock"].toDF("product_id", "new_on_hand", "new_purch_price")
@@ -38,3 +40,12 @@ def product_price_history(spark: SparkSession, location: str, target: str | None
     store = Store.open(spark, location).branch(target)
     versions = price_versions(store, parse_lines(store["feed_lines"], "products"))
     return store.commit({"price_history": Replace(versions)})["price_history"]
+
+
+def warehouse_change_log(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Refresh the warehouse before and after the purchase and sales loads; log and return the facts that changed."""
+    stored = Store.open(spark, location).branch(target)
+    before = refresh(stored, stored)
+    loaded = load_sales(load_purchases(before, before["purchase_feed"]).store, before["sales_feed"]).store
+    _, changes = log_changes(before, refresh(loaded, loaded))
+    return changes.select("table_name", "order_num", "product_id", "account_num", "change_type", "changed_columns")
