@@ -26,6 +26,7 @@ def load_sales_backlog(
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
+    postings = [*postings, post_row_counts]
     intake = take_in(store, "sales", rows, scope_of(postings))
     spans = pin(file_verdicts(intake.rows, "sales").where("accepted").select("file_name", "last_seq"))
     for start, end in pairwise([None, *_cuts(intake.files, commits), None]):
@@ -33,7 +34,7 @@ def load_sales_backlog(
         waiting = intake.files.where(f"NOT ({_within('first_seq', None, end)})")
         nearby = _rows_in_reach(intake.rows, spans, files, waiting)
         fold = partial(_fold_touched_orders, nearby)
-        result = publish(store, Intake(nearby, files), fold, [*postings, post_row_counts])
+        result = publish(store, Intake(nearby, files), fold, postings)
         store = result.store
         yield result
 
