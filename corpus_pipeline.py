@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. Its result is
 written as Parquet to the shared folder and read back, so a lost executor never costs more than one stage.
+
+Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import bpe
@@ -12,6 +16,7 @@ from tillhouse.llm.mixing import mix_documents
 from tillhouse.llm.queries import RECIPE, production_ranks, read_table, token_digests, toxicity_model
 from tillhouse.llm.simhash_dedup import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic
+from tillhouse.session import build_session
 from tillhouse.workspace import pin
 
 
@@ -56,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
