@@ -25,6 +25,7 @@ from tillhouse.workspace import pin
 NGRAM_LENGTHS = (4, 5, 6, 7, 8)
 BUCKET_BITS = 22
 COUNT_SHARDS = 256
+TASKS_PER_SUM = 1000
 FAMILY_SHINGLE_WORDS = 5
 MAX_FEATURES = 32_768
 # A feature needs a G statistic that chance reaches once in a thousand times, and a ratio of e to 1 either way.
@@ -139,7 +140,11 @@ def _features(text: str, buckets: np.ndarray) -> Column:
 
 def _count_ngrams(examples: DataFrame) -> np.ndarray:
     """For each label and bucket, the number of texts that hold it. Its size is fixed, whatever the corpus."""
-    shards = examples.mapInArrow(_task_counts, _COUNTS).groupBy("shard").applyInArrow(_summed_counts, _COUNTS)
+    # Summing in two steps keeps any one task from adding up the counts of all others.
+    team = F.expr(f"spark_partition_id() div {TASKS_PER_SUM}")
+    shards = examples.mapInArrow(_task_counts, _COUNTS).withColumn("team", team)
+    for keys in (["shard", "team"], ["shard"]):
+        shards = shards.groupBy(*keys).applyInArrow(_summed_counts, _COUNTS)
     counts = np.zeros((2, COUNT_SHARDS, (1 << BUCKET_BITS) // COUNT_SHARDS), np.uint32)
     for shard, packed in shards.collect():
         counts[:, shard] = _unpacked(packed).reshape(2, -1)
