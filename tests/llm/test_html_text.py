@@ -32,6 +32,7 @@ LAYOUTS = {
     "sections": f"<article><h1>Otters</h1><section><div>{BODY}</div></section></article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Otters</h1>{BODY}<tr><td><a href=/>Home</a></table>",
     "wrapped in a form": f"<form><nav>Home</nav><div><h1>Otters</h1>{BODY}</div></form>",
+    "misleading names": f"<div class=sidebar-left><article class='post comments-open'><h1>Otters</h1>{BODY}</div>",
     "nothing closed": f"""<BODY><NAV><a href=/>Home</NAV></span><ARTICLE><H1>Otters</H2>
         <P title='a>b'><b>{FIRST}<P>{SECOND}""",
 }

@@ -40,6 +40,7 @@ FURNITURE_NAMES = frozenset(
     navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+PAGE_HEADS = frozenset("banner header masthead".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 FULL_PARAGRAPH_CHARS = 25
@@ -113,6 +114,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = _parse(html.removeprefix("\ufeff"))
+    _spread_furniture(elements, blocks)
     _award_points(elements, blocks)
     kept = _article_parts(elements)
     for element in elements:
@@ -122,9 +124,22 @@ def main_text(html: str) -> str:
     return "\n\n".join(block.text for block in blocks if block.text and block.owner in kept)
 
 
-def _award_points(elements: list[Element], blocks: list[Block]) -> None:
+def _spread_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """What lies in furniture is furniture. A form or box with the headline and most text only wraps the article."""
+    held, headed = Counter(), set()
+    for holder, text in (piece for block in blocks for piece in block.pieces):
+        held[holder] += 0 if holder.in_link else len(text.strip())
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element]
+        if element.tag in ("h1", "main") or element in headed:
+            headed.add(element.parent)
     for element in elements[1:]:
-        element.furniture |= element.parent.furniture
+        wraps = element in headed and 2 * held[element] > held[elements[0]]
+        wraps = wraps and PAGE_HEADS.isdisjoint({element.tag, *element.names})
+        element.furniture = element.parent.furniture or (element.furniture and not wraps)
+
+
+def _award_points(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
         shown = [(holder, text) for holder, text in block.pieces if not holder.furniture]
         block.text = " ".join("".join(text for _, text in shown).split())
@@ -193,8 +208,6 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
                 close(open_blocks[-1].tag)
             if tag == "a":
                 close(tag)
-            if tag in ("article", "h1", "main") and not open_tags[tag]:
-                _spare_wrappers(path, tag)
             elements.append(_element(tag, attributes, path[-1], in_article=open_tags["article"] > 0))
             path.append(elements[-1])
             open_tags[tag] += 1
@@ -206,13 +219,6 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
-def _spare_wrappers(path: list[Element], tag: str) -> None:
-    """Some sites wrap the whole page in a form, or in an element named like furniture."""
-    for wrapper in path[: 2 * len(ANCESTOR_SHARES)]:
-        if tag == "main" or wrapper.tag == "form":
-            wrapper.furniture = False
-
-
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     """Each text with the tag that follows it, whether that is an end tag, and its attributes. Scripts are skipped."""
     position = 0
