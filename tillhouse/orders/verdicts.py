@@ -49,7 +49,7 @@ def judge_calls(tables: Tables, calls: DataFrame, call_types: Collection[str] =
         verdicts = verdicts.withColumn("order_id", F.coalesce("stored_id", fresh_id))
     verdicts = pin(verdicts)
     if "add_line" in call_types:
-        verdicts = pin(_refuse_repeated_lines(tables, verdicts))
+        verdicts = _refuse_repeated_lines(tables, verdicts)
     return verdicts.selectExpr("*", f"{_OUTCOME} AS outcome")
 
 
@@ -73,14 +73,13 @@ def _prepared(tables: Tables, calls: DataFrame, call_types: Collection[str]) ->
 
 def _refuse_repeated_lines(tables: Tables, verdicts: DataFrame) -> DataFrame:
     """Of the sound calls that add one product to one order, only the first passes, and none if the line is stored."""
-    sound = "call_type = 'add_line' AND reason IS NULL"
     keys = ["order_id", "product_id"]
-    first = verdicts.where(sound).groupBy(*keys).agg(F.min(POSITION).alias(POSITION))
-    lines = tables["sales_line"].selectExpr("sales_id AS order_id", "product_id")
-    taken = skew_join(lines, first, keys, "left_semi").distinct()
-    winners = first.join(taken, keys, "left_anti").selectExpr(POSITION, "true AS wins")
-    return (
-        verdicts.join(winners, POSITION, "left")
-        .withColumn("reason", F.expr(f"IF({sound} AND wins IS NULL, 'duplicate_line', reason)"))
-        .drop("wins")
-    )
+    sound = verdicts.where("call_type = 'add_line' AND reason IS NULL").select(*keys, POSITION)
+    lines = tables["sales_line"].selectExpr("sales_id AS order_id", "product_id", f"0L AS {POSITION}")
+    claims = sound.union(skew_join(lines, sound.select(*keys).distinct(), keys, "left_semi")).groupBy(*keys)
+    contested = claims.agg(F.min(POSITION).alias("winner"), F.count("*").alias("claims")).where("claims > 1")
+    losers = pin(skew_join(sound, contested, keys).where(f"{POSITION} > winner").selectExpr(POSITION, "true AS loses"))
+    # Only the few refusals are written, and only the calls that add a line are joined to them.
+    added = verdicts.where("call_type = 'add_line'").join(losers, POSITION, "left")
+    added = added.withColumn("reason", F.expr("IF(loses, 'duplicate_line', reason)")).drop("loses")
+    return verdicts.where("call_type != 'add_line'").unionByName(added)
