@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import components
-from tillhouse.llm.buckets import compare_within_buckets, whole_groups
+from tillhouse.llm.buckets import CHUNK_BYTES, compare_within_buckets, whole_groups
 from tillhouse.llm.fingerprints import close_pairs, covering_masks, majority_bits
-from tillhouse.llm.frames import CHUNK_BYTES, rebatched
+from tillhouse.llm.frames import rebatched
 from tillhouse.llm.graph import least_reachable
 from tillhouse.workspace import pin
 

@@ -13,8 +13,9 @@ import base64
 import heapq
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +26,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.buckets import run_bounds
-from tillhouse.llm.frames import CHUNK_BYTES, rebatched
+from tillhouse.llm.frames import rebatched
 from tillhouse.llm.texts import text_bytes
 from tillhouse.workspace import pin_bucketed
 
 # The split pattern that the 50k byte-level vocabularies were trained with.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 << 20
+PARTS_PER_BLOCK = 8
 WORD_BYTES_AT_ONCE = 8 << 20
 STRETCHES_AT_ONCE = 1 << 15
 
 Ranks = Mapping[bytes, int]
 
+_BLOCKS = "parts array<struct<doc_ids: array<long>, word_counts: binary, slots: binary>>, words array<binary>"
 _SLOT_ORDER = [("uses", "descending"), ("word", "ascending")]
 
 
+class _Part(NamedTuple):
+    """Some documents cut into stretches: the `distinct` ones, their `uses`, and which one stands at each position."""
+
+    doc_ids: list[int | None]
+    first_positions: np.ndarray
+    packed_positions: bytes
+    distinct: pa.BinaryArray
+    uses: np.ndarray
+
+
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Read a `.tiktoken` file on this machine: per line a token's bytes in Base64 and its rank, which is its id."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
@@ -55,18 +68,17 @@ def encode(docs: DataFrame, ranks: Ranks, *, block_bytes: int = BLOCK_BYTES) ->
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"a byte-level vocabulary needs a token for every byte, but {len(missing)} have none")
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
-    blocks = texts.mapInArrow(
-        lambda batches: map(_block, rebatched(batches, block_bytes)),
-        "doc_ids array<long>, word_counts binary, slots binary, words array<binary>",
-    )
+    blocks = texts.mapInArrow(partial(_blocks, block_bytes=block_bytes), _BLOCKS)
     blocks = pin_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
     uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     answers = uses.repartition("word").sortWithinPartitions("word").mapInArrow(
         partial(_answers, ranks=ranks), "block long, slots binary, id_counts binary, ids binary"
     )
-    joined = blocks.drop("words").groupBy("block").cogroup(answers.groupBy("block"))
-    return joined.applyInArrow(_reassembled, "doc_id long, token_ids array<int>")
+    # A block's answers are no larger than its list of words.
+    gathered = answers.groupBy("block").agg(F.expr("collect_list(struct(slots, id_counts, ids)) AS answers"))
+    joined = blocks.drop("words").join(gathered.hint("merge"), "block", "left")
+    return joined.mapInArrow(_reassembled, "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -110,27 +122,40 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for a block of documents: their ids and word counts, the slot at each position, and the slots' words."""
-    parts = [_stretches(part["text"]) for part in rebatched([docs], CHUNK_BYTES)]
-    stretches = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Texts are taken a part at a time and kept packed, so that no block is ever unpacked as a whole."""
+    parts = map(_part, rebatched(batches, block_bytes // PARTS_PER_BLOCK))
+    while block := list(islice(parts, PARTS_PER_BLOCK)):
+        yield _block(block)
+
+
+def _part(docs: pa.RecordBatch) -> _Part:
+    stretches = _stretches(docs["text"])
+    coded = stretches.values.dictionary_encode()
+    codes, starts = coded.indices.to_numpy(), stretches.offsets.to_numpy()
+    return _Part(docs["doc_id"].to_pylist(), starts, _packed(codes), coded.dictionary, np.bincount(codes))
+
+
+def _block(parts: list[_Part]) -> pa.RecordBatch:
+    """One row with a block's distinct words and, per part, its documents' word counts and the slot at each position."""
+    stretches = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
     words = _split_words(stretches.dictionary)
     distinct = words.values.dictionary_encode()
 
     # Frequent words get the low slots, and equally frequent ones lie in order, so that slots and words compress well.
-    uses = np.bincount(distinct.indices, np.repeat(np.bincount(stretches.indices), words.value_lengths()))
+    stretch_uses = np.bincount(stretches.indices, np.concatenate([part.uses for part in parts]))
+    uses = np.bincount(distinct.indices, np.repeat(stretch_uses, words.value_lengths()))
     order = pc.sort_indices(pa.table({"uses": uses, "word": distinct.dictionary}), _SLOT_ORDER)
-    slot_of = np.argsort(order).astype(np.int32)
-    slots = pa.ListArray.from_arrays(words.offsets, slot_of[distinct.indices]).take(stretches.indices)
-    first_stretches = _offsets(np.concatenate([part.value_lengths().to_numpy() for part in parts]))
-    return pa.record_batch(
-        {
-            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-            "word_counts": [_packed(np.diff(slots.offsets.to_numpy()[first_stretches]))],
-            "slots": [_packed(slots.values.to_numpy())],
-            "words": pa.ListArray.from_arrays([0, len(order)], distinct.dictionary.take(order)),
-        }
-    )
+    stretch_slots = pa.ListArray.from_arrays(words.offsets, np.argsort(order).astype(np.int32)[distinct.indices])
+
+    laid_out = []
+    for part, start in zip(parts, _offsets([len(part.distinct) for part in parts])):
+        slots = stretch_slots.take(stretches.indices[start:].take(_unpacked(part.packed_positions)))
+        word_counts = _packed(np.diff(slots.offsets.to_numpy()[part.first_positions]))
+        laid_out.append((part.doc_ids, word_counts, _packed(slots.values.to_numpy())))
+    layout = pa.struct({"doc_ids": pa.list_(pa.int64()), "word_counts": pa.binary(), "slots": pa.binary()})
+    listed = pa.ListArray.from_arrays([0, len(order)], distinct.dictionary.take(order))
+    return pa.record_batch({"parts": pa.array([laid_out], pa.list_(layout)), "words": listed})
 
 
 def _stretches(texts: pa.BinaryArray) -> pa.ListArray:
@@ -183,15 +208,23 @@ def _answers(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.Rec
         )
 
 
-def _reassembled(block: pa.Table, answers: pa.Table) -> pa.Table:
-    def numbers(column: pa.ChunkedArray) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.int32), *(_unpacked(packed.as_py()) for packed in column)])
+def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batches:
+        for parts, answers in zip(blocks["parts"], blocks["answers"]):
+            slot_ids = _ids_by_slot(answers.as_py() or [])
+            for part in parts:
+                by_position = slot_ids.take(_unpacked(part["slots"].as_py()))
+                first_tokens = by_position.offsets.take(_offsets(_unpacked(part["word_counts"].as_py())))
+                token_ids = pa.ListArray.from_arrays(first_tokens, by_position.values)
+                yield pa.record_batch({"doc_id": part["doc_ids"].values, "token_ids": token_ids})
+
 
-    answered = pa.ListArray.from_arrays(_offsets(numbers(answers["id_counts"])), numbers(answers["ids"]))
-    by_position = answered.take(np.argsort(numbers(answers["slots"]))).take(numbers(block["slots"]))
-    first_tokens = by_position.offsets.take(_offsets(numbers(block["word_counts"])))
-    token_ids = pa.ListArray.from_arrays(first_tokens, by_position.values)
-    return pa.table({"doc_id": block["doc_ids"][0].values, "token_ids": token_ids})
+def _ids_by_slot(answers: list[dict[str, bytes]]) -> pa.ListArray:
+    slots, id_counts, ids = (
+        np.concatenate([np.zeros(0, np.int32), *(_unpacked(answer[name]) for answer in answers)])
+        for name in ("slots", "id_counts", "ids")
+    )
+    return pa.ListArray.from_arrays(_offsets(id_counts), ids).take(np.argsort(slots))
 
 
 def _offsets(lengths: np.ndarray | list[int]) -> np.ndarray:

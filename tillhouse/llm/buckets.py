@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import CHUNK_BYTES, rebatched
+from tillhouse.llm.frames import rebatched
 from tillhouse.operators.joins import lookup_join
 from tillhouse.workspace import pin
 
 # The size of a bucket is estimated from about this many rows per tile. It decides where pairs meet, never whether.
 PROBES_PER_TILE = 64
+CHUNK_BYTES = 1 << 20
 
 
 def compare_within_buckets(

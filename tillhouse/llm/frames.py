@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 # Rows of a few numbers each; this many make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
-CHUNK_BYTES = 1 << 20
 
 
 def broadcast_if_few(numbers: DataFrame, counted: DataFrame | None = None) -> DataFrame:
