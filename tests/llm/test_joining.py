@@ -1,4 +1,4 @@
-"""The pieces that all near-duplicate operators share: bucket joins, close fingerprints and connected groups."""
+"""The pieces that several operators share: bucket joins, hashes, close fingerprints and connected groups."""
 
 import random
 from collections import Counter
@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import components
+from tests.llm.corpora import components, prose
+from tillhouse.llm import hashing
 from tillhouse.llm.buckets import CHUNK_BYTES, compare_within_buckets, whole_groups
 from tillhouse.llm.fingerprints import close_pairs, covering_masks, majority_bits
 from tillhouse.llm.frames import rebatched
@@ -39,6 +40,16 @@ def test_recut_batches_keep_all_rows_and_tear_no_group():
     assert max(Counter(key for chunk in chunks for key in chunk["group"].unique().to_pylist()).values()) == 1
 
 
+def test_windows_neither_lose_nor_repeat_an_ngram(monkeypatch):
+    def buckets(text):
+        return sorted(np.concatenate(list(hashing.ngram_buckets(text, (1, 3, 8), 22))))
+
+    text = prose(random.Random(0), 30, "bb")
+    whole = buckets(text)
+    monkeypatch.setattr(hashing, "WINDOW_CHARS", 5)
+    assert buckets(text) == whole and len(whole) == 3 * len(text) - 2 - 7
+
+
 def test_majority_bits_of_runs_of_any_length():
     counts = [0, 1, 2, 254, 255, 256, 0, 1000, 0]
     hashes = np.random.default_rng(0).integers(0, 2**64, sum(counts), np.uint64) | np.uint64(1)

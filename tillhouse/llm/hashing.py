@@ -1,11 +1,13 @@
 """Hashes of numbers, word shingles and character n-grams. They are the same on every machine and in every run."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
 SHINGLE_SEED = 42
+WINDOW_CHARS = 1 << 13
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA, FIRST_MULTIPLIER, SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # A prime near 2 ** 32 divided by the golden ratio.
@@ -32,12 +34,17 @@ def shingle_hashes(text: bytes, shingle_words: int) -> list[int]:
     return [xxh64_intdigest(shingle, SHINGLE_SEED) for shingle in map(b" ".join, shingles)]
 
 
-def ngram_buckets(text: str, lengths: Sequence[int], bits: int) -> np.ndarray:
-    """One bucket below `2 ** bits` for every character n-gram of `text` of the given lengths, repeats included."""
-    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    hashes, found = np.ones(len(characters) + 1, np.uint32), []
-    for length in range(1, max(lengths) + 1):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[length - 1 :]) * NGRAM_MULTIPLIER
-        if length in lengths:
-            found.append(hashes)
-    return np.concatenate(found) >> (32 - bits)
+def ngram_buckets(text: str, lengths: Sequence[int], bits: int) -> Iterator[np.ndarray]:
+    """One bucket below `2 ** bits` for every character n-gram of `text` of the given lengths, repeats included.
+
+    They come a window of starting places at a time, so that a very long text takes no more memory than its own.
+    """
+    for start in range(0, len(text), WINDOW_CHARS):
+        window = text[start : start + WINDOW_CHARS + max(lengths) - 1]
+        characters = np.frombuffer(window.encode("utf-32-le"), np.uint32)
+        hashes, found = np.ones(len(characters) + 1, np.uint32), []
+        for length in range(1, max(lengths) + 1):
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[length - 1 :]) * NGRAM_MULTIPLIER
+            if length in lengths:
+                found.append(hashes[:WINDOW_CHARS])
+        yield np.concatenate(found) >> (32 - bits)

@@ -26,7 +26,6 @@ SAMPLE_CHARS = 1000
 LEARNING_RATE = 1.0
 EPOCHS, MIN_STEPS = 2, 10_000
 CALIBRATION_EVERY, CALIBRATION_EXCERPTS = 10, 3000
-NGRAMS_AT_ONCE = 1 << 14
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -60,12 +59,12 @@ class LanguageModel:
 
     def evidence(self, words: str) -> tuple[np.ndarray, int, float]:
         """The raw logits, the number of n-grams, and the share of them that is familiar."""
-        buckets, total = _subwords(words), np.zeros(DIMENSIONS)
-        for start in range(0, len(buckets), NGRAMS_AT_ONCE):
-            rows = self.embeddings.take(buckets[start : start + NGRAMS_AT_ONCE], axis=0)
-            total += np.ones(len(rows), np.float32) @ rows
-        familiar_share = np.count_nonzero(self.familiar.take(buckets)) / len(buckets)
-        return total / len(buckets) @ self.classifier, len(buckets), familiar_share
+        total, ngrams, familiar = np.zeros(DIMENSIONS), 0, 0
+        for buckets in _subwords(words):
+            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+            ngrams += len(buckets)
+            familiar += np.count_nonzero(self.familiar.take(buckets))
+        return total / ngrams @ self.classifier, ngrams, familiar / ngrams
 
 
 def fit_languages(
@@ -105,7 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: prediction[name] for name in _PREDICTION.names})
 
 
-def _subwords(words: str) -> np.ndarray:
+def _subwords(words: str) -> Iterator[np.ndarray]:
     return ngram_buckets(f" {words} ", NGRAM_LENGTHS, BUCKET_BITS)
 
 
@@ -154,7 +153,7 @@ def _trained(
 
     steps = max(EPOCHS * len(examples), MIN_STEPS)
     for step, (language, words) in enumerate(islice(_excerpts(examples, random), steps)):
-        buckets, counts = np.unique(_subwords(words), return_counts=True)
+        buckets, counts = np.unique(np.concatenate([*_subwords(words)]), return_counts=True)
         shares, rows = (counts / counts.sum()).astype(np.float32), embeddings.take(buckets, axis=0)
         mean = shares @ rows
         error = _softmax(mean @ classifier)

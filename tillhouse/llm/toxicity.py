@@ -101,7 +101,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _ngrams(text: bytes) -> np.ndarray:
+def _ngrams(text: bytes) -> Iterator[np.ndarray]:
     return ngram_buckets(f" {plain_words(text)} ", NGRAM_LENGTHS, BUCKET_BITS)
 
 
@@ -122,8 +122,10 @@ def _feature_finder(buckets: np.ndarray) -> Callable[[bytes], np.ndarray]:
     places[buckets] = np.arange(1, len(buckets) + 1)
 
     def features(text: bytes) -> np.ndarray:
-        found = places.take(_ngrams(text))
-        return np.unique(found[found > 0]).astype(np.int32) - 1
+        held = places[:0]
+        for found in map(places.take, _ngrams(text)):
+            held = np.union1d(held, found[found > 0])
+        return held.astype(np.int32) - 1
 
     return features
 
@@ -153,10 +155,14 @@ def _count_ngrams(examples: DataFrame) -> np.ndarray:
 
 def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << BUCKET_BITS), np.uint32)
-    for batch in batches:
-        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
+    last_holder = np.zeros(1 << BUCKET_BITS, np.uint32)
+    examples = (example for batch in batches for example in zip(batch["text"], batch["toxic"].to_pylist()))
+    for number, (text, label) in enumerate(examples, start=1):
+        for buckets in _ngrams(text.as_py()):
             # An index that repeats is raised only once, so this counts texts and not occurrences.
-            counts[label][_ngrams(text.as_py())] += 1
+            new = buckets[last_holder.take(buckets) != number]
+            counts[label][new] += 1
+            last_holder[new] = number
     if counts.any():
         shards = [zlib.compress(shard.tobytes(), 1) for shard in np.split(counts, COUNT_SHARDS, axis=1)]
         yield pa.record_batch({"shard": np.arange(COUNT_SHARDS, dtype=np.int32), "counts": shards})
