@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.buckets import run_bounds
-from tillhouse.llm.frames import rebatched
+from tillhouse.llm.frames import prefer_small_batches, rebatched
 from tillhouse.llm.texts import text_bytes
 from tillhouse.workspace import pin_bucketed
 
@@ -67,6 +67,7 @@ def encode(docs: DataFrame, ranks: Ranks, *, block_bytes: int = BLOCK_BYTES) ->
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"a byte-level vocabulary needs a token for every byte, but {len(missing)} have none")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
     blocks = texts.mapInArrow(partial(_blocks, block_bytes=block_bytes), _BLOCKS)
     blocks = pin_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")

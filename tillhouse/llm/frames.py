@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a few numbers each; this many make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def broadcast_if_few(numbers: DataFrame, counted: DataFrame | None = None) -> DataFrame:
@@ -20,6 +21,15 @@ def broadcast_if_few(numbers: DataFrame, counted: DataFrame | None = None) -> Da
     return F.broadcast(numbers) if rows <= MAX_BROADCAST_ROWS else numbers
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, have it send Python a few megabytes at a time.
+
+    Texts fill Spark's default of 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of roughly `size` bytes, none of them empty."""
     waiting, held = [], 0

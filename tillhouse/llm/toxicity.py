@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import broadcast_if_few
+from tillhouse.llm.frames import broadcast_if_few, prefer_small_batches
 from tillhouse.llm.hashing import ngram_buckets, shingle_hashes
 from tillhouse.llm.texts import plain_words, text_bytes
 from tillhouse.operators.joins import union_all
@@ -67,6 +67,7 @@ def fit_toxicity(
     hold more than about `max_training_entries` features. If a label is missing altogether, every text gets the same
     score, which is below the threshold unless all labels say toxic.
     """
+    prefer_small_batches(docs.sparkSession)
     marks = labels.where("toxic IS NOT NULL").selectExpr("doc_id", "int(int(toxic) != 0) AS toxic")
     texts = docs.select("doc_id", text_bytes("text").alias("text"))
 
