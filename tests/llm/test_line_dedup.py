@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import components, documents, prose, reworded, with_clashing_columns
+from tillhouse.llm import frames
 from tillhouse.llm.edit_distance import are_similar, edit_distance, greedy_edits
 from tillhouse.llm.hashing import scramble
-from tillhouse.llm.line_dedup import MAX_DISTANCE, SHINGLE_BYTES, drop_repeated_lines, line_fingerprints
+from tillhouse.llm.line_dedup import FINGERPRINTS, MAX_DISTANCE, drop_repeated_lines, line_fingerprints
 
 
 def table_distance(first, second):
@@ -23,9 +24,9 @@ def table_distance(first, second):
     return row[-1]
 
 
-def fingerprint(line):
-    shingles = {line[start : start + SHINGLE_BYTES].ljust(SHINGLE_BYTES) for start in range(len(line))}
-    bits = [f"{value:064b}" for value in scramble(np.array([int.from_bytes(s, "little") for s in shingles]))]
+def fingerprint(line, size=5, seed=0):
+    shingles = {line[start : start + size].ljust(size) for start in range(len(line))}
+    bits = [f"{value:064b}" for value in scramble(np.array([int.from_bytes(s, "little") for s in shingles]), seed)]
     return int("".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits)), 2)
 
 
@@ -38,12 +39,12 @@ def test_edit_distance(first, second):
 
 def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     lines = [b"a", b"short", "größer als gedacht".encode(), b"long line " * 100]
-    assert line_fingerprints(lines).view(np.uint64).tolist() == list(map(fingerprint, lines))
+    assert line_fingerprints(lines, 5).view(np.uint64).tolist() == list(map(fingerprint, lines))
 
 
 def test_long_lines_are_not_close_merely_for_sharing_a_frequent_word():
     dice = random.Random(14)
-    prints = line_fingerprints([prose(dice, 300).replace(" ", " of the ").encode() for _ in range(100)])
+    prints = line_fingerprints([prose(dice, 300).replace(" ", " of the ").encode() for _ in range(100)], 5)
     assert min(np.bitwise_count(a ^ b) for a, b in combinations(prints.view(np.uint64), 2)) > MAX_DISTANCE
 
 
@@ -83,18 +84,21 @@ def test_texts_without_any_words(spark):
     assert sorted(found.collect()) == [(1, "\n-", 0), (2, None, 0)]
 
 
-@pytest.mark.parametrize("tile_rows", [16, 1000])
-def test_fuzzy_lines_against_all_pairs(spark, no_broadcasts, tile_rows):
+@pytest.mark.parametrize("tile_rows, broadcast_rows", [(64, -1), (1000, 1000)])
+def test_fuzzy_lines_against_all_pairs(spark, no_broadcasts, monkeypatch, tile_rows, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     dice = random.Random(15)
-    templates = [prose(dice, 80) for _ in range(12)]
+    templates = [prose(dice, words) for words in [80, 10, 26] * 4]
     lines = [reworded(dice, dice.choice(templates[:1] * 6 + templates), dice.randrange(4)) for _ in range(280)]
     # Swapping halves keeps nearly all shingles, so only the edit distance can tell these lines apart.
     halves = [(prose(dice, 150), prose(dice, 150, "bb")) for _ in range(10)]
     lines += [" ".join(order) for pair in halves for order in (pair, pair[::-1])]
     dice.shuffle(lines)
 
-    prints = [fingerprint(line.encode()) for line in lines]
-    close = [(a, b) for a, b in combinations(range(300), 2) if (prints[a] ^ prints[b]).bit_count() <= MAX_DISTANCE]
+    close = set()
+    for seed, (size, longest) in enumerate(FINGERPRINTS):
+        prints = {n: fingerprint(line.encode(), size, seed) for n, line in enumerate(lines) if len(line) <= longest}
+        close |= {(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= MAX_DISTANCE}
     links = [(a, b) for a, b in close if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))]
     firsts = set(components(range(300), links).values())
     assert len(links) < len(close) and len(firsts) < len(set(lines)) - 50

@@ -56,10 +56,10 @@ def covering_masks(rows: int, max_distance: int, field_bits: int = 1, field_agre
     return [sum(chosen) for chosen in combinations(blocks, count - max_distance)]
 
 
-def masked_buckets(column: str, masks: Sequence[int]) -> Column:
-    """One row per `mask`, by its index, with the `bucket` of all values that equal this one under it."""
+def masked_buckets(column: str, masks: Sequence[int], kind: str = "0") -> Column:
+    """One row per `mask`, by its index, with the `bucket` of all values of this `kind` that equal this one under it."""
     signed = np.array(masks, np.uint64).view(np.int64)
-    buckets = ", ".join(f"xxhash64({index}, {column} & {mask}L)" for index, mask in enumerate(signed))
+    buckets = ", ".join(f"xxhash64({kind}, {index}, {column} & {mask}L)" for index, mask in enumerate(signed))
     return F.expr(f"posexplode(array({buckets})) AS (mask, bucket)")
 
 

@@ -3,6 +3,7 @@
 Lines are normalised and fingerprinted by SimHash. Two distinct lines link if their fingerprints differ in few bits
 and their edit similarity is high. Candidates come from a join on blocks of the fingerprint: by the pigeonhole
 principle, close fingerprints agree on some blocks entirely. Of each connected group only the first occurrence stays.
+One edit moves the fingerprint of a short line far, so short lines get two more, over shorter shingles.
 
 The join runs twice. The first run moves only fingerprints, and finds the few lines that have a candidate and the
 blocks on which they first meet it. The second brings just those together with their texts, and verifies a pair only
@@ -11,6 +12,8 @@ while its lines are not yet connected.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import compress
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +32,15 @@ from tillhouse.llm.texts import plain_words, text_bytes
 from tillhouse.operators.joins import lookup_join
 from tillhouse.workspace import pin
 
-SHINGLE_BYTES = 5
+# Per fingerprint, the bytes of its shingles and of the longest line that gets it.
+FINGERPRINTS = ((5, inf), (3, 160), (3, 160))
 MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.8
+# In a tile, a line with its text counts as this many rows.
+ROWS_PER_TEXT = 8
 TEXT_BYTES_AT_ONCE = 1 << 16
 
+_OCCURRENCES = "doc_id long, document long, line_no int, node long, prints array<long>"
 # Where a line occurs. `document` is a hash of id and text, which tells apart different rows that share a doc_id.
 _PLACE = "struct(coalesce(doc_id, 9223372036854775807L) AS doc_id, document, line_no)"
 
@@ -48,48 +55,48 @@ def drop_repeated_lines(
     """Every row of `docs`, with repeated lines cut out of `text` and counted in `lines_removed`.
 
     Lines end at `\\n` and are compared in lower case, without ASCII punctuation and with single spaces. They link if
-    they are then equal (by a 64-bit hash), or if their fingerprints differ in at most `max_distance` bits and one
-    minus their edit distance over the longer length is at least `min_similarity`. The occurrence with the smallest
-    doc_id, null last, and then the lowest line number stays, unchanged.
+    they are then equal (by a 64-bit hash), or if any of their fingerprints differ in at most `max_distance` bits
+    and one minus their edit distance over the longer length is at least `min_similarity`. The occurrence with the
+    smallest doc_id, null last, and then the lowest line number stays, unchanged.
 
     Lines without words always stay, a null text stays null, and a text that loses all lines becomes empty. Rows with
     equal doc_id and text are one document and get the same result. Other columns stay; `lines_removed` is replaced.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _document(), text_bytes("text").alias("text"))
-    occurrences = pin(texts.mapInArrow(_occurrences, "doc_id long, document long, line_no int, node long, print long"))
-    first = F.expr(f"min({_PLACE}) AS first")
-    lines = pin(occurrences.groupBy("node", "print").agg(first, F.count("*").alias("copies")))
+    occurrences = pin(texts.mapInArrow(_occurrences, _OCCURRENCES))
+    summary = f"min({_PLACE}) AS first", "count(*) AS copies", "any_value(prints) AS prints"
+    lines = pin(occurrences.groupBy("node").agg(*map(F.expr, summary)))
 
     masks = covering_masks(lines.count(), max_distance)
     suspects = _with_words(_suspects(lines, masks, max_distance, tile_rows), texts)
-    blocks = suspects.select("*", masked_buckets("print", masks)).where("array_contains(masks, mask)").drop("masks")
+    blocks = suspects.select("*", masked_buckets("print", masks, "kind")).where("array_contains(masks, mask)")
     verify = partial(_verified_links, masks=masks, max_distance=max_distance, min_similarity=min_similarity)
-    links = compare_within_buckets(blocks, verify, EDGES, tile_rows)
+    links = compare_within_buckets(blocks.drop("masks", "kind"), verify, EDGES, ceil(tile_rows / ROWS_PER_TEXT))
 
-    repeated = lines.join(broadcast_if_few(suspects.select("node", F.lit(True).alias("suspect"))), "node", "left")
-    repeated = pin(repeated.where("copies > 1 OR suspect").select("node", "first"))
+    marks = broadcast_if_few(suspects.selectExpr("node", "true AS suspect").distinct(), counted=suspects)
+    repeated = pin(lines.join(marks, "node", "left").where("copies > 1 OR suspect").select("node", "first"))
     keepers = pin(least_reachable(repeated, links, "first"))
     surplus = lookup_join(occurrences, keepers, ["node"], ["document"], "inner").where(f"{_PLACE} != first")
-    return _without_lines(docs, pin(surplus.groupBy("document").agg(F.collect_set("line_no").alias("surplus"))))
+    return _without_lines(docs, pin(surplus.select("document", "line_no")))
 
 
-def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each normalised line, over the five bytes from each position on, padded with spaces.
+def line_fingerprints(lines: list[bytes], shingle_bytes: int, seed: int = 0) -> np.ndarray:
+    """The SimHash of each normalised line, over the `shingle_bytes` from each position on, padded with spaces.
 
     A shingle counts once per line. Otherwise the commonest ones would give all long lines of a language nearly the
     same fingerprint.
     """
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    joined = (b" " * SHINGLE_BYTES).join(lines) + b" " * 8
+    joined = (b" " * shingle_bytes).join(lines) + b" " * 8
     owners = np.repeat(np.arange(len(lines)), lengths)
-    windows = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)[np.arange(len(owners)) + owners * SHINGLE_BYTES]
+    windows = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)[np.arange(len(owners)) + owners * shingle_bytes]
 
     # A shingle fills the low bytes of an integer and its line's number the rest, so one sort finds all repeats.
-    shingle_values = 256**SHINGLE_BYTES
+    shingle_values = 256**shingle_bytes
     owned = np.sort(owners * shingle_values | windows & (shingle_values - 1))
     distinct = owned[np.diff(owned, prepend=-1) != 0]
     counts = np.diff(np.searchsorted(distinct, np.arange(len(lines) + 1) * shingle_values))
-    return majority_bits(scramble(distinct & (shingle_values - 1)), counts)
+    return majority_bits(scramble(distinct & (shingle_values - 1), seed), counts)
 
 
 def _document() -> Column:
@@ -108,11 +115,19 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "document": docs["document"].take(rows),
                 "line_no": (filled - split.offsets.to_numpy()[rows]).astype(np.int32),
                 "node": np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64),
-                "print": line_fingerprints(lines),
+                "prints": _all_fingerprints(lines),
             }
         )
 
 
+def _all_fingerprints(lines: list[bytes]) -> pa.ListArray:
+    applies = np.array([len(line) for line in lines])[:, None] <= [longest for _, longest in FINGERPRINTS]
+    prints = np.zeros(applies.shape, np.int64)
+    for kind, (shingle_bytes, _) in enumerate(FINGERPRINTS):
+        prints[applies[:, kind], kind] = line_fingerprints(list(compress(lines, applies[:, kind])), shingle_bytes, kind)
+    return pa.ListArray.from_arrays(np.append(0, applies.sum(axis=1).cumsum()).astype(np.int32), prints[applies])
+
+
 def _first_meetings(
     groups: pa.RecordBatch, column: str, masks: Sequence[int], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,7 +141,7 @@ def _first_meetings(
 
 
 def _suspects(lines: DataFrame, masks: Sequence[int], max_distance: int, tile_rows: int) -> DataFrame:
-    """The distinct lines whose fingerprint is close to another's, with the `masks` under which they must meet."""
+    """The fingerprints of distinct lines that are close to another's, with the `masks` under which they must meet."""
 
     def with_partner(groups: pa.RecordBatch) -> pa.RecordBatch:
         has_partner = np.zeros(len(groups), bool)
@@ -134,12 +149,12 @@ def _suspects(lines: DataFrame, masks: Sequence[int], max_distance: int, tile_ro
             has_partner[left] = has_partner[right] = True
         return groups.select(["node", "mask"]).filter(has_partner)
 
-    blocks = lines.select(F.col("print").alias("node"), masked_buckets("print", masks))
+    prints = lines.select("first.document", "first.line_no", "node", F.posexplode("prints").alias("kind", "print"))
+    blocks = prints.select(F.col("print").alias("node"), masked_buckets("print", masks, "kind"))
     meetings = compare_within_buckets(blocks, with_partner, "node long, mask int", tile_rows)
     meetings = pin(meetings.toDF("print", "mask"))
     close = meetings.groupBy("print").agg(F.collect_set("mask").alias("masks"))
-    suspects = lines.join(broadcast_if_few(close, counted=meetings), "print")
-    return pin(suspects.select("first.document", "first.line_no", "node", "print", "masks"))
+    return pin(prints.join(broadcast_if_few(close, counted=meetings), "print"))
 
 
 def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,11 +166,11 @@ def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
         picked = [[plain_words(own[n]) for n in numbers] for own, numbers in zip(split, line_numbers.to_pylist())]
         return pa.array(picked, pa.list_(pa.string()))
 
-    wanted = suspects.groupBy("document").agg(F.expr("collect_list(struct(line_no, node, print, masks)) AS wanted"))
+    wanted = suspects.groupBy("document").agg(F.collect_list(F.struct("*")).alias("wanted"))
     fetched = texts.join(broadcast_if_few(wanted, counted=suspects), "document")
     fetched = fetched.select("wanted", normalised("text", "wanted.line_no").alias("words"))
-    found = fetched.select(F.inline(F.arrays_zip("wanted", "words"))).select("wanted.*", "words").drop("line_no")
-    return pin(found.dropDuplicates(["node"]))
+    found = fetched.select(F.inline(F.arrays_zip("wanted", "words"))).select("wanted.*", "words")
+    return pin(found.drop("document", "line_no").dropDuplicates(["node", "kind"]))
 
 
 def _verified_links(
@@ -173,7 +188,8 @@ def _verified_links(
     return star_edges(groups["node"].to_numpy(), labels)
 
 
-def _without_lines(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    cuts = broadcast_if_few(surplus.groupBy("document").agg(F.collect_set("line_no").alias("surplus")), counted=surplus)
     rows = docs.select(_document(), F.struct("*").alias("row")).join(cuts, "document", "left")
     # The removed lines are skipped by position, so that the work is linear however many lines a text loses.
     kept = """transform(array(split(row.text, '\\n')), lines -> array_join(
