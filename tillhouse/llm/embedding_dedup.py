@@ -96,7 +96,8 @@ def embedding_duplicate_groups(
     (largest_space,) = distinct.groupBy("space").count().agg(F.max("count")).first()
     filters = _filters("embedding", largest_space or 0, min_cosine, seed)
 
-    passed = distinct.withColumn("filters", filters).select("*", F.posexplode("filters").alias("place", "filter"))
+    # No list is empty. The outer form only keeps Spark from decoding every vector once more to make sure of that.
+    passed = distinct.withColumn("filters", filters).select("*", F.posexplode_outer("filters").alias("place", "filter"))
     members = passed.selectExpr(
         "xxhash64(space, filter) AS bucket",
         *("node", "space", "filter", "copies", "embedding"),
