@@ -13,6 +13,7 @@ from tillhouse.llm import frames
 from tillhouse.llm.edit_distance import are_similar, edit_distance, greedy_edits
 from tillhouse.llm.hashing import scramble
 from tillhouse.llm.line_dedup import FINGERPRINTS, MAX_DISTANCE, drop_repeated_lines, line_fingerprints
+from tillhouse.llm.texts import plain_lines, plain_words
 
 
 def table_distance(first, second):
@@ -37,6 +38,11 @@ def test_edit_distance(first, second):
     assert are_similar(first, second, 0.5) == (2 * distance <= max(len(first), len(second)))
 
 
+@given(st.lists(st.text("aA .\n\r\t\x1cΣé\u0301\u00a0ﬁ").map(str.encode), min_size=1))
+def test_lines_are_normalised_together_as_one_by_one(texts):
+    assert plain_lines(texts) == [plain_words(line).encode() for text in texts for line in text.split(b"\n")]
+
+
 def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     lines = [b"a", b"short", "größer als gedacht".encode(), b"long line " * 100]
     assert line_fingerprints(lines, 5).view(np.uint64).tolist() == list(map(fingerprint, lines))

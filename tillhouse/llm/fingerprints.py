@@ -28,7 +28,11 @@ def majority_bits(hashes: np.ndarray, counts: Sequence[int]) -> np.ndarray:
         starts = (np.cumsum(counts) - counts)[filled]
         # One addition counts eight bits, each in a byte of its own. Pieces of 255 hashes cannot overflow a byte.
         pieces = np.union1d(starts, np.arange(0, len(hashes), 255))
-        sums = [np.add.reduceat((hashes >> np.uint64(bit)) & _LOWEST_BIT_OF_EACH_BYTE, pieces) for bit in range(8)]
+        sums, chosen = [], np.empty_like(hashes)
+        for bit in range(8):
+            np.right_shift(hashes, np.uint64(bit), out=chosen)
+            chosen &= _LOWEST_BIT_OF_EACH_BYTE
+            sums.append(np.add.reduceat(chosen, pieces))
         votes = np.stack([lanes.astype("<u8").view(np.uint8) for lanes in sums], axis=1).reshape(-1, BITS)
         votes = np.add.reduceat(votes, np.searchsorted(pieces, starts), dtype=np.int32)
         winners = votes > counts[filled, None] // 2

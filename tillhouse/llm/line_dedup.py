@@ -28,7 +28,7 @@ from tillhouse.llm.fingerprints import TILE_ROWS, close_pairs, covering_masks, m
 from tillhouse.llm.frames import broadcast_if_few, rebatched
 from tillhouse.llm.graph import EDGES, least_reachable, merge_labels, star_edges
 from tillhouse.llm.hashing import scramble
-from tillhouse.llm.texts import plain_words, text_bytes
+from tillhouse.llm.texts import plain_lines, plain_words, text_bytes
 from tillhouse.operators.joins import lookup_join
 from tillhouse.workspace import pin
 
@@ -38,7 +38,7 @@ MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.8
 # In a tile, a line with its text counts as this many rows.
 ROWS_PER_TEXT = 8
-TEXT_BYTES_AT_ONCE = 1 << 16
+TEXT_BYTES_AT_ONCE = 1 << 17
 
 _OCCURRENCES = "doc_id long, document long, line_no int, node long, prints array<long>"
 # Where a line occurs. `document` is a hash of id and text, which tells apart different rows that share a doc_id.
@@ -86,17 +86,21 @@ def line_fingerprints(lines: list[bytes], shingle_bytes: int, seed: int = 0) ->
     A shingle counts once per line. Otherwise the commonest ones would give all long lines of a language nearly the
     same fingerprint.
     """
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    joined = (b" " * shingle_bytes).join(lines) + b" " * 8
-    owners = np.repeat(np.arange(len(lines)), lengths)
-    windows = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)[np.arange(len(owners)) + owners * shingle_bytes]
+    spans = np.fromiter(map(len, lines), np.int64, len(lines)) + shingle_bytes
+    joined = (b" " * shingle_bytes).join([*lines, bytes(8)])
 
     # A shingle fills the low bytes of an integer and its line's number the rest, so one sort finds all repeats.
-    shingle_values = 256**shingle_bytes
-    owned = np.sort(owners * shingle_values | windows & (shingle_values - 1))
-    distinct = owned[np.diff(owned, prepend=-1) != 0]
-    counts = np.diff(np.searchsorted(distinct, np.arange(len(lines) + 1) * shingle_values))
-    return majority_bits(scramble(distinct & (shingle_values - 1), seed), counts)
+    shingle_mask = 256**shingle_bytes - 1
+    owners = np.arange(len(lines) + 1) * (shingle_mask + 1)
+    owned = np.ndarray(spans.sum(), "<i8", joined, strides=1) & shingle_mask
+    owned |= np.repeat(owners[:-1], spans)
+    # What starts in the padding is no shingle, and sorts behind all lines.
+    owned[np.cumsum(spans)[:, None] - np.arange(1, shingle_bytes + 1)] = owners[-1]
+    owned.sort()
+    distinct = owned[:-1].compress(owned[:-1] != owned[1:])
+    counts = np.diff(np.searchsorted(distinct, owners))
+    distinct &= shingle_mask
+    return majority_bits(scramble(distinct, seed), counts)
 
 
 def _document() -> Column:
@@ -105,15 +109,15 @@ def _document() -> Column:
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in rebatched(batches, TEXT_BYTES_AT_ONCE):
-        split = pc.split_pattern(docs["text"], b"\n")
-        lines = [plain_words(line).encode() for line in split.flatten().to_pylist()]
+        line_counts = pc.count_substring(docs["text"], b"\n").to_numpy() + 1
+        lines = plain_lines(docs["text"].to_pylist())
         filled, lines = np.flatnonzero(list(map(len, lines))), list(filter(None, lines))
-        rows = pc.list_parent_indices(split).to_numpy()[filled]
+        rows = np.repeat(np.arange(len(docs)), line_counts)[filled]
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(rows),
                 "document": docs["document"].take(rows),
-                "line_no": (filled - split.offsets.to_numpy()[rows]).astype(np.int32),
+                "line_no": (filled - (line_counts.cumsum() - line_counts)[rows]).astype(np.int32),
                 "node": np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64),
                 "prints": _all_fingerprints(lines),
             }

@@ -3,11 +3,13 @@
 import string
 import unicodedata
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 PUNCTUATION_AND_DIGITS = PUNCTUATION.translate(bytes.maketrans(string.digits.encode(), b" " * len(string.digits)))
+_PUNCTUATION_AND_BLANKS = PUNCTUATION.translate(bytes.maketrans(b"\t\v\f\r", b"    "))
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -18,5 +20,18 @@ def text_bytes(text: Column | str) -> Column:
 
 def plain_words(text: bytes, blanked: bytes = PUNCTUATION) -> str:
     """The words of `text` in compatibility form and lower case, one space apart. `blanked` characters part words."""
-    folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
-    return b" ".join(folded.encode().translate(blanked).split()).decode()
+    return b" ".join(_folded(text).translate(blanked).split()).decode()
+
+
+def plain_lines(texts: list[bytes]) -> list[bytes]:
+    """The `plain_words` of every line of all `texts`, as UTF-8, without ever making an object of a single word."""
+    spaced = b"\n".join([b"", *map(_folded, texts), b""]).translate(_PUNCTUATION_AND_BLANKS)
+    characters = np.frombuffer(spaced, np.uint8)
+    is_surplus = (characters[1:] == ord(" ")) & ((characters[:-1] == ord(" ")) | (characters[:-1] == ord("\n")))
+    return [line.rstrip(b" ") for line in characters[1:][~is_surplus].tobytes().split(b"\n")[:-1]]
+
+
+def _folded(text: bytes) -> bytes:
+    if text.isascii():
+        return text.lower()
+    return unicodedata.normalize("NFKC", text.decode(errors="replace")).lower().encode()
