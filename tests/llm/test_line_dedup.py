@@ -12,7 +12,7 @@ from tests.llm.corpora import components, documents, prose, reworded, with_clash
 from tillhouse.llm import frames
 from tillhouse.llm.edit_distance import are_similar, edit_distance, greedy_edits
 from tillhouse.llm.hashing import scramble
-from tillhouse.llm.line_dedup import FINGERPRINTS, MAX_DISTANCE, drop_repeated_lines, line_fingerprints
+from tillhouse.llm.line_dedup import FINGERPRINTS, drop_repeated_lines, line_fingerprints
 from tillhouse.llm.texts import plain_lines, plain_words
 
 
@@ -31,6 +31,17 @@ def fingerprint(line, size=5, seed=0):
     return int("".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits)), 2)
 
 
+def first_of_each_group(lines):
+    """The places of the lines that stay if every pair is judged by its edit distance alone."""
+
+    def linked(first, second):
+        allowed = max(len(first), len(second)) // 5
+        return abs(len(first) - len(second)) <= allowed and edit_distance(first, second) <= allowed
+
+    places = range(len(lines))
+    return set(components(places, [(a, b) for a, b in combinations(places, 2) if linked(lines[a], lines[b])]).values())
+
+
 @given(st.text("abé", max_size=80), st.text("abé", max_size=80))
 def test_edit_distance(first, second):
     distance = table_distance(first, second)
@@ -45,13 +56,14 @@ def test_lines_are_normalised_together_as_one_by_one(texts):
 
 def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     lines = [b"a", b"short", "größer als gedacht".encode(), b"long line " * 100]
-    assert line_fingerprints(lines, 5).view(np.uint64).tolist() == list(map(fingerprint, lines))
+    expected = [[fingerprint(line, 5, seed) for seed in range(FINGERPRINTS)] for line in lines]
+    assert line_fingerprints(lines, 5).view(np.uint64).tolist() == expected
 
 
 def test_long_lines_are_not_close_merely_for_sharing_a_frequent_word():
     dice = random.Random(14)
     prints = line_fingerprints([prose(dice, 300).replace(" ", " of the ").encode() for _ in range(100)], 5)
-    assert min(np.bitwise_count(a ^ b) for a, b in combinations(prints.view(np.uint64), 2)) > MAX_DISTANCE
+    assert min(np.bitwise_count(a ^ b).min() for a, b in combinations(prints.view(np.uint64), 2)) > 5
 
 
 def test_lines_worked_by_hand(spark):
@@ -101,15 +113,28 @@ def test_fuzzy_lines_against_all_pairs(spark, no_broadcasts, monkeypatch, tile_r
     lines += [" ".join(order) for pair in halves for order in (pair, pair[::-1])]
     dice.shuffle(lines)
 
-    close = set()
-    for seed, (size, longest) in enumerate(FINGERPRINTS):
-        prints = {n: fingerprint(line.encode(), size, seed) for n, line in enumerate(lines) if len(line) <= longest}
-        close |= {(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= MAX_DISTANCE}
-    links = [(a, b) for a, b in close if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))]
-    firsts = set(components(range(300), links).values())
-    assert len(links) < len(close) and len(firsts) < len(set(lines)) - 50
+    firsts = first_of_each_group(lines)
+    assert len(firsts) < len(set(lines)) - 50
 
     docs = documents(spark, [(n, "\n".join(lines[n : n + 5])) for n in range(0, 300, 5)])
     assert {row.doc_id: row.text for row in drop_repeated_lines(docs, tile_rows=tile_rows).collect()} == {
         n: "\n".join(lines[place] for place in range(n, n + 5) if place in firsts) for n in range(0, 300, 5)
     }
+
+
+@pytest.mark.parametrize("edit", ["words", "typos", "start"])
+def test_changed_lines_of_every_length_are_found(spark, edit):
+    # The lines and their corrupted copies are made up for the test.
+    dice, lines = random.Random(16), []
+    for length in [10, 22, 50, 90, 170, 330, 700, 1500] * 4:
+        line = prose(dice, length)[: length - 1] + "a"
+        changed = {
+            "words": reworded(dice, line, max(line.count(" ") // 5, 1)),
+            "typos": "".join("x" if dice.random() < 0.12 else character for character in line),
+            "start": line[length // 5 :].strip(),
+        }
+        lines += [line, changed[edit]]
+    firsts = first_of_each_group(lines)
+    assert len(firsts) < len(set(lines)) - 20
+    found = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id for row in found if row.text} == firsts

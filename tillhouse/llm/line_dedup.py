@@ -1,18 +1,17 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
-Lines are normalised and fingerprinted by SimHash. Two distinct lines link if their fingerprints differ in few bits
-and their edit similarity is high. Candidates come from a join on blocks of the fingerprint: by the pigeonhole
-principle, close fingerprints agree on some blocks entirely. Of each connected group only the first occurrence stays.
-One edit moves the fingerprint of a short line far, so short lines get two more, over shorter shingles.
-
-The join runs twice. The first run moves only fingerprints, and finds the few lines that have a candidate and the
-blocks on which they first meet it. The second brings just those together with their texts, and verifies a pair only
-while its lines are not yet connected.
+Lines are normalised, and each distinct one gets several SimHash fingerprints. Two lines link if these are close and
+their edit similarity is high. Of each connected group only the first occurrence stays.
+
+Editing a fifth of a line flips about a third of its bits, too many for a join on blocks of bits. Lines therefore meet
+in bands, each keyed by two min-hashes of their shingles, and one shared band is enough.
+
+The join runs twice. The first run moves only fingerprints, and finds the sets of lines that are close to each other.
+The second brings just those together with their texts, and verifies a pair only while its lines are not yet connected.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import compress
 from math import ceil, inf
 
 import numpy as np
@@ -24,23 +23,29 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.buckets import compare_within_buckets
 from tillhouse.llm.edit_distance import are_similar
-from tillhouse.llm.fingerprints import TILE_ROWS, close_pairs, covering_masks, majority_bits, masked_buckets
+from tillhouse.llm.fingerprints import PAIRS_AT_ONCE, TILE_ROWS, majority_bits
 from tillhouse.llm.frames import broadcast_if_few, rebatched
 from tillhouse.llm.graph import EDGES, least_reachable, merge_labels, star_edges
 from tillhouse.llm.hashing import scramble
-from tillhouse.llm.texts import plain_lines, plain_words, text_bytes
+from tillhouse.llm.texts import plain_lines, text_bytes
 from tillhouse.operators.joins import lookup_join
 from tillhouse.workspace import pin
 
-# Per fingerprint, the bytes of its shingles and of the longest line that gets it.
-FINGERPRINTS = ((5, inf), (3, 160), (3, 160))
-MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.8
+FINGERPRINTS = 8
+# Of the 512 bits of all fingerprints. Lines this far apart share about a third of their shingles.
+MAX_DISTANCE = 200
+BANDS = 128
+# From and below which length of a pair's shorter line; the parts of a line; shingle bytes for fingerprints and bands.
+# Short lines need short shingles to keep any through their edits; long lines share short ones by chance.
+SCALES = ((0, 20, 2, 2, 3), (20, 80, 3, 3, 4), (80, 640, 4, 4, 6), (640, inf, 4, 5, 6))
 # In a tile, a line with its text counts as this many rows.
 ROWS_PER_TEXT = 8
 TEXT_BYTES_AT_ONCE = 1 << 17
 
-_OCCURRENCES = "doc_id long, document long, line_no int, node long, prints array<long>"
+_OCCURRENCES = "doc_id long, document long, line_no int, node long, words string"
+_SKETCHES = "node long, scale tinyint, length int, prints binary, bands array<int>, words string"
+_SETS = "node long, scale tinyint, bucket long"
 # Where a line occurs. `document` is a hash of id and text, which tells apart different rows that share a doc_id.
 _PLACE = "struct(coalesce(doc_id, 9223372036854775807L) AS doc_id, document, line_no)"
 
@@ -55,23 +60,31 @@ def drop_repeated_lines(
     """Every row of `docs`, with repeated lines cut out of `text` and counted in `lines_removed`.
 
     Lines end at `\\n` and are compared in lower case, without ASCII punctuation and with single spaces. They link if
-    they are then equal (by a 64-bit hash), or if any of their fingerprints differ in at most `max_distance` bits
-    and one minus their edit distance over the longer length is at least `min_similarity`. The occurrence with the
-    smallest doc_id, null last, and then the lowest line number stays, unchanged.
+    they are then equal (by a 64-bit hash), or if one minus their edit distance over the longer length is at least
+    `min_similarity`. The occurrence with the smallest doc_id, null last, and then the lowest line number stays,
+    unchanged.
+
+    Every link is verified, but the search is statistical: a pair must share a band, and its fingerprints may differ in
+    `max_distance` bits in all. Both are sized for a similarity of 0.8. What they can miss are lines near that limit
+    whose edits are single characters, spread so evenly that they leave few shingles whole, and lines that repeat
+    one phrase, whose few shingles are outnumbered by those of their typos.
 
     Lines without words always stay, a null text stays null, and a text that loses all lines becomes empty. Rows with
     equal doc_id and text are one document and get the same result. Other columns stay; `lines_removed` is replaced.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _document(), text_bytes("text").alias("text"))
     occurrences = pin(texts.mapInArrow(_occurrences, _OCCURRENCES))
-    summary = f"min({_PLACE}) AS first", "count(*) AS copies", "any_value(prints) AS prints"
+    summary = f"min({_PLACE}) AS first", "count(*) AS copies", "any_value(words) AS words"
     lines = pin(occurrences.groupBy("node").agg(*map(F.expr, summary)))
+    sketch = partial(_sketches, min_similarity=min_similarity)
+    sketches = pin(lines.select("node", "words").mapInArrow(sketch, _SKETCHES))
 
-    masks = covering_masks(lines.count(), max_distance)
-    suspects = _with_words(_suspects(lines, masks, max_distance, tile_rows), texts)
-    blocks = suspects.select("*", masked_buckets("print", masks, "kind")).where("array_contains(masks, mask)")
-    verify = partial(_verified_links, masks=masks, max_distance=max_distance, min_similarity=min_similarity)
-    links = compare_within_buckets(blocks.drop("masks", "kind"), verify, EDGES, ceil(tile_rows / ROWS_PER_TEXT))
+    limits = {"max_distance": max_distance, "min_similarity": min_similarity}
+    bands = sketches.select("node", "scale", "length", "prints", F.posexplode("bands").alias("band", "key"))
+    bands = bands.withColumn("bucket", F.xxhash64("scale", "band", "key")).drop("band", "key")
+    sets = compare_within_buckets(bands, partial(_close_sets, **limits), _SETS, tile_rows)
+    suspects = pin(pin(sets.distinct()).join(sketches.drop("bands"), ["node", "scale"]).drop("scale"))
+    links = compare_within_buckets(suspects, partial(_verified_links, **limits), EDGES, ceil(tile_rows / ROWS_PER_TEXT))
 
     marks = broadcast_if_few(suspects.selectExpr("node", "true AS suspect").distinct(), counted=suspects)
     repeated = pin(lines.join(marks, "node", "left").where("copies > 1 OR suspect").select("node", "first"))
@@ -80,19 +93,19 @@ def drop_repeated_lines(
     return _without_lines(docs, pin(surplus.select("document", "line_no")))
 
 
-def line_fingerprints(lines: list[bytes], shingle_bytes: int, seed: int = 0) -> np.ndarray:
-    """The SimHash of each normalised line, over the `shingle_bytes` from each position on, padded with spaces.
+def line_fingerprints(lines: list[bytes], shingle_bytes: int, parts: int = 1) -> np.ndarray:
+    """A row of independent SimHashes per line, over the `shingle_bytes` from each position on, padded with spaces.
 
-    A shingle counts once per line. Otherwise the commonest ones would give all long lines of a language nearly the
-    same fingerprint.
+    A shingle counts once in each of the line's `parts`. Otherwise the commonest ones would give all long lines of a
+    language nearly the same fingerprint.
     """
     spans = np.fromiter(map(len, lines), np.int64, len(lines)) + shingle_bytes
     joined = (b" " * shingle_bytes).join([*lines, bytes(8)])
 
-    # A shingle fills the low bytes of an integer and its line's number the rest, so one sort finds all repeats.
-    shingle_mask = 256**shingle_bytes - 1
+    # A shingle fills the low bits of an integer and its line's number the rest, so one sort finds all repeats.
+    shingle_mask = (256**shingle_bytes << (parts - 1).bit_length()) - 1
     owners = np.arange(len(lines) + 1) * (shingle_mask + 1)
-    owned = np.ndarray(spans.sum(), "<i8", joined, strides=1) & shingle_mask
+    owned = _shingles(joined, spans, shingle_bytes, parts)
     owned |= np.repeat(owners[:-1], spans)
     # What starts in the padding is no shingle, and sorts behind all lines.
     owned[np.cumsum(spans)[:, None] - np.arange(1, shingle_bytes + 1)] = owners[-1]
@@ -100,7 +113,31 @@ def line_fingerprints(lines: list[bytes], shingle_bytes: int, seed: int = 0) ->
     distinct = owned[:-1].compress(owned[:-1] != owned[1:])
     counts = np.diff(np.searchsorted(distinct, owners))
     distinct &= shingle_mask
-    return majority_bits(scramble(distinct, seed), counts)
+    return np.stack([majority_bits(scramble(distinct, seed), counts) for seed in range(FINGERPRINTS)], axis=1)
+
+
+def line_bands(lines: list[bytes], shingle_bytes: int, parts: int = 1) -> np.ndarray:
+    """A row of band keys per line. Two lines agree on a key as often as the square of their shingles' Jaccard index.
+
+    Lines are padded at both ends, so that an edit there costs no more shingles than one in the middle.
+    """
+    padding = b"\n" * (shingle_bytes - 1)
+    spans = np.fromiter(map(len, lines), np.int64, len(lines)) + len(padding)
+    joined, starts = padding.join([b"", *lines, bytes(8)]), np.cumsum(spans) - spans
+    hashes = scramble(_shingles(joined, spans, shingle_bytes, parts)).astype(np.uint32)
+    multipliers = scramble(np.arange(2 * BANDS)).astype(np.uint32) | 1
+    lowest = np.stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers], axis=1)
+    return scramble(lowest.view("<u8")).astype(np.int32)
+
+
+def _shingles(joined: bytes, spans: np.ndarray, shingle_bytes: int, parts: int) -> np.ndarray:
+    """The bytes from each position on, marked with the part of its line's span in which they start.
+
+    Edits move a shingle only a little, whereas unrelated lines share theirs at any two places.
+    """
+    sizes = np.diff(spans[:, None] * np.arange(parts + 1) // parts)
+    marks = np.repeat(np.tile(np.arange(parts) * 256**shingle_bytes, len(spans)), sizes.ravel())
+    return np.ndarray(spans.sum(), "<i8", joined, strides=1) & (256**shingle_bytes - 1) | marks
 
 
 def _document() -> Column:
@@ -119,69 +156,72 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "document": docs["document"].take(rows),
                 "line_no": (filled - (line_counts.cumsum() - line_counts)[rows]).astype(np.int32),
                 "node": np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64),
-                "prints": _all_fingerprints(lines),
+                "words": pa.array(lines, pa.string()),
             }
         )
 
 
-def _all_fingerprints(lines: list[bytes]) -> pa.ListArray:
-    applies = np.array([len(line) for line in lines])[:, None] <= [longest for _, longest in FINGERPRINTS]
-    prints = np.zeros(applies.shape, np.int64)
-    for kind, (shingle_bytes, _) in enumerate(FINGERPRINTS):
-        prints[applies[:, kind], kind] = line_fingerprints(list(compress(lines, applies[:, kind])), shingle_bytes, kind)
-    return pa.ListArray.from_arrays(np.append(0, applies.sum(axis=1).cumsum()).astype(np.int32), prints[applies])
-
-
-def _first_meetings(
-    groups: pa.RecordBatch, column: str, masks: Sequence[int], max_distance: int
+def _sketches(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """The fingerprints and bands of each line, at its own scale and at those of the shorter lines it could match."""
+    for batch in rebatched(batches, TEXT_BYTES_AT_ONCE):
+        lengths = pc.utf8_length(batch["words"]).to_numpy()
+        for scale, (start, end, parts, print_bytes, band_bytes) in enumerate(SCALES):
+            rows = np.flatnonzero((lengths >= start) & (_shortest_match(lengths, min_similarity) < end))
+            if not len(rows):
+                continue
+            words = batch["words"].take(rows)
+            lines = words.cast(pa.binary()).to_pylist()
+            yield pa.record_batch(
+                {
+                    "node": batch["node"].take(rows),
+                    "scale": np.full(len(rows), scale, np.int8),
+                    "length": lengths[rows],
+                    "prints": [own.tobytes() for own in line_fingerprints(lines, print_bytes, parts)],
+                    "bands": list(line_bands(lines, band_bytes, parts)),
+                    "words": words,
+                }
+            )
+
+
+def _shortest_match(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
+    return lengths - ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
+
+
+def _close_pairs(
+    groups: pa.RecordBatch, max_distance: int, min_similarity: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs of each group, but for those that are also equal under an earlier mask."""
-    prints, own_mask = groups[column].to_numpy().view(np.uint64), groups["mask"].to_numpy()
-    for left, right in close_pairs(groups, column, max_distance):
-        for index, mask in enumerate(masks):
-            is_new = (own_mask[left] <= index) | ((prints[left] ^ prints[right]) & np.uint64(mask) != 0)
-            left, right = left[is_new], right[is_new]
-        yield left, right
-
-
-def _suspects(lines: DataFrame, masks: Sequence[int], max_distance: int, tile_rows: int) -> DataFrame:
-    """The fingerprints of distinct lines that are close to another's, with the `masks` under which they must meet."""
-
-    def with_partner(groups: pa.RecordBatch) -> pa.RecordBatch:
-        has_partner = np.zeros(len(groups), bool)
-        for left, right in _first_meetings(groups, "node", masks, max_distance):
-            has_partner[left] = has_partner[right] = True
-        return groups.select(["node", "mask"]).filter(has_partner)
-
-    prints = lines.select("first.document", "first.line_no", "node", F.posexplode("prints").alias("kind", "print"))
-    blocks = prints.select(F.col("print").alias("node"), masked_buckets("print", masks, "kind"))
-    meetings = compare_within_buckets(blocks, with_partner, "node long, mask int", tile_rows)
-    meetings = pin(meetings.toDF("print", "mask"))
-    close = meetings.groupBy("print").agg(F.collect_set("mask").alias("masks"))
-    return pin(prints.join(broadcast_if_few(close, counted=meetings), "print"))
-
-
-def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the normalised `words` of each suspect from its first occurrence."""
-
-    @F.arrow_udf("array<string>")
-    def normalised(sources: pa.Array, line_numbers: pa.Array) -> pa.Array:
-        split = (source.as_py().split(b"\n") for source in sources)
-        picked = [[plain_words(own[n]) for n in numbers] for own, numbers in zip(split, line_numbers.to_pylist())]
-        return pa.array(picked, pa.list_(pa.string()))
-
-    wanted = suspects.groupBy("document").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    fetched = texts.join(broadcast_if_few(wanted, counted=suspects), "document")
-    fetched = fetched.select("wanted", normalised("text", "wanted.line_no").alias("words"))
-    found = fetched.select(F.inline(F.arrays_zip("wanted", "words"))).select("wanted.*", "words")
-    return pin(found.drop("document", "line_no").dropDuplicates(["node", "kind"]))
-
-
-def _verified_links(
-    groups: pa.RecordBatch, masks: Sequence[int], max_distance: int, min_similarity: float
-) -> pa.RecordBatch:
+    """The pairs of rows to be compared whose lengths and fingerprints allow a link, a portion at a time."""
+    group, side, lengths = (groups[name].to_numpy() for name in ("group", "side", "length"))
+    prints = np.frombuffer(b"".join(groups["prints"].to_numpy(zero_copy_only=False)), np.uint64)
+    bases = np.unique(group, return_inverse=True)[1] << 32
+    rows = np.argsort(bases + lengths)
+    bases, side, lengths, prints = bases[rows], side[rows], lengths[rows], prints.reshape(len(rows), -1)[rows]
+
+    # In order of group and length, a row's possible partners are the run of rows just before it.
+    partners = np.arange(len(rows)) - np.searchsorted(bases + lengths, bases + _shortest_match(lengths, min_similarity))
+    for portion in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(partners.cumsum() // PAIRS_AT_ONCE)) + 1):
+        counts = partners[portion]
+        right = np.repeat(portion, counts)
+        left = np.repeat(portion - counts.cumsum(), counts) + np.arange(len(right))
+        distances = sum(np.bitwise_count(prints.take(left, 0) ^ prints.take(right, 0)).astype(np.uint16).T)
+        close = (distances <= max_distance) & (side[left] == -side[right])
+        yield rows[left[close]], rows[right[close]]
+
+
+def _close_sets(groups: pa.RecordBatch, max_distance: int, min_similarity: float) -> pa.RecordBatch:
+    """The lines that close pairs connect. Their `bucket` depends only on the set, so many bands give the same one."""
+    labels = np.arange(len(groups))
+    for left, right in _close_pairs(groups, max_distance, min_similarity):
+        labels = merge_labels(labels, left, right)
+    buckets = np.zeros(len(groups), np.uint64)
+    np.add.at(buckets, labels, scramble(groups["node"].to_numpy() ^ groups["scale"].to_numpy()))
+    sets = groups.select(["node", "scale"]).append_column("bucket", pa.array(buckets.view(np.int64)[labels]))
+    return sets.filter(np.bincount(labels)[labels] > 1)
+
+
+def _verified_links(groups: pa.RecordBatch, max_distance: int, min_similarity: float) -> pa.RecordBatch:
     words, labels = groups["words"].to_pylist(), np.arange(len(groups))
-    for left, right in _first_meetings(groups, "print", masks, max_distance):
+    for left, right in _close_pairs(groups, max_distance, min_similarity):
         while (apart := labels[left] != labels[right]).any():
             left, right = left[apart], right[apart]
             # One pair per group tries to attach it to an earlier group. The pairs that this connects need no check.
