@@ -55,6 +55,16 @@ def test_labels_that_teach_nothing_reject_nothing(spark, labels):
     assert drop_toxic(docs, fit_toxicity(docs, marks(spark, labels))).count() == 3
 
 
+def test_texts_that_share_a_passage_all_count_and_their_copies_do_not(spark):
+    dice = random.Random(8)
+    passage = prose(dice, 200)
+    texts = [f"{passage} {prose(dice, 150)}" for _ in range(12)] + [passage, ""]
+    rows = list(enumerate([*texts, *texts, f"{texts[0]} again", f"{texts[5]} again"]))
+    model = fit_toxicity(documents(spark, rows), marks(spark, ((doc_id, 0) for doc_id, _ in rows)))
+    # With clean texts only, the odds are one to the number of counted texts plus two.
+    assert np.exp(-model.intercept) - 2 == pytest.approx(len(texts))
+
+
 def test_held_out_sample_documents(spark, samples):
     folder = str(samples / "sf0.1")
     scored = toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import broadcast_if_few, prefer_small_batches
 from tillhouse.llm.hashing import ngram_buckets, shingle_hashes
 from tillhouse.llm.texts import plain_words, text_bytes
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup_join, union_all
 from tillhouse.workspace import pin
 
 NGRAM_LENGTHS = (4, 5, 6, 7, 8)
@@ -27,6 +27,7 @@ BUCKET_BITS = 22
 COUNT_SHARDS = 256
 TASKS_PER_SUM = 1000
 FAMILY_SHINGLE_WORDS = 5
+FAMILY_SIMILARITY = 0.8
 MAX_FEATURES = 32_768
 # A feature needs a G statistic that chance reaches once in a thousand times, and a ratio of e to 1 either way.
 MIN_EVIDENCE, MIN_LOG_RATIO = 10.83, 1.0
@@ -63,6 +64,7 @@ def fit_toxicity(
     """Learn from the `docs` whose doc_id has a non-null `toxic` in `labels`; any value but 0 means toxic.
 
     Copies and near copies with the same label count once, so that one much-copied text cannot supply all features.
+    A text is left out only if the Jaccard index of its word shingles with those of a counted one is at least 0.8.
     The regression sees at most `max_training_rows` texts, half of them per label, and fewer if they would together
     hold more than about `max_training_entries` features. If a label is missing altogether, every text gets the same
     score, which is below the threshold unless all labels say toxic.
@@ -74,8 +76,7 @@ def fit_toxicity(
     def with_texts(chosen: DataFrame) -> DataFrame:
         return texts.join(broadcast_if_few(chosen), "doc_id")
 
-    families = with_texts(marks).select("doc_id", "toxic", _family("text").alias("family"))
-    examples = pin(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    examples = _examples(marks, with_texts)
     class_rows = np.array(examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
     if not class_rows.all():
         return ToxicityModel(np.zeros(0, int), np.zeros(0), float(np.log((class_rows[1] + 1) / (class_rows[0] + 2))))
@@ -106,6 +107,39 @@ def _ngrams(text: bytes) -> Iterator[np.ndarray]:
     return ngram_buckets(f" {plain_words(text)} ", NGRAM_LENGTHS, BUCKET_BITS)
 
 
+def _examples(marks: DataFrame, with_texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The doc_id that stands for each `family` of near copies with one label.
+
+    Texts that share their lowest shingle are held against the first of them. Those that are no near copies of it are
+    regrouped by a shingle that it lacks, if they have one, until every text is counted or matched.
+    """
+    keys = ["family", "toxic"]
+    families = pin(with_texts(marks).select("doc_id", "toxic", _family("text").alias("family")))
+    firsts = pin(families.groupBy(*keys).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members")))
+    examples = [firsts.where("members = 1").drop("members")]
+    shared = pin(lookup_join(families, firsts.where("members > 1").select(*keys), keys, ["doc_id"], "inner"))
+    waiting = pin(with_texts(shared).select(*keys, "doc_id", _shingles("text").alias("shingles")))
+
+    differs = f"size(shingles) - size(own) < {FAMILY_SIMILARITY} * (size(first.shingles) + size(own))"
+    regrouped = "array_min(transform(IF(size(own) > 0, own, shingles), shingle -> xxhash64(family, shingle))) AS family"
+    while not waiting.isEmpty():
+        firsts = pin(waiting.groupBy(*keys).agg(F.expr("min(struct(doc_id, shingles)) AS first")))
+        examples.append(firsts.select(*keys, "first.doc_id"))
+        compared = lookup_join(waiting, firsts, keys, ["doc_id"], "inner")
+        compared = compared.withColumn("own", F.array_except("shingles", "first.shingles"))
+        waiting = pin(compared.where(differs).selectExpr(regrouped, "toxic", "doc_id", "shingles"))
+    return pin(union_all(examples))
+
+
+def _shingles(text: str) -> Column:
+    @F.arrow_udf("array<long>")
+    def distinct_shingles(texts: pa.Array) -> pa.Array:
+        hashes = (np.array(shingle_hashes(text.as_py(), FAMILY_SHINGLE_WORDS), np.uint64) for text in texts)
+        return pa.array([np.unique(own).view(np.int64) for own in hashes], pa.list_(pa.int64()))
+
+    return distinct_shingles(text)
+
+
 def _family(text: str) -> Column:
     """A text's lowest shingle hash, which most of its near copies share."""
 
