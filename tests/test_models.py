@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
 from tillhouse.models import queries
 from tillhouse.models.demand import forecast_demand
+from tillhouse.models.recommendations import DAMPING_LINKS, DOUBTFUL_LINKS, NEIGHBOURS, recommend
 from tillhouse.models.repeat_purchase import repeat_probabilities
 from tillhouse.reports.duckdb_sql import BUYING_HABITS, PRODUCT_LINES
 
@@ -106,6 +108,36 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, fold
     assert len(owned) < 500 or hits > 1.5 * popular_hits
 
 
+@pytest.mark.parametrize("shop", ["long histories", "always third"])
+def test_recommendations_equal_scoring_every_product_by_every_pair(spark, tmp_path, shop):
+    dice = random.Random(3)
+    histories = [dice.sample(range(150), size) for size in [1, 2, 5, 12, 40, 90] * 4]
+    if shop == "always third":
+        # Product 99 is the best for the first customer, but neither popular nor among any purchase's two best rules.
+        rivals = [[n, 10 * n + rival] for n in range(1, 5) for rival in (0, 1)]
+        histories = [[1, 2, 3, 4], *rivals * 4, *[[n, 99] for n in range(1, 5)] * 3]
+        histories += [[product] for product in range(100, 110)] * 14
+    orders = rows_of("sales_order", *((n, day(1), n, "CREATED", f"O{n}") for n in range(len(histories))))
+    purchases = [(customer, product) for customer, history in enumerate(histories) for product in history]
+    lines = rows_of("sales_line", *((n, *purchase, 1) for n, purchase in enumerate(purchases)))
+
+    links, buyers = defaultdict(Counter), Counter(product for _, product in purchases)
+    for history in histories:
+        for (i, a), (j, b) in permutations(enumerate(history), 2):
+            links[a][b] += 1 if abs(i - j) <= NEIGHBOURS else 2 / 2 ** math.ceil(math.log2(abs(i - j)))
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    store = Store.open(spark, write_shop(tmp_path, sales_order=orders, sales_line=lines))
+    offers = sorted(recommend(store, places=1, held_out_days=0).collect())
+    for history, offer in zip(histories, offers, strict=True):
+        scores = Counter({product: buyers[product] / len(purchases) for product in popular[: len(history) + 1]})
+        for a in history:
+            total = links[a].total() + DAMPING_LINKS
+            scores.update({b: count / total / (1 + (DOUBTFUL_LINKS / count) ** 2) for b, count in links[a].items()})
+        best = max(score for product, score in scores.items() if product not in history)
+        assert offer.product_id not in history
+        assert [offer.score, scores[offer.product_id]] == pytest.approx([best, best], abs=1e-7)
+
+
 def test_segments_are_compact(spark, folder):
     rows = queries.customer_segments(spark, folder).collect()
     habits = exact(folder, f"SELECT customer_id, recency_days, order_count, spend FROM ({BUYING_HABITS})")

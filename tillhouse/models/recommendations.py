@@ -3,7 +3,8 @@
 Products are linked by the customers who bought both, the more strongly the closer together. A rule says that one
 product leads to another with some confidence: the other's share of the first one's links. No rule is discarded; those
 with little evidence are damped. The strongest rules and the popular products propose a shortlist for each customer,
-and all rules then score it, so that no step pairs all customers with all products.
+whose scores set a bar. Every product that could reach the bar is then scored by all rules, so the result is that of
+scoring all products for all customers.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,25 +36,41 @@ def recommend(tables: Tables, places: int = 10, held_out_days: int = HELD_OUT_DA
     """
     bought, listed = _first_purchases(tables, held_out_days), SHORTLIST_PER_PLACE * places
     rules = pin(_rules(bought))
+    popular = _popular(bought, places).selectExpr("customer_id", "product_id AS next_id", "weight", "weight AS fame")
+    known = pin(union_all([popular, bought.selectExpr("customer_id", "product_id AS next_id", "true AS owned")]))
+
     followed = skew_join(bought, _best(rules, "product_id", listed), ["product_id"])
-    proposals = union_all(
-        [
-            followed.select("customer_id", "next_id", "weight"),
-            _popular(bought, places).selectExpr("customer_id", "product_id AS next_id", "weight", "weight AS fame"),
-            bought.selectExpr("customer_id", "product_id AS next_id", "true AS owned"),
-        ]
+    shortlist = pin(_best(_candidates(followed, known), "customer_id", listed))
+    leaders = _best(_scored(shortlist, bought, rules), "customer_id", places)
+    bars = leaders.groupBy("customer_id").agg(F.min("weight").alias("bar"))
+    bars = bars.join(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")), "customer_id")
+    bars = pin(bars.withColumn("allowance", F.expr("bar div (2 * purchases)")))
+
+    # A score is at most one allowance per purchase, plus the fame and all that rules weigh beyond the allowance.
+    # The allowances come to half the bar, so a product with neither fame nor such a rule cannot reach it.
+    strong = skew_join(skew_join(bought, bars, ["customer_id"]), rules, ["product_id"]).where("weight > allowance")
+    beyond = _candidates(strong.withColumn("weight", F.expr("weight - allowance")), known)
+    contenders = pin(skew_join(beyond, bars, ["customer_id"]).where("weight + purchases * allowance >= bar"))
+    return _best(_scored(contenders, bought, rules), "customer_id", places).selectExpr(
+        "customer_id", "place", "next_id AS product_id", f"weight * {WEIGHT_UNIT}D AS score"
     )
+
+
+def _candidates(followed: DataFrame, known: DataFrame) -> DataFrame:
+    """The followed and the popular products that a customer does not own, with their summed `weight` and `fame`."""
+    proposals = union_all([followed.select("customer_id", "next_id", "weight"), known])
     candidates = proposals.groupBy("customer_id", "next_id").agg(
         F.expr("sum(weight) AS weight"), F.expr("max(fame) AS fame"), F.expr("bool_or(owned) AS owned")
     )
-    shortlist = pin(_best(candidates.where("owned IS NULL"), "customer_id", listed))
+    return candidates.where("owned IS NULL")
 
-    reasons = skew_join(bought, shortlist.select("customer_id", "next_id"), ["customer_id"])
+
+def _scored(candidates: DataFrame, bought: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each candidate's whole `weight`: its fame and all rules that lead to it from the customer's purchases."""
+    reasons = skew_join(bought, candidates.select("customer_id", "next_id"), ["customer_id"])
     support = skew_join(reasons, rules, ["product_id", "next_id"]).select("customer_id", "next_id", "weight")
-    scored = support.union(shortlist.select("customer_id", "next_id", "fame")).groupBy("customer_id", "next_id")
-    return _best(scored.agg(F.sum("weight").alias("weight")), "customer_id", places).selectExpr(
-        "customer_id", "place", "next_id AS product_id", f"weight * {WEIGHT_UNIT}D AS score"
-    )
+    scored = support.union(candidates.select("customer_id", "next_id", "fame")).groupBy("customer_id", "next_id")
+    return scored.agg(F.sum("weight").alias("weight"))
 
 
 def _best(rows: DataFrame, owner: str, places: int) -> DataFrame:
@@ -75,25 +92,27 @@ def _first_purchases(tables: Tables, held_out_days: int) -> DataFrame:
 
 
 def _rules(bought: DataFrame) -> DataFrame:
-    """Each purchase is linked with its customer's next few, and with one from every doubling distance beyond.
+    """Every two products of a customer are linked, so n purchases give n (n - 1) links.
 
-    Purchases at any distance can so be linked, with a chance that falls with it, and n purchases give n log n links.
+    A link counts fully among the next few purchases and less beyond, by half with every doubling of the distance.
+    Its strength is a power of two, so that sums are exact in any order.
     """
     ends = bought.groupBy("customer_id").agg(F.max("nth").alias("last_nth"))
-    doublings = f"int(ceil(log2(greatest((last_nth - nth) / {NEIGHBOURS}, 1))))"
-    band = f"shiftleft({NEIGHBOURS}L, hop - {NEIGHBOURS + 1})"
-    distance = f"IF(hop <= {NEIGHBOURS}, hop, {band} + 1 + pmod(xxhash64(customer_id, nth, hop), {band}))"
+    band = f"shiftleft({NEIGHBOURS}L, length(bin((distance - 1) div {NEIGHBOURS})) - 1)"
+    strength = f"IF(distance <= {NEIGHBOURS}, 1D, 1D / {band}) AS strength"
     ahead = (
         skew_join(bought, ends, ["customer_id"])
-        .selectExpr("*", f"explode(sequence(1, {NEIGHBOURS} + {doublings})) AS hop")
-        .selectExpr("customer_id", "product_id AS a", f"nth + {distance} AS nth", "last_nth")
-        .where("nth <= last_nth")
+        .where("nth < last_nth")
+        .repartition(int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id", "nth")
+        .selectExpr("*", "explode(sequence(1, last_nth - nth)) AS distance")
+        .selectExpr("customer_id", "product_id AS a", "nth + distance AS nth", strength)
     )
     links = (
         ahead.join(bought.withColumnRenamed("product_id", "b"), ["customer_id", "nth"])
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, next_id)")
+        .selectExpr("stack(2, a, b, b, a) AS (product_id, next_id)", "strength")
         .groupBy("product_id", "next_id")
-        .count()
+        .agg(F.sum("strength").alias("count"))
+        .transform(pin)
     )
     totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
     confidence = f"count / (total + {DAMPING_LINKS}) / (1 + pow({DOUBTFUL_LINKS} / count, 2))"
