@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_over
+from tests.metrics import shuffle_written
 from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
-from tillhouse.models import queries
+from tillhouse.models import queries, recommendations
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.recommendations import DAMPING_LINKS, DOUBTFUL_LINKS, NEIGHBOURS, recommend
 from tillhouse.models.repeat_purchase import repeat_probabilities
@@ -138,6 +139,44 @@ def test_recommendations_equal_scoring_every_product_by_every_pair(spark, tmp_pa
         assert [offer.score, scores[offer.product_id]] == pytest.approx([best, best], abs=1e-7)
 
 
+def shop_with_histories(spark, folder, histories):
+    orders = rows_of("sales_order", *((n, day(1), n, "CREATED", f"O{n}") for n in range(len(histories))))
+    purchases = [(customer, product) for customer, history in enumerate(histories) for product in history]
+    lines = rows_of("sales_line", *((n, *purchase, 1) for n, purchase in enumerate(purchases)))
+    return Store.open(spark, write_shop(folder, sales_order=orders, sales_line=lines))
+
+
+def test_the_pairs_of_a_long_history_are_not_shuffled(spark, tmp_path):
+    store = shop_with_histories(spark, tmp_path, [range(1500), *([n, 1500 + n % 20] for n in range(100))])
+    rows, _ = shuffle_written(spark, lambda: recommend(store, held_out_days=0).collect())
+    assert rows < 50 * 1700
+
+
+@pytest.mark.parametrize("shop", ["mixed", "only distant links"])
+def test_probed_histories_and_shared_products_keep_every_score(spark, tmp_path, monkeypatch, shop):
+    for name, value in {"LONG_HISTORY": 16, "REACH": NEIGHBOURS, "BUYERS_PER_SHARE": 10}.items():
+        monkeypatch.setattr(recommendations, name, value)
+    dice = random.Random(4)
+    histories = [[0, *dice.sample(range(1, 400), size)] for size in [1, 2, 5, 12, 40, 250] * 4]
+    if shop == "only distant links":
+        histories = [list(range(300)), *[list(range(303))] * 6]
+
+    links, buyers = defaultdict(Counter), Counter(product for history in histories for product in history)
+    for history in histories:
+        for (i, a), (j, b) in permutations(enumerate(history), 2):
+            links[a][b] += 1 if abs(i - j) <= NEIGHBOURS else 2 / 2 ** math.ceil(math.log2(abs(i - j)))
+    popular, expected = sorted(buyers, key=lambda product: (-buyers[product], product)), []
+    for customer, history in enumerate(histories):
+        scores = Counter({b: math.ceil(buyers[b] / buyers.total() / 1e-9) for b in popular[: len(history) + 10]})
+        for a in history:
+            total = links[a].total() + DAMPING_LINKS
+            for b, count in links[a].items():
+                scores[b] += math.ceil(count / total / (1 + (DOUBTFUL_LINKS / count) ** 2) / 1e-9)
+        best = sorted((-scores[product], product) for product in scores.keys() - history)[:10]
+        expected += [(customer, place, product, -score * 1e-9) for place, (score, product) in enumerate(best, 1)]
+    assert sorted(recommend(shop_with_histories(spark, tmp_path, histories), held_out_days=0).collect()) == expected
+
+
 def test_segments_are_compact(spark, folder):
     rows = queries.customer_segments(spark, folder).collect()
     habits = exact(folder, f"SELECT customer_id, recency_days, order_count, spend FROM ({BUYING_HABITS})")
