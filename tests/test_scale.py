@@ -5,16 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.metrics import shuffle_written
 from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
+from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import lookup_join, optional_join, skew_join
+from tillhouse.operators.joins import lookup_join, optional_join, skew_join, split_by_keys
 from tillhouse.operators.ordered import scan, sum_before
+from tillhouse.operators.upsert import upsert
 from tillhouse.orders.queries import invoice_orders
 from tillhouse.orders.timeline import trace_calls
 from tillhouse.plans.catalog import VIEWS, register_lookup
 from tillhouse.plans.lines import with_amount
 from tillhouse.plans.pricing import avg_purchase_price
+from tillhouse.sources.store import Merge, Replace
+from tillhouse.warehouse.changes import log_changes
 
 ROWS = 240_000
 
@@ -138,6 +143,53 @@ def test_larger_sets_are_found_in_a_giant_basket_without_pairing_it(spark):
     assert dict(sets.groupBy(F.size("items")).count().collect()) == {2: 90_000, 3: 30_000}
 
 
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_a_filter_of_keys_misses_none_even_when_it_is_full(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    parts = split_by_keys(rows, rows.where("id < 30"), ["key"])
+    suspects, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(suspects + others) == list(range(2000))
+    assert min(number % 1000 for number in others) >= 30
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "100k"])
+def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    accounts = spark.range(ROWS).selectExpr("id", "'old' AS name", "string(id) AS account_num")
+    store = Store.open(spark, tmp_path, create=True).commit({"bank_accounts": Replace(accounts)})
+    feed = spark.range(1, 1001).selectExpr("id AS position", "'new' AS name", "string(id * 400) AS account_num")
+
+    def load():
+        touched = upsert(store["bank_accounts"], feed, ["account_num"], ["name"], F.lit(ROWS))
+        store.commit({"bank_accounts": Merge(touched)})
+
+    assert shuffle_written(spark, load)[0] < ROWS / 10
+    loaded = Store.open(spark, tmp_path)["bank_accounts"]
+    assert dict(loaded.groupBy("name").count().collect()) == {"new": 1000, "old": ROWS - 599}
+
+
+def test_the_change_log_shuffles_only_hashes_of_unchanged_facts(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = spark.range(ROWS).selectExpr(
+        "'O' || id AS order_num", "id AS product_id", "5 AS quantity", "NULL AS customer_id", "1 AS amount"
+    )
+    old = old.withColumn("created_date", F.lit(day(0)))
+    moved = {"quantity": F.expr("IF(product_id = 1, NULL, 5)"), "customer_id": F.expr("IF(product_id = 1, 5, NULL)")}
+    new = old.union(old.where("product_id = 2")).union(old.where("product_id = 2")).withColumns(moved)
+    before = Store.open(spark, tmp_path, create=True).commit({"fact_sales": Replace(old.where("product_id != 3"))})
+    after = before.commit({"fact_sales": Replace(new.where("product_id != 4"))})
+
+    assert shuffle_written(spark, lambda: log_changes(before, after))[0] < 2.1 * ROWS
+    logged = Store.open(spark, tmp_path)["change_log"].groupBy("product_id", "change_type", "changed_columns").count()
+    assert sorted(logged.collect()) == [
+        (1, "update", "customer_id,quantity", 2),
+        (2, "update", "amount,created_date,customer_id,quantity", 4),
+        (3, "insert", None, 1),
+        (4, "delete", None, 1),
+    ]
+
+
 def test_views_neither_gather_rows_in_one_task_nor_force_a_broadcast(spark, messy_folder, cluster_in_miniature, capsys):
     for view in VIEWS.values():
         plan = plan_of(view(Store.open(spark, messy_folder)), capsys)

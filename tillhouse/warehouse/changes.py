@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import skew_join, split_by_keys, union_all
 from tillhouse.schemas import DOUBLE, SCHEMAS, Tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.store import Append, Store
@@ -22,15 +22,9 @@ TOLERANCE = 1e-6
 
 def log_changes(old: Tables, new: Store) -> tuple[Store, DataFrame]:
     """Append to `change_log` the old and new rows of every changed key, as JSON; return the store and those keys."""
-    changes = side_by_side(new.spark, {fact: partial(_pinned_changes, old, new, fact) for fact in FACT_KEYS})
-    images = union_all(
-        skew_join(_both_versions(old, new, fact), changed, list(FACT_KEYS[fact].values())).selectExpr(
-            *changed.columns, "IF(is_new, 'new', 'old') AS image", "to_json(row) AS row_json"
-        )
-        for fact, changed in changes.items()
-    )
-    logged = new.commit({"change_log": Append(images.withColumn("version", F.lit(new.version)))})
-    return logged, union_all(changes.values())
+    found = side_by_side(new.spark, {fact: partial(_changes_and_images, old, new, fact) for fact in FACT_KEYS})
+    changes, images = map(union_all, zip(*found.values()))
+    return new.commit({"change_log": Append(images.withColumn("version", F.lit(new.version)))}), changes
 
 
 def changed_keys(old: Tables, new: Tables, fact: str) -> DataFrame:
@@ -53,8 +47,28 @@ def changed_keys(old: Tables, new: Tables, fact: str) -> DataFrame:
     )
 
 
-def _pinned_changes(old: Tables, new: Tables, fact: str) -> DataFrame:
-    return pin(changed_keys(old, new, fact))
+def _changes_and_images(old: Tables, new: Tables, fact: str) -> tuple[DataFrame, DataFrame]:
+    old, new = _without_unchanged(old, new, fact)
+    changed = pin(changed_keys(old, new, fact))
+    rows = skew_join(_both_versions(old, new, fact), changed, list(FACT_KEYS[fact].values()))
+    return changed, rows.selectExpr(*changed.columns, "IF(is_new, 'new', 'old') AS image", "to_json(row) AS row_json")
+
+
+def _without_unchanged(old: Tables, new: Tables, fact: str) -> list[Tables]:
+    """Both versions of `fact` with all rows of each key that differs at all, and few others.
+
+    Keys are hashed into buckets, in which the hashes of equal old and new rows cancel out. Only hashes are shuffled.
+    """
+    bucket = F.hash(*FACT_KEYS[fact])
+    # Columns are hashed one by one, since a hash of several does not tell which of them is null.
+    digest = F.xxhash64(*map(F.xxhash64, SCHEMAS[fact].names))
+    signed = old[fact].withColumn("sign", F.lit(-1)).unionByName(new[fact].withColumn("sign", F.lit(1)))
+    # Summed in halves, the hashes do not overflow.
+    halves = {"high": F.shiftright(digest, 32), "low": F.shiftright(F.shiftleft(digest, 32), 32)}
+    sums = (F.sum(half * F.col("sign")).alias(name) for name, half in halves.items())
+    uneven = pin(signed.groupBy(bucket.alias("bucket")).agg(*sums).where("high != 0 OR low != 0").select("bucket"))
+    versions = (tables[fact].withColumn("bucket", bucket) for tables in (old, new))
+    return [{fact: split_by_keys(rows, uneven, ["bucket"])[0].drop("bucket")} for rows in versions]
 
 
 def _both_versions(old: Tables, new: Tables, fact: str) -> DataFrame:
