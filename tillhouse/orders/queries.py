@@ -7,7 +7,7 @@ shared working folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import lookup_join, skew_join, union_all
 from tillhouse.orders.postings import CallResult, apply_calls, process_call_log
 from tillhouse.sources.store import Store
 
@@ -45,9 +45,10 @@ def invoice_orders(spark: SparkSession, location: str, target: str | None = None
         from_bank_account="customer_bank_account", to_bank_account="bank_account", invoice_date="called_at"
     )
     calls = result.verdicts.selectExpr("call_id", "order_num", "reason", *invoice)
-    lines = result.written["invoice_line"].select("call_id", "product_id", "amount")
+    lines = result.written["invoice_line"].select("id", "call_id", "product_id", "amount").dropna(subset="call_id")
     unbilled = calls.join(lines.select("call_id").distinct(), "call_id", "left_anti")
-    return union_all([skew_join(lines, calls, ["call_id"]), unbilled]).select(
+    # The lines lie sorted by call, and adaptive execution cannot split those that a single task has read.
+    return union_all([lookup_join(lines, calls, ["call_id"], ["id"], "inner"), unbilled]).select(
         "call_id", "product_id", "order_num", "reason", "amount", "from_bank_account", "to_bank_account", "invoice_date"
     )
 
