@@ -17,8 +17,8 @@ from tillhouse.schemas import RANGE_COLUMNS
 # A few hundred megabytes of ledger rows. Folders that were written with another width are rewritten by the next merge.
 IDS_PER_RANGE = 1 << 24
 FOLDERS_PER_PACK = 8
-# Rows that are written without a shuffle may leave this many files per task or range.
-FILES_IN_PLACE = 8
+# Rows are written without a shuffle only if their files then average this many. Smaller files cost more than it saves.
+MIN_ROWS_PER_FILE = 50_000
 COMPRESSION = "zstd"
 
 
@@ -44,12 +44,12 @@ def write_folders(rows: DataFrame, table: str, folder: str, in_place: DataFrame
 
 
 def is_worth_keeping_in_place(stored: DataFrame, table: str) -> bool:
-    """Whether the `stored` rows are many, and already lie so that each task that reads them meets few ranges."""
+    """Whether the `stored` rows are many, and lie so that one file per reading task and range is not a tiny one."""
     if table not in RANGE_COLUMNS or fits_broadcast(stored):
         return False
-    files = stored.select(F.spark_partition_id().alias("task"), id_range(RANGE_COLUMNS[table]).alias("ids")).distinct()
-    few = f"count(*) <= {FILES_IN_PLACE} * greatest(count(DISTINCT task), count(DISTINCT ids))"
-    return files.selectExpr(few).first()[0]
+    places = stored.select(F.spark_partition_id().alias("task"), id_range(RANGE_COLUMNS[table]).alias("ids"))
+    (rows_per_file,) = places.groupBy("task", "ids").count().agg(F.avg("count")).first()
+    return (rows_per_file or 0) >= MIN_ROWS_PER_FILE
 
 
 def id_range(column: str) -> Column:
