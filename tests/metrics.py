@@ -5,6 +5,16 @@ from uuid import uuid4
 
 def shuffle_written(spark, action) -> tuple[int, int]:
     """The rows and the bytes that the jobs of `action` write to shuffles."""
+    stages = _stages(spark, action)
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def rows_read(spark, action) -> int:
+    """The rows that the jobs of `action` read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark, action) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -16,5 +26,4 @@ def shuffle_written(spark, action) -> tuple[int, int]:
     jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
     # A long session forgets its skipped stages first.
     known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    stages = [scala.statusStore().lastStageAttempt(stage) for stage in known]
-    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+    return [scala.statusStore().lastStageAttempt(stage) for stage in known]

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.metrics import rows_read
 from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
 from tillhouse.audits.publishing import PUBLISHED_TABLES
@@ -30,6 +31,12 @@ TABLES = dict.fromkeys(PUBLISHED_TABLES, []) | {
     "sales_line": rows_of("sales_line", (1, 3, 1, 1, "O1"), (2, 4, 1, 1, "O1"), (3, 3, 1, 2, "O1")),
     "invoice_line": rows_of("invoice_line", (1, 5, 1, 7), (2, 5, 1, 8), (3, 5, 9, 7)),
 }
+SOUND = dict.fromkeys(PUBLISHED_TABLES, []) | {
+    "shop_customer": rows_of("shop_customer", (1, "A", "B", None, day(0), "C1", "0")),
+    "product": TABLES["product"],
+    "sales_order": rows_of("sales_order", (1, day(0), 1, "CREATED", "O1")),
+}
+REPEATED_ACCOUNT = {"bank_accounts": rows_of("bank_accounts", (1, "Bank", "7"), (2, "Bank", "7"))}
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +79,51 @@ def test_later_breaches_are_refused_by_name(spark, published, table, change, row
     with pytest.raises(ConstraintError, match=rule):
         published.commit({table: change(spark.createDataFrame(rows_of(table, row), SCHEMAS[table]))})
     assert Store.open(spark, published.location).version == published.version
+
+
+def test_a_refusal_does_not_make_sound_tables_be_read_or_written_again(spark, tmp_path):
+    stock = rows_of("inventory_transaction", *((n, 1, 1, day(0), "RECEIPT", None, f"P{n}") for n in range(1000)))
+
+    def read_by_publishing(name, tables):
+        folder = write_shop(tmp_path / f"raw_{name}", **tables | {"inventory_transaction": stock})
+        return rows_read(spark, lambda: publish_checked_tables(spark, folder, tmp_path / name))
+
+    assert read_by_publishing("refused", SOUND | REPEATED_ACCOUNT) < read_by_publishing("sound", SOUND) + len(stock)
+    assert len(list((tmp_path / "refused/data/inventory_transaction").iterdir())) == 1
+    store = Store.open(spark, tmp_path / "refused")
+    assert store["inventory_transaction"].count() == len(stock)
+    assert store["bank_accounts"].collect() == [(1, "Bank", "7")] and store.highest("bank_accounts", "id") == 1
+
+
+@pytest.mark.parametrize("breach", [{}, REPEATED_ACCOUNT])
+def test_null_references_and_their_children_are_set_aside_only_after_a_refusal(spark, tmp_path, breach):
+    orders = rows_of("sales_order", (1, day(0), 1, "CREATED", None), (2, day(0), None, "CREATED", None))
+    lines = rows_of("sales_line", (1, 1, 1), (2, 2, 1), (3, 1, None))
+    folder = write_shop(tmp_path, **SOUND | breach | {"sales_order": orders, "sales_line": lines})
+    set_aside = [
+        ("bank_accounts", 2, "repeated_key"),
+        ("sales_line", 2, "missing_parent"),
+        ("sales_line", 3, "missing_parent"),
+        ("sales_order", 2, "missing_parent"),
+    ]
+    assert sorted(publish_checked_tables(spark, folder).collect()) == (set_aside if breach else [])
+
+
+def test_a_repeated_id_is_refused_unless_it_is_set_aside(spark, tmp_path):
+    def publish(status):
+        orders = SOUND["sales_order"] + rows_of("sales_order", (1, day(0), 1, status, "O2"))
+        return publish_checked_tables(spark, write_shop(tmp_path / status, **SOUND | {"sales_order": orders}))
+
+    assert publish("LOST").collect() == [("sales_order", 1, "bad_value")] * 2
+    with pytest.raises(ConstraintError, match="sales_order needs distinct ids"):
+        publish("CREATED")
+
+
+def test_leaving_out_the_wrong_rows_is_refused_too(spark, tmp_path):
+    raw = Store.open(spark, write_shop(tmp_path / "raw", **SOUND | REPEATED_ACCOUNT))
+    target = Store.create_checked(spark, tmp_path / "checked")
+    with pytest.raises(ConstraintError) as refusal:
+        target.commit({table: Replace(raw[table]) for table in PUBLISHED_TABLES})
+    with pytest.raises(ConstraintError, match="bank_accounts repeats its key.*points to no shop_customer"):
+        target.commit_without(refusal.value, {"shop_customer": raw["shop_customer"]}, {})
+    assert Store.open(spark, target.location).version == target.version

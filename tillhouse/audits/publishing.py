publish_checked_tables: build on the refused commit

Symptom: One offending row made publishing search, write and validate all eight tables a second time.
Evidence: At ten times sf0.1 it read 89,286,624 rows for 5.7 million stored, in 132 scans and 292 stages, although only two tables lost rows.
Fix: A refusal now carries its written files and the rules that held. Only open rules are searched, only tables that lose rows are rewritten, and only broken rules and references to those tables are validated again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1483 -> 804 s, shuffle 8.06 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 2.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5159 -> 3217 s, shuffle 49.23 -> 23.70 GB, spill 1.55 -> 0.19 GB, read 32.75 -> 13.62 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 781 -> 705 MB; with hot keys, at 1 GB of input CPU 1320 -> 1089 s, shuffle 8.48 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.83 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -1,6 +1,5 @@
 """Moving tables into a checked store, and setting aside the rows that it would refuse."""
 
-from contextlib import suppress
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -11,8 +10,8 @@ from tillhouse.functions.conditions import one_of
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.schemas import ENFORCED_REFERENCES, ENUMERATIONS, OPERATIONAL, REQUIRED_TABLES, UNIQUE_KEYS, Tables
 from tillhouse.session import side_by_side
-from tillhouse.sources.constraints import ConstraintError
-from tillhouse.sources.store import Replace, Store
+from tillhouse.sources.constraints import BreachError, ConstraintError, Rules
+from tillhouse.sources.store import Changes, Replace, Store
 from tillhouse.workspace import pin
 
 PUBLISHED_TABLES = [table for table in OPERATIONAL if table in REQUIRED_TABLES]
@@ -23,53 +22,86 @@ def publish_checked(tables: Tables, target: Store) -> Store:
 
     If it refuses them, the offending rows go to its `row_quarantine` in the same commit as the rest, whole, as JSON.
     """
-    with suppress(ConstraintError):
+    try:
         return target.commit({table: Replace(tables[table]) for table in PUBLISHED_TABLES})
-    faults = offending_rows(tables)
-    set_aside = union_all(
-        tables[table].selectExpr(f"'{table}' AS table_name", "id", "to_json(struct(*)) AS row_json").join(found, "id")
-        for table, found in faults.items()
-    )
-    kept = {table: Replace(_without(tables[table], found)) for table, found in faults.items()}
-    return target.commit(kept | {"row_quarantine": Replace(set_aside.withColumnRenamed("id", "row_id"))})
-
-
-def offending_rows(tables: Tables) -> dict[str, DataFrame]:
+    except BreachError as refusal:
+        faults = offending_rows(tables, refusal.passed)
+        faulty = {table: found for table, found in faults.items() if not found.isEmpty()}
+        return target.commit_without(refusal, faulty, _quarantine(tables, faults))
+    except ConstraintError:
+        # A null or repeated id ends a commit before any rule is checked, so there is nothing to build on.
+        faults = offending_rows(tables)
+        kept = {table: Replace(_without(tables[table], found)) for table, found in faults.items()}
+        return target.commit(kept | _quarantine(tables, faults))
+
+
+def offending_rows(tables: Tables, passed: Rules = ()) -> dict[str, DataFrame]:
     """Per table, the `id` and first `reason` of each row to set aside. Parents are judged before their children.
 
     The reasons are 'bad_value', 'missing_parent' if the row points to none that is kept, and 'repeated_key' if an
-    otherwise sound row with a lower id has one of its keys.
+    otherwise sound row with a lower id has one of its keys. Rules that the whole tables have `passed` need no search.
     """
     parents = {table: {key.parent for key in ENFORCED_REFERENCES if key.table == table} for table in PUBLISHED_TABLES}
     order, faults = TopologicalSorter(parents), {}
     order.prepare()
     while ready := order.get_ready():
-        judgements = {table: partial(_faults, tables, table, faults) for table in ready}
+        judgements = {table: partial(_faults, tables, table, faults, passed) for table in ready}
         faults = faults | side_by_side(tables[ready[0]].sparkSession, judgements)
         order.done(*ready)
     return faults
 
 
-def _faults(tables: Tables, table: str, parent_faults: dict[str, DataFrame]) -> DataFrame:
-    bad_values = [f"NOT {one_of(column, allowed)}" for holder, column, allowed in ENUMERATIONS if holder == table]
-    rows = tables[table].withColumn("reason", F.when(F.expr(" OR ".join(bad_values) or "false"), "bad_value"))
-    for key in (key for key in ENFORCED_REFERENCES if key.table == table):
-        kept = _without(tables[key.parent], parent_faults[key.parent])
-        known = kept.selectExpr(f"{key.parent_column} AS {key.column}", "true AS found").dropna()
-        reason = F.expr("coalesce(reason, IF(found, NULL, 'missing_parent'))")
-        rows = skew_join(rows, known, [key.column], "left").withColumn("reason", reason).drop("found")
+def _faults(tables: Tables, table: str, parent_faults: dict[str, DataFrame], passed: Rules) -> DataFrame:
+    def open_rules(declared: Rules) -> list[tuple]:
+        return [rule for rule in declared if rule[0] == table and rule not in passed]
 
-    keys = [columns for holder, columns in UNIQUE_KEYS if holder == table]
-    judged = pin(rows.select("id", "reason", *sorted(set().union(*keys))))
-    repeats = union_all(_later_holders(judged.where("reason IS NULL"), columns) for columns in keys).distinct()
-    unsound = judged.where("reason IS NOT NULL").select("id", "reason")
-    return pin(unsound.union(repeats.selectExpr("id", "'repeated_key'")))
+    bad_values = [f"NOT {one_of(column, allowed)}" for _, column, allowed in open_rules(ENUMERATIONS)]
+    keys = [columns for _, columns in open_rules(UNIQUE_KEYS)]
+    references = [key for key in ENFORCED_REFERENCES if key.table == table]
+    lookups = [key for key in references if key not in passed or not parent_faults[key.parent].isEmpty()]
+
+    rows = tables[table]
+    for key in lookups:
+        kept = _without(tables[key.parent], parent_faults[key.parent])
+        known = kept.selectExpr(f"{key.parent_column} AS {key.column}", f"true AS found_{key.column}").dropna()
+        rows = skew_join(rows, known, [key.column], "left")
+    # A null reference passes the store's check, but matches no parent.
+    orphans = [f"found_{key.column} IS NULL" if key in lookups else f"{key.column} IS NULL" for key in references]
+    is_bad, is_orphan = (F.expr(" OR ".join(conditions) or "false") for conditions in (bad_values, orphans))
+    judged = rows.withColumn("reason", F.when(is_bad, "bad_value").when(is_orphan, "missing_parent"))
+    unsound = judged.where(is_bad | is_orphan)
+    if lookups and keys:
+        judged = pin(judged.select("id", "reason", *sorted(set().union(*keys))))
+        unsound = judged.where("reason IS NOT NULL")
+
+    faults = unsound.select("id", "reason")
+    if keys:
+        repeats = union_all(_later_holders(judged.where("reason IS NULL"), columns) for columns in keys).distinct()
+        faults = faults.union(repeats.selectExpr("id", "'repeated_key'"))
+    return _pinned(faults)
 
 
 def _later_holders(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     rows = rows.dropna(subset=list(key))
     repeated = rows.groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("holders")).where("holders > 1")
-    return skew_join(rows, repeated, key).where("id > first_id").select("id")
+    return skew_join(rows, _pinned(repeated), key).where("id > first_id").select("id")
+
+
+def _pinned(findings: DataFrame) -> DataFrame:
+    """Pin `findings`, so that a table joined to few of them is not shuffled, and one joined to none is not read."""
+    pinned = pin(findings)
+    return pinned.limit(0) if pinned.isEmpty() else pinned
+
+
+def _quarantine(tables: Tables, faults: dict[str, DataFrame]) -> Changes:
+    set_aside = union_all(
+        tables[table]
+        .selectExpr("id", "struct(*) AS row")
+        .join(found, "id")
+        .selectExpr(f"'{table}' AS table_name", "id AS row_id", "reason", "to_json(row) AS row_json")
+        for table, found in faults.items()
+    )
+    return {"row_quarantine": Replace(set_aside)}
 
 
 def _without(rows: DataFrame, faults: DataFrame) -> DataFrame:

@@ -10,11 +10,23 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import ENFORCED_REFERENCES, ENUMERATIONS, UNIQUE_KEYS, Tables, id_columns
 from tillhouse.session import side_by_side
 
+Rules = Collection[tuple]
+"""Entries of `ENUMERATIONS`, `UNIQUE_KEYS` and `ENFORCED_REFERENCES`."""
+
 
 class ConstraintError(ValueError):
     """A commit would break the rules that the message names. Nothing was published."""
 
 
+class BreachError(ConstraintError):
+    """The ids are sound, but declared rules are broken. Holds the rules that `passed` and the tables `written`."""
+
+    def __init__(self, message: str, passed: Rules = ()):
+        super().__init__(message)
+        self.passed = passed
+        self.written = {}
+
+
 def highest_ids(table: str) -> list[Column]:
     """Aggregates for the highest value, at least 0, of each column of `table` that holds ids."""
     return [F.expr(f"greatest(max({column}), 0) AS {column}") for column in id_columns(table)]
@@ -30,32 +42,38 @@ def distinct_id_span(rows: DataFrame, table: str) -> tuple[int | None, dict[str,
     return lowest, dict(zip(id_columns(table), highest))
 
 
-def check_declared(after: Tables, changed: Mapping[str, DataFrame], replaced: Collection[str]) -> None:
-    """Raise a `ConstraintError` with every declared list of values, key and reference that the `changed` rows break.
+def check_declared(
+    after: Tables, changed: Mapping[str, DataFrame], replaced: Collection[str], passed: Rules = ()
+) -> None:
+    """Raise a `BreachError` with every declared list of values, key and reference that the `changed` rows break.
 
     Other rows of the tables `after` the commit are known to be sound. They are only probed, unless what they point to
-    was `replaced` or may have changed.
+    was `replaced` or may have changed. Rules that have already `passed` are not checked again.
     """
-    searches = {rule: rows.first for rule, rows in _breaches(after, changed, replaced)}
+    breaches = _breaches(after, changed, replaced)
+    searches = {(rule, text): rows.first for rule, text, rows in breaches if rule not in passed}
     examples = side_by_side(after["product"].sparkSession, searches)
-    if broken := [f"{rule}, as in {example.asDict()}" for rule, example in examples.items() if example]:
-        raise ConstraintError("; ".join(broken))
+    if broken := {rule: f"{text}, as in {example.asDict()}" for (rule, text), example in examples.items() if example}:
+        raise BreachError("; ".join(broken.values()), {*passed, *(rule for rule, _ in examples if rule not in broken)})
 
 
 def _breaches(
     after: Tables, changed: Mapping[str, DataFrame], replaced: Collection[str]
-) -> Iterator[tuple[str, DataFrame]]:
-    for table, column, allowed in ENUMERATIONS:
+) -> Iterator[tuple[tuple, str, DataFrame]]:
+    for rule in ENUMERATIONS:
+        table, column, allowed = rule
         if table in changed:
             values = changed[table].select(column)
-            yield f"{table}.{column} has a bad value", values.where(f"NOT {one_of(column, allowed)}")
+            yield rule, f"{table}.{column} has a bad value", values.where(f"NOT {one_of(column, allowed)}")
 
-    for table, columns in UNIQUE_KEYS:
+    for rule in UNIQUE_KEYS:
+        table, columns = rule
         if table in changed:
             keys = after[table].select(*columns).dropna()
             if table not in replaced:
                 keys = skew_join(keys, changed[table].select(*columns).distinct(), columns, "left_semi")
-            yield f"{table} repeats its key ({', '.join(columns)})", keys.groupBy(*columns).count().where("count > 1")
+            repeats = keys.groupBy(*columns).count().where("count > 1")
+            yield rule, f"{table} repeats its key ({', '.join(columns)})", repeats
 
     for key in ENFORCED_REFERENCES:
         may_be_orphaned = key.parent in replaced or (key.parent in changed and key.parent_column != "id")
@@ -63,4 +81,4 @@ def _breaches(
         if children is not None:
             parents = after[key.parent].selectExpr(f"{key.parent_column} AS {key.column}").dropna()
             orphans = children.select(key.column).dropna().distinct().join(parents, key.column, "left_anti")
-            yield f"{key.table}.{key.column} points to no {key.parent}", orphans
+            yield key, f"{key.table}.{key.column} points to no {key.parent}", orphans

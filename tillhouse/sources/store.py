@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, null_safe_join, split_by_keys
 from tillhouse.paths import SharedPath
-from tillhouse.schemas import FOLDS, OPERATIONAL, REQUIRED_TABLES, SCHEMAS, conform
+from tillhouse.schemas import ENFORCED_REFERENCES, FOLDS, OPERATIONAL, REQUIRED_TABLES, SCHEMAS, conform
 from tillhouse.session import side_by_side
-from tillhouse.sources.constraints import check_declared, distinct_id_span, highest_ids
+from tillhouse.sources.constraints import BreachError, Rules, check_declared, distinct_id_span, highest_ids
 from tillhouse.sources.layout import due_for_packing, is_worth_keeping_in_place, touched_by_merge, write_folders
 from tillhouse.workspace import new_folder
 
@@ -175,6 +175,23 @@ class Store(Mapping[str, DataFrame]):
             staged |= tables
         return self._publish(staged), {table: written.change.rows for table, written in staged.items()}
 
+    def commit_without(self, refusal: BreachError, ids: Mapping[str, DataFrame], more: Changes) -> "Store":
+        """Commit the replacements that this store refused, less the rows with these `ids`, and change `more` tables.
+
+        The files of the refused commit are used again, and only the tables that lose rows are rewritten. Losing rows
+        can break no rule but a reference to them, so only those and the rules that were broken are checked again.
+        """
+        written = refusal.written
+        if more.keys() & OPERATIONAL or not all(isinstance(staged.change, Replace) for staged in written.values()):
+            raise ValueError("rows can only be left out of replaced tables, with no other change to operational ones")
+        draft = self._with(written, {})
+        changes = more | {table: Replace(draft[table].join(rows, "id", "left_anti")) for table, rows in ids.items()}
+        paths = side_by_side(self.spark, {table: partial(self._write, table, changes[table]) for table in changes})
+        # The highest ids may have gone with the rows, so they are left to be found when they are needed.
+        staged = written | {table: _Staged(change, paths[table], None) for table, change in changes.items()}
+        at_risk = {key for key in ENFORCED_REFERENCES if key.parent in ids}
+        return self._publish(staged, passed=set(refusal.passed) - at_risk)
+
     @classmethod
     def _create(cls, spark: SparkSession, location: str | None, manifest: Manifest) -> "Store":
         target = cls.open(spark, location or new_folder(spark, "store"), create=True)
@@ -189,7 +206,9 @@ class Store(Mapping[str, DataFrame]):
         done = side_by_side(self.spark, writes | checks)
         return {table: _Staged(change, done["paths", table], done["ids", table]) for table, change in changes.items()}
 
-    def _publish(self, staged: dict[str, _Staged], progress: Mapping[str, int] | None = None) -> "Store":
+    def _publish(
+        self, staged: dict[str, _Staged], progress: Mapping[str, int] | None = None, passed: Rules = ()
+    ) -> "Store":
         """Add the manifest, on top of any commits that others have made to unrelated tables meanwhile."""
         base, progress = self, dict(progress or {})
         while True:
@@ -197,7 +216,11 @@ class Store(Mapping[str, DataFrame]):
             if after._manifest.checked:
                 replaced = [table for table, written in staged.items() if isinstance(written.change, Replace)]
                 changed = {table: after[table] if table in replaced else staged[table].change.rows for table in staged}
-                check_declared(after, changed, replaced)
+                try:
+                    check_declared(after, changed, replaced, passed if base is self else ())
+                except BreachError as refusal:
+                    refusal.written = staged
+                    raise
             with suppress(FileExistsError):
                 return after._made_visible()
             base = Store.open(self.spark, self.location)
