@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.metrics import shuffle_written
+from tests.metrics import rows_read, shuffle_written
 from tests.shops import day, rows_of, write_shop
 from tillhouse import Store
+from tillhouse.loads.intake import Accepted, take_in
+from tillhouse.loads.sales import fold_sales, post_documents
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup_join, optional_join, skew_join, split_by_keys
@@ -190,6 +192,24 @@ def test_the_change_log_shuffles_only_hashes_of_unchanged_facts(spark, tmp_path,
     ]
 
 
+def test_the_change_log_reads_each_version_twice(spark, tmp_path):
+    old = spark.range(ROWS).selectExpr("id", "'Bank' AS name", "string(id) AS account_num", "1 AS debit", "0 AS credit")
+    before = Store.open(spark, tmp_path, create=True).commit({"fact_bank_balance": Replace(old)})
+    after = before.commit({"fact_bank_balance": Replace(old.withColumn("debit", F.expr("IF(id = 7, 2, 1)")))})
+    assert rows_read(spark, lambda: log_changes(before, after)) < 4.1 * ROWS
+    logged = Store.open(spark, tmp_path)["change_log"].select("account_num", "changed_columns", "image")
+    assert sorted(logged.collect()) == [("7", "debit", "new"), ("7", "debit", "old")]
+
+
+def test_writing_lines_does_not_join_the_feed_to_its_orders_again(store):
+    rows = take_in(store, "sales", store["sales_feed"]).rows.where("error IS NULL")
+    folded = fold_sales(rows)
+    changes = post_documents(store, Accepted(rows, folded))
+    joined = {*folded.inputFiles(), *changes["sales_order"].rows.inputFiles()}
+    for table in ("sales_line", "invoice_line"):
+        assert joined.isdisjoint(changes[table].rows.inputFiles()) and not changes[table].rows.isEmpty()
+
+
 def test_views_neither_gather_rows_in_one_task_nor_force_a_broadcast(spark, messy_folder, cluster_in_miniature, capsys):
     for view in VIEWS.values():
         plan = plan_of(view(Store.open(spark, messy_folder)), capsys)

@@ -15,7 +15,7 @@ from tillhouse.plans.duckdb_sql import BANK_BALANCE, PRODUCT_SALES, SALES_LINES
 from tillhouse.schemas import WAREHOUSE
 from tillhouse.sources.remote import Relation, RemoteDatabase
 from tillhouse.sources.store import Replace
-from tillhouse.warehouse.changes import FACT_KEYS
+from tillhouse.warehouse.changes import FACT_KEYS, log_changes
 from tillhouse.warehouse.extract import NORMALISED_LAYOUT, SAME_LAYOUT, extract
 from tillhouse.warehouse.incremental import refresh_stock_facts, stock_facts
 from tillhouse.warehouse.queries import refresh_product_facts_incremental, warehouse_change_log
@@ -88,6 +88,21 @@ def test_the_change_log_against_comparing_sorted_lists(spark, messy, tmp_path):
     assert Store.open(spark, tmp_path / "store")["change_log"].where("row_json LIKE '{%}'").count() == images
 
 
+def test_the_change_log_of_null_keys_copies_and_empty_facts(spark, tmp_path):
+    def publish(store, *rows):
+        balances = spark.createDataFrame(rows_of("fact_bank_balance", *rows), WAREHOUSE["fact_bank_balance"])
+        return store.commit({"fact_bank_balance": Replace(balances)})
+
+    before = publish(Store.open(spark, tmp_path, create=True), (1, None, None, 5), (2, None, ""), (3, None, "7"))
+    after = publish(before, (1, None, None, None), (2, None, ""), (2, None, ""), (3, None, "7"))
+    logged, changes = log_changes(before, after)
+    expected = [(None, "debit"), ("", "credit,debit,id,name")]
+    assert_same_rows(changes.select("account_num", "changed_columns").collect(), expected)
+    images = logged["change_log"].where("account_num = ''").select("image", "row_json")
+    assert sorted(images.collect()) == [(image, '{"id":2,"account_num":""}') for image in ("new", "new", "old")]
+    assert log_changes(after, logged)[1].isEmpty()
+
+
 def test_a_normalised_database_is_extracted_without_loss(spark, store, tmp_path):
     """The database is the Derby that ships with Spark, embedded in the session's JVM without any port."""
     # In the normalised layout an order without an invoice has nowhere to keep invoice details.

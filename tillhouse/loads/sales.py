@@ -71,7 +71,7 @@ def post_orders(tables: Tables, feed: Accepted) -> Changes:
     heads = feed.folded.groupBy("order_num").agg(
         F.min(POSITION).alias(POSITION), *(F.expr(f"{aggregate} AS {name}") for name, aggregate in updates.items())
     )
-    orders = upserted(tables, "sales_order", heads, ["order_num"], list(updates), one_match=True)
+    orders = upserted(tables, "sales_order", pin(heads), ["order_num"], list(updates), one_match=True)
     is_first_invoice = F.expr("invoice_id IS NULL AND payer IS NOT NULL")
     fresh_id = last_id(tables, "sales_order", "invoice_id") + F.col(POSITION)
     invoice = {
@@ -91,10 +91,11 @@ def post_documents(tables: Tables, feed: Accepted) -> Changes:
     """
     changes = post_orders(tables, feed)
     parents = changes["sales_order"].rows.selectExpr("order_num", "id AS sales_id", "invoice_id")
-    lines = skew_join(_ordered(feed.folded), parents, ["order_num"])
+    due = _ordered(feed.folded).select(POSITION, "order_num", "product_id", "quantity", "amount", "last_billed_seq")
+    lines = pin(skew_join(due, parents, ["order_num"]))
     ordered = lines.select(POSITION, "sales_id", "product_id", "quantity", "order_num", "amount")
     charges = _billed(lines).groupBy("invoice_id", "product_id")
-    billed = charges.agg(F.min(POSITION).alias(POSITION), F.expr("max_by(amount, last_billed_seq) AS amount"))
+    billed = pin(charges.agg(F.min(POSITION).alias(POSITION), F.expr("max_by(amount, last_billed_seq) AS amount")))
 
     def child(table: str, rows: DataFrame, parent: str, *updates: str) -> dict[str, Callable[[], Merge]]:
         return {table: partial(upserted, tables, table, rows, [parent, "product_id"], updates)}

@@ -55,7 +55,7 @@ def _changes_and_images(old: Tables, new: Tables, fact: str) -> tuple[DataFrame,
 
 
 def _without_unchanged(old: Tables, new: Tables, fact: str) -> list[Tables]:
-    """Both versions of `fact` with all rows of each key that differs at all, and few others.
+    """Both versions of `fact` with all rows of each key that differs at all, and few others. They are pinned.
 
     Keys are hashed into buckets, in which the hashes of equal old and new rows cancel out. Only hashes are shuffled.
     """
@@ -67,8 +67,8 @@ def _without_unchanged(old: Tables, new: Tables, fact: str) -> list[Tables]:
     halves = {"high": F.shiftright(digest, 32), "low": F.shiftright(F.shiftleft(digest, 32), 32)}
     sums = (F.sum(half * F.col("sign")).alias(name) for name, half in halves.items())
     uneven = pin(signed.groupBy(bucket.alias("bucket")).agg(*sums).where("high != 0 OR low != 0").select("bucket"))
-    versions = (tables[fact].withColumn("bucket", bucket) for tables in (old, new))
-    return [{fact: split_by_keys(rows, uneven, ["bucket"])[0].drop("bucket")} for rows in versions]
+    suspects = pin(split_by_keys(signed.withColumn("bucket", bucket), uneven, ["bucket"])[0].drop("bucket"))
+    return [{fact: suspects.where(F.col("sign") == sign).drop("sign")} for sign in (-1, 1)]
 
 
 def _both_versions(old: Tables, new: Tables, fact: str) -> DataFrame:
