@@ -3,13 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.metrics import rows_read
 from tillhouse import Store, workspace
 from tillhouse.plans.keys import last_id
 from tillhouse.plans.pricing import product_sales
 from tillhouse.schemas import OPERATIONAL
-from tillhouse.sources import layout
+from tillhouse.sources import footers, layout
 from tillhouse.sources.constraints import ConstraintError
 from tillhouse.sources.store import Append, ConcurrentCommitError, Merge, MissingTableError, Replace
 
@@ -94,6 +97,51 @@ def test_the_highest_id_is_known_without_a_scan(spark, blank):
     assert spark.range(1).select(highest).first()[0] == 9
 
 
+def test_a_merge_reads_the_stored_rows_only_to_rewrite_them(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    folder, stored = tmp_path / "a store+100%", 2 * layout.MIN_ROWS_PER_FILE
+    names(spark, 1, stored, "'old'").write.parquet(f"{folder}/pet_type.parquet")
+    change = {"pet_type": Merge(names(spark, 0, 1, "'new'"))}
+    for _ in ("plain", "in ranges"):
+        assert rows_read(spark, lambda: Store.open(spark, folder).commit(change)) < 1.1 * stored
+    merged = Store.open(spark, folder)
+    assert dict(merged["pet_type"].groupBy("name").count().collect()) == {"new": 2, "old": stored - 1}
+    assert merged.highest("pet_type", "id") == stored
+
+
+@pytest.mark.parametrize("statistics", [True, False])
+@pytest.mark.parametrize(
+    "columns, highest",
+    [
+        ({"invoice_id": [None, None, 2**63 - 1], "product_id": [-4, None, -2], "id": [7, 7, 1]}, (7, 0, 2**63 - 1)),
+        ({"ID": [1, 2], "invoice_id": [4, 3]}, (2, 0, 4)),
+        ({"id": pa.array([2**31], pa.uint32()), "product_id": [3], "invoice_id": [4]}, (2**31, 3, 4)),
+        (dict.fromkeys(["id", "product_id", "invoice_id"], pa.array([], pa.int64())), (0, 0, 0)),
+    ],
+)
+def test_the_highest_ids_of_files_from_other_writers(spark, tmp_path, columns, highest, statistics):
+    pq.write_table(pa.table(columns), tmp_path / "invoice_line.parquet", row_group_size=2, write_statistics=statistics)
+    store = Store.open(spark, tmp_path)
+    assert tuple(store.highest("invoice_line", column) for column in ("id", "product_id", "invoice_id")) == highest
+
+
+def test_a_table_of_very_many_row_groups_is_scanned_for_its_highest_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "MAX_ROW_GROUPS", 2)
+    pq.write_table(pa.table({"id": [1, 2, 3]}), tmp_path / "pet_type.parquet", row_group_size=1)
+    store = Store.open(spark, tmp_path)
+    assert rows_read(spark, lambda: store.highest("pet_type", "id")) == store.highest("pet_type", "id") == 3
+
+
+@pytest.mark.parametrize(
+    "ids, in_place", [("id", True), ("-id", True), ("7L", True), ("bigint(NULL)", True), ("-id * 1000", False)]
+)
+def test_rows_stay_in_place_unless_their_ids_are_scattered(spark, tmp_path, configure, ids, in_place):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(layout.MIN_ROWS_PER_FILE, numPartitions=1).selectExpr(f"{ids} AS id")
+    rows.write.parquet(f"{tmp_path}/pet_type.parquet")
+    assert layout.is_worth_keeping_in_place(Store.open(spark, tmp_path)["pet_type"], "pet_type") == in_place
+
+
 @pytest.mark.parametrize("change, ids", [(Merge, [7, 7]), (Replace, [7, 7]), (Append, [3]), (Append, [None])])
 def test_a_commit_that_repeats_an_id_is_refused(spark, blank, change, ids):
     store = blank.commit({"pet_type": Replace(names(spark, 2, 4, "'a'"))})

@@ -6,6 +6,7 @@ that each row is rewritten only a logarithmic number of times.
 """
 
 from collections.abc import Collection, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.paths import SharedPath
 from tillhouse.schemas import RANGE_COLUMNS
+from tillhouse.sources.footers import row_groups
 
 # A few hundred megabytes of ledger rows. Folders that were written with another width are rewritten by the next merge.
 IDS_PER_RANGE = 1 << 24
@@ -44,10 +46,20 @@ def write_folders(rows: DataFrame, table: str, folder: str, in_place: DataFrame
 
 
 def is_worth_keeping_in_place(stored: DataFrame, table: str) -> bool:
-    """Whether the `stored` rows are many, and lie so that one file per reading task and range is not a tiny one."""
+    """Whether the `stored` rows are many, and lie so that one file per reading task and range is not a tiny one.
+
+    The rows are counted by a scan only if the footers of their files leave that open.
+    """
     if table not in RANGE_COLUMNS or fits_broadcast(stored):
         return False
-    places = stored.select(F.spark_partition_id().alias("task"), id_range(RANGE_COLUMNS[table]).alias("ids"))
+    column = RANGE_COLUMNS[table]
+    if (groups := row_groups(stored, [column])) is not None:
+        full_files = sum(group.rows for group in groups) // MIN_ROWS_PER_FILE
+        if not full_files:
+            return False
+        if _most_files([group.bounds[column] for group in groups], stored.rdd.getNumPartitions()) <= full_files:
+            return True
+    places = stored.select(F.spark_partition_id().alias("task"), id_range(column).alias("ids"))
     (rows_per_file,) = places.groupBy("task", "ids").count().agg(F.avg("count")).first()
     return (rows_per_file or 0) >= MIN_ROWS_PER_FILE
 
@@ -82,5 +94,13 @@ def due_for_packing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return next((recent[start:] for start in starts if sizes[start] <= sum(sizes[start + 1 :])), [])
 
 
+def _most_files(bounds: Sequence[tuple[int, int]], tasks: int) -> int:
+    """The most files that `tasks` can write in place from row groups whose ids lie within these `bounds`."""
+    # As in `id_range`, the quotient is cut toward zero.
+    spans = [[int(Fraction(bound, IDS_PER_RANGE)) for bound in pair] for pair in bounds]
+    ranges = max(last for _, last in spans) - min(first for first, _ in spans) + 1
+    return min(tasks * ranges, sum(last - first + 1 for first, last in spans))
+
+
 def _partition_name() -> str:
     return f"id_div_{IDS_PER_RANGE}"

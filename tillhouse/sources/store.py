@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, null_safe_join, split_by_keys
 from tillhouse.paths import SharedPath
-from tillhouse.schemas import ENFORCED_REFERENCES, FOLDS, OPERATIONAL, REQUIRED_TABLES, SCHEMAS, conform
+from tillhouse.schemas import ENFORCED_REFERENCES, FOLDS, OPERATIONAL, REQUIRED_TABLES, SCHEMAS, conform, id_columns
 from tillhouse.session import side_by_side
 from tillhouse.sources.constraints import BreachError, Rules, check_declared, distinct_id_span, highest_ids
+from tillhouse.sources.footers import row_groups
 from tillhouse.sources.layout import due_for_packing, is_worth_keeping_in_place, touched_by_merge, write_folders
 from tillhouse.workspace import new_folder
 
@@ -144,10 +145,10 @@ class Store(Mapping[str, DataFrame]):
         return [path if ":/" in path else f"{self.location}/{path}" for path in self._manifest.paths.get(table, [])]
 
     def highest(self, table: str, column: str) -> int:
-        """The highest value of an id column, at least 0. A table is scanned for it once; commits then carry it on."""
+        """The highest value of an id column, at least 0. It is looked up once per table; commits then carry it on."""
         rows = self[table]
         if self._manifest.highest.get(table) is None:
-            self._manifest.highest[table] = rows.agg(*highest_ids(table)).first().asDict()
+            self._manifest.highest[table] = _find_highest(rows, table)
         return self._manifest.highest[table][column]
 
     def create_missing_tables(self) -> "Store":
@@ -277,6 +278,14 @@ class Store(Mapping[str, DataFrame]):
         return [path.removeprefix(f"{self.location}/") for path in (*stored, *added) if path not in gone]
 
 
+def _find_highest(stored: DataFrame, table: str) -> dict[str, int]:
+    """The highest ids of a whole table, from the footers of its files if they tell them and otherwise by a scan."""
+    columns = id_columns(table)
+    if table in FOLDS or (groups := row_groups(stored, columns)) is None:
+        return stored.agg(*highest_ids(table)).first().asDict()
+    return {column: max([0, *(max(group.bounds[column]) for group in groups)]) for column in columns}
+
+
 def _unchanged(
     stored: DataFrame, table: str, changed: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
